@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barlake.functions.dates import month_of
-from barlake.functions.windows import earlier, history, trailing
-from barlake.operators.features import bar_returns
+from barlake.functions.frames import Frame, varies, with_pieces
+from barlake.operators.features import bar_returns, with_previous_bar
 from barlake.operators.ranking import with_position
 from barlake.operators.sectors import with_sector
 
@@ -25,37 +25,19 @@ def top_movers(bars: DataFrame, metadata: DataFrame, count: int = 10) -> DataFra
     return with_sector(leaders, metadata).select("trade_date", "side", "position", "symbol", "sector", "bar_return")
 
 
-def _with_prior_extremes(bars: DataFrame, rows: int) -> DataFrame:
-    """Add the ``highest`` and ``lowest`` close of the symbol's up to ``rows`` preceding bars.
-
-    Spark rescans a sliding frame for every row. Extremes may be taken over overlapping pieces, so about
-    the root of ``rows`` frames of that same length cover the long one at a fraction of its cost.
-    """
-    span = math.isqrt(rows)
-    lags = [*range(1, rows - span + 2, span), rows - span + 1]
-    pieces = bars.withColumns(
-        {"piece_high": F.max("close").over(trailing(span)), "piece_low": F.min("close").over(trailing(span))}
-    )
-    return pieces.withColumns(
-        {
-            "highest": F.greatest(*(earlier("piece_high", lag) for lag in lags)),
-            "lowest": F.least(*(earlier("piece_low", lag) for lag in lags)),
-        }
-    )
-
-
 def breadth(bars: DataFrame, lookback_bars: int = 251) -> DataFrame:
     """Daily advancers, decliners, new highs and lows over the lookback, and the advance-decline line."""
+    year = Frame(lookback_bars, span=math.isqrt(lookback_bars), skip=1)
     days = (
-        _with_prior_extremes(bars.withColumn("prev_close", earlier("close")), lookback_bars)
+        with_pieces(with_previous_bar(bars), [year], {}, {"highest": "max(close)", "lowest": "min(close)"})
         .groupBy("trade_date")
         .agg(
             F.expr("count(*) AS n_symbols"),
             F.expr("count_if(close > prev_close) AS advancers"),
             F.expr("count_if(close < prev_close) AS decliners"),
             F.expr("count_if(close = prev_close) AS unchanged"),
-            F.expr("count_if(close > highest) AS new_highs"),
-            F.expr("count_if(close < lowest) AS new_lows"),
+            F.expr(f"count_if(close > {year.greatest('highest')}) AS new_highs"),
+            F.expr(f"count_if(close < {year.least('lowest')}) AS new_lows"),
         )
     )
     # One row per date is left, which a single window can hold.
@@ -66,14 +48,32 @@ def market_beta(bars: DataFrame, window: int = 60, min_returns: int = 20) -> Dat
     """The slope of each symbol's last ``window`` returns against the equal-weight market's."""
     returns = bar_returns(bars)
     one_per_date = returns.groupBy("trade_date").agg(F.expr("avg(bar_return) AS market_return"))
-    n_returns = F.least(F.row_number().over(history()), F.lit(window)).cast("bigint")
-    slope = F.regr_slope("bar_return", "market_return").over(trailing(window))
-    return returns.join(F.broadcast(one_per_date), "trade_date").select(
-        "symbol",
-        "trade_date",
-        "market_return",
-        n_returns.alias("n_returns"),
-        F.when(n_returns >= min_returns, slope).alias("beta"),
+    frame = Frame(window, span=max(span for span in range(1, 11) if window % span == 0))
+    moments = {
+        "n": "count(*)",
+        "own": "avg(bar_return)",
+        "market": "avg(market_return)",
+        "products": "regr_sxy(bar_return, market_return)",
+        "squares": "regr_sxy(market_return, market_return)",
+    }
+    own, market = ("own", "own_mean"), ("market", "market_mean")
+    means = (f"{frame.mean(name, 'n')} AS {pooled}" for name, pooled in (own, market))
+    is_defined = f"n >= {min_returns} AND {varies('squares', 'n', 'market_mean')}"
+    return (
+        with_pieces(returns.join(F.broadcast(one_per_date), "trade_date"), [frame], moments)
+        .selectExpr("*", f"{frame.total('n')} AS n", *means)
+        .selectExpr(
+            "*",
+            f"{frame.scatter('products', 'n', own, market)} AS products",
+            f"{frame.scatter('squares', 'n', market, market)} AS squares",
+        )
+        .selectExpr(
+            "symbol",
+            "trade_date",
+            "market_return",
+            "CAST(n AS BIGINT) AS n_returns",
+            f"IF({is_defined}, products / squares, NULL) AS beta",
+        )
     )
 
 

@@ -7,7 +7,8 @@ from barlake.functions.bars import percent_change
 from barlake.functions.dates import month_of
 from barlake.functions.windows import earlier, to_date
 from barlake.operators.features import bar_returns
-from barlake.operators.ranking import is_middle, join_null_safe, with_position
+from barlake.operators.joins import join_null_safe
+from barlake.operators.ranking import is_middle, with_position
 from barlake.operators.rolling import LOOKBACK_ROWS
 from barlake.operators.sectors import with_sector
 from barlake.sources.scratch import broadcast_if_small
@@ -60,18 +61,18 @@ def quarterly_correlations(sector_days: DataFrame, min_days: int = 10) -> DataFr
     named = sector_days.where("sector IS NOT NULL AND sector_return IS NOT NULL")
     side_a = named.selectExpr("trade_date", "sector AS sector_a", "sector_return AS a")
     side_b = named.selectExpr("trade_date", "sector AS sector_b", "sector_return AS b")
+    # Spelt out, because the built-in corr raises on a constant series.
+    pearson = "try_divide(covar_samp(a, b), stddev_samp(a) * stddev_samp(b))"
     return (
         side_a.join(side_b, "trade_date")
         .where("sector_a < sector_b")
         .groupBy(F.trunc("trade_date", "quarter").alias("quarter"), "sector_a", "sector_b")
         .agg(
             F.expr("count(*) AS n_days"),
-            F.expr("try_divide(covar_samp(a, b), stddev_samp(a) * stddev_samp(b)) AS ratio"),
-            F.expr("min(a) < max(a) AND min(b) < max(b) AS both_vary"),
+            F.expr(f"IF(min(a) < max(a) AND min(b) < max(b), {pearson}, NULL) AS correlation"),
             F.expr("covar_samp(a, b) AS covariance"),
         )
         .where(F.col("n_days") >= min_days)
-        .selectExpr("quarter", "sector_a", "sector_b", "n_days", "IF(both_vary, ratio, NULL) AS correlation", "covariance")
     )
 
 

@@ -141,7 +141,8 @@ def _search(series: DataFrame, index: _Index, probes: int, count: int, tile_size
         for batch in batches:
             vectors = unit_vectors(batch, index.calendar)
             cells = pa.array(list(index.nearest_cells(vectors)[:, :probes]), pa.list_(pa.int32()))
-            yield pa.record_batch({"symbol": batch["symbol"], "vector": [row.tobytes() for row in vectors], "cells": cells})
+            packed = [vector.tobytes() for vector in vectors]
+            yield pa.record_batch({"symbol": batch["symbol"], "vector": packed, "cells": cells})
 
     def compare(tile: pa.Table) -> pa.Table:
         return _best_in_tile(tile.filter(tile["seeks"]), tile.filter(tile["lives"]), count)
@@ -154,7 +155,7 @@ def _search(series: DataFrame, index: _Index, probes: int, count: int, tile_size
         map_batches(series, route, "symbol string, vector binary, cells array<int>")
         .selectExpr("symbol", "vector", "posexplode(cells) AS (visit, cell)")
         .withColumns({"height": grid_rows[cell], "width": grid_columns[cell]})
-        .withColumns({"own_row": F.expr("pmod(hash(symbol), height)"), "own_column": F.expr("pmod(hash(symbol, 1), width)")})
+        .selectExpr("*", "pmod(hash(symbol), height) AS own_row", "pmod(hash(symbol, 1), width) AS own_column")
     )
     column = "transform(sequence(0, height - 1), i -> struct(i AS tile_row, own_column AS tile_column))"
     row = "transform(sequence(0, width - 1), i -> struct(own_row AS tile_row, i AS tile_column))"
@@ -174,13 +175,16 @@ def _search(series: DataFrame, index: _Index, probes: int, count: int, tile_size
     )
 
 
+def _unpack(rows: pa.Table) -> np.ndarray:
+    return np.frombuffer(b"".join(rows["vector"].to_pylist())).reshape(len(rows), -1)
+
+
 def _best_in_tile(seekers: pa.Table, members: pa.Table, count: int) -> pa.Table:
     """For each seeker, its best matches among the members other than itself."""
     rows = columns = np.empty(0, dtype=int)
     similarity = np.empty((0, 0))
     if len(seekers) and len(members):
-        left, right = (np.frombuffer(b"".join(side["vector"].to_pylist())).reshape(len(side), -1) for side in (seekers, members))
-        similarity = left @ right.T
+        similarity = _unpack(seekers) @ _unpack(members).T
         best = _top_columns(similarity, count + 1)
         rows, columns = np.repeat(np.arange(len(best)), best.shape[1]), best.ravel()
     matches = pa.table(

@@ -22,11 +22,12 @@ TRACKED_SYMBOLS = 3000
 def return_quantiles(bars: DataFrame, metadata: DataFrame) -> DataFrame:
     """The median and tails of each sector's returns per month. Each figure is an actual return."""
     quantiles = F.percentile_approx("bar_return", list(RETURN_QUANTILES.values()), QUANTILE_ACCURACY)
+    named = (f"quantiles[{index}] AS {name}" for index, name in enumerate(RETURN_QUANTILES))
     return (
         with_sector(bar_returns(bars), metadata)
         .groupBy(month_of("trade_date").alias("month"), "sector")
         .agg(F.expr("count(*) AS n_returns"), quantiles.alias("quantiles"))
-        .selectExpr("month", "sector", "n_returns", *(f"quantiles[{i}] AS {name}" for i, name in enumerate(RETURN_QUANTILES)))
+        .selectExpr("month", "sector", "n_returns", *named)
     )
 
 

@@ -43,7 +43,7 @@ def filled_closes(bars: DataFrame, holidays: DataFrame) -> DataFrame:
 
 def period_bars(bars: DataFrame, periods: tuple[str, ...] = ("week", "month")) -> DataFrame:
     """Roll daily bars up to ``week``, ``month``, ``quarter`` or ``year`` bars with a volume-weighted price."""
-    starts = (F.expr(f"struct('{period}' AS period, trunc(trade_date, '{period}') AS period_start)") for period in periods)
+    starts = (F.expr(f"struct('{name}' AS period, trunc(trade_date, '{name}') AS period_start)") for name in periods)
     return (
         bars.repartition("symbol")
         .select("*", F.inline(F.array(*starts)))

@@ -10,10 +10,14 @@ from pyspark.sql import functions as F
 
 from barlake.operators.features import bar_returns
 from barlake.operators.graphs import connected_components
+from barlake.operators.joins import join_salted
 from barlake.operators.series import MIN_RETURNS, flat_values, map_batches, on_calendar, return_series
 from barlake.operators.watchlists import members
 from barlake.sources.scratch import materialize
 
+# A symbol's history is copied for each list that holds it. One task makes about this many such copies.
+SEATS_PER_TASK = 1000
+
 # Members per block of a list. A task correlates two blocks at a time, however long the list is.
 BLOCK_SIZE = 256
 
@@ -24,8 +28,7 @@ _CANCELLATION = 1e-6
 def daily_performance(bars: DataFrame, watchlists: DataFrame) -> DataFrame:
     """Each list's equal-weight return, turnover and best member on every day."""
     return (
-        bar_returns(bars)
-        .join(members(watchlists), "symbol")
+        join_salted(bar_returns(bars), members(watchlists), "symbol", SEATS_PER_TASK)
         .groupBy("list_id", "trade_date")
         .agg(
             F.expr("count(*) AS n_members"),
@@ -52,15 +55,14 @@ def pair_correlations(
         f"explode(sequence(0, (list_size - 1) DIV {block_size})) AS other_block",
     )
     tiles = (
-        return_series(bars, min_days)
-        .join(seats, "symbol")
-        .groupBy("list_id", F.least("block", "other_block").alias("low"), F.greatest("block", "other_block").alias("high"))
+        join_salted(return_series(bars, min_days), seats, "symbol", SEATS_PER_TASK)
+        .groupBy("list_id", F.expr("least(block, other_block) AS low"), F.expr("greatest(block, other_block) AS high"))
         .agg(F.expr("collect_list(struct(symbol, block, trade_date, bar_return)) AS series"))
     )
-    schema = "symbol_a string, symbol_b string, n_days bigint, correlation double"
+    schema = "a string, b string, n_days bigint, correlation double"
     return (
         map_batches(tiles, partial(_correlate_tiles, min_days=min_days), schema)
-        .groupBy(F.least("symbol_a", "symbol_b").alias("symbol_a"), F.greatest("symbol_a", "symbol_b").alias("symbol_b"))
+        .groupBy(F.expr("least(a, b) AS symbol_a"), F.expr("greatest(a, b) AS symbol_b"))
         .agg(F.expr("count(*) AS n_lists"), F.expr("max(n_days) AS n_days"), F.expr("max(correlation) AS correlation"))
     )
 
@@ -74,8 +76,8 @@ def _correlate_tiles(batches: Iterator[pa.RecordBatch], min_days: int) -> Iterat
             a, b, n_days, correlation = _pairwise(values, present, order[:, None] < order, min_days)
             yield pa.record_batch(
                 {
-                    "symbol_a": symbols.take(a),
-                    "symbol_b": symbols.take(b),
+                    "a": symbols.take(a),
+                    "b": symbols.take(b),
                     "n_days": n_days.astype(np.int64),
                     "correlation": pa.array(correlation, from_pandas=True),
                 }
@@ -99,8 +101,8 @@ def _pairwise(values: np.ndarray, present: np.ndarray, wanted: np.ndarray, min_d
 
 def comovement(pairs: DataFrame, min_correlation: float = 0.6) -> DataFrame:
     """Group the symbols of ``pair_correlations`` that move together, directly or through others."""
-    is_linked = F.coalesce(F.col("correlation") >= min_correlation, F.lit(False))
-    pairs = materialize(pairs.select(F.col("symbol_a").alias("a"), F.col("symbol_b").alias("b"), is_linked.alias("linked")))
+    is_linked = f"coalesce(correlation >= {min_correlation}, false)"
+    pairs = materialize(pairs.selectExpr("symbol_a AS a", "symbol_b AS b", f"{is_linked} AS linked"))
     roots = connected_components(pairs.where("linked")).withColumnRenamed("node", "symbol")
     sizes = roots.groupBy(F.col("root").alias("group_symbol")).agg(F.expr("count(*) AS followers"))
     return (

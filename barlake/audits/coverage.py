@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from barlake.functions.bars import is_tradable
 from barlake.functions.dates import each_day_between
 from barlake.functions.windows import earlier, history
-from barlake.operators.calendar import on_trading_days
+from barlake.operators.calendar import on_trading_days, with_day_kind
 from barlake.operators.landings import current_quotes
 
 
@@ -53,6 +53,27 @@ def gap_spans(landings: DataFrame, holidays: DataFrame) -> DataFrame:
     )
 
 
+def session_mismatches(bars: DataFrame, holidays: DataFrame, full_share: float = 0.5) -> DataFrame:
+    """The days on which the calendar and the traded bars disagree.
+
+    A day has a session if it has at least ``full_share`` of the bars of its month's busiest day. Trading
+    days without one are ``no_session`` or ``thin_session``; closed days with bars are ``unlisted_session``
+    or ``stray_bars``. Everything after the count works on one row per date.
+    """
+    counted = bars.groupBy("trade_date").agg(F.expr("count(*) AS n"))
+    spans = counted.selectExpr("*", "coalesce(lead(trade_date) OVER (ORDER BY trade_date) - 1, trade_date) AS until")
+    days = spans.withColumn("day", each_day_between(F.col("trade_date"), F.col("until"))).selectExpr(
+        "day AS calendar_date", "IF(day = trade_date, n, 0) AS n_bars"
+    )
+    is_full = f"n_bars >= {full_share} * max(n_bars) OVER (PARTITION BY trunc(calendar_date, 'month'))"
+    finding = (
+        f"CASE WHEN is_trading_day AND n_bars = 0 THEN 'no_session' WHEN n_bars = 0 THEN NULL"
+        f" WHEN is_trading_day THEN IF({is_full}, NULL, 'thin_session')"
+        f" ELSE IF({is_full}, 'unlisted_session', 'stray_bars') END AS finding"
+    )
+    return with_day_kind(days, holidays).selectExpr("calendar_date", "n_bars", finding).where("finding IS NOT NULL")
+
+
 def _spelling() -> Column:
     """A symbol without the slips of typing: surrounding spaces and lower-case ASCII letters."""
     return F.translate(F.trim("symbol"), ascii_lowercase, ascii_uppercase)

@@ -1,30 +1,51 @@
 """How the vendor's feeds behave: failed fetches and drifting layouts."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from barlake.functions.dates import each_date
+from barlake.operators.landings import rows_per_date
 from barlake.operators.vendor import CELL_PARSERS, column_index, file_defect, has_collision, parse_cell, split_files
 
+# How far a fetch can get, from the worst outcome to the best.
+OUTCOMES = ["failed", "unreadable", "empty", "wrong_date", "ok"]
 
-def fetch_outcomes(files: DataFrame) -> DataFrame:
-    """Count files and tickers per date, feed and outcome.
+
+def with_outcome(files: DataFrame) -> DataFrame:
+    """Add each file's ``outcome``.
 
     A file is ``failed`` without text, ``unreadable`` with a bad header, ``empty`` without a data line,
     ``wrong_date`` without a line for the day asked for, and otherwise ``ok``.
     """
-    has_asked_day = F.exists(
-        "data_lines",
-        lambda line: parse_cell("trade_date", F.split(line, ","), column_index("trade_date")) == F.col("run_date"),
-    )
-    readable = F.when(F.array_size("data_lines") == 0, "empty").when(has_asked_day, "ok").otherwise("wrong_date")
+
+    def is_asked_day(line: Column) -> Column:
+        return parse_cell("trade_date", F.split(line, ","), column_index("trade_date")) == F.col("run_date")
+
+    readable = F.when(F.array_size("data_lines") == 0, "empty").when(F.exists("data_lines", is_asked_day), "ok")
+    outcome = F.coalesce(file_defect(), readable.otherwise("wrong_date"))
+    return split_files(files).select(*files.columns, outcome.alias("outcome"))
+
+
+def fetch_outcomes(files: DataFrame) -> DataFrame:
+    """Count distinct files and tickers per date, feed and outcome."""
     group = ["run_date", "source", "outcome"]
+    distinct = with_outcome(files).select(*group, "ticker", "file_id").distinct()
+    return distinct.groupBy(*group).agg(F.expr("count(*) AS n_files"), F.expr("count(DISTINCT ticker) AS n_tickers"))
+
+
+def failure_reasons(files: DataFrame, watched: DataFrame) -> DataFrame:
+    """The watched symbols that land nothing on a fetched date, with the best outcome among their fetches."""
+    progress = F.array_position(F.lit(OUTCOMES), F.col("outcome")).cast("int")
+    attempts = (
+        with_outcome(files)
+        .groupBy("run_date", "ticker")
+        .agg(F.element_at(F.lit(OUTCOMES), F.max(progress)).alias("best"), F.expr("count(DISTINCT file_id) AS n"))
+    )
+    expected = watched.withColumn("run_date", each_date(rows_per_date(files, "run_date")))
     return (
-        split_files(files)
-        .withColumn("outcome", F.coalesce(file_defect(), readable))
-        .select(*group, "ticker", "file_id")
-        .distinct()
-        .groupBy(*group)
-        .agg(F.expr("count(*) AS n_files"), F.expr("count(DISTINCT ticker) AS n_tickers"))
+        expected.join(attempts, ["run_date", "ticker"], "left")
+        .selectExpr("run_date", "symbol", "coalesce(best, 'not_fetched') AS reason", "coalesce(n, 0) AS n_fetches")
+        .where("reason <> 'ok'")
     )
 
 

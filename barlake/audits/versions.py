@@ -6,60 +6,84 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from barlake.functions.bars import landing_time
+from barlake.operators.joins import hot_keys
 from barlake.operators.landings import BAR_KEY
 from barlake.schemas import QUOTE
+from barlake.sources.scratch import materialize
+
+# A bar with more landings than this is not sorted in one task.
+MAX_LANDINGS_PER_TASK = 100_000
 
 _SLICE_KEY = [*BAR_KEY, "second"]
 
 
-def bar_versions(landings: DataFrame) -> DataFrame:
-    """One row for each stretch of a bar's landings with unchanged prices and volume.
+def bar_versions(landings: DataFrame, max_landings: int = MAX_LANDINGS_PER_TASK) -> DataFrame:
+    """One row for each stretch of a bar's distinct landings with unchanged prices and volume."""
+    timed = landings.select(*BAR_KEY, *QUOTE.names, landing_time().alias("landed_at"))
+    polled = hot_keys(timed, BAR_KEY, max_landings)
+    if polled is None:
+        return _versions_by_bar(timed)
+    ordinary = _versions_by_bar(timed.join(polled, BAR_KEY, "left_anti"))
+    return ordinary.unionByName(_versions_by_slice(timed.join(polled, BAR_KEY, "left_semi")))
+
+
+def _scan(distinct: DataFrame, key: list[str]) -> DataFrame:
+    """Add each landing's ``place`` among those of its ``key``, and whether it ``changes`` the one before."""
+    in_order = Window.partitionBy(*key).orderBy("landed_at")
+    before = {f"{name}_before": F.lag(name).over(in_order) for name in QUOTE.names}
+    same = " AND ".join(f"{name} <=> {name}_before" for name in QUOTE.names)
+    placed = distinct.withColumns({"place": F.row_number().over(in_order).cast("bigint"), **before})
+    return placed.withColumn("changes", F.expr(f"place > 1 AND NOT ({same})")).drop(*before)
+
+
+def _versions_by_bar(timed: DataFrame) -> DataFrame:
+    """All steps, dropping copies included, share one shuffle and one sort."""
+    in_order = Window.partitionBy(*BAR_KEY).orderBy("landed_at")
+    whole_bar = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    distinct = timed.withColumn("last", F.lag("landed_at").over(in_order)).where("landed_at IS DISTINCT FROM last")
+    starts = _scan(distinct, BAR_KEY).withColumn("end", F.count("*").over(whole_bar) + 1).where("place = 1 OR changes")
+    return starts.select(
+        *BAR_KEY,
+        F.row_number().over(in_order).cast("bigint").alias("version_no"),
+        "close",
+        "volume",
+        F.col("landed_at").alias("valid_from"),
+        F.lead("landed_at").over(in_order).alias("valid_to"),
+        (F.coalesce(F.lead("place").over(in_order), "end") - F.col("place")).alias("n_landings"),
+    )
+
+
+def _versions_by_slice(timed: DataFrame) -> DataFrame:
+    """The same rows for bars of any size.
 
-    A polled bar can have too many landings to sort in one task. They are cut into slices of one second,
-    which hold at most a million distinct times, and each slice is scanned on its own. One summary row per
-    slice then carries the counts across the cuts.
+    Landings are cut into slices of one second, which hold at most a million distinct times, and each slice
+    is scanned on its own. One summary row per slice then carries the counts across the cuts.
     """
-    scanned = _scan_slices(landings)
-    ahead = Window.partitionBy(*_SLICE_KEY).orderBy("landed_at")
+    second = F.expr("CAST(landed_at - TIMESTAMP_NTZ '0001-01-01' AS BIGINT)")
+    scanned = materialize(_scan(timed.distinct().withColumn("second", second), _SLICE_KEY))
+    in_slice = Window.partitionBy(*_SLICE_KEY).orderBy("landed_at")
     return (
         scanned.where("place = 1 OR changes")
-        .withColumn("next_in_slice", F.lead(F.struct("landed_at", "place")).over(ahead))
-        .join(_link_slices(scanned), _SLICE_KEY, "left")
-        .fillna({"opens_version": True, "landings_before": 0, "versions_before": 0})
+        .withColumn("next_in_slice", F.lead(F.struct("landed_at", "place")).over(in_slice))
+        .withColumn("changes_so_far", F.row_number().over(in_slice) - 1)
+        .join(_link_slices(scanned), _SLICE_KEY)
         .where("changes OR opens_version")
         .selectExpr(
             *BAR_KEY,
             "versions_before + CAST(opens_version AS INT) + changes_so_far AS version_no",
-            "quote.close",
-            "quote.volume",
+            "close",
+            "volume",
             "landed_at AS valid_from",
             "coalesce(next_in_slice.landed_at, next_start.landed_at) AS valid_to",
-            "coalesce(next_in_slice.place, next_start.place - landings_before,"
-            " landings_in_all + 1 - landings_before, 2) - place AS n_landings",
+            "coalesce(next_in_slice.place, coalesce(next_start.place, end) - landings_before) - place AS n_landings",
         )
     )
 
 
-def _scan_slices(landings: DataFrame) -> DataFrame:
-    """The distinct landings with their ``place`` in their slice, and whether each ``changes`` the bar."""
-    distinct = landings.select(*BAR_KEY, *QUOTE.names, landing_time().alias("landed_at")).distinct()
-    in_slice = Window.partitionBy(*_SLICE_KEY).orderBy("landed_at")
-    return (
-        distinct.select(
-            *BAR_KEY,
-            "landed_at",
-            F.struct(*QUOTE.names).alias("quote"),
-            F.expr("CAST(landed_at - TIMESTAMP_NTZ '0001-01-01' AS BIGINT) AS second"),
-        )
-        .withColumns({"place": F.row_number().over(in_slice), "before": F.lag("quote").over(in_slice)})
-        .withColumn("changes", F.expr("place > 1 AND quote <> before"))
-        .withColumn("changes_so_far", F.count_if("changes").over(in_slice))
-    )
-
-
 def _link_slices(scanned: DataFrame) -> DataFrame:
-    """What each slice needs to know of the others, for the bars that were landed more than once."""
-    slices = scanned.groupBy(*_SLICE_KEY).agg(
+    """What each slice needs to know of the other slices of its bar."""
+    quoted = scanned.withColumn("quote", F.struct(*QUOTE.names))
+    slices = quoted.groupBy(*_SLICE_KEY).agg(
         F.expr("count(*) AS landings"),
         F.expr("count_if(changes) AS inner_changes"),
         F.expr("min(landed_at) AS first_landed"),
@@ -78,18 +102,16 @@ def _link_slices(scanned: DataFrame) -> DataFrame:
         " END"
     )
     versions = F.expr("inner_changes + CAST(opens_version AS INT)")
-    return (
-        slices.withColumn("landings_in_all", F.sum("landings").over(of_bar))
-        .where("landings_in_all > 1")
-        .withColumns({"opens_version": ~continues, "landings_before": F.zeroifnull(F.sum("landings").over(earlier))})
-        .select(
-            *_SLICE_KEY,
-            "opens_version",
-            "landings_before",
-            "landings_in_all",
-            F.sum(versions).over(earlier).alias("versions_before"),
-            F.min(first_start).over(later).alias("next_start"),
-        )
+    linked = slices.withColumns(
+        {"opens_version": ~continues, "landings_before": F.zeroifnull(F.sum("landings").over(earlier))}
+    )
+    return linked.select(
+        *_SLICE_KEY,
+        "opens_version",
+        "landings_before",
+        F.zeroifnull(F.sum(versions).over(earlier)).alias("versions_before"),
+        F.min(first_start).over(later).alias("next_start"),
+        (F.sum("landings").over(of_bar) + 1).alias("end"),
     )
 
 

@@ -53,9 +53,14 @@ def is_weekend(column: str) -> Column:
     return F.weekday(column) >= 5
 
 
+def utc_from_micros(micros: str) -> Column:
+    """A SQL expression of microseconds since 1970 as a zone-less UTC timestamp."""
+    return F.expr(f"TIMESTAMP_NTZ '1970-01-01' + ({micros}) * INTERVAL '0.000001' SECOND")
+
+
 def utc_now() -> Column:
-    """The start of the running query as a zone-less UTC timestamp."""
-    return F.expr("TIMESTAMP_NTZ '1970-01-01' + unix_micros(now()) * INTERVAL '0.000001' SECOND")
+    """The start of the running query."""
+    return utc_from_micros("unix_micros(now())")
 
 
 def iso_text(timestamp: str) -> Column:

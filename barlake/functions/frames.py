@@ -1,0 +1,89 @@
+"""Long trailing frames assembled from short pieces.
+
+Spark aggregates a sliding frame anew for every row, so a frame of 60 rows costs 60 steps per row.
+Aggregating only a short piece, and fetching the earlier pieces with ``lag``, gives the same statistics
+several times faster. Unlike differences of running sums it never subtracts, so one wild value cannot
+spoil the frames that it has left.
+"""
+
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
+
+_HISTORY = "PARTITION BY symbol ORDER BY trade_date"
+
+
+@dataclass(frozen=True)
+class Frame:
+    """A symbol's last ``rows`` rows, ending ``skip`` rows before the current one, in pieces of ``span``.
+
+    The methods take names of piece aggregates added by ``with_pieces`` and return SQL expressions.
+    """
+
+    rows: int
+    span: int
+    skip: int = 0
+
+    @property
+    def lags(self) -> list[int]:
+        """How many rows back each piece ends. The oldest overlaps its neighbour if they do not fit evenly."""
+        oldest = self.skip + self.rows - self.span
+        return [*range(self.skip, oldest, self.span), oldest]
+
+    def greatest(self, name: str) -> str:
+        return f"greatest(NULL, {', '.join(f'{name}_{lag}' for lag in self.lags)})"
+
+    def least(self, name: str) -> str:
+        return f"least(NULL, {', '.join(f'{name}_{lag}' for lag in self.lags)})"
+
+    def total(self, *factors: str) -> str:
+        """The sum over the pieces of one aggregate, or of the product of several."""
+        return self._sum([" * ".join(f"{name}_{lag}" for name in factors) for lag in self.lags])
+
+    def mean(self, mean: str, count: str) -> str:
+        """Pools the pieces' means; null if the frame has no value."""
+        return f"try_divide({self.total(mean, count)}, {self.total(count)})"
+
+    def scatter(self, scatter: str, count: str, x: tuple[str, str], y: tuple[str, str]) -> str:
+        """Pools the pieces' summed products of two variables' deviations, as ``regr_sxy`` gives them.
+
+        Each variable is the name of its mean within a piece and that of a column with its pooled mean.
+        """
+
+        def piece(lag: int) -> str:
+            offsets = " * ".join(f"({own}_{lag} - {pooled})" for own, pooled in (x, y))
+            return f"{scatter}_{lag} + {count}_{lag} * {offsets}"
+
+        return self._sum([piece(lag) for lag in self.lags])
+
+    def _sum(self, terms: list[str]) -> str:
+        if self.rows % self.span:
+            raise ValueError(f"Pieces of {self.span} overlap in {self.rows} rows and cannot be added up")
+        return f"({' + '.join(terms)})"
+
+
+def varies(squares: str, count: str, mean: str) -> str:
+    """Whether pooled squared deviations are more than the last-digit error that equal values can leave."""
+    return f"{squares} > {count} * 1e-30 * {mean} * {mean}"
+
+
+def with_pieces(
+    rows: DataFrame, frames: list[Frame], moments: dict[str, str], extremes: dict[str, str] | None = None
+) -> DataFrame:
+    """Add SQL aggregates over every piece of the ``frames``, which must share one span.
+
+    In a piece without values, ``moments`` are zero and ``extremes`` are null. Pieces that no expression
+    goes on to use are pruned by the optimiser.
+    """
+    (span,) = {frame.span for frame in frames}
+    lags = sorted({lag for frame in frames for lag in frame.lags} - {0})
+    piece = f"OVER ({_HISTORY} ROWS {span - 1} PRECEDING)"
+    aggregates = [(name, sql, "0D") for name, sql in moments.items()]
+    aggregates += [(name, sql, "NULL") for name, sql in (extremes or {}).items()]
+    newest = (f"coalesce({sql} {piece}, {empty}) AS {name}_0" for name, sql, empty in aggregates)
+    older = (
+        f"lag({name}_0, {lag}, {empty}) OVER ({_HISTORY}) AS {name}_{lag}"
+        for name, _, empty in aggregates
+        for lag in lags
+    )
+    return rows.selectExpr("*", *newest).selectExpr("*", *older)

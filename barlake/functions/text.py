@@ -21,14 +21,15 @@ def symbol_of(ticker: Column) -> Column:
 
 
 def filled_lines(text: Column) -> Column:
-    """The lines of a text, without those that are empty or all spaces."""
-    return F.filter(F.split(text, r"\r?\n"), lambda line: F.trim(line) != "")
+    """The lines of a text from their first character that is no space; blank lines are left out."""
+    return F.regexp_extract_all(F.replace(text, F.lit("\r\n"), F.lit("\n")), F.lit(r"[^ \n][^\n]*"), 0)
 
 
 def header_names(header: Column) -> Column:
     """The names in a CSV header in snake case, with ``date`` read as ``trade_date``."""
-    names = F.transform(F.split(header, ","), lambda name: F.translate(F.lower(F.trim(name)), " ", "_"))
-    return F.transform(names, lambda name: F.when(name == "date", "trade_date").otherwise(name))
+    trimmed = F.regexp_replace(F.trim(header), "(?<! ) *, *|, *", ",")
+    snake_case = F.replace(F.lower(trimmed), F.lit(" "), F.lit("_"))
+    return F.split(F.regexp_replace(snake_case, "(?<![^,])date(?![^,])", "trade_date"), ",")
 
 
 def list_entries(text: Column) -> Column:

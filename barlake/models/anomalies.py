@@ -56,8 +56,8 @@ def bar_features(rolling: DataFrame) -> DataFrame:
 
 def _standardise(features: DataFrame, centres: list[float], spreads: list[float]) -> DataFrame:
     """Features in spreads from their centre. An unknown value counts as ordinary."""
-    scaled = zip(FEATURES, centres, spreads)
-    return features.withColumns({name: F.expr(f"coalesce(({name} - {mid}D) / {unit}D, 0)") for name, mid, unit in scaled})
+    scales = zip(FEATURES, centres, spreads)
+    return features.withColumns({name: F.zeroifnull((F.col(name) - mid) / unit) for name, mid, unit in scales})
 
 
 def fit(features: DataFrame) -> NormalBar:
@@ -68,9 +68,9 @@ def fit(features: DataFrame) -> NormalBar:
 
     scaled = _standardise(features, centres.tolist(), spreads.tolist())
     core = scaled.where(" AND ".join(f"abs({name}) < {_UNREMARKABLE}" for name in FEATURES))
-    pairs = combinations_with_replacement(FEATURES, 2)
+    products = (f"coalesce(avg({a} * {b}), 0)" for a, b in combinations_with_replacement(FEATURES, 2))
     covariance = np.zeros((len(FEATURES), len(FEATURES)))
-    covariance[np.triu_indices(len(FEATURES))] = core.selectExpr(*(f"coalesce(avg({a} * {b}), 0)" for a, b in pairs)).first()
+    covariance[np.triu_indices(len(FEATURES))] = core.selectExpr(*products).first()
     covariance += np.triu(covariance, 1).T + _RIDGE * np.eye(len(FEATURES))
     return NormalBar(centres.tolist(), spreads.tolist(), np.linalg.inv(np.linalg.cholesky(covariance)))
 

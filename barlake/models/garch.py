@@ -63,7 +63,9 @@ def _fit(series: pa.RecordBatch) -> pa.RecordBatch:
     )
 
 
-def _evaluate(shocks: np.ndarray, lengths: np.ndarray, alpha: np.ndarray, beta: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _evaluate(
+    shocks: np.ndarray, lengths: np.ndarray, alpha: np.ndarray, beta: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
     """The loss and the following variance per symbol and candidate, for series scaled to variance 1."""
     floor = 1 - alpha - beta
     variance, total = np.ones(alpha.shape), np.zeros(alpha.shape)

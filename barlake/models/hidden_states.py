@@ -68,7 +68,8 @@ class StateModel:
         found = self.smooth(series)
         weights = found.states[found.telling]
         squares = found.returns[found.telling] ** 2 @ weights
-        return np.r_[found.states[0].sum(axis=0), weights.sum(axis=0), squares, found.switches.ravel(), found.log_likelihood]
+        starts, observations = found.states[0].sum(axis=0), weights.sum(axis=0)
+        return np.r_[starts, observations, squares, found.switches.ravel(), found.log_likelihood]
 
 
 @dataclass(frozen=True)
@@ -124,7 +125,8 @@ def decode(series: DataFrame, model: StateModel) -> DataFrame:
                 }
             )
 
-    schema = "symbol string, trade_date date, state int, probability double, state_annual_vol double, stay_probability double"
+    parameters = "state_annual_vol double, stay_probability double"
+    schema = f"symbol string, trade_date date, state int, probability double, {parameters}"
     return map_batches(series, likeliest, schema)
 
 

@@ -46,10 +46,11 @@ def _ranked_moves(bars: DataFrame) -> DataFrame:
 def suggest_sectors(bars: DataFrame, metadata: DataFrame) -> DataFrame:
     """The ``known_sector`` and the ``predicted_sector`` of each symbol with enough returns."""
     moves = materialize(with_sector(_ranked_moves(bars), metadata).drop("market_cap_bucket"))
+    whole_day = "OVER (PARTITION BY trade_date)"
     signals = (
         moves.groupBy("trade_date", F.col("sector").alias("candidate"))
         .agg(F.expr("sum(move) AS total"), F.expr("count(*) AS members"))
-        .withColumn("market", F.expr("sum(total) OVER (PARTITION BY trade_date) DIV sum(members) OVER (PARTITION BY trade_date)"))
+        .withColumn("market", F.expr(f"sum(total) {whole_day} DIV sum(members) {whole_day}"))
         .where("candidate IS NOT NULL")
     )
     fits = (

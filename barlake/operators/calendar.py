@@ -40,22 +40,25 @@ def labelled_dates(spark: SparkSession, labels: dict[date, str], name: str) -> D
     return spark.createDataFrame(table)
 
 
+def with_day_kind(days: DataFrame, holidays: DataFrame) -> DataFrame:
+    """Add ``is_weekend``, ``is_holiday`` and ``is_trading_day`` for each row's ``calendar_date``."""
+    listed = _closed_dates(holidays, "calendar_date").withColumn("listed", F.lit(True))
+    return (
+        days.join(listed, "calendar_date", "left")
+        .withColumns({"is_weekend": is_weekend("calendar_date"), "is_holiday": F.isnotnull("listed")})
+        .withColumn("is_trading_day", F.expr("NOT (is_weekend OR is_holiday)"))
+        .drop("listed")
+    )
+
+
 def calendar(holidays: DataFrame) -> DataFrame:
     """Every day of the years that ``holidays`` covers, with its neighbouring trading days."""
     years = holidays.selectExpr(
         "trunc(min(holiday_date), 'year') AS first_day",
         "make_date(year(max(holiday_date)), 12, 31) AS last_day",
     )
-    days = (
-        years.select(each_day_between(F.col("first_day"), F.col("last_day")).alias("calendar_date"))
-        .join(_closed_dates(holidays, "calendar_date").withColumn("listed", F.lit(True)), "calendar_date", "left")
-        .select(
-            "calendar_date",
-            is_weekend("calendar_date").alias("is_weekend"),
-            F.isnotnull("listed").alias("is_holiday"),
-        )
-        .withColumn("is_trading_day", F.expr("NOT (is_weekend OR is_holiday)"))
-    )
+    every_day = each_day_between(F.col("first_day"), F.col("last_day"))
+    days = with_day_kind(years.select(every_day.alias("calendar_date")), holidays)
     open_day = F.expr("IF(is_trading_day, calendar_date, NULL)")
     forwards, backwards = Window.orderBy("calendar_date"), Window.orderBy(F.desc("calendar_date"))
     return days.withColumns(

@@ -47,6 +47,6 @@ def daily_features(clean: DataFrame, *, across_gaps: bool = False) -> DataFrame:
     return linked.withColumns({**formulas, "processed_at": utc_now()})
 
 
-def processed_bars(landings: DataFrame) -> DataFrame:
+def processed_bars(landings: DataFrame, *, across_gaps: bool = False) -> DataFrame:
     """The rows that the processed layer holds for these landings."""
-    return daily_features(clean_bars(landings))
+    return daily_features(clean_bars(landings), across_gaps=across_gaps)

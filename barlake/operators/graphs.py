@@ -18,7 +18,9 @@ def follow_chains(links: DataFrame) -> DataFrame:
     finishes at least one node for as long as any can still be finished.
     """
     continued = links.selectExpr("node AS target", "true AS continues")
-    start = links.join(continued, "target", "left").selectExpr("node", "target", "1L AS hops", "continues IS NULL AS done")
+    start = links.join(continued, "target", "left").selectExpr(
+        "node", "target", "1L AS hops", "continues IS NULL AS done"
+    )
     paths, unfinished = materialize_counted(start, "NOT done")
     while unfinished:
         onward = paths.selectExpr("node AS via", "target", "hops AS more_hops", "done")

@@ -6,12 +6,13 @@ reduces its own landings before any are shuffled.
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barlake.functions.bars import is_clean, landing_time
+from barlake.functions.bars import is_clean, is_tradable, landing_time
 from barlake.functions.dates import iso_text
 from barlake.schemas import QUOTE
+from barlake.sources.scratch import can_broadcast, sized_for_join
 
 BAR_KEY = ["symbol", "run_date"]
 
@@ -46,19 +47,38 @@ def current_quotes(landings: DataFrame) -> DataFrame:
     )
 
 
+def landings_of(landings: DataFrame, symbols: DataFrame, n_symbols: int) -> DataFrame:
+    """Enough of the landings of ``n_symbols`` distinct ``symbols`` to tell their current rows.
+
+    A few symbols filter the scan. Many need a shuffle by symbol, which replaced landings must not enter.
+    """
+    rows = landings if can_broadcast(n_symbols) else current_rows(landings)
+    return rows.join(sized_for_join(symbols, n_symbols), "symbol")
+
+
+def _as_bars(current: DataFrame) -> DataFrame:
+    return current.selectExpr("symbol", "run_date AS trade_date", *QUOTE.names, "ingested_at")
+
+
 def keep_clean(current: DataFrame) -> DataFrame:
     """The current rows that break no rule, dated by ``trade_date``."""
-    return current.where(is_clean()).selectExpr("symbol", "run_date AS trade_date", *QUOTE.names, "ingested_at")
+    return _as_bars(current.where(is_clean()))
+
+
+def _current_bars_where(landings: DataFrame, usable: Column) -> DataFrame:
+    """Landings that are not ``usable`` lose their close up front, so the columns tested need no shuffle."""
+    marked = landings.withColumn("close", F.when(usable, F.col("close")))
+    return _as_bars(current_quotes(marked).where("close IS NOT NULL"))
 
 
 def clean_bars(landings: DataFrame) -> DataFrame:
     """One clean bar per symbol and date. An earlier landing never stands in for a bad later one."""
-    return keep_clean(current_quotes(landings))
+    return _current_bars_where(landings, is_clean())
 
 
 def traded_bars(landings: DataFrame) -> DataFrame:
     """The clean bars on which shares changed hands: what all research starts from."""
-    return clean_bars(landings).where("volume > 0").drop("ingested_at")
+    return _current_bars_where(landings, is_tradable()).drop("ingested_at")
 
 
 def rows_per_date(rows: DataFrame, date_column: str) -> dict[date, int]:

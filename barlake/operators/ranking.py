@@ -7,16 +7,10 @@ Here the sort is spread over all tasks by range, and only row counts are combine
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from barlake.operators.joins import join_null_safe
 from barlake.sources.scratch import broadcast_if_small, materialize
 
 
-def join_null_safe(left: DataFrame, right: DataFrame, key: list[str], how: str = "inner") -> DataFrame:
-    """Join on ``key`` with null equal to null, keeping the left side's key columns."""
-    renamed = {name: f"_right_{name}" for name in key}
-    condition = F.expr(" AND ".join(f"{name} <=> {other}" for name, other in renamed.items()))
-    return left.join(right.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
-
-
 def with_position(rows: DataFrame, group: list[str], order: list[str]) -> DataFrame:
     """Add each row's ``position`` from 1 in its group by ascending ``order``, and the ``group_size``.
 

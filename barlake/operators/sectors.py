@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from barlake.functions.windows import trailing
-from barlake.operators.ranking import join_null_safe
+from barlake.operators.joins import join_null_safe
 from barlake.schemas import SECTOR_DAYS, SECTOR_MART, conform
 
 

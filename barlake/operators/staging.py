@@ -26,6 +26,6 @@ def staging_select(warehouse_table: str) -> str:
     return f"SELECT {', '.join(_COLUMNS)} FROM {warehouse_table} WHERE {_CONDITION}"
 
 
-def staged_bars(landings: DataFrame) -> DataFrame:
+def staged_bars(landings: DataFrame, *, across_gaps: bool = False) -> DataFrame:
     """What staging would show for these landings, without storing the layers in between."""
-    return stage(processed_bars(landings).withColumn("run_id", F.lit(None)))
+    return stage(processed_bars(landings, across_gaps=across_gaps).withColumn("run_id", F.lit(None)))

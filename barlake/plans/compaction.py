@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Row
 
 from barlake.audits.versions import bar_versions
 from barlake.errors import DataQualityError
+from barlake.functions.checksums import fingerprint
 from barlake.operators.landings import current_rows
 from barlake.schemas import RAW_BARS, conform
 from barlake.session import run_together
@@ -16,10 +17,8 @@ log = logging.getLogger(__name__)
 VERSION_TABLE = "bar_versions"
 
 
-def fingerprint(bars: DataFrame) -> Row:
-    """A count and a checksum that agree for equal sets of rows in any order. Nulls hash by their place."""
-    fields = ", ".join(f"{name}, {name} IS NULL" for name in RAW_BARS.names)
-    return bars.selectExpr("count(*) AS rows", f"bit_xor(xxhash64({fields})) AS checksum").first()
+def _fingerprint_of(bars: DataFrame) -> Row:
+    return bars.agg(fingerprint(RAW_BARS.names)).first()[0]
 
 
 def compact(lake: Lake, landings: DataFrame) -> int:
@@ -29,8 +28,10 @@ def compact(lake: Lake, landings: DataFrame) -> int:
     checksum. Returns the number of rows.
     """
     current = current_rows(conform(landings, RAW_BARS))
-    _, expected = run_together(lake.spark, lambda: lake.compacted.replace_all(current), lambda: fingerprint(current))
-    found = fingerprint(lake.compacted.read())
+    _, expected = run_together(
+        lake.spark, lambda: lake.compacted.replace_all(current), lambda: _fingerprint_of(current)
+    )
+    found = _fingerprint_of(lake.compacted.read())
     if found != expected:
         raise DataQualityError(f"{lake.compacted.path} holds {found}, but the current rows are {expected}")
     log.info("Compacted the raw layer to %d rows in %s", found.rows, lake.compacted.path)

@@ -4,3 +4,19 @@ A query that runs a job does so in a new lake under ``spark.checkpoint.dir`` and
 Where SQL can state a result, a ``*_SQL`` constant beside the query does so for DuckDB, in the plainest
 way, and the tests compare the two.
 """
+
+import importlib
+import inspect
+import pkgutil
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+Query = Callable[[SparkSession, str], DataFrame]
+
+
+def all_queries() -> dict[str, Query]:
+    """Every query of this package by its name."""
+    modules = (importlib.import_module(f"{__name__}.{module.name}") for module in pkgutil.iter_modules(__path__))
+    functions = (member for module in modules for member in inspect.getmembers(module, inspect.isfunction))
+    return {name: query for name, query in functions if "data_dir" in inspect.signature(query).parameters}

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barlake.audits.coverage import gap_spans, missing_deliveries, sheet_coverage
+from barlake.audits.coverage import gap_spans, missing_deliveries, session_mismatches, sheet_coverage
 from barlake.audits.landings import duplicate_keys, landing_delays, reconcile
 from barlake.audits.prices import stale_spans, unexplained_jumps
 from barlake.functions.dates import month_of
@@ -27,7 +27,7 @@ def compact_raw_layer(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(
             F.expr("count(*) AS rows_after"),
             F.expr("count(DISTINCT symbol) AS n_symbols"),
-            F.expr("count(DISTINCT run_date) AS n_dates"),
+            F.expr("CAST(bit_count(bit_or(shiftleft(1L, day(run_date)))) AS BIGINT) AS n_dates"),
             F.expr("sum(volume) AS total_volume"),
         )
     )
@@ -140,6 +140,27 @@ GROUP BY s.symbol, trade_date
 """
 
 
+def calendar_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trading days without a session and closed days with bars: errors in the holiday list or in delivery."""
+    tables = Tables(spark, data_dir)
+    return session_mismatches(traded_bars(tables.raw_bars), tables.market_holidays)
+
+
+CALENDAR_MISMATCHES_SQL = f"""{WITH_LAYERS}, days AS (
+    SELECT CAST(unnest(generate_series(min(trade_date), max(trade_date), INTERVAL 1 DAY)) AS DATE) AS calendar_date
+    FROM bars
+), counts AS (
+    SELECT calendar_date, count(symbol) AS n_bars, calendar_date IN (SELECT day FROM trading_days) AS is_open,
+           2 * count(symbol) >= max(count(symbol)) OVER (PARTITION BY date_trunc('month', calendar_date)) AS is_full
+    FROM days LEFT JOIN bars ON trade_date = calendar_date GROUP BY calendar_date
+)
+SELECT calendar_date, n_bars,
+       if(is_open, if(n_bars = 0, 'no_session', 'thin_session'), if(is_full, 'unlisted_session', 'stray_bars'))
+           AS finding
+FROM counts WHERE if(is_open, n_bars = 0 OR NOT is_full, n_bars > 0)
+"""
+
+
 def metadata_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The symbol sheet's missing, unused, repeated and conflicting entries, which distort the sector mart."""
     tables = Tables(spark, data_dir)

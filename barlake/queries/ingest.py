@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barlake.audits.vendor import fetch_outcomes, header_layouts
+from barlake.audits.vendor import failure_reasons, fetch_outcomes, header_layouts
 from barlake.functions.bars import landing_time
 from barlake.operators.calendar import calendar
 from barlake.operators.landings import BAR_KEY, current_rows
@@ -64,18 +64,40 @@ def vendor_fetch_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     return fetch_outcomes(Tables(spark, data_dir).vendor_files)
 
 
-VENDOR_FETCH_OUTCOMES_SQL = f"""{WITH_LAYERS}, outcomes AS (
+_WITH_OUTCOMES = f"""{WITH_LAYERS}, outcomes AS (
     SELECT *, CASE WHEN lines[1] IS NULL THEN 'failed' WHEN NOT readable THEN 'unreadable'
                    WHEN len(lines) = 1 THEN 'empty'
                    WHEN file_id IN (SELECT file_id FROM parsed WHERE trade_date = run_date) THEN 'ok'
                    ELSE 'wrong_date' END AS outcome
     FROM files
-)
+)"""
+
+VENDOR_FETCH_OUTCOMES_SQL = f"""{_WITH_OUTCOMES}
 SELECT run_date, source, outcome, count(*) AS n_files, count(DISTINCT ticker) AS n_tickers
 FROM outcomes GROUP BY ALL
 """
 
 
+def ingest_failures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The watched symbols that land no bar on each fetched date, and why: the list to retry or to escalate."""
+    tables = Tables(spark, data_dir)
+    return failure_reasons(tables.vendor_files, watched(tables.watchlists))
+
+
+INGEST_FAILURES_SQL = f"""{_WITH_OUTCOMES}, expected AS (
+    SELECT run_date, unnest((SELECT list(DISTINCT symbol) FROM members)) AS symbol
+    FROM (SELECT DISTINCT run_date FROM vendor_files)
+), failed AS (
+    SELECT *, symbol || '.NS' AS ticker FROM expected ANTI JOIN landed USING (symbol, run_date)
+)
+SELECT run_date, symbol,
+       coalesce(arg_max(outcome, list_position(['failed', 'unreadable', 'empty', 'wrong_date'], outcome)),
+                'not_fetched') AS reason,
+       count(file_id) AS n_fetches
+FROM failed LEFT JOIN outcomes USING (run_date, ticker) GROUP BY ALL
+"""
+
+
 def vendor_header_layouts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Schema drift: each feed's column layouts, with their missing and colliding columns."""
     return header_layouts(Tables(spark, data_dir).vendor_files)
@@ -110,7 +132,7 @@ def upsert_raw_layer(spark: SparkSession, data_dir: str) -> DataFrame:
     tables, lake = Tables(spark, data_dir), Lake.scratch(spark)
     import_landings(lake, current_rows(tables.raw_bars))
     report = ingest(lake, tables.vendor_files, watched(tables.watchlists))
-    return _stored_bars(lake).join(report.actions, BAR_KEY, "left").withColumn("action", F.expr("coalesce(action, 'kept')"))
+    return _stored_bars(lake).join(report.actions, BAR_KEY, "left").fillna({"action": "kept"})
 
 
 UPSERT_RAW_LAYER_SQL = f"""{WITH_LAYERS}

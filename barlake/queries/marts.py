@@ -8,14 +8,16 @@ from pyspark.sql import functions as F
 from barlake.analytics.regimes import latest_regimes
 from barlake.functions.bars import is_late
 from barlake.functions.dates import ONE_DAY
+from barlake.operators.joins import join_null_safe
 from barlake.operators.landings import traded_bars
 from barlake.operators.rolling import rolling_metrics
 from barlake.operators.sectors import leaderboard, sector_performance
 from barlake.operators.staging import staged_bars
 from barlake.plans.marts import build_rolling_mart, build_sector_mart
-from barlake.plans.refresh import refresh_rolling_mart, refresh_sector_mart, with_old_values
-from barlake.queries.shared_sql import WITH_LAYERS, with_layers_over
+from barlake.plans.refresh import refresh_rolling_mart, refresh_sector_mart
+from barlake.queries.shared_sql import WITH_LAYERS, with_layers_across_gaps, with_layers_over
 from barlake.sources.lake import Lake
+from barlake.sources.scratch import broadcast_if_small, materialize
 from barlake.sources.tables import Tables
 
 
@@ -29,6 +31,14 @@ def rolling_metrics_mart(spark: SparkSession, data_dir: str) -> DataFrame:
 ROLLING_METRICS_MART_SQL = f"{WITH_LAYERS} SELECT * FROM rolling_mart"
 
 
+def rolling_metrics_across_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rolling metrics with returns from bar to bar, so that weekend and holiday moves count as risk too."""
+    return rolling_metrics(staged_bars(Tables(spark, data_dir).raw_bars, across_gaps=True))
+
+
+ROLLING_METRICS_ACROSS_GAPS_SQL = f"{with_layers_across_gaps()} SELECT * FROM rolling_mart"
+
+
 def sector_performance_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the daily sector table and return it as stored."""
     tables, lake = Tables(spark, data_dir), Lake.scratch(spark)
@@ -57,7 +67,7 @@ FROM rolling_mart QUALIFY position <= 10
 def sector_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """All days' sectors from the newest day back, best return first."""
     tables = Tables(spark, data_dir)
-    return leaderboard(sector_performance(staged_bars(tables.raw_bars), tables.symbol_metadata))
+    return leaderboard(materialize(sector_performance(staged_bars(tables.raw_bars), tables.symbol_metadata)))
 
 
 SECTOR_LEADERBOARD_SQL = f"""{WITH_LAYERS}
@@ -93,9 +103,14 @@ def refresh_rolling_metrics(
     landings, lake = Tables(spark, data_dir).raw_bars, Lake.scratch(spark)
     arrives = _is_arrival(new_from, late_from)
     build_rolling_mart(lake, staged_bars(landings.where(~arrives)))
-    staged = _staged_since(landings, min(new_from, late_from))
-    changes = refresh_rolling_mart(lake.rolling_mart, staged, landings.where(arrives))
-    refreshed = lake.rolling_mart.read().select(
+
+    first, key = min(new_from, late_from), ["symbol", "trade_date"]
+    mart = lake.rolling_mart
+    before = broadcast_if_small(mart.read_between(first).selectExpr(*key, "vol_regime AS old_vol_regime"))
+    refresh_rolling_mart(mart, _staged_since(landings, first), landings.where(arrives))
+    refreshed = mart.read_between(first).join(before, key, "left")
+    untouched = mart.read_between(last=first - ONE_DAY).withColumn("old_vol_regime", F.col("vol_regime"))
+    return refreshed.unionByName(untouched).select(
         "symbol",
         "trade_date",
         "close_price",
@@ -108,8 +123,8 @@ def refresh_rolling_metrics(
         "sharpe_20d",
         "vol_regime",
         "trend_label",
+        "old_vol_regime",
     )
-    return with_old_values(refreshed, changes, ["vol_regime"])
 
 
 REFRESH_ROLLING_METRICS_SQL = f"""{WITH_LAYERS}
@@ -129,10 +144,14 @@ def refresh_sector_performance(
     landings, metadata = tables.raw_bars, tables.symbol_metadata
     arrives = _is_arrival(new_from, late_from)
     build_sector_mart(lake, staged_bars(landings.where(~arrives)), metadata)
-    staged = _staged_since(landings, min(new_from, late_from))
-    changes = refresh_sector_mart(lake.sector_mart, staged, metadata, landings.where(arrives))
-    refreshed = lake.sector_mart.read().drop("sector_vol", "gainers", "losers", "best_stock_return", "worst_stock_return")
-    return with_old_values(refreshed, changes, ["num_stocks", "sector_return"])
+
+    key = ["trade_date", "sector"]
+    mart = lake.sector_mart
+    old_figures = ["num_stocks AS old_num_stocks", "sector_return AS old_sector_return"]
+    before = broadcast_if_small(mart.read().selectExpr(*key, *old_figures))
+    refresh_sector_mart(mart, _staged_since(landings, min(new_from, late_from)), metadata, landings.where(arrives))
+    refreshed = mart.read().drop("sector_vol", "gainers", "losers", "best_stock_return", "worst_stock_return")
+    return join_null_safe(refreshed, before, key, "left")
 
 
 REFRESH_SECTOR_PERFORMANCE_SQL = f"""{WITH_LAYERS}

@@ -122,3 +122,11 @@ WITH landings AS (
 def with_layers_over(raw_rows: str) -> str:
     """``WITH_LAYERS`` computed from the rows of another statement instead of all of ``raw_bars``."""
     return WITH_LAYERS.replace("FROM raw_bars", f"FROM ({raw_rows})")
+
+
+def with_layers_across_gaps() -> str:
+    """``WITH_LAYERS`` with the previous close taken from the previous clean bar, however old."""
+    return WITH_LAYERS.replace(
+        "LEFT JOIN current_rows y ON y.clean AND y.symbol = t.symbol AND y.run_date = t.run_date - 1",
+        "ASOF LEFT JOIN (FROM current_rows WHERE clean) y ON y.symbol = t.symbol AND y.run_date < t.run_date",
+    )

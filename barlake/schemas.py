@@ -100,7 +100,15 @@ RUN_SUMMARIES = _schema(
 )
 
 # Tables of the streaming jobs.
-SEEN_LANDINGS = _schema(_LANDING_KEY, ingested_at=TEXT, batch_id=LONG)
+SEEN_LANDINGS = _schema(
+    _LANDING_KEY,
+    source=TEXT,
+    landed_at=TIME,
+    has_null=FLAG,
+    high_below_low=FLAG,
+    non_positive=FLAG,
+    batch_id=LONG,
+)
 SECTOR_TURNOVER = _schema(trade_date=DATE, sector=TEXT, n_symbols=LONG, n_green=LONG, turnover=REAL)
 QUALITY_WINDOWS = _schema(
     source=TEXT,

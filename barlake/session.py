@@ -1,7 +1,8 @@
 """Starting a session, and running independent Spark jobs side by side on one."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -14,6 +15,19 @@ def build_session(app_name: str = "barlake", settings: dict[str, str] | None = N
     return SparkSession.builder.appName(app_name).config(map=defaults | (settings or {})).getOrCreate()
 
 
+@contextmanager
+def default_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """Use a setting for the length of a block, unless the session has a value of its own."""
+    if spark.conf.get(key, None) is not None:
+        yield
+        return
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        spark.conf.unset(key)
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Submit independent actions at once, so that one fills the cores that another leaves idle.
 

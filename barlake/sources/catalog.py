@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from barlake.sources.files import list_folders_in_one_wave
+from barlake.sources.files import encodings, list_folders_in_one_wave
 from barlake.sources.layers import Layer
 
 
@@ -35,7 +35,8 @@ class Database:
     def replace_table(self, table: str, rows: DataFrame) -> DataFrame:
         """Replace an unpartitioned table in full and return it as stored."""
         self.create()
-        rows.write.saveAsTable(self.qualified(table), "parquet", "overwrite", path=self.location(table))
+        writer = rows.write.options(**encodings(rows.schema))
+        writer.saveAsTable(self.qualified(table), "parquet", "overwrite", path=self.location(table))
         return self.spark.table(self.qualified(table))
 
     def read_table(self, table: str, schema: StructType) -> DataFrame:

@@ -1,8 +1,12 @@
 """Looking at folders through the session's own file systems, so that any Spark URL works."""
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from barlake.schemas import LONG, REAL
+
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 _MIN_LISTING_TASKS = 8
 
@@ -32,12 +36,26 @@ def touch(spark: SparkSession, location: str) -> None:
     file_system.create(path).close()
 
 
+def date_in_order(spark: SparkSession, locations: list[str]) -> None:
+    """Give files ascending modification times, by which a file stream orders them."""
+    now = time.time_ns() // 1_000_000
+    for age, location in enumerate(reversed(locations)):
+        file_system, path = _resolve(spark, location)
+        file_system.setTimes(path, now - 1000 * age, -1)
+
+
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty table that the optimiser knows to be empty, so that joins and unions with it vanish."""
     nulls = (f"CAST(NULL AS {field.dataType.simpleString()}) AS `{field.name}`" for field in schema)
     return spark.range(1).selectExpr(*nulls).limit(0)
 
 
+def encodings(schema: StructType) -> dict[str, bool]:
+    """Parquet options that skip dictionaries for measurements, where building them in vain doubles a write."""
+    measurements = (field.name for field in schema if field.dataType in (REAL, LONG) or field.name == "ingested_at")
+    return {f"parquet.enable.dictionary#{name}": False for name in measurements}
+
+
 def list_folders_in_one_wave(spark: SparkSession) -> None:
     """Have Spark list date folders with a task per core, not a task per folder, unless told otherwise."""
     if spark.conf.get(_LISTING_TASKS, None) is None:

@@ -4,13 +4,14 @@ from collections.abc import Collection, Iterable
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from barlake.functions.dates import month_of, on_dates
 from barlake.schemas import DATE, conform
-from barlake.sources.files import folder_entries, list_folders_in_one_wave, no_rows
+from barlake.session import default_setting
+from barlake.sources.files import encodings, folder_entries, list_folders_in_one_wave, no_rows
 
 
 @dataclass(frozen=True)
@@ -28,6 +29,9 @@ class Layer:
     Symbols get no folders of their own, which would mean a file per bar. Files are sorted by date and
     symbol instead, so that filters on either skip row groups. Replacements go through Spark's dynamic
     partition overwrite: old folders stay in place until the whole job has succeeded.
+
+    Writes first gather each folder's rows. ``regroup=False`` saves that shuffle and sort at the price of a
+    file per task and folder; it suits rows that are gathered already or go to few folders.
     """
 
     spark: SparkSession
@@ -58,23 +62,25 @@ class Layer:
         folders = {folder for folder in self.folders() if self._folder_of(first) <= folder <= last}
         return self._read_folders(folders).where(f"{self.date_column} BETWEEN DATE '{first}' AND DATE '{last}'")
 
-    def append(self, rows: DataFrame) -> Written:
+    def append(self, rows: DataFrame, *, regroup: bool = True) -> Written:
         """Add ``rows`` to what is stored."""
-        written = self._write(rows, "append")
+        written = self._write(rows, "append", regroup)
         self._publish()
         return written
 
-    def replace_dates(self, rows: DataFrame, dates: Collection[date] = ()) -> Written:
+    def replace_dates(self, rows: DataFrame, dates: Collection[date] = (), *, regroup: bool = True) -> Written:
         """Make ``rows`` the whole content of their dates; those of ``dates`` without rows are emptied.
 
-        A monthly layer carries over the other days of each month, so there ``dates`` must name every
-        date that ``rows`` holds.
+        A monthly layer has to carry over the other days of each month, so it replaces exactly ``dates``
+        and ignores rows of other days.
         """
         stored = self._folders_of(dates) & self.folders() if dates else set()
         if not self.monthly:
-            return self._replace_folders(rows, stored)
-        others = self._read_folders(stored).where(~on_dates(self.date_column, dates))
-        return self._replace_folders(conform(rows, self.schema).unionByName(others), stored, counted=dates)
+            return self._replace_folders(rows, stored, regroup)
+        replaced = on_dates(self.date_column, dates)
+        months = conform(rows, self.schema).where(replaced).unionByName(self._read_folders(stored).where(~replaced))
+        written = self._replace_folders(months, stored, regroup, counted=replaced)
+        return Written(written.rows, written.dates.intersection(dates))
 
     def clear_dates(self, dates: Collection[date]) -> None:
         """Leave no row on ``dates``."""
@@ -82,12 +88,8 @@ class Layer:
             self.replace_dates(no_rows(self.spark, self.schema), dates)
 
     def replace_all(self, rows: DataFrame, *, regroup: bool = True) -> Written:
-        """Make ``rows`` the whole content of the layer.
-
-        ``regroup=False`` saves the shuffle that gathers each folder's rows, at the price of a file per
-        task and folder. It suits large, evenly spread rows that go to few folders.
-        """
-        return self._replace_folders(rows, self.folders(), regroup=regroup)
+        """Make ``rows`` the whole content of the layer."""
+        return self._replace_folders(rows, self.folders(), regroup)
 
     @property
     def _stored_schema(self) -> StructType:
@@ -113,35 +115,33 @@ class Layer:
         return reader.parquet(*paths).selectExpr(*self.schema.names)
 
     def _replace_folders(
-        self, rows: DataFrame, stored: set[date], counted: Collection[date] | None = None, regroup: bool = True
+        self, rows: DataFrame, stored: set[date], regroup: bool, counted: Column | None = None
     ) -> Written:
         """Overwrite the folders that ``rows`` reach, then empty those of ``stored`` that they did not."""
-        written = self._write(rows, "overwrite", counted, regroup)
+        written = self._write(rows, "overwrite", regroup, counted)
         for folder in stored - self._folders_of(written.dates):
             nothing = no_rows(self.spark, self.schema).drop(self.folder_column)
             nothing.write.mode("overwrite").parquet(self._folder_path(folder))
         self._publish()
-        return written if counted is None else Written(written.rows, written.dates.intersection(counted))
+        return written
 
-    def _write(
-        self, rows: DataFrame, mode: str, counted: Collection[date] | None = None, regroup: bool = True
-    ) -> Written:
+    def _write(self, rows: DataFrame, mode: str, regroup: bool, counted: Column | None = None) -> Written:
         rows = conform(rows, self.schema)
         if self.monthly:
             rows = rows.withColumn("month", month_of(self.date_column))
         if regroup:
             # Unlike a plain repartition, a rebalance splits a large folder over many tasks.
-            rows = rows.hint("rebalance", self.folder_column)
+            order = [name for name in ("month", self.date_column, "symbol") if name in rows.columns]
+            rows = rows.hint("rebalance", self.folder_column).sortWithinPartitions(*order)
+
         seen = Observation()
-        is_counted = F.lit(True) if counted is None else on_dates(self.date_column, counted)
-        order = dict.fromkeys([self.folder_column, self.date_column, "symbol"])
-        (
-            rows.observe(seen, F.count_if(is_counted).alias("n"), F.collect_set(self.date_column).alias("dates"))
-            .sortWithinPartitions(*(name for name in order if name in self._stored_schema.names))
-            .write.partitionBy(self.folder_column)
-            .option("partitionOverwriteMode", "dynamic")
-            .parquet(self.path, mode=mode)
-        )
+        count = F.count("*") if counted is None else F.count_if(counted)
+        writer = rows.observe(seen, count.alias("n"), F.collect_set(self.date_column).alias("dates")).write
+        # Opening hundreds of files takes longer than filling them with few rows, so keep all cores at it.
+        with default_setting(self.spark, "spark.sql.adaptive.coalescePartitions.minPartitionSize", "1KB"):
+            writer.options(partitionOverwriteMode="dynamic", **encodings(self.schema)).parquet(
+                self.path, mode=mode, partitionBy=self.folder_column
+            )
         observed = seen.get
         return Written(observed["n"], frozenset(observed["dates"]))
 

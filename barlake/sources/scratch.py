@@ -45,10 +45,20 @@ def materialize_counted(rows: DataFrame, condition: str = "true") -> tuple[DataF
     return stored, seen.get["n"]
 
 
-def broadcast_if_small(rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Materialize a narrow table; it is broadcast in joins if small and shuffled otherwise."""
-    stored, count = materialize_counted(rows)
-    return F.broadcast(stored) if count <= max_rows else stored.hint("merge")
+def can_broadcast(count: int) -> bool:
+    return count <= MAX_BROADCAST_ROWS
+
+
+def sized_for_join(rows: DataFrame, count: int) -> DataFrame:
+    """Mark a narrow table of ``count`` rows to be broadcast if it is small, and to be shuffled otherwise."""
+    if count == 0:
+        return rows.limit(0)
+    return F.broadcast(rows) if can_broadcast(count) else rows.hint("merge")
+
+
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """Materialize a narrow table and choose its join strategy by its counted size."""
+    return sized_for_join(*materialize_counted(rows))
 
 
 @contextmanager

@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from barlake import schemas
+from barlake.sources.files import folder_entries
 
 TABLE_SCHEMAS = {
     "raw_bars": schemas.RAW_BARS,
@@ -27,6 +28,9 @@ class Tables:
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"
 
+    def has(self, name: str) -> bool:
+        return f"{name}.parquet" in folder_entries(self.spark, self.folder)
+
     def read(self, name: str) -> DataFrame:
         return self.spark.read.schema(TABLE_SCHEMAS[name]).parquet(self.path(name))
 

@@ -7,11 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from barlake.sources.files import date_in_order, encodings, folder_entries
 from barlake.sources.scratch import scratch_path
 from barlake.sources.tables import Tables
 
 # Several files per batch let several tasks read it.
-_PIECES_PER_BATCH = 4
+_FILES_PER_BATCH = 6
 
 
 class StreamJob(ABC):
@@ -49,12 +50,14 @@ def watch_folder(spark: SparkSession, path: str, schema: StructType, files_per_b
 def replay(tables: Tables, name: str, batches: int = 3) -> DataFrame:
     """A stored table as a stream of about ``batches`` micro-batches.
 
-    A table of enough files is streamed from where it lies. A smaller one is first cut into pieces.
+    A table of enough files is streamed from where it lies. A smaller one is first cut into pieces, which
+    arrive in the order of its rows.
     """
-    rows, path = tables.read(name), tables.path(name)
-    n_files = len(rows.inputFiles())
-    if n_files < max(batches, 2):
-        path = scratch_path(tables.spark, "replay")
-        rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / (batches * _PIECES_PER_BATCH))).parquet(path)
-        n_files = len(tables.spark.read.schema(rows.schema).parquet(path).inputFiles())
-    return watch_folder(tables.spark, path, rows.schema, math.ceil(n_files / batches))
+    spark, rows, path = tables.spark, tables.read(name), tables.path(name)
+    files, wanted = rows.inputFiles(), batches * _FILES_PER_BATCH
+    if len(files) < wanted:
+        path = scratch_path(spark, "replay")
+        rows.write.options(maxRecordsPerFile=math.ceil(rows.count() / wanted), **encodings(rows.schema)).parquet(path)
+        files = sorted(f"{path}/{entry}" for entry in folder_entries(spark, path) if entry.endswith(".parquet"))
+        date_in_order(spark, files)
+    return watch_folder(spark, path, rows.schema, math.ceil(len(files) / batches))

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from barlake import schemas
-from barlake.functions.bars import breaks, is_late, landing_time, null_quote_count
-from barlake.operators.landings import LANDING_KEY
+from barlake.functions.bars import breaks, landing_time, null_quote_count
+from barlake.schemas import conform
 from barlake.session import run_together
 from barlake.sources.layers import Layer
 from barlake.streaming.job import StreamJob
@@ -27,14 +27,27 @@ class _Monitor(StreamJob):
         self._seen = Layer(spark, f"{root}/seen", schemas.SEEN_LANDINGS, "run_date", monthly=True)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
+        facts = {
+            "landed_at": landing_time(),
+            "has_null": null_quote_count() > 0,
+            "high_below_low": breaks("high_below_low"),
+            "non_positive": breaks("non_positive_close"),
+            "batch_id": F.lit(batch_id),
+        }
+        arrived = conform(batch.withColumns(facts), schemas.SEEN_LANDINGS)
         dates, first, last = batch.selectExpr("collect_set(run_date)", "min(ingested_at)", "max(ingested_at)").first()
-        # A copy has the date and landing time of its original, which rules out most stored keys unread.
-        seen = self._seen.read(dates).where((F.col("batch_id") < batch_id) & F.col("ingested_at").between(first, last))
-        distinct = batch.distinct()
-        new = distinct.join(seen, LANDING_KEY, "left").where("batch_id IS NULL")
-        merged = self._merge(self.table.read(before=batch_id), new.withColumn("landed_at", landing_time()))
-        keys = batch.select(*LANDING_KEY).distinct().withColumn("batch_id", F.lit(batch_id))
-        run_together(self.spark, lambda: self.table.write(merged, batch_id), lambda: self._seen.append(keys))
+        # A copy has the date and landing time of its original, which rules out most stored rows unread.
+        in_span = F.col("landed_at").between(*(F.lit(moment).cast(schemas.TIME) for moment in (first, last)))
+        new = (
+            arrived.unionByName(self._seen.read(dates).where(in_span))
+            .groupBy(*(name for name in arrived.columns if name != "batch_id"))
+            .agg(F.min("batch_id").alias("first_batch"))
+            .where(F.col("first_batch") == batch_id)
+        )
+        merged = self._merge(self.table.read(before=batch_id), new)
+        run_together(
+            self.spark, lambda: self.table.write(merged, batch_id), lambda: self._seen.append(arrived, regroup=False)
+        )
 
     @abstractmethod
     def _merge(self, stored: DataFrame, new: DataFrame) -> DataFrame:
@@ -52,18 +65,19 @@ class QualityWindows(_Monitor):
 
     def _merge(self, stored: DataFrame, new: DataFrame) -> DataFrame:
         conditions = {
-            "n_rows": F.lit(True),
-            "n_null": null_quote_count() > 0,
-            "n_high_below_low": breaks("high_below_low"),
-            "n_non_positive": breaks("non_positive_close"),
-            "n_late": is_late(),
+            "n_rows": "true",
+            "n_null": "has_null",
+            "n_high_below_low": "high_below_low",
+            "n_non_positive": "non_positive",
+            "n_late": "CAST(landed_at AS DATE) > run_date",
         }
         flags = new.select(
             "source",
             F.window("landed_at", QUALITY_WINDOW)["start"].alias("window_start"),
-            *(F.when(holds, 1).otherwise(0).alias(name) for name, holds in conditions.items()),
+            *(F.expr(f"IF({holds}, 1, 0) AS {name}") for name, holds in conditions.items()),
         )
-        return stored.unionByName(flags).groupBy("source", "window_start").agg(*(F.sum(name).alias(name) for name in conditions))
+        totals = (F.sum(name).alias(name) for name in conditions)
+        return stored.unionByName(flags).groupBy("source", "window_start").agg(*totals)
 
 
 class LandingSessions(_Monitor):
@@ -85,7 +99,8 @@ class LandingSessions(_Monitor):
             "run_date AS oldest_run_date",
             "run_date AS newest_run_date",
         )
-        pieces = stored.unionByName(_join_sessions(singles.withColumn("part_of", F.window("session_start", SESSION_GAP)["start"])))
+        windows = _join_sessions(singles.withColumn("part_of", F.window("session_start", SESSION_GAP)["start"]))
+        pieces = stored.unionByName(windows)
         in_order = Window.partitionBy("source").orderBy("session_start", "session_end")
         busy_until = F.max("session_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
         after_silence = F.col("session_start") > busy_until + F.expr(f"INTERVAL {SESSION_GAP}")

@@ -11,17 +11,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barlake import schemas
-from barlake.functions.dates import on_dates, with_next_days, with_prior_days
+from barlake.functions.dates import ONE_DAY, on_dates, with_next_days, with_prior_days
 from barlake.operators.features import processed_bars
-from barlake.operators.landings import LANDING_KEY, current_rows, traded_bars
+from barlake.operators.landings import LANDING_KEY, landings_of, traded_bars
 from barlake.operators.quality import rejected
-from barlake.operators.rolling import LOOKBACK_DAYS, newest_metrics
+from barlake.operators.rolling import LOOKBACK_DAYS, LOOKBACK_ROWS, newest_metrics
 from barlake.operators.sectors import with_sector
 from barlake.operators.staging import staged_bars
 from barlake.plans.load import stamp
 from barlake.session import run_together
 from barlake.sources.layers import Layer
-from barlake.sources.scratch import broadcast_if_small, materialize
+from barlake.sources.scratch import materialize_counted
 from barlake.streaming.job import StreamJob
 from barlake.streaming.snapshots import Snapshot
 
@@ -32,7 +32,7 @@ class _LandingJob(StreamJob):
         self.log = Layer(spark, f"{root}/landings", schemas.RAW_BARS, "run_date", monthly=True)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        dates = self.log.append(current_rows(batch)).dates
+        dates = self.log.append(batch, regroup=False).dates
         self._update(batch, batch_id, dates)
 
     @abstractmethod
@@ -102,16 +102,16 @@ class RollingSnapshot(_LandingJob):
         self.snapshot = Snapshot(spark, f"{root}/rolling_snapshot", schemas.ROLLING_MART)
 
     def _update(self, batch: DataFrame, batch_id: int, dates: frozenset[date]) -> None:
-        touched = batch.select("symbol").distinct()
-        recent = self.log.read_between(max(dates, default=date.max) - timedelta(days=LOOKBACK_DAYS))
-        attempt = materialize(touched.join(newest_metrics(staged_bars(recent.join(touched, "symbol"))), "symbol", "left"))
-
-        # roc_20d is known exactly if the longest window is full.
-        settled = attempt.where("roc_20d IS NOT NULL")
-        short = broadcast_if_small(attempt.where("roc_20d IS NULL").select("symbol"))
-        from_history = newest_metrics(staged_bars(self.log.read().join(short, "symbol", "left_semi")))
-        kept = self.snapshot.read(before=batch_id).join(attempt, "symbol", "left_anti")
-        self.snapshot.write(kept.unionByName(settled).unionByName(from_history), batch_id)
+        touched, n_touched = materialize_counted(batch.select("symbol").distinct())
+        horizon = max(dates, default=date.max) - timedelta(days=LOOKBACK_DAYS)
+        recent = landings_of(self.log.read_between(horizon), touched, n_touched)
+        covered = traded_bars(recent).groupBy("symbol").count().where(f"count > {LOOKBACK_ROWS}")
+        short, n_short = materialize_counted(touched.join(covered, "symbol", "left_anti"))
+        older = landings_of(self.log.read_between(last=horizon - ONE_DAY), short, n_short)
+
+        fresh = newest_metrics(staged_bars(recent.unionByName(older)))
+        kept = self.snapshot.read(before=batch_id).join(touched, "symbol", "left_anti")
+        self.snapshot.write(kept.unionByName(fresh), batch_id)
 
     def result(self) -> DataFrame:
         return self.snapshot.read()
