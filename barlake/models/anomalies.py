@@ -11,16 +11,17 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barlake.functions.windows import earlier
+from barlake.functions.windows import earlier, history
+from barlake.operators.rolling import LOOKBACK_ROWS
 from barlake.sources.scratch import materialize
 
 # What is looked at, as SQL over a mart row. Price moves are in units of the symbol's recent volatility.
 FEATURES = {
-    "close_jump": "ln(close_price / prev_close) / unit",
+    "close_jump": "IF(abs(move_2) < abs(move_1), move_2, move_1) / unit",
     "open_to_close": "ln(close_price / greatest(coalesce(open_price, close_price), close_price / 100)) / unit",
     "close_off_range": "(close_price - (high_price + low_price) / 2) / close_price / unit",
     "wide_range": "sqrt((high_price - low_price) / close_price / unit)",
-    "unusual_volume": "ln(volume_ratio_20d)",
+    "unusual_volume": "log_volume - usual_log_volume",
 }
 
 # A daily volatility to assume before one is measured, and the bounds within which a measured one is used.
@@ -46,11 +47,21 @@ class NormalBar:
 
 
 def bar_features(rolling: DataFrame) -> DataFrame:
-    """The ``FEATURES`` of every mart row; null where the history is too short for one."""
+    """The ``FEATURES`` of every mart row; null where the history is too short for one.
+
+    A bad bar must not make the good ones after it look odd. A close is therefore compared with the nearer
+    of the last two, and a volume with a geometric mean, which one wild value hardly moves.
+    """
     recent_vol = F.coalesce(earlier("vol_20d"), F.lit(_TYPICAL_VOL))
-    unit = F.least(F.greatest(recent_vol, F.lit(_LEAST_VOL)), F.lit(_GREATEST_VOL))
-    return rolling.withColumns({"unit": unit, "prev_close": earlier("close_price")}).selectExpr(
-        "symbol", "trade_date", *(f"{formula} AS {name}" for name, formula in FEATURES.items())
+    yardsticks = {
+        "unit": F.least(F.greatest(recent_vol, F.lit(_LEAST_VOL)), F.lit(_GREATEST_VOL)),
+        "usual_log_volume": F.avg("log_volume").over(history().rowsBetween(-LOOKBACK_ROWS, -1)),
+        **{f"move_{rows}": F.ln(F.col("close_price") / earlier("close_price", rows)) for rows in (1, 2)},
+    }
+    return (
+        rolling.withColumn("log_volume", F.ln("volume"))
+        .withColumns(yardsticks)
+        .selectExpr("symbol", "trade_date", *(f"{formula} AS {name}" for name, formula in FEATURES.items()))
     )
 
 
