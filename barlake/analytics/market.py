@@ -99,7 +99,7 @@ def monthly_returns(bars: DataFrame) -> DataFrame:
 def momentum_quintiles(bars: DataFrame) -> DataFrame:
     """Sort each month's symbols into exact fifths by return, and see how each fifth does the month after."""
     return (
-        with_position(monthly_returns(bars.repartition("symbol")), ["month"], ["month_return", "symbol"])
+        with_position(monthly_returns(bars), ["month"], ["month_return", "symbol"])
         .groupBy("month", F.expr("CAST(5 * (position - 1) DIV group_size + 1 AS INT) AS quintile"))
         .agg(
             F.expr("count(*) AS n_symbols"),

@@ -9,10 +9,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barlake.functions.bars import annualised
-from barlake.functions.dates import each_day_between
-from barlake.functions.windows import later, to_date
+from barlake.functions.dates import each_day_between, month_of
+from barlake.functions.windows import later, to_date, trailing
 from barlake.operators.calendar import on_trading_days
-from barlake.operators.features import with_bar_return
+from barlake.operators.features import with_bar_return, with_previous_bar
 from barlake.operators.series import map_batches, padded, series_by_symbol
 
 # The weight of the newest value in each exponential smoothing.
@@ -45,8 +45,7 @@ def period_bars(bars: DataFrame, periods: tuple[str, ...] = ("week", "month")) -
     """Roll daily bars up to ``week``, ``month``, ``quarter`` or ``year`` bars with a volume-weighted price."""
     starts = (F.expr(f"struct('{name}' AS period, trunc(trade_date, '{name}') AS period_start)") for name in periods)
     return (
-        bars.repartition("symbol")
-        .select("*", F.inline(F.array(*starts)))
+        bars.select("*", F.inline(F.array(*starts)))
         .groupBy("symbol", "period", "period_start")
         .agg(
             F.expr("min_by(open, trade_date) AS open"),
@@ -83,10 +82,48 @@ def risk_profiles(bars: DataFrame, tail_percent: int = 5) -> DataFrame:
     )
 
 
+def range_volatilities(bars: DataFrame) -> DataFrame:
+    """Daily volatility from the last 20 bars' ranges, and the mean true range of the last 14.
+
+    The estimators of Parkinson (1980) and of Garman and Klass (1980) look only within each bar, so neither a
+    Monday nor a split disturbs them. A bar whose prices contradict each other takes a place but is skipped.
+    """
+    log_range = "IF(low > 0, pow(ln(high / low), 2), NULL)"
+    is_consistent = "low > 0 AND open BETWEEN low AND high AND close BETWEEN low AND high"
+    terms = with_previous_bar(bars).selectExpr(
+        "symbol",
+        "trade_date",
+        "greatest(high, prev_close) - least(low, prev_close) AS true_range",
+        f"{log_range} / (4 * ln(2)) AS parkinson",
+        f"IF({is_consistent}, {log_range} / 2 - (2 * ln(2) - 1) * pow(ln(close / open), 2), NULL) AS garman_klass",
+    )
+    estimates = (F.sqrt(F.avg(name).over(trailing(20))).alias(f"{name}_20d") for name in ("parkinson", "garman_klass"))
+    return terms.select("symbol", "trade_date", F.avg("true_range").over(trailing(14)).alias("atr_14"), *estimates)
+
+
+def monthly_liquidity(clean: DataFrame) -> DataFrame:
+    """How easily each symbol traded each month: idle bars, median turnover and price impact.
+
+    ``price_impact`` is the measure of Amihud (2002): the mean absolute return per million of turnover.
+    """
+    return (
+        with_bar_return(clean)
+        .withColumn("turnover", F.expr("IF(volume > 0, close * volume, NULL)"))
+        .groupBy("symbol", month_of("trade_date").alias("month"))
+        .agg(
+            F.expr("count(*) AS n_bars"),
+            F.expr("count_if(turnover IS NULL) AS n_idle"),
+            F.expr("count_if(bar_return = 0) AS n_unchanged"),
+            F.expr("median(turnover) AS median_turnover"),
+            F.expr("avg(abs(bar_return) / turnover * 1e6) AS price_impact"),
+        )
+    )
+
+
 def smoothed(bars: DataFrame) -> DataFrame:
     """Exponential moving averages, volatility and relative strength, carried over each whole history."""
     schema = "symbol string, trade_date date, ema_12 double, ema_26 double, ewma_vol double, rsi_14 double"
-    return map_batches(series_by_symbol(bars.repartition("symbol"), "close"), _smooth_batches, schema)
+    return map_batches(series_by_symbol(bars, "close"), _smooth_batches, schema)
 
 
 def _smooth(values: np.ndarray, weight: float) -> np.ndarray:

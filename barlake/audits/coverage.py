@@ -7,23 +7,27 @@ from pyspark.sql import functions as F
 
 from barlake.functions.bars import is_tradable
 from barlake.functions.dates import each_day_between
-from barlake.functions.windows import earlier, history
+from barlake.functions.windows import earlier, history, whole_history
 from barlake.operators.calendar import on_trading_days, with_day_kind
-from barlake.operators.landings import current_quotes
+from barlake.operators.landings import LANDING_KEY, current_histories
 
 
 def missing_deliveries(landings: DataFrame, watched: DataFrame, holidays: DataFrame) -> DataFrame:
     """The watched symbols without any row on each trading day, with the last day that they had one.
 
-    Only the days between two deliveries are generated, never all symbols times all days. A closing mark
-    after the last date makes the stretch behind a symbol's last delivery such a gap too.
+    Only the days between two deliveries are generated, never all symbols times all days. Each watched
+    symbol gets a closing mark after the last date, which makes the stretch behind its last delivery such
+    a gap too, and tells it from the symbols that nobody watches.
     """
     first, last = (F.lit(day).cast("date") for day in landings.agg(F.min("run_date"), F.max("run_date")).first())
-    symbols = watched.select("symbol")
-    delivered = landings.selectExpr("symbol", "run_date AS trade_date").distinct().join(symbols, "symbol")
-    marks = delivered.unionByName(symbols.withColumn("trade_date", last + 1))
+    closing_marks = watched.select("symbol", (last + 1).alias("run_date"))
+    marks = current_histories(landings.select(*LANDING_KEY).unionByName(closing_marks, allowMissingColumns=True))
+    gaps = (
+        marks.withColumnRenamed("run_date", "trade_date")
+        .withColumns({"last_delivered": earlier("trade_date"), "last_mark": F.max("trade_date").over(whole_history())})
+        .where(F.col("last_mark") > last)
+    )
     gap_days = each_day_between(F.coalesce(F.col("last_delivered") + 1, first), F.col("trade_date") - 1)
-    gaps = marks.withColumn("last_delivered", earlier("trade_date"))
     return on_trading_days(gaps.select(gap_days.alias("run_date"), "symbol", "last_delivered"), holidays, "run_date")
 
 
@@ -32,7 +36,7 @@ def gap_spans(landings: DataFrame, holidays: DataFrame) -> DataFrame:
 
     ``n_days_landed`` counts the days of a run on which a bar did arrive but could not be used.
     """
-    current = on_trading_days(current_quotes(landings), holidays, "run_date")
+    current = on_trading_days(current_histories(landings), holidays, "run_date")
     usable = (
         current.select("symbol", F.col("run_date").alias("trade_date"), is_tradable().alias("usable"))
         .withColumn("landed_no", F.row_number().over(history()).cast("bigint"))

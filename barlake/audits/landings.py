@@ -1,17 +1,18 @@
 """What became of the raw layer's rows: repeats, conflicts and delays.
 
-These reports read every landing, and one polled symbol may hold a large part of them. Each therefore
-aggregates from the finest key upwards and never gathers a symbol's landings in one task.
+These reports read every landing, and one polled symbol may hold a large part of them. Its landings are
+aggregated from the finest key upwards or sorted by range, and never gathered in one task.
 """
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from barlake.functions.bars import is_clean, is_tradable, landing_time
-from barlake.operators.landings import BAR_KEY, current_rows
-from barlake.operators.ranking import percentile_of, with_position
+from barlake.functions.dates import month_of
+from barlake.operators.landings import BAR_KEY, current_rows, latest_per_key, split_polled
+from barlake.operators.ranking import percentile_of, with_position, with_position_in_task
 from barlake.schemas import QUOTE
 
 # The time of day, in UTC, at which the daily run is scheduled.
@@ -46,8 +47,11 @@ def reconcile(landings: DataFrame) -> DataFrame:
 
 def duplicate_keys(landings: DataFrame) -> DataFrame:
     """The symbols and dates with several rows, and how many landings and different bars these are."""
-    timed = landings.withColumn("landed_at", landing_time())
-    distinct = timed.groupBy(*BAR_KEY, *QUOTE.names, "landed_at").agg(F.expr("count(*) AS n_rows"))
+    ordinary, polled = split_polled(landings.select(*BAR_KEY, *QUOTE.names, landing_time().alias("landed_at")))
+    # Most bars are landed once, and leave after the first shuffle.
+    repeated = ordinary.withColumn("n", F.count("*").over(Window.partitionBy(*BAR_KEY))).where("n > 1").drop("n")
+    suspects = repeated.unionByName(polled)
+    distinct = suspects.groupBy(*BAR_KEY, *QUOTE.names, "landed_at").agg(F.expr("count(*) AS n_rows"))
     variants = distinct.groupBy(*BAR_KEY, *QUOTE.names).agg(
         F.expr("sum(n_rows) AS n_rows"),
         F.expr("count(*) AS n_landings"),
@@ -64,25 +68,49 @@ def duplicate_keys(landings: DataFrame) -> DataFrame:
     return keys.where("n_rows > 1")
 
 
+def feed_conflicts(landings: DataFrame) -> DataFrame:
+    """Per month and feed, the bars on which another feed had the last word, and how far their closes differ.
+
+    Each feed's last landing of a bar is compared with the current one, so feeds are never paired. Null
+    differs from any number; the gaps, as fractions of the current close, cover only positive closes.
+    """
+    last_words = latest_per_key(landings, [*BAR_KEY, "source"], ["ingested_at"])
+    newest_first = Window.partitionBy(*BAR_KEY).orderBy(F.desc("ingested_at"))
+    compared = last_words.withColumns(
+        {"overruled": F.row_number().over(newest_first) > 1, "current_close": F.first("close").over(newest_first)}
+    )
+    gap = "IF(overruled AND close > 0 AND current_close > 0, abs(close / current_close - 1), NULL)"
+    return compared.groupBy(month_of("run_date").alias("month"), "source").agg(
+        F.expr("count(*) AS n_bars"),
+        F.expr("count_if(overruled) AS n_overruled"),
+        F.expr("count_if(close IS DISTINCT FROM current_close) AS n_different"),
+        F.expr(f"avg({gap}) AS mean_gap"),
+        F.expr(f"max({gap}) AS max_gap"),
+    )
+
+
 def landing_delays(landings: DataFrame, scheduled_at: timedelta = SCHEDULED_AT) -> DataFrame:
     """Per symbol, exact percentiles of the seconds from the scheduled run to each distinct landing."""
-    distinct = landings.select(*BAR_KEY, landing_time().alias("landed_at")).distinct()
-    delay = F.expr("landed_at - CAST(run_date AS TIMESTAMP_NTZ)") - F.make_dt_interval(
-        secs=F.lit(scheduled_at.total_seconds())
-    )
-    delays = distinct.select(
+    ordinary, polled = split_polled(landings.select(*BAR_KEY, landing_time().alias("landed_at")))
+    few = with_position_in_task(_delays(ordinary.repartition("symbol"), scheduled_at), ["symbol"], ["delay"])
+    many = with_position(_delays(polled, scheduled_at), ["symbol"], ["delay"])
+    return _delay_percentiles(few).unionByName(_delay_percentiles(many))
+
+
+def _delays(timed: DataFrame, scheduled_at: timedelta) -> DataFrame:
+    due = f"CAST(run_date AS TIMESTAMP_NTZ) + make_dt_interval(0, 0, 0, {scheduled_at.total_seconds()})"
+    return timed.distinct().selectExpr(
         "symbol",
-        delay.cast("decimal(18, 6)").cast("double").alias("delay"),
-        F.expr("CAST(landed_at AS DATE) > run_date AS is_late"),
+        f"CAST(CAST(landed_at - ({due}) AS DECIMAL(18, 6)) AS DOUBLE) AS delay",
+        "CAST(landed_at AS DATE) > run_date AS is_late",
     )
-    return (
-        with_position(delays, ["symbol"], ["delay"])
-        .groupBy("symbol")
-        .agg(
-            F.expr("count(*) AS n_landings"),
-            F.expr("count_if(is_late) AS n_late"),
-            percentile_of("delay", 50).alias("median_delay"),
-            percentile_of("delay", 95).alias("p95_delay"),
-            F.expr("max(delay) AS max_delay"),
-        )
+
+
+def _delay_percentiles(positioned: DataFrame) -> DataFrame:
+    return positioned.groupBy("symbol").agg(
+        F.expr("count(*) AS n_landings"),
+        F.expr("count_if(is_late) AS n_late"),
+        percentile_of("delay", 50).alias("median_delay"),
+        percentile_of("delay", 95).alias("p95_delay"),
+        F.expr("max(delay) AS max_delay"),
     )

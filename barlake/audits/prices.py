@@ -3,10 +3,16 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barlake.functions.windows import run_number
+from barlake.functions.windows import earlier, later, run_number
 from barlake.operators.corporate_actions import factor_between, with_adjustments
 from barlake.operators.features import with_previous_bar
 
+# The move from one bar to the next beyond which a price has jumped.
+JUMP = 0.25
+
+# How far a jump's ratio may be from a whole number and still look like a split, as a fraction of that number.
+SPLIT_TOLERANCE = 0.05
+
 
 def stale_spans(clean: DataFrame, min_bars: int = 5) -> DataFrame:
     """Frozen quotes: the runs of at least ``min_bars`` consecutive clean bars with the same close."""
@@ -25,12 +31,48 @@ def stale_spans(clean: DataFrame, min_bars: int = 5) -> DataFrame:
     )
 
 
-def unexplained_jumps(bars: DataFrame, actions: DataFrame, beyond: float = 0.25) -> DataFrame:
-    """The bars that moved by more than ``beyond`` after allowing for splits and dividends since the last."""
+def _with_adjusted_return(bars: DataFrame, actions: DataFrame) -> DataFrame:
     return (
         with_adjustments(with_previous_bar(bars), actions)
         .withColumn("factor", factor_between("price_factor", after="prev_date", until="trade_date"))
-        .withColumn("adjusted_return", F.expr("try_divide(close, prev_close * factor) - 1"))
+        .withColumn("ratio", F.expr("try_divide(close, prev_close * factor)"))
+        .withColumn("adjusted_return", F.expr("ratio - 1"))
+    )
+
+
+def unexplained_jumps(bars: DataFrame, actions: DataFrame, beyond: float = JUMP) -> DataFrame:
+    """The bars that moved by more than ``beyond`` after allowing for splits and dividends since the last."""
+    jumps = _with_adjusted_return(bars, actions).where(F.abs("adjusted_return") > beyond)
+    return jumps.select("symbol", "trade_date", "prev_date", "prev_close", "close", "factor", "adjusted_return")
+
+
+def jump_causes(bars: DataFrame, actions: DataFrame, beyond: float = JUMP) -> DataFrame:
+    """The likeliest ``cause`` of each of the ``unexplained_jumps``, judged by the bars around it.
+
+    In this order: a ``rebound`` undoes the jump before it. A jump that the next bar undoes is a
+    ``decimal_slip`` if it is near a power of ten, with a ``suggested_close``, and else a ``spike``. A price
+    that only its notice makes jump is ``notice_not_followed``. A lasting jump by a whole ratio is an
+    ``unannounced_split``. The rest are a ``large_move``.
+    """
+
+    def is_calm(ratio: str) -> str:
+        return f"abs({ratio} - 1) <= {beyond}D"
+
+    is_undone, split = is_calm("ratio * next_ratio"), "greatest(ratio, 1 / ratio)"
+    causes = {
+        "rebound": f"NOT {is_calm('last_ratio')} AND {is_calm('ratio * last_ratio')}",
+        "decimal_slip": f"{is_undone} AND {is_calm('ratio / power_of_ten')}",
+        "spike": is_undone,
+        "notice_not_followed": is_calm("close / prev_close"),
+        "unannounced_split": f"abs({split} / round({split}) - 1) <= {SPLIT_TOLERANCE}D",
+    }
+    cause = " ".join(f"WHEN {condition} THEN '{name}'" for name, condition in causes.items())
+    return (
+        _with_adjusted_return(bars, actions)
+        .withColumns({"last_ratio": earlier("ratio"), "next_ratio": later("ratio")})
         .where(F.abs("adjusted_return") > beyond)
-        .select("symbol", "trade_date", "prev_date", "prev_close", "close", "factor", "adjusted_return")
+        .withColumn("power_of_ten", F.expr("pow(10, round(log10(ratio)))"))
+        .withColumn("cause", F.expr(f"CASE {cause} ELSE 'large_move' END"))
+        .withColumn("suggested_close", F.expr("IF(cause = 'decimal_slip', close / power_of_ten, NULL)"))
+        .select("symbol", "trade_date", "close", "adjusted_return", "cause", "suggested_close")
     )

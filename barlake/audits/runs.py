@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from barlake.functions.bars import is_clean, landing_time
 from barlake.functions.windows import earlier
-from barlake.operators.landings import current_quotes
+from barlake.operators.landings import current_histories
 from barlake.operators.quality import issue_counts
 
 
@@ -16,7 +16,7 @@ def run_summaries(landings: DataFrame, watched: DataFrame, job_runs: DataFrame)
     """
     broken_rules = sum((count > 0).cast("bigint") for count in issue_counts().values())
     counts = (
-        current_quotes(landings)
+        current_histories(landings)
         .join(watched.selectExpr("symbol", "true AS is_watched"), "symbol", "left")
         .groupBy("run_date")
         .agg(
@@ -46,7 +46,7 @@ def run_summaries(landings: DataFrame, watched: DataFrame, job_runs: DataFrame)
 def readiness(landings: DataFrame, job_runs: DataFrame) -> DataFrame:
     """Per scheduled date, whether the transform finds its two raw days and would pass its gates."""
     per_date = (
-        current_quotes(landings)
+        current_histories(landings)
         .withColumns({"trade_date": F.col("run_date"), "clean_on": F.when(is_clean(), F.col("run_date"))})
         .withColumn("clean_before", earlier("clean_on"))
         .groupBy("run_date")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from barlake.functions.bars import landing_time
 from barlake.operators.joins import hot_keys
-from barlake.operators.landings import BAR_KEY
+from barlake.operators.landings import BAR_KEY, split_polled
 from barlake.schemas import QUOTE
 from barlake.sources.scratch import materialize
 
@@ -20,11 +20,12 @@ _SLICE_KEY = [*BAR_KEY, "second"]
 def bar_versions(landings: DataFrame, max_landings: int = MAX_LANDINGS_PER_TASK) -> DataFrame:
     """One row for each stretch of a bar's distinct landings with unchanged prices and volume."""
     timed = landings.select(*BAR_KEY, *QUOTE.names, landing_time().alias("landed_at"))
-    polled = hot_keys(timed, BAR_KEY, max_landings)
-    if polled is None:
+    _, polled = split_polled(timed, max_landings)
+    crowded = hot_keys(polled, BAR_KEY, max_landings)
+    if crowded is None:
         return _versions_by_bar(timed)
-    ordinary = _versions_by_bar(timed.join(polled, BAR_KEY, "left_anti"))
-    return ordinary.unionByName(_versions_by_slice(timed.join(polled, BAR_KEY, "left_semi")))
+    ordinary = _versions_by_bar(timed.join(crowded, BAR_KEY, "left_anti"))
+    return ordinary.unionByName(_versions_by_slice(timed.join(crowded, BAR_KEY, "left_semi")))
 
 
 def _scan(distinct: DataFrame, key: list[str]) -> DataFrame:

@@ -21,6 +21,7 @@ from barlake.sources import defaults
 from barlake.sources.lake import Lake
 from barlake.sources.symbol_sheet import read_sheet
 from barlake.sources.tables import TABLE_SCHEMAS, Tables
+from barlake.sources.vendor_parquet import write_date_folder
 from barlake.streaming.ingest import VendorLanding
 from barlake.streaming.job import watch_folder
 from barlake.streaming.monitors import LandingSessions, QualityWindows
@@ -54,6 +55,7 @@ _ARGUMENTS = {
     "--closed-days": {"action": "store_true", "help": "run on weekends and holidays too"},
     "--strict": {"action": "store_true", "help": "stop on any validation issue"},
     "--incremental": {"action": "store_true", "help": "refresh the marts instead of rebuilding them"},
+    "--marts": {"action": "store_true", "help": "run the advisory tests of the marts too"},
     "--every": {"help": "trigger interval such as '1 minute'; without it, stop once caught up"},
     "--files-per-batch": {"type": int, "default": 1000},
     "--save": {"help": "write the whole result to this new Parquet folder instead of showing its start"},
@@ -86,7 +88,10 @@ def _watched(spark: SparkSession, args: Namespace) -> DataFrame:
 
 
 def _sheet(spark: SparkSession, args: Namespace) -> DataFrame:
-    return read_sheet(spark, args.sheet) if args.sheet else Tables(spark, args.data).symbol_metadata
+    if args.sheet:
+        return read_sheet(spark, args.sheet)
+    tables = Tables(spark, args.data)
+    return tables.symbol_metadata if tables.has("symbol_metadata") else defaults.large_cap_sheet(spark)
 
 
 def _holidays(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -143,10 +148,13 @@ def _marts(spark: SparkSession, args: Namespace) -> None:
     marts.rebuild_models(_lake(spark, args), _sheet(spark, args))
 
 
-@_command("test", "--lake")
+@_command("test", "--lake", "--marts")
 def _test(spark: SparkSession, args: Namespace) -> None:
     """Run the data tests on the warehouse and staging."""
-    marts.run_data_tests(_lake(spark, args)).show(truncate=False)
+    lake = _lake(spark, args)
+    marts.run_data_tests(lake).show(truncate=False)
+    if args.marts:
+        marts.run_mart_tests(lake).show(truncate=False)
 
 
 @_command("backfill", "--lake", "--data", "--start", "--end", "--run-id", "--sheet", "--closed-days")
@@ -183,6 +191,12 @@ def _import_folders(spark: SparkSession, args: Namespace) -> None:
     ingest.import_date_folders(_lake(spark, args), args.input)
 
 
+@_command("export-folders", "--lake", "--date", "--output")
+def _export_folders(spark: SparkSession, args: Namespace) -> None:
+    """Write one date's processed bars as date=YYYY-MM-DD/symbol=NAME folders, for tools that expect those."""
+    write_date_folder(_lake(spark, args).processed.read([args.date]), args.output, args.date)
+
+
 @_command("compact", "--lake")
 def _compact(spark: SparkSession, args: Namespace) -> None:
     """Write the monthly copy of the current bars and the table of all their versions."""

@@ -23,6 +23,11 @@ def to_date(key: str = "symbol") -> WindowSpec:
     return history(key).rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
 
+def whole_history() -> WindowSpec:
+    """All rows of the symbol. It keeps the date order, so that it shares a pass with the other windows."""
+    return history().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+
+
 def earlier(column: str, rows: int = 1) -> Column:
     """The symbol's value so many rows before."""
     return F.lag(column, rows).over(history())

@@ -1,16 +1,21 @@
-"""Predict a symbol's volatility regime 20 bars ahead from the rolling feature table."""
+"""Predict a symbol's volatility regime 20 bars ahead from the rolling feature table.
+
+Regimes are ordered bands of one number, so the model forecasts the logarithm of that number and names its
+band. This is as accurate here as a logistic regression on the labels, and its normal equations take one
+pass over the examples instead of dozens.
+"""
 
 import logging
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barlake.functions.windows import later, to_date, trailing
-from barlake.operators.rolling import VOL_REGIMES
+from barlake.operators.rolling import vol_regime
 from barlake.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
@@ -58,6 +63,7 @@ def examples(rolling: DataFrame) -> DataFrame:
         "vol_regime",
         F.array(*ranges, *(F.coalesce(value, stand_in) for value in volatilities)).alias("inputs"),
         later("vol_regime", HORIZON).alias("actual_regime"),
+        F.coalesce(later("long_vol", HORIZON), F.ln(F.lit(_QUIETEST))).alias("label"),
         later("trade_date", HORIZON).alias("outcome_date"),
     )
 
@@ -67,7 +73,7 @@ def _with_features(rows: DataFrame) -> DataFrame:
 
 
 def train(rows: DataFrame, cutoff: date, model_path: str) -> str | None:
-    """Fit a logistic regression on the ``examples`` whose outcome was known before ``cutoff`` and save it.
+    """Fit the regression on the ``examples`` whose outcome was known before ``cutoff`` and save it.
 
     Returns the commonest training regime, or ``None`` if there was nothing to train on and to save.
     """
@@ -75,17 +81,14 @@ def train(rows: DataFrame, cutoff: date, model_path: str) -> str | None:
     counts = dict(sorted(training.groupBy("actual_regime").count().collect()))
     if not counts:
         return None
-    label = F.array_position(F.lit(list(VOL_REGIMES)), F.col("actual_regime")) - 1
-    regression = LogisticRegression(family="multinomial", regParam=0.001, maxIter=50, tol=1e-4)
-    regression.fit(_with_features(training).withColumn("label", label)).write().save(model_path)
+    LinearRegression(solver="normal", regParam=0.0001).fit(_with_features(training)).write().save(model_path)
     return max(counts, key=counts.get)
 
 
 def score(rows: DataFrame, model_path: str) -> DataFrame:
     """Add the saved model's ``predicted_regime`` to ``examples``."""
-    predictions = LogisticRegressionModel.load(model_path).transform(_with_features(rows))
-    regime = F.lit(list(VOL_REGIMES))[F.col("prediction").cast("int")]
-    return predictions.select(*rows.columns, regime.alias("predicted_regime"))
+    predictions = LinearRegressionModel.load(model_path).transform(_with_features(rows))
+    return predictions.select(*rows.columns, vol_regime(F.exp("prediction")).alias("predicted_regime"))
 
 
 def accuracy(scored: DataFrame, commonest: str | None) -> Accuracy:

@@ -4,13 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barlake.functions.windows import later
+from barlake.operators.rolling import MIN_VOLATILITY
 from barlake.operators.sectors import with_sector
 
 HORIZON = 10
 
-# Volatilities up to this are frozen quotes, whose logarithms would dominate the fit.
-MIN_VOLATILITY = 0.000001
-
 # The two regressors count as collinear once one minus their squared correlation falls below this.
 _COLLINEAR = 1e-12
 
@@ -19,7 +17,7 @@ def fit_by_sector(rolling: DataFrame, metadata: DataFrame, min_examples: int = 1
     """Least squares of ln(future vol_10d) on ln(vol_10d) and ln(vol_20d); null where it is not unique.
 
     A sector is reduced to its means and covariances, which tasks aggregate separately, and the two normal
-    equations are solved in closed form.
+    equations are solved in closed form. Frozen quotes are no examples, as their logarithms would dominate.
     """
     examples = (
         rolling.withColumn("target", later("vol_10d", HORIZON))

@@ -36,8 +36,11 @@ def factor_between(factor: str, after: str, until: str | None = None) -> Column:
     return F.expr(f"coalesce(aggregate(adjustments, 1D, (product, notice) -> {step}), 1D)")
 
 
-def adjusted_prices(bars: DataFrame, actions: DataFrame) -> DataFrame:
-    """Restate each bar for all later splits and dividends, so that a history is comparable end to end."""
+def adjusted_prices(bars: DataFrame, actions: DataFrame, *kept: str) -> DataFrame:
+    """Restate each bar for all later splits and dividends, so that a history is comparable end to end.
+
+    Further columns of ``bars`` can be ``kept``.
+    """
     factors = {
         "factor": factor_between("price_factor", after="trade_date"),
         "split_factor": factor_between("split_factor", after="trade_date"),
@@ -46,19 +49,44 @@ def adjusted_prices(bars: DataFrame, actions: DataFrame) -> DataFrame:
     return (
         with_adjustments(bars, actions)
         .withColumns(factors)
-        .selectExpr("symbol", "trade_date", "factor", *prices, "try_divide(volume, split_factor) AS adj_volume")
+        .selectExpr("symbol", "trade_date", *kept, "factor", *prices, "try_divide(volume, split_factor) AS adj_volume")
     )
 
 
+def _renames(actions: DataFrame) -> DataFrame:
+    return actions.where("kind = 'rename' AND ex_date IS NOT NULL AND new_symbol <> symbol")
+
+
+def _rename_chains(actions: DataFrame) -> DataFrame:
+    """Each renamed symbol's final ``target`` and the ``hops`` to it. Of several renames the latest counts."""
+    successors = latest_per_key(_renames(actions), ["symbol"], ["ex_date", "action_id"])
+    chains = follow_chains(successors.selectExpr("symbol AS node", "new_symbol AS target"))
+    return chains.selectExpr("node AS symbol", "target", "hops", "true AS renamed")
+
+
+def company_prices(bars: DataFrame, actions: DataFrame) -> DataFrame:
+    """One adjusted history per company under its present symbol, with the name that each bar was ``listed_as``.
+
+    Notices under any of its names adjust all of it. Where two names have a bar on one date, the newer name
+    wins, then the greater. A symbol whose renames lead in a circle stays a company of its own.
+    """
+    chains = _rename_chains(actions)
+    present_name = {
+        "listed_as": F.col("symbol"),
+        "symbol": F.coalesce("target", "symbol"),
+        "newness": -F.zeroifnull("hops"),
+    }
+    named_bars, notices = (rows.join(chains, "symbol", "left").withColumns(present_name) for rows in (bars, actions))
+    one_per_date = latest_per_key(named_bars, ["symbol", "trade_date"], ["newness", "listed_as"])
+    return adjusted_prices(one_per_date, notices, "listed_as")
+
+
 def resolve_renames(landings: DataFrame, actions: DataFrame) -> DataFrame:
     """Each symbol's present name, the renames it took to get there, and the days of the joined history.
 
-    Of several renames of one symbol the latest counts. Where renames lead in a circle, all three are null.
+    Where renames lead in a circle, all three are null.
     """
-    renames = actions.where("kind = 'rename' AND ex_date IS NOT NULL AND new_symbol <> symbol")
-    successors = latest_per_key(renames, ["symbol"], ["ex_date", "action_id"])
-    chains = follow_chains(successors.selectExpr("symbol AS node", "new_symbol AS target"))
-    chains = chains.selectExpr("node AS symbol", "target", "hops", "true AS renamed")
+    renames, chains = _renames(actions), _rename_chains(actions)
 
     def with_final_symbol(rows: DataFrame) -> DataFrame:
         return rows.join(chains, "symbol", "left").withColumn("final_symbol", F.expr("IF(renamed, target, symbol)"))

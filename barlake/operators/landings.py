@@ -1,12 +1,12 @@
 """From every landing of a bar to the one that counts.
 
-A polled symbol can hold a large part of the raw layer, so each step here is an aggregation: a task
-reduces its own landings before any are shuffled.
+A polled symbol can hold a large part of the raw layer, so its landings are always reduced by the tasks
+that read them, before any are shuffled.
 """
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barlake.functions.bars import is_clean, is_tradable, landing_time
@@ -19,13 +19,21 @@ BAR_KEY = ["symbol", "run_date"]
 # Rows that agree in these columns are copies of one landing.
 LANDING_KEY = [*BAR_KEY, "ingested_at"]
 
+# A symbol counts as polled beyond this many landings, which would be forty years of daily bars.
+POLLED_ABOVE = 10_000
+
+# The most polled symbols that are named in a filter. With more of them, all symbols are treated as polled.
+MAX_NAMED_SYMBOLS = 1000
+
 
 def latest_per_key(rows: DataFrame, key: list[str], order: list[str]) -> DataFrame:
-    """Per key, the whole row that sorts last by the ``order`` columns."""
-    others = [name for name in rows.columns if name not in key]
-    position = F.col(order[0]) if len(order) == 1 else F.struct(*order)
-    latest = rows.groupBy(*key).agg(F.max_by(F.struct(*others), position).alias("latest"))
-    return latest.select(*key, "latest.*")
+    """Per key, the whole row that sorts last by the ``order`` columns.
+
+    Spark plans a filter on the first row number as a group limit on both sides of the shuffle, so a task
+    sends on only one row per key.
+    """
+    last_first = Window.partitionBy(*key).orderBy(*map(F.desc, order))
+    return rows.withColumn("_age", F.row_number().over(last_first)).where("_age = 1").drop("_age")
 
 
 def current_rows(landings: DataFrame) -> DataFrame:
@@ -33,20 +41,41 @@ def current_rows(landings: DataFrame) -> DataFrame:
     return latest_per_key(landings, BAR_KEY, ["ingested_at"])
 
 
-def current_quotes(landings: DataFrame) -> DataFrame:
-    """``current_rows`` without the feed's name.
+def split_polled(landings: DataFrame, above: int | None = None) -> tuple[DataFrame, DataFrame]:
+    """The landings of the symbols that fit in one task, and those of the symbols with more than ``above``.
+
+    This runs a job that counts the landings per symbol, reading no other column.
+    """
+    limit = POLLED_ABOVE if above is None else above
+    busy = landings.groupBy("symbol").count().where(f"count > {limit}").take(MAX_NAMED_SYMBOLS + 1)
+    is_polled = F.col("symbol").isin([row.symbol for row in busy]) if len(busy) <= MAX_NAMED_SYMBOLS else F.lit(True)
+    return landings.where(~is_polled.eqNullSafe(True)), landings.where(is_polled)
+
+
+def current_histories(landings: DataFrame) -> DataFrame:
+    """``current_rows``, gathered by symbol and sorted by date.
 
-    Keeping only numbers and timestamps, one aggregate each, lets Spark use generated hash aggregation
-    instead of a sort, and drop the columns that the caller does not use.
+    The one shuffle and sort that pick the last landings also serve every window, join and aggregation by
+    symbol that follows. Only the polled symbols take an aggregation on the way there.
     """
-    latest = (F.expr(f"max_by({name}, landed_at) AS {name}") for name in ["bar_ts", *QUOTE.names])
+    ordinary, polled = split_polled(landings.withColumn("landed_at", landing_time()))
+    next_date = "lead(run_date) OVER (PARTITION BY symbol ORDER BY run_date, landed_at)"
     return (
-        landings.withColumn("landed_at", landing_time())
-        .groupBy(*BAR_KEY)
-        .agg(*latest, iso_text("max(landed_at)").alias("ingested_at"))
+        ordinary.unionByName(_last_polls(polled))
+        .selectExpr(*landings.columns, f"{next_date} AS next_date")
+        .where("next_date IS DISTINCT FROM run_date")
+        .drop("next_date")
     )
 
 
+def _last_polls(polled: DataFrame) -> DataFrame:
+    """The last landing of each bar and feed. Text is grouped by, as aggregating it would force a sort."""
+    key = [name for name in (*BAR_KEY, "source") if name in polled.columns]
+    values = (name for name in polled.columns if name not in (*key, "ingested_at"))
+    latest = (F.expr(f"max_by({name}, landed_at) AS {name}") for name in values)
+    return polled.groupBy(*key).agg(*latest, iso_text("max(landed_at)").alias("ingested_at"))
+
+
 def landings_of(landings: DataFrame, symbols: DataFrame, n_symbols: int) -> DataFrame:
     """Enough of the landings of ``n_symbols`` distinct ``symbols`` to tell their current rows.
 
@@ -65,20 +94,40 @@ def keep_clean(current: DataFrame) -> DataFrame:
     return _as_bars(current.where(is_clean()))
 
 
-def _current_bars_where(landings: DataFrame, usable: Column) -> DataFrame:
+def keep_traded(current: DataFrame) -> DataFrame:
+    """The clean current rows on which shares changed hands, dated by ``trade_date``."""
+    return _as_bars(current.where(is_tradable())).drop("ingested_at")
+
+
+def _histories_where(landings: DataFrame, usable: Column) -> DataFrame:
     """Landings that are not ``usable`` lose their close up front, so the columns tested need no shuffle."""
     marked = landings.withColumn("close", F.when(usable, F.col("close")))
-    return _as_bars(current_quotes(marked).where("close IS NOT NULL"))
+    return _as_bars(current_histories(marked.select(*LANDING_KEY, *QUOTE.names)).where("close IS NOT NULL"))
 
 
 def clean_bars(landings: DataFrame) -> DataFrame:
     """One clean bar per symbol and date. An earlier landing never stands in for a bad later one."""
-    return _current_bars_where(landings, is_clean())
+    return _histories_where(landings, is_clean())
 
 
 def traded_bars(landings: DataFrame) -> DataFrame:
     """The clean bars on which shares changed hands: what all research starts from."""
-    return _current_bars_where(landings, is_tradable()).drop("ingested_at")
+    return _histories_where(landings, is_tradable()).drop("ingested_at")
+
+
+def newest_bars(landings: DataFrame, count: int) -> DataFrame:
+    """The first ``count`` traded bars from the newest date back, and by symbol within a date.
+
+    The newest date usually holds enough, so older ones are shuffled only while bars are lacking.
+    """
+    dates = sorted(rows_per_date(landings, "run_date"))
+    depth = 1
+    while True:
+        recent = landings.where(F.col("run_date") >= min(dates[-depth:], default=date.max))
+        newest = keep_traded(current_rows(recent)).orderBy(F.desc("trade_date"), "symbol").limit(count)
+        if depth >= len(dates) or len(newest.collect()) == count:
+            return newest
+        depth *= 8
 
 
 def rows_per_date(rows: DataFrame, date_column: str) -> dict[date, int]:

@@ -33,6 +33,15 @@ def with_position(rows: DataFrame, group: list[str], order: list[str]) -> DataFr
     return shifted.withColumn("position", F.expr("_row + _shift")).drop("_slice", "_row", "_shift")
 
 
+def with_position_in_task(rows: DataFrame, group: list[str], order: list[str]) -> DataFrame:
+    """``with_position`` from a plain window, for groups that are known to be small."""
+    in_order = Window.partitionBy(*group).orderBy(*order)
+    whole_group = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return rows.withColumns(
+        {"group_size": F.count("*").over(whole_group), "position": F.row_number().over(in_order).cast("bigint")}
+    )
+
+
 def is_middle() -> Column:
     """Whether a positioned row is the middle one of its group, or one of the middle two."""
     return F.expr("position BETWEEN (group_size + 1) DIV 2 AND (group_size + 2) DIV 2")

@@ -17,6 +17,9 @@ TREND_BEYOND = 5
 
 VOL_REGIMES = ("low_vol", "medium_vol", "high_vol")
 
+# Volatilities up to this are those of frozen quotes.
+MIN_VOLATILITY = 0.000001
+
 # No metric looks further back than this many rows.
 LOOKBACK_ROWS = 20
 

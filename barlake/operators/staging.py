@@ -26,6 +26,11 @@ def staging_select(warehouse_table: str) -> str:
     return f"SELECT {', '.join(_COLUMNS)} FROM {warehouse_table} WHERE {_CONDITION}"
 
 
+def stage_processed(processed: DataFrame) -> DataFrame:
+    """``stage`` for processed bars that no run has loaded."""
+    return stage(processed.withColumn("run_id", F.lit(None)))
+
+
 def staged_bars(landings: DataFrame, *, across_gaps: bool = False) -> DataFrame:
     """What staging would show for these landings, without storing the layers in between."""
-    return stage(processed_bars(landings, across_gaps=across_gaps).withColumn("run_id", F.lit(None)))
+    return stage_processed(processed_bars(landings, across_gaps=across_gaps))

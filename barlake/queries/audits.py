@@ -4,10 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barlake.audits.coverage import gap_spans, missing_deliveries, session_mismatches, sheet_coverage
-from barlake.audits.landings import duplicate_keys, landing_delays, reconcile
-from barlake.audits.prices import stale_spans, unexplained_jumps
+from barlake.audits.drift import monthly_drift
+from barlake.audits.landings import duplicate_keys, feed_conflicts, landing_delays, reconcile
+from barlake.audits.prices import jump_causes, stale_spans, unexplained_jumps
 from barlake.functions.dates import month_of
 from barlake.operators.landings import clean_bars, traded_bars
+from barlake.operators.rolling import rolling_metrics
+from barlake.operators.staging import staged_bars
 from barlake.operators.watchlists import watched
 from barlake.plans.compaction import compact, store_versions
 from barlake.queries.shared_sql import WITH_LAYERS
@@ -71,6 +74,25 @@ FROM raw_bars GROUP BY ALL HAVING count(*) > 1
 """
 
 
+def feed_disagreements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often and how far each feed's closes are overruled by another feed, to tell which one to trust."""
+    return feed_conflicts(Tables(spark, data_dir).raw_bars)
+
+
+FEED_DISAGREEMENTS_SQL = f"""{WITH_LAYERS}, last_words AS (
+    SELECT * FROM landings QUALIFY landed_at = max(landed_at) OVER (PARTITION BY symbol, run_date, source)
+), compared AS (
+    SELECT CAST(date_trunc('month', run_date) AS DATE) AS month, w.source, w.source <> c.source AS overruled,
+           w.close IS DISTINCT FROM c.close AS differs,
+           if(overruled AND w.close > 0 AND c.close > 0, abs(w.close / c.close - 1), NULL) AS gap
+    FROM last_words w JOIN current_rows c USING (symbol, run_date)
+)
+SELECT month, source, count(*) AS n_bars, count(*) FILTER (overruled) AS n_overruled,
+       count(*) FILTER (differs) AS n_different, avg(gap) AS mean_gap, max(gap) AS max_gap
+FROM compared GROUP BY ALL
+"""
+
+
 def bar_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store every version of every bar with the period in which it was known, and return that table."""
     return store_versions(Lake.scratch(spark), Tables(spark, data_dir).raw_bars)
@@ -207,10 +229,61 @@ def unexplained_price_jumps(spark: SparkSession, data_dir: str) -> DataFrame:
     return unexplained_jumps(traded_bars(tables.raw_bars), tables.corporate_actions)
 
 
-UNEXPLAINED_PRICE_JUMPS_SQL = f"""{WITH_LAYERS}, moves AS (
+_WITH_MOVES = f"""{WITH_LAYERS}, moves AS (
     SELECT b.symbol, trade_date, prev_date, prev_close, close, coalesce(product(price_factor), 1) AS factor
     FROM bars b LEFT JOIN price_actions a ON a.symbol = b.symbol AND ex_date > prev_date AND ex_date <= trade_date
     GROUP BY ALL
-)
+)"""
+
+UNEXPLAINED_PRICE_JUMPS_SQL = f"""{_WITH_MOVES}
 SELECT *, close / (prev_close * factor) - 1 AS adjusted_return FROM moves WHERE abs(adjusted_return) > 0.25
 """
+
+
+def price_jump_causes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sort the unexplained jumps into slipped decimal points, spikes and missing notices, to know what to fix."""
+    tables = Tables(spark, data_dir)
+    return jump_causes(traded_bars(tables.raw_bars), tables.corporate_actions)
+
+
+PRICE_JUMP_CAUSES_SQL = f"""{_WITH_MOVES}, ratios AS (
+    SELECT *, close / (prev_close * factor) AS r, lag(r) OVER w AS r_before, lead(r) OVER w AS r_after,
+           pow(10, round(log10(r))) AS tens, if(r > 1, r, 1 / r) AS size
+    FROM moves WINDOW w AS (PARTITION BY symbol ORDER BY trade_date)
+)
+SELECT symbol, trade_date, close, r - 1 AS adjusted_return,
+       CASE WHEN r_before NOT BETWEEN 0.75 AND 1.25 AND r * r_before BETWEEN 0.75 AND 1.25 THEN 'rebound'
+            WHEN r * r_after BETWEEN 0.75 AND 1.25 THEN if(r / tens BETWEEN 0.75 AND 1.25, 'decimal_slip', 'spike')
+            WHEN close / prev_close BETWEEN 0.75 AND 1.25 THEN 'notice_not_followed'
+            WHEN abs(size / round(size) - 1) <= 0.05 THEN 'unannounced_split' ELSE 'large_move' END AS cause,
+       if(cause = 'decimal_slip', close / tens, NULL) AS suggested_close
+FROM ratios WHERE abs(r - 1) > 0.25
+"""
+
+
+def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each month's rolling features have moved from all earlier months, as a signal to retrain."""
+    return monthly_drift(rolling_metrics(staged_bars(Tables(spark, data_dir).raw_bars)))
+
+
+FEATURE_DRIFT_SQL = f"""{WITH_LAYERS}, scaled AS (
+    SELECT CAST(date_trunc('month', trade_date) AS DATE) AS month, (daily_return + 0.04) / 0.08 AS daily_return,
+           intraday_range_pct / 8 AS intraday_range_pct, vol_20d / 0.04 AS vol_20d,
+           volume_ratio_20d / 2 AS volume_ratio_20d, (roc_20d + 16) / 32 AS roc_20d,
+           (drawdown_from_20d_high + 16) / 16 AS drawdown_from_20d_high
+    FROM rolling_mart
+), binned AS (
+    SELECT month, feature, count(*) AS n_rows,
+           histogram(CAST(CASE WHEN x IS NULL THEN 9 WHEN x < 0 THEN -1 WHEN x >= 1 THEN 8 ELSE floor(8 * x) END
+                          AS BIGINT)) AS bins
+    FROM scaled UNPIVOT INCLUDE NULLS (x FOR feature IN (COLUMNS(* EXCLUDE (month)))) GROUP BY ALL
+), shares AS (
+    SELECT month, feature, n_rows, bin, coalesce(bins[bin], 0) AS n, (n + 0.5) / (n_rows + 5.5) AS p,
+           (sum(n) OVER w + 0.5) / (sum(n_rows) OVER w + 5.5) AS q
+    FROM (SELECT *, unnest(range(-1, 10)) AS bin FROM binned)
+    WINDOW w AS (PARTITION BY feature, bin ORDER BY month ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+)
+SELECT month, feature, n_rows, sum(n) FILTER (bin = 9) / n_rows AS null_share,
+       sum((p - q) * ln(p / q)) AS stability_index, stability_index > 0.25 AS has_shifted
+FROM shares GROUP BY month, feature, n_rows
+"""

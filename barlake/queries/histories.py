@@ -3,12 +3,19 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from barlake.analytics.regimes import spells, spike_outcomes, transitions
-from barlake.analytics.symbols import filled_closes, period_bars, risk_profiles, smoothed
-from barlake.operators.corporate_actions import adjusted_prices, resolve_renames
-from barlake.operators.landings import traded_bars
+from barlake.analytics.symbols import (
+    filled_closes,
+    monthly_liquidity,
+    period_bars,
+    range_volatilities,
+    risk_profiles,
+    smoothed,
+)
+from barlake.operators.corporate_actions import adjusted_prices, company_prices, resolve_renames
+from barlake.operators.landings import clean_bars, traded_bars
 from barlake.operators.rolling import rolling_metrics
 from barlake.operators.staging import staged_bars
-from barlake.queries.shared_sql import WITH_LAYERS
+from barlake.queries.shared_sql import WITH_LAYERS, with_layers_across_gaps
 from barlake.sources.tables import Tables
 
 
@@ -59,6 +66,27 @@ FROM symbols LEFT JOIN ends USING (symbol) LEFT JOIN histories USING (final_symb
 """
 
 
+def company_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each company's adjusted prices as one unbroken history under its present symbol."""
+    tables = Tables(spark, data_dir)
+    return company_prices(traded_bars(tables.raw_bars), tables.corporate_actions)
+
+
+COMPANY_PRICE_HISTORY_SQL = f"""{WITH_LAYERS}, names AS ({RESOLVE_SYMBOL_RENAMES_SQL}), notices AS (
+    SELECT DISTINCT coalesce(final_symbol, symbol) AS company, ex_date, kind, price_factor
+    FROM price_actions LEFT JOIN names USING (symbol)
+), chosen AS (
+    SELECT *, coalesce(final_symbol, symbol) AS company FROM bars JOIN names USING (symbol)
+    QUALIFY row_number() OVER (PARTITION BY company, trade_date ORDER BY hops, symbol DESC) = 1
+)
+SELECT c.company AS symbol, trade_date, c.symbol AS listed_as, coalesce(product(price_factor), 1) AS factor,
+       open * factor AS adj_open, high * factor AS adj_high, low * factor AS adj_low, close * factor AS adj_close,
+       volume / coalesce(product(price_factor) FILTER (kind = 'split'), 1) AS adj_volume
+FROM chosen c LEFT JOIN notices n ON n.company = c.company AND ex_date > trade_date
+GROUP BY c.company, trade_date, c.symbol, open, high, low, close, volume
+"""
+
+
 def calendar_filled_closes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every symbol on every trading day of its life, with the last known close on days without a bar."""
     tables = Tables(spark, data_dir)
@@ -109,6 +137,38 @@ FROM marked GROUP BY ALL
 """
 
 
+def range_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Volatility from each bar's high and low, which needs no previous close, and the average true range."""
+    return range_volatilities(traded_bars(Tables(spark, data_dir).raw_bars))
+
+
+RANGE_VOLATILITY_SQL = f"""{WITH_LAYERS}, logs AS (
+    SELECT *, ln(if(low > 0, high / low, NULL)) AS span,
+           ln(if(low > 0 AND least(open, close) >= low AND greatest(open, close) <= high, close / open, NULL)) AS body
+    FROM bars
+)
+SELECT symbol, trade_date,
+       avg(greatest(high - low, abs(high - prev_close), abs(low - prev_close))) OVER (w ROWS 13 PRECEDING) AS atr_14,
+       sqrt(avg(span * span) OVER (w ROWS 19 PRECEDING) / ln(16)) AS parkinson_20d,
+       sqrt(avg(span * span / 2 - (ln(4) - 1) * body * body) OVER (w ROWS 19 PRECEDING)) AS garman_klass_20d
+FROM logs WINDOW w AS (PARTITION BY symbol ORDER BY trade_date)
+"""
+
+
+def symbol_liquidity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each symbol's monthly idle bars, median turnover and price impact, to screen out what cannot be traded."""
+    return monthly_liquidity(clean_bars(Tables(spark, data_dir).raw_bars))
+
+
+SYMBOL_LIQUIDITY_SQL = f"""{with_layers_across_gaps()}
+SELECT symbol, CAST(date_trunc('month', trade_date) AS DATE) AS month, count(*) AS n_bars,
+       count(*) FILTER (volume <= 0) AS n_idle, count(*) FILTER (close = prev_close) AS n_unchanged,
+       median(dollar_volume) FILTER (volume > 0) AS median_turnover,
+       1e6 * avg(abs(daily_return) / dollar_volume) FILTER (volume > 0) AS price_impact
+FROM processed GROUP BY ALL
+"""
+
+
 def smoothed_trend_and_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exponentially smoothed prices and volatility, and the relative strength index, for every bar."""
     return smoothed(traded_bars(Tables(spark, data_dir).raw_bars))

@@ -9,11 +9,12 @@ from barlake.analytics.regimes import latest_regimes
 from barlake.functions.bars import is_late
 from barlake.functions.dates import ONE_DAY
 from barlake.operators.joins import join_null_safe
-from barlake.operators.landings import traded_bars
+from barlake.operators.landings import newest_bars
+from barlake.operators.point_in_time import metrics_as_known
 from barlake.operators.rolling import rolling_metrics
 from barlake.operators.sectors import leaderboard, sector_performance
 from barlake.operators.staging import staged_bars
-from barlake.plans.marts import build_rolling_mart, build_sector_mart
+from barlake.plans.marts import build_marts, build_rolling_mart, build_sector_mart, run_mart_tests
 from barlake.plans.refresh import refresh_rolling_mart, refresh_sector_mart
 from barlake.queries.shared_sql import WITH_LAYERS, with_layers_across_gaps, with_layers_over
 from barlake.sources.lake import Lake
@@ -39,6 +40,33 @@ def rolling_metrics_across_gaps(spark: SparkSession, data_dir: str) -> DataFrame
 ROLLING_METRICS_ACROSS_GAPS_SQL = f"{with_layers_across_gaps()} SELECT * FROM rolling_mart"
 
 
+def point_in_time_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rolling metrics as each day knew them, free of later corrections: features without look-ahead."""
+    return metrics_as_known(Tables(spark, data_dir).raw_bars)
+
+
+_EACH_EVENING_AS_A_SYMBOL = """
+WITH versions AS (
+    SELECT *, greatest(run_date, CAST(ingested_at[:10] AS DATE)) AS known_on,
+           lead(known_on, 1, DATE '9999-12-31') OVER (PARTITION BY symbol, run_date ORDER BY ingested_at) AS ends
+    FROM (SELECT DISTINCT * FROM raw_bars) QUALIFY known_on < ends
+), known AS NOT MATERIALIZED (
+    SELECT v.*, evening.run_date AS day
+    FROM versions evening JOIN versions v ON v.symbol = evening.symbol
+    WHERE evening.known_on = evening.run_date AND day >= v.known_on AND day < v.ends
+), lookbacks AS (
+    SELECT symbol, day, max(run_date, 21)[21] AS oldest FROM known
+    WHERE CAST(bar_ts AS DATE) = run_date AND close > 0 AND high >= low AND volume > 0 GROUP BY ALL
+)
+SELECT day || symbol AS symbol, run_date, bar_ts, open, high, low, close, volume, ingested_at, source
+FROM known JOIN lookbacks USING (symbol, day) WHERE run_date >= coalesce(oldest, run_date)
+"""
+
+POINT_IN_TIME_METRICS_SQL = f"""{with_layers_over(_EACH_EVENING_AS_A_SYMBOL)}
+SELECT * REPLACE (symbol[11:] AS symbol) FROM rolling_mart WHERE trade_date = CAST(symbol[:10] AS DATE)
+"""
+
+
 def sector_performance_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the daily sector table and return it as stored."""
     tables, lake = Tables(spark, data_dir), Lake.scratch(spark)
@@ -49,12 +77,40 @@ def sector_performance_mart(spark: SparkSession, data_dir: str) -> DataFrame:
 SECTOR_PERFORMANCE_MART_SQL = f"{WITH_LAYERS} SELECT * FROM sector_mart"
 
 
+def mart_tests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build both marts and test their keys and ranges, to show what passes cleaning and still looks wrong."""
+    tables, lake = Tables(spark, data_dir), Lake.scratch(spark)
+    build_marts(lake, staged_bars(tables.raw_bars), tables.symbol_metadata)
+    return run_mart_tests(lake)
+
+
+MART_TESTS_SQL = f"""{WITH_LAYERS}, counts AS (
+    SELECT 'rolling_mart' AS layer, count(*) AS checked_rows,
+           count(*) - count(DISTINCT (symbol, trade_date)) AS key_unique,
+           count(*) FILTER (close_price < low_price OR close_price > high_price) AS close_within_range,
+           count(*) FILTER (open_price < low_price OR open_price > high_price) AS open_within_range,
+           count(*) FILTER (daily_return < -0.5 OR daily_return > 0.5) AS return_plausible,
+           count(*) FILTER (drawdown_from_20d_high > 0) AS drawdown_not_positive,
+           count(*) - count(vol_regime || trend_label) AS labels_not_null
+    FROM rolling_mart
+    UNION ALL BY NAME
+    SELECT 'sector_mart' AS layer, count(*) AS checked_rows,
+           count(*) - count(DISTINCT (sector, trade_date)) AS key_unique,
+           count(*) - count(sector) AS sector_not_null,
+           count(*) FILTER (gainers + losers > num_stocks) AS movers_within_stocks,
+           count(*) FILTER (breadth_pct > 100) AS breadth_within_100
+    FROM sector_mart
+)
+SELECT layer, test, checked_rows, failing_rows, failing_rows = 0 AS passed
+FROM (UNPIVOT counts ON COLUMNS(* EXCLUDE (layer, checked_rows)) INTO NAME test VALUE failing_rows)
+"""
+
+
 def latest_rolling_top10(spark: SparkSession, data_dir: str, count: int = 10) -> DataFrame:
     """The newest rows of the rolling mart. Metrics are computed only for the symbols that they belong to."""
     landings = Tables(spark, data_dir).raw_bars
-    shown = traded_bars(landings).orderBy(F.desc("trade_date"), "symbol").limit(count).select("symbol")
-    histories = landings.join(F.broadcast(shown), "symbol", "left_semi")
-    return latest_regimes(rolling_metrics(staged_bars(histories)), count)
+    shown = [bar.symbol for bar in newest_bars(landings, count).collect()]
+    return latest_regimes(rolling_metrics(staged_bars(landings.where(F.col("symbol").isin(shown)))), count)
 
 
 LATEST_ROLLING_TOP10_SQL = f"""{WITH_LAYERS}

@@ -71,8 +71,8 @@ class CatalogLayer(Layer):
 
     def register(self) -> None:
         """Create the table if the catalog lacks it, over whatever its folder already holds."""
-        if self._create_if_missing() and self.folders():
-            self._sync_partitions()
+        if self._create_if_missing():
+            self._add_partitions(self.folders())
 
     def read(self, dates: Collection[date] | None = None) -> DataFrame:
         if dates is not None:
@@ -80,13 +80,16 @@ class CatalogLayer(Layer):
         self.register()
         return self.spark.table(self.name).selectExpr(*self.schema.names)
 
-    def _publish(self) -> None:
-        self._create_if_missing()
-        self._sync_partitions()
+    def _publish(self, folders: set[date]) -> None:
+        self._add_partitions(self.folders() if self._create_if_missing() else folders)
+        self.spark.catalog.refreshTable(self.name)
 
     def _create_if_missing(self) -> bool:
         list_folders_in_one_wave(self.spark)
         return self.database.create_table(self.table, self._stored_schema, self.folder_column)
 
-    def _sync_partitions(self) -> None:
-        self.spark.sql(f"REPAIR TABLE {self.name} ADD PARTITIONS")
+    def _add_partitions(self, folders: set[date]) -> None:
+        """Name the folders to the catalog. A repair would list every file of the table after each write."""
+        if folders:
+            partitions = " ".join(f"PARTITION ({self.folder_column} = '{folder}')" for folder in sorted(folders))
+            self.spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS {partitions}")

@@ -1,11 +1,11 @@
-"""What the command line falls back on when a data folder has no holiday table or no watchlists."""
+"""What the command line falls back on when a data folder lacks the holidays, the watchlists or the symbol sheet."""
 
 from datetime import date
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from barlake.schemas import MARKET_HOLIDAYS, WATCHLISTS
+from barlake.schemas import MARKET_HOLIDAYS, SYMBOL_METADATA, WATCHLISTS
 
 # Closing days of the Indian equity market, 2024 to 2026.
 EXCHANGE_HOLIDAYS = """
@@ -20,6 +20,24 @@ EXCHANGE_HOLIDAYS = """
 # Ten large companies of that market.
 DEFAULT_SYMBOLS = "RELIANCE,TCS,INFY,HDFCBANK,ICICIBANK,SBIN,BAJFINANCE,LT,HINDUNILVR,KOTAKBANK"
 
+# Thirty large companies of that market, by sector.
+LARGE_CAPS = {
+    "Auto": ["MARUTI", "TATAMOTORS"],
+    "Banking": ["AXISBANK", "HDFCBANK", "ICICIBANK", "KOTAKBANK", "SBIN"],
+    "Cement": ["ULTRACEMCO"],
+    "Conglomerate": ["ADANIENT"],
+    "Consumer": ["ASIANPAINT", "TITAN"],
+    "Energy": ["COALINDIA", "ONGC", "RELIANCE"],
+    "FMCG": ["HINDUNILVR", "ITC", "NESTLEIND"],
+    "Infrastructure": ["LT"],
+    "IT": ["HCLTECH", "INFY", "TCS", "TECHM", "WIPRO"],
+    "Metals": ["JSWSTEEL"],
+    "NBFC": ["BAJAJFINSV", "BAJFINANCE"],
+    "Pharma": ["SUNPHARMA"],
+    "Power": ["NTPC", "POWERGRID"],
+    "Telecom": ["BHARTIARTL"],
+}
+
 
 def exchange_holidays(spark: SparkSession) -> DataFrame:
     days = [{"holiday_date": date.fromisoformat(day), "holiday_name": None} for day in EXCHANGE_HOLIDAYS]
@@ -29,3 +47,8 @@ def exchange_holidays(spark: SparkSession) -> DataFrame:
 def single_watchlist(spark: SparkSession, symbols: str = DEFAULT_SYMBOLS) -> DataFrame:
     """A comma-separated list of symbols as a watchlist table."""
     return spark.createDataFrame(pa.table({"list_id": [1], "list_name": ["default"], "symbols": [symbols]}), WATCHLISTS)
+
+
+def large_cap_sheet(spark: SparkSession) -> DataFrame:
+    listed = [(symbol, sector, "large_cap") for sector, symbols in LARGE_CAPS.items() for symbol in symbols]
+    return spark.createDataFrame(listed, SYMBOL_METADATA)

@@ -65,7 +65,7 @@ class Layer:
     def append(self, rows: DataFrame, *, regroup: bool = True) -> Written:
         """Add ``rows`` to what is stored."""
         written = self._write(rows, "append", regroup)
-        self._publish()
+        self._publish(self._folders_of(written.dates))
         return written
 
     def replace_dates(self, rows: DataFrame, dates: Collection[date] = (), *, regroup: bool = True) -> Written:
@@ -122,7 +122,7 @@ class Layer:
         for folder in stored - self._folders_of(written.dates):
             nothing = no_rows(self.spark, self.schema).drop(self.folder_column)
             nothing.write.mode("overwrite").parquet(self._folder_path(folder))
-        self._publish()
+        self._publish(self._folders_of(written.dates))
         return written
 
     def _write(self, rows: DataFrame, mode: str, regroup: bool, counted: Column | None = None) -> Written:
@@ -145,5 +145,5 @@ class Layer:
         observed = seen.get
         return Written(observed["n"], frozenset(observed["dates"]))
 
-    def _publish(self) -> None:
-        """Called after every write. Plain folders have nobody to tell."""
+    def _publish(self, folders: set[date]) -> None:
+        """Called after every write with the folders that it filled. Plain folders have nobody to tell."""

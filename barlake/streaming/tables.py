@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from barlake import schemas
 from barlake.functions.dates import ONE_DAY, on_dates, with_next_days, with_prior_days
 from barlake.operators.features import processed_bars
-from barlake.operators.landings import LANDING_KEY, landings_of, traded_bars
+from barlake.operators.landings import LANDING_KEY, current_rows, keep_traded, landings_of
 from barlake.operators.quality import rejected
 from barlake.operators.rolling import LOOKBACK_DAYS, LOOKBACK_ROWS, newest_metrics
 from barlake.operators.sectors import with_sector
@@ -75,7 +75,7 @@ class SectorTurnover(_LandingJob):
 
     def _update(self, batch: DataFrame, batch_id: int, dates: frozenset[date]) -> None:
         fresh = (
-            with_sector(traded_bars(self.log.read(dates)), self.metadata)
+            with_sector(keep_traded(current_rows(self.log.read(dates))), self.metadata)
             .groupBy("trade_date", "sector")
             .agg(
                 F.expr("count(*) AS n_symbols"),
@@ -105,7 +105,7 @@ class RollingSnapshot(_LandingJob):
         touched, n_touched = materialize_counted(batch.select("symbol").distinct())
         horizon = max(dates, default=date.max) - timedelta(days=LOOKBACK_DAYS)
         recent = landings_of(self.log.read_between(horizon), touched, n_touched)
-        covered = traded_bars(recent).groupBy("symbol").count().where(f"count > {LOOKBACK_ROWS}")
+        covered = keep_traded(current_rows(recent)).groupBy("symbol").count().where(f"count > {LOOKBACK_ROWS}")
         short, n_short = materialize_counted(touched.join(covered, "symbol", "left_anti"))
         older = landings_of(self.log.read_between(last=horizon - ONE_DAY), short, n_short)
 

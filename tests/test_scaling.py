@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 from barlake.analytics import watchlists
 from barlake.audits.versions import as_of, bar_versions
 from barlake.functions.frames import Frame
+from barlake.operators import landings as landing_operators
 from barlake.operators.graphs import connected_components, follow_chains
 from barlake.operators.joins import join_salted
-from barlake.operators.landings import current_rows, traded_bars
+from barlake.operators.landings import current_histories, current_rows, traded_bars
 from barlake.operators.ranking import with_position
 from barlake.operators.rolling import rolling_metrics
 from barlake.operators.sectors import sector_days
@@ -34,12 +35,42 @@ def shuffle_keys(plan):
     return [re.sub(r"#\d+L?", "", keys) for keys in re.findall(r"Exchange hashpartitioning\((.*), \d+\)", plan)]
 
 
-def test_rolling_mart_is_two_shuffles_and_one_sort(odd, capsys):
+def test_rolling_mart_is_one_shuffle_and_one_sort(odd, capsys):
+    plan = plan_of(rolling_metrics(staged_bars(odd.raw_bars)), capsys)
+    assert shuffle_keys(plan) == ["symbol"]
+    assert plan.count("Sort [") == 1
+    assert "source" not in plan and "Python" not in plan
+
+
+def test_only_a_polled_symbol_is_aggregated_before_that_shuffle(odd, capsys, monkeypatch):
+    monkeypatch.setattr(landing_operators, "POLLED_ABOVE", 500)
     plan = plan_of(rolling_metrics(staged_bars(odd.raw_bars)), capsys)
     assert shuffle_keys(plan) == ["symbol", "symbol, run_date"]
     assert plan.count("Sort [") == 1
     assert re.search(r"HashAggregate.*partial_max_by", plan)
-    assert "source" not in plan and "Python" not in plan
+    assert "EqualTo(symbol,FUND)" in plan
+
+
+def test_current_rows_are_picked_before_the_shuffle(odd, capsys):
+    assert re.search(r"Exchange.*\n.*WindowGroupLimit.*Partial", plan_of(current_rows(odd.raw_bars), capsys))
+
+
+@pytest.fixture(params=[(500, 1000), (100, 2)], ids=["one polled symbol", "too many to name"])
+def polled(request, monkeypatch):
+    above, named = request.param
+    monkeypatch.setattr(landing_operators, "POLLED_ABOVE", above)
+    monkeypatch.setattr(landing_operators, "MAX_NAMED_SYMBOLS", named)
+
+
+def test_histories_hold_the_current_rows_of_polled_and_nameless_symbols(spark, odd, polled):
+    rows = odd.raw_bars.union(landings(spark, landing(None, MON), landing(None, MON, 7.0, "20:00:00")))
+    assert_same_rows(current_histories(rows), current_rows(rows))
+
+
+@pytest.mark.parametrize("name", ["duplicate_bar_keys", "landing_delay_by_symbol", "missing_symbols"])
+def test_audits_of_polled_symbols(spark, odd_dir, polled, name):
+    expected = run_sql(odd_dir, getattr(audits, f"{name.upper()}_SQL"))
+    assert_same_rows(getattr(audits, name)(spark, odd_dir), expected)
 
 
 def test_a_sheet_too_large_to_broadcast_reuses_the_shuffle_by_symbol(spark, odd, capsys):
