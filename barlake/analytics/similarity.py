@@ -11,6 +11,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
@@ -134,44 +135,53 @@ def _search(series: DataFrame, index: _Index, probes: int, count: int, tile_size
     """Each symbol's best matches in every tile of the ``probes`` cells nearest to it."""
 
     def visits(batch: pa.RecordBatch) -> np.ndarray:
-        cells = index.nearest_cells(unit_vectors(batch, index.calendar))
-        return np.stack([np.bincount(cells[:, :width].ravel(), minlength=index.n_cells) for width in (1, probes)])
+        vectors = unit_vectors(batch, index.calendar)
+        cells = index.nearest_cells(vectors)[:, :probes]
+        homes = cells[_first_copies(vectors, count + 1), 0]
+        return np.stack([np.bincount(side, minlength=index.n_cells) for side in (homes, cells.ravel())])
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             vectors = unit_vectors(batch, index.calendar)
-            cells = pa.array(list(index.nearest_cells(vectors)[:, :probes]), pa.list_(pa.int32()))
-            packed = [vector.tobytes() for vector in vectors]
-            yield pa.record_batch({"symbol": batch["symbol"], "vector": packed, "cells": cells})
+            yield pa.record_batch(
+                {
+                    "symbol": batch["symbol"],
+                    "vector": [vector.tobytes() for vector in vectors],
+                    "is_member": _first_copies(vectors, count + 1),
+                    "cells": pa.array(list(index.nearest_cells(vectors)[:, :probes]), pa.list_(pa.int32())),
+                }
+            )
 
     def compare(tile: pa.Table) -> pa.Table:
         return _best_in_tile(tile.filter(tile["seeks"]), tile.filter(tile["lives"]), count)
 
-    # A cell is a grid of tiles. A member lives in one row of the grid, and a seeker visits one column.
-    loads = sum_over_batches(series, visits, 2 * index.n_cells).reshape(2, -1)
-    grid_rows, grid_columns = (F.lit(np.maximum(np.ceil(load / tile_size), 1).astype(np.int32)) for load in loads)
-    cell = F.col("cell")
-    visitors = (
-        map_batches(series, route, "symbol string, vector binary, cells array<int>")
-        .selectExpr("symbol", "vector", "posexplode(cells) AS (visit, cell)")
-        .withColumns({"height": grid_rows[cell], "width": grid_columns[cell]})
-        .selectExpr("*", "pmod(hash(symbol), height) AS own_row", "pmod(hash(symbol, 1), width) AS own_column")
+    members, seekers = sum_over_batches(series, visits, 2 * index.n_cells).reshape(2, -1)
+    routed = map_batches(series, route, "symbol string, vector binary, is_member boolean, cells array<int>")
+    return (
+        _deal_to_tiles(routed, heights=members / tile_size, widths=seekers / tile_size)
+        .groupBy("cell", "tile_row", "tile_column")
+        .applyInArrow(compare, "symbol string, neighbour string, similarity double")
     )
+
+
+def _first_copies(vectors: np.ndarray, count: int) -> np.ndarray:
+    """Marks the first ``count`` of each group of equal vectors. As neighbours, the others are no better."""
+    packed = pd.Series([vector.tobytes() for vector in vectors])
+    return (packed.groupby(packed, sort=False).cumcount() < count).to_numpy()
+
+
+def _deal_to_tiles(routed: DataFrame, heights: np.ndarray, widths: np.ndarray) -> DataFrame:
+    """Make each cell a grid of tiles. A member ``lives`` in one row of it, and a visitor ``seeks`` in one column."""
+    height, width = (F.lit(np.maximum(np.ceil(side), 1).astype(np.int32))[F.col("cell")] for side in (heights, widths))
     column = "transform(sequence(0, height - 1), i -> struct(i AS tile_row, own_column AS tile_column))"
     row = "transform(sequence(0, width - 1), i -> struct(own_row AS tile_row, i AS tile_column))"
     return (
-        visitors.selectExpr("*", f"inline(IF(visit = 0, array_union({column}, {row}), {column}))")
-        .selectExpr(
-            "cell",
-            "tile_row",
-            "tile_column",
-            "symbol",
-            "vector",
-            "tile_column = own_column AS seeks",
-            "visit = 0 AND tile_row = own_row AS lives",
-        )
-        .groupBy("cell", "tile_row", "tile_column")
-        .applyInArrow(compare, "symbol string, neighbour string, similarity double")
+        routed.selectExpr("symbol", "vector", "is_member", "posexplode(cells) AS (visit, cell)")
+        .withColumns({"height": height, "width": width, "at_home": F.expr("is_member AND visit = 0")})
+        .selectExpr("*", "pmod(hash(symbol), height) AS own_row", "pmod(hash(symbol, 1), width) AS own_column")
+        .selectExpr("*", f"inline(IF(at_home, array_union({column}, {row}), {column}))")
+        .withColumns({"seeks": F.expr("tile_column = own_column"), "lives": F.expr("at_home AND tile_row = own_row")})
+        .select("cell", "tile_row", "tile_column", "symbol", "vector", "seeks", "lives")
     )
 
 

@@ -47,7 +47,7 @@ def unexplained_jumps(bars: DataFrame, actions: DataFrame, beyond: float = JUMP)
 
 
 def jump_causes(bars: DataFrame, actions: DataFrame, beyond: float = JUMP) -> DataFrame:
-    """The likeliest ``cause`` of each of the ``unexplained_jumps``, judged by the bars around it.
+    """The likeliest ``cause`` of each of the ``unexplained_jumps``, going by the bars around it.
 
     In this order: a ``rebound`` undoes the jump before it. A jump that the next bar undoes is a
     ``decimal_slip`` if it is near a power of ten, with a ``suggested_close``, and else a ``spike``. A price

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from barlake.errors import GateError, NothingLandedError
 from barlake.functions.dates import ONE_DAY
+from barlake.models import regime_classifier
 from barlake.operators.watchlists import watched
 from barlake.plans import backfill, compaction, daily, ingest, load, marts, transform
 from barlake.queries import all_queries
@@ -55,6 +56,9 @@ _ARGUMENTS = {
     "--closed-days": {"action": "store_true", "help": "run on weekends and holidays too"},
     "--strict": {"action": "store_true", "help": "stop on any validation issue"},
     "--incremental": {"action": "store_true", "help": "refresh the marts instead of rebuilding them"},
+    "--across-gaps": {"action": "store_true", "help": "measure returns from the previous bar, not the day before"},
+    "--model": {"required": True, "help": "folder of the saved model"},
+    "--cutoff": _DAY,
     "--marts": {"action": "store_true", "help": "run the advisory tests of the marts too"},
     "--every": {"help": "trigger interval such as '1 minute'; without it, stop once caught up"},
     "--files-per-batch": {"type": int, "default": 1000},
@@ -130,10 +134,10 @@ def _validate(spark: SparkSession, args: Namespace) -> None:
     ingest.validate(lake, lake.raw.read([args.date]), [args.date], strict=args.strict)
 
 
-@_command("transform", "--date", "--input", "--output")
+@_command("transform", "--date", "--input", "--output", "--across-gaps")
 def _transform(spark: SparkSession, args: Namespace) -> None:
     """Turn one date of a raw folder into processed and quarantined bars."""
-    transform.transform_date(spark, args.date, args.input, args.output)
+    transform.transform_date(spark, args.date, args.input, args.output, across_gaps=args.across_gaps)
 
 
 @_command("load", "--lake", "--date", "--run-id")
@@ -205,6 +209,18 @@ def _compact(spark: SparkSession, args: Namespace) -> None:
     compaction.store_versions(lake, lake.raw.read())
 
 
+@_command("train", "--lake", "--cutoff", "--model")
+def _train(spark: SparkSession, args: Namespace) -> None:
+    """Fit the regime model on the rolling mart before a date, and save it with its accuracy on later dates."""
+    regime_classifier.train_and_score(_lake(spark, args).rolling_mart.read(), args.cutoff, args.model)
+
+
+@_command("predict", "--lake", "--date", "--model", "--rows", "--save")
+def _predict(spark: SparkSession, args: Namespace) -> None:
+    """Predict from one date's mart rows each symbol's volatility regime 20 bars later."""
+    _deliver(regime_classifier.predict_day(_lake(spark, args).rolling_mart.read(), args.date, args.model), args)
+
+
 @_command("stream", "job", "--input", "--output", "--data", "--symbols", "--sheet", "--every", "--files-per-batch")
 def _stream(spark: SparkSession, args: Namespace) -> None:
     """Run a streaming job on the Parquet files that arrive in a folder."""

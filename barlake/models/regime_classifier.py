@@ -6,12 +6,12 @@ pass over the examples instead of dozens.
 """
 
 import logging
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from datetime import date
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barlake.functions.windows import later, to_date, trailing
@@ -97,10 +97,16 @@ def accuracy(scored: DataFrame, commonest: str | None) -> Accuracy:
     return Accuracy(*scored.agg(F.count("actual_regime"), *hits).first())
 
 
+def _store_report(spark: SparkSession, result: Accuracy, cutoff: date, path: str) -> None:
+    figures = (F.lit(value).alias(name) for name, value in {"cutoff": cutoff, **asdict(result)}.items())
+    spark.range(1, numPartitions=1).select(*figures).write.json(path)
+
+
 def train_and_score(rolling: DataFrame, cutoff: date, model_path: str) -> tuple[DataFrame, Accuracy]:
     """Train on what was known before ``cutoff``, and score every row from then on with the saved model.
 
-    Without any training row, each regime is predicted to stay as it is.
+    The accuracy is stored with the model, under ``accuracy``. Without any training row, each regime is
+    predicted to stay as it is.
     """
     rows = materialize(examples(rolling))
     commonest = train(rows, cutoff, model_path)
@@ -108,4 +114,11 @@ def train_and_score(rolling: DataFrame, cutoff: date, model_path: str) -> tuple[
     scored = score(recent, model_path) if commonest else recent.withColumn("predicted_regime", F.col("vol_regime"))
     result = accuracy(scored, commonest)
     log.info("Regime prediction from %s on: %s", cutoff, result)
+    _store_report(rolling.sparkSession, result, cutoff, f"{model_path}/accuracy")
     return scored.select("symbol", "trade_date", "vol_regime", "actual_regime", "predicted_regime"), result
+
+
+def predict_day(rolling: DataFrame, day: date, model_path: str) -> DataFrame:
+    """A saved model's prediction for each symbol that traded on ``day``."""
+    rows = examples(rolling.where(F.col("trade_date") <= day)).where(F.col("trade_date") == day)
+    return score(rows, model_path).select("symbol", "trade_date", "vol_regime", "predicted_regime")

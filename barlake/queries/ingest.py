@@ -1,15 +1,14 @@
 """From the vendor's files to a checked raw layer."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from barlake.audits.vendor import failure_reasons, fetch_outcomes, header_layouts
 from barlake.functions.bars import landing_time
 from barlake.operators.calendar import calendar
-from barlake.operators.landings import BAR_KEY, current_rows
+from barlake.operators.landings import BAR_KEY
 from barlake.operators.vendor import parse_files
 from barlake.operators.watchlists import watched
-from barlake.plans.ingest import import_landings, ingest, validate
+from barlake.plans.ingest import import_current_rows, ingest, validate
 from barlake.queries.shared_sql import WITH_LAYERS
 from barlake.schemas import QUOTE
 from barlake.sources.lake import Lake
@@ -130,7 +129,7 @@ LAND_VENDOR_BARS_SQL = f"{WITH_LAYERS} SELECT * EXCLUDE (file_id) FROM landed"
 def upsert_raw_layer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the ingest into a raw layer that holds the current bars; tell what happened to each row."""
     tables, lake = Tables(spark, data_dir), Lake.scratch(spark)
-    import_landings(lake, current_rows(tables.raw_bars))
+    import_current_rows(lake, tables.raw_bars)
     report = ingest(lake, tables.vendor_files, watched(tables.watchlists))
     return _stored_bars(lake).join(report.actions, BAR_KEY, "left").fillna({"action": "kept"})
 

@@ -8,11 +8,17 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.adaptive.enabled": "true",
+    # Without it, a long-running stream would fill the shared folder with its batches' checkpoints.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+}
+
 
 def build_session(app_name: str = "barlake", settings: dict[str, str] | None = None) -> SparkSession:
     """A session in UTC. Master, memory and storage credentials are left to ``spark-submit``."""
-    defaults = {"spark.sql.session.timeZone": "UTC", "spark.sql.adaptive.enabled": "true"}
-    return SparkSession.builder.appName(app_name).config(map=defaults | (settings or {})).getOrCreate()
+    return SparkSession.builder.appName(app_name).config(map=SETTINGS | (settings or {})).getOrCreate()
 
 
 @contextmanager

@@ -1,7 +1,8 @@
 """Tables kept current from a stream of landings, in which a later landing replaces or retracts a bar.
 
-Each job appends its batch to a log of landings and recomputes what the batch touches from that log, with
-the batch operators. A landing logged twice counts once, so order and redelivery make no difference.
+Each job appends its batch's last landing of every bar to a log, and recomputes what the batch touches from
+that log with the batch operators. A landing logged twice counts once, so order and redelivery make no
+difference.
 """
 
 from abc import abstractmethod
@@ -12,12 +13,12 @@ from pyspark.sql import functions as F
 
 from barlake import schemas
 from barlake.functions.dates import ONE_DAY, on_dates, with_next_days, with_prior_days
-from barlake.operators.features import processed_bars
-from barlake.operators.landings import LANDING_KEY, current_rows, keep_traded, landings_of
+from barlake.operators.features import daily_features, processed_bars
+from barlake.operators.landings import LANDING_KEY, current_rows, keep_clean, keep_traded, landings_of
 from barlake.operators.quality import rejected
 from barlake.operators.rolling import LOOKBACK_DAYS, LOOKBACK_ROWS, newest_metrics
 from barlake.operators.sectors import with_sector
-from barlake.operators.staging import staged_bars
+from barlake.operators.staging import stage_processed
 from barlake.plans.load import stamp
 from barlake.session import run_together
 from barlake.sources.layers import Layer
@@ -32,7 +33,7 @@ class _LandingJob(StreamJob):
         self.log = Layer(spark, f"{root}/landings", schemas.RAW_BARS, "run_date", monthly=True)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        dates = self.log.append(batch, regroup=False).dates
+        dates = self.log.append(current_rows(batch), regroup=False).dates
         self._update(batch, batch_id, dates)
 
     @abstractmethod
@@ -109,7 +110,8 @@ class RollingSnapshot(_LandingJob):
         short, n_short = materialize_counted(touched.join(covered, "symbol", "left_anti"))
         older = landings_of(self.log.read_between(last=horizon - ONE_DAY), short, n_short)
 
-        fresh = newest_metrics(staged_bars(recent.unionByName(older)))
+        clean = keep_clean(current_rows(recent.unionByName(older)))
+        fresh = newest_metrics(stage_processed(daily_features(clean)))
         kept = self.snapshot.read(before=batch_id).join(touched, "symbol", "left_anti")
         self.snapshot.write(kept.unionByName(fresh), batch_id)
 

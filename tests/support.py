@@ -127,7 +127,8 @@ def assert_same_rows(actual, expected):
     assert len(actual) == len(expected)
     for name in actual.column_names:
         if name in exact:
-            np.testing.assert_array_equal(*(pd.array(rows[name].to_pylist(), object) for rows in (actual, expected)), name)
+            found, wanted = (pd.array(rows[name].to_pylist(), object) for rows in (actual, expected))
+            np.testing.assert_array_equal(found, wanted, name)
         else:
             assert actual[name].is_null().equals(expected[name].is_null()), name
             np.testing.assert_allclose(actual[name], expected[name], rtol=1e-9, atol=1e-11, err_msg=name)

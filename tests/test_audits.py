@@ -49,7 +49,7 @@ def test_each_cause_of_a_jump(spark):
     ]
 
 
-def test_a_feed_is_judged_by_its_last_landing(spark):
+def test_a_feed_is_compared_by_its_last_landing(spark):
     rows = landings(
         spark,
         landing("A", MON, 50.0, "10:00:00"),
@@ -62,7 +62,8 @@ def test_a_feed_is_judged_by_its_last_landing(spark):
 
 
 def test_a_split_under_the_new_name_adjusts_bars_of_the_old_one(spark):
-    bars = traded_bars(landings(spark, *history("OLD", [100, 7]), landing("NEW", TUE, 102.0), landing("NEW", WED, 52.0)))
+    renamed = [landing("NEW", TUE, 102.0), landing("NEW", WED, 52.0)]
+    bars = traded_bars(landings(spark, *history("OLD", [100, 7]), *renamed))
     notices = [(1, "OLD", TUE, "rename", None, "NEW"), (2, "NEW", WED, "split", 0.5)]
     joined = company_prices(bars, frame(spark, "corporate_actions", notices))
     assert rows_of(joined, "trade_date", "symbol", "listed_as", "adj_close") == [
@@ -89,7 +90,8 @@ def test_drift_flags_only_the_feature_that_moved(spark):
     values = {name: f"{low} + id % 100 / 100 * {high - low}" for name, (low, high) in FEATURE_RANGES.items()}
     values["vol_20d"] += " * IF(id < 2000, 1, 3)"
     rolling = spark.range(3000).selectExpr(
-        "add_months(DATE '2025-01-15', id DIV 1000) AS trade_date", *(f"{sql} AS {name}" for name, sql in values.items())
+        "add_months(DATE '2025-01-15', id DIV 1000) AS trade_date",
+        *(f"{sql} AS {name}" for name, sql in values.items()),
     )
     drift = monthly_drift(rolling)
     assert rows_of(drift.where("has_shifted"), "month", "feature") == [(date(2025, 3, 1), "vol_20d")]
@@ -122,7 +124,8 @@ def test_value_at_risk_is_rejected_only_where_volatility_is_understated(spark):
 
 
 def test_a_trend_is_traded_from_the_bar_after_its_signal(spark):
-    bars = traded_bars(landings(spark, *history("UP", [100] * 20 + [128, 160]), *history("SPLITS", [80] * 20 + [40, 40])))
+    rises, splits = history("UP", [100] * 20 + [128, 160]), history("SPLITS", [80] * 20 + [40, 40])
+    bars = traded_bars(landings(spark, *rises, *splits))
     notices = frame(spark, "corporate_actions", [(1, "SPLITS", day(20), "split", 0.5)])
     days = trend_following(adjusted_prices(bars, notices)).where(f"trade_date >= '{day(20)}'")
     assert rows_of(days, "trade_date", "n_long", "n_short", "n_trades", "strategy_return") == [

@@ -4,8 +4,22 @@ import pyarrow.parquet as pq
 import pytest
 
 from barlake.cli import main
+from barlake.operators.staging import staged_bars
+from barlake.plans.marts import build_rolling_mart
 from barlake.streaming.tables import WarehouseUpsert
-from tests.support import MON, THU, TUE, WED, arrow_table, files_in, job_run, landing, rows_of, vendor_file, write_tables
+from tests.support import (
+    MON,
+    THU,
+    TUE,
+    WED,
+    arrow_table,
+    files_in,
+    job_run,
+    landing,
+    rows_of,
+    vendor_file,
+    write_tables,
+)
 
 
 @pytest.fixture
@@ -90,3 +104,12 @@ def test_a_stream_catches_up_and_stops(spark, data, tmp_path):
 def test_a_query_result_can_be_saved(spark, data, tmp_path):
     assert main(["query", "watched_symbols", "--data", data, "--save", str(tmp_path / "result")]) == 0
     assert rows_of(spark.read.parquet(str(tmp_path / "result")), "ticker") == [("0700.NS",), ("M&M.NS",)]
+
+
+def test_a_trained_model_predicts_a_later_day(spark, call, lake, odd, tmp_path):
+    build_rolling_mart(lake, staged_bars(odd.raw_bars))
+    model, saved = tmp_path / "model", str(tmp_path / "predictions")
+    assert call("train", "--cutoff", "2025-02-01", "--model", model) == 0
+    assert 0 < spark.read.json(str(model / "accuracy")).first().model <= 1
+    assert call("predict", "--date", WED, "--model", model, "--save", saved) == 0
+    assert rows_of(spark.read.parquet(saved).dropna(), "symbol") == rows_of(lake.rolling_mart.read([WED]), "symbol")

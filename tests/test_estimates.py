@@ -55,7 +55,8 @@ def test_active_symbols_of_the_odd_market(odd):
 @pytest.fixture
 def crowded(spark):
     """More symbols than any sketch has room for; three hold 33%, 2.1% and 0.9% of the rows."""
-    symbol = "CASE WHEN id % 1000 < 330 THEN 'flood' WHEN id % 1000 < 351 THEN 'heavy' WHEN id % 1000 < 360 THEN 'light'"
+    shares = {"flood": 330, "heavy": 351, "light": 360}
+    symbol = "CASE " + " ".join(f"WHEN id % 1000 < {until} THEN '{name}'" for name, until in shares.items())
     return spark.range(240_000).selectExpr(
         "'feed' AS source",
         "DATE '2025-01-01' + CAST(id DIV 8000 AS INT) * 2 AS run_date",
@@ -106,7 +107,8 @@ def test_liquidity_deciles(spark, data_dir):
 def test_deciles_of_days_of_every_size(spark):
     sizes = spark.range(1, 122).selectExpr("CAST(id AS INT) AS day", "IF(id > 120, 60000, id) AS n")
     bars = sizes.selectExpr("DATE '2025-01-01' + day AS trade_date", "explode(sequence(1, n)) AS symbol")
-    assert_deciles_are_close(to_pandas(liquidity_deciles(bars.selectExpr("*", "1D AS close", "hash(symbol) AS volume"))))
+    deciles = liquidity_deciles(bars.selectExpr("*", "1D AS close", "hash(symbol) AS volume"))
+    assert_deciles_are_close(to_pandas(deciles))
 
 
 def assert_neighbours_are_nearly_best(found, vectors):
@@ -132,7 +134,8 @@ def test_similar_symbols_without_structure_and_in_split_cells(spark, n_symbols,
     centred = returns - returns.mean(axis=1, keepdims=True)
     names = [f"S{number:04}" for number in range(n_symbols)]
     vectors = pd.DataFrame(centred / np.linalg.norm(centred, axis=1, keepdims=True), names)
-    assert_neighbours_are_nearly_best(to_pandas(similar_symbols(bars_from_returns(spark, returns), tile_size=150)), vectors)
+    found = similar_symbols(bars_from_returns(spark, returns), tile_size=150)
+    assert_neighbours_are_nearly_best(to_pandas(found), vectors)
 
 
 @pytest.mark.parametrize("max_directions", [512, 48])

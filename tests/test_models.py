@@ -43,10 +43,13 @@ def test_classifier_beats_both_baselines_and_never_looks_ahead(spark, sample_dir
     assert_same_rows(scored.drop("predicted_regime"), pa.table(expected))
 
     without_future, _ = classify(landings.where("run_date < '2025-01-15'").repartition(3))
-    assert_same_rows(without_future.drop("actual_regime"), scored.where("trade_date < '2025-01-15'").drop("actual_regime"))
+    with_future = scored.where("trade_date < '2025-01-15'")
+    assert_same_rows(without_future.drop("actual_regime"), with_future.drop("actual_regime"))
 
 
-@pytest.mark.parametrize("condition, cutoff", [("true", CUTOFF), ("true", date(2024, 1, 1)), ("symbol = 'FLAT'", CUTOFF)])
+@pytest.mark.parametrize(
+    "condition, cutoff", [("true", CUTOFF), ("true", date(2024, 1, 1)), ("symbol = 'FLAT'", CUTOFF)]
+)
 def test_classifier_labels_every_row_whatever_it_could_learn_from(odd, condition, cutoff):
     scored, _ = classify(odd.raw_bars.where(condition), cutoff)
     predicted = {regime for (regime,) in rows_of(scored, "predicted_regime")}
@@ -107,7 +110,8 @@ def test_styles_are_compact_clusters_of_the_right_features(spark, sample_dir):
 
 def test_styles_of_fewer_symbols_than_clusters(spark, odd):
     for symbols in (["ABC"], ["ABC", "TWIN", "FLAT"]):
-        clusters = dict(rows_of(models.cluster_styles(traded_bars(odd.raw_bars).where(F.col("symbol").isin(symbols))), "symbol", "cluster"))
+        bars = traded_bars(odd.raw_bars).where(F.col("symbol").isin(symbols))
+        clusters = dict(rows_of(models.cluster_styles(bars), "symbol", "cluster"))
         assert len(clusters) == len(symbols) and clusters["ABC"] == clusters.get("TWIN", 0) != clusters.get("FLAT")
 
 
@@ -126,7 +130,8 @@ def test_a_symbols_own_entry_never_shapes_its_suggestion(spark, odd):
     others, suggested = odd.symbol_metadata.where("symbol <> 'abc'"), set()
     for sector in (None, "Banks", "Tied", "Its very own"):
         sheet = others.union(frame(spark, "symbol_metadata", [("abc", sector)]))
-        suggested |= set(rows_of(suggest_sectors(traded_bars(odd.raw_bars), sheet).where("symbol = 'abc'"), "predicted_sector"))
+        suggestion = suggest_sectors(traded_bars(odd.raw_bars), sheet).where("symbol = 'abc'")
+        suggested |= set(rows_of(suggestion, "predicted_sector"))
     assert len(suggested) == 1 and suggested != {(None,)}
 
 

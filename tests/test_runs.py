@@ -59,7 +59,8 @@ def inputs(spark):
 def test_a_day_can_be_run_twice(lake, inputs):
     for run_id in ("first", "second"):
         summary = run_day(lake, inputs, MON, run_id)
-        assert summary == RunSummary(MON, run_id, "ok", ingested=2, failed=1, dq_issues=1, quarantined=1, written=1, loaded=1)
+        counts = {"ingested": 2, "failed": 1, "dq_issues": 1, "quarantined": 1, "written": 1, "loaded": 1}
+        assert summary == RunSummary(MON, run_id, "ok", **counts)
     assert rows_of(lake.warehouse.read(), "symbol", "run_id") == [("A", "second")]
     assert rows_of(lake.sector_mart.read(), "sector", "num_stocks") == [("Banks", 1)]
     assert rows_of(lake.summaries.read(), "run_id", "status") == [("first", "ok"), ("second", "ok")]
@@ -100,7 +101,8 @@ def test_backfill_reports_each_day_and_keeps_old_rows_of_bad_ones(spark, lake, i
     raw = landings(spark, landing("A", WED, 80.0), landing("A", THU), landing("A", FRI, None), landing("A", SAT))
     statuses = backfill(lake, raw, inputs.holidays, inputs.symbol_sheet, TUE, SAT)
     assert statuses == {TUE: "no_input", WED: "skipped", THU: "loaded", FRI: "no_clean_rows", SAT: "skipped"}
-    assert rows_of(lake.rolling_mart.read(), "symbol", "trade_date", "daily_return") == [("A", THU, 0.25), ("old", FRI, None)]
+    returns = rows_of(lake.rolling_mart.read(), "symbol", "trade_date", "daily_return")
+    assert returns == [("A", THU, 0.25), ("old", FRI, None)]
     assert backfill(lake, raw, inputs.holidays, inputs.symbol_sheet, SAT, SAT, closed_days=True) == {SAT: "loaded"}
 
 
@@ -132,7 +134,7 @@ def test_a_restart_can_itself_be_stopped(spark, lake, inputs, monkeypatch):
 
 
 def test_compaction_is_repeatable_and_notices_a_lost_row(spark, lake, monkeypatch):
-    raw = landings(spark, landing("A", MON), landing("A", MON, None, at="20:00:00"), landing("B", TUE), landing("B", TUE))
+    raw = landings(spark, landing("A", MON), landing("A", MON, None, at="20:00:00"), *[landing("B", TUE)] * 2)
     assert compact(lake, raw) == compact(lake, raw) == 2
     assert rows_of(lake.compacted.read(), "symbol", "close") == [("A", None), ("B", 100.0)]
     assert len(files_in(lake.compacted.path)) == 1

@@ -1,6 +1,6 @@
 """The transform and the warehouse load: features, quarantine, gates and reruns."""
 
-from datetime import UTC, datetime, timedelta
+from datetime import UTC, date, datetime, timedelta
 
 import pytest
 
@@ -10,7 +10,7 @@ from barlake.plans.ingest import import_landings
 from barlake.plans.load import load_dates, load_rows
 from barlake.plans.marts import publish_staging, run_data_tests
 from barlake.plans.transform import transform, transform_date
-from tests.support import FRI, MON, NEXT_MON, THU, TUE, WED, landing, landings, rows_of
+from tests.support import FRI, MON, NEXT_MON, THU, TUE, WED, assert_same_rows, landing, landings, rows_of
 
 
 def run(lake, day):
@@ -38,7 +38,8 @@ def test_a_bad_replacement_hides_the_good_landing(spark):
 
 def test_each_bar_goes_to_one_side_however_often_the_date_is_run(spark, lake):
     clean = [landing("no open", TUE, open=None), landing("no trades", TUE, volume=0)]
-    import_landings(lake, landings(spark, *clean, landing("no high", TUE, high=None), landing("bad", TUE, -1.0, low=9.0)))
+    unclean = [landing("no high", TUE, high=None), landing("bad", TUE, -1.0, low=9.0)]
+    import_landings(lake, landings(spark, *clean, *unclean))
     for _ in range(2):
         report = run(lake, TUE)
         assert (report.processed.rows, report.quarantined.rows) == (2, 2)
@@ -101,3 +102,13 @@ def test_every_failing_data_test_is_named(spark, lake):
     failing = "staging.symbol_not_null, warehouse.close_not_null, warehouse.symbol_not_null"
     with pytest.raises(DataQualityError, match=failing):
         run_data_tests(lake)
+
+
+@pytest.mark.parametrize("day", [NEXT_MON, date(2025, 4, 16)], ids=["a Monday", "after a pause of months"])
+def test_one_day_across_gaps_equals_that_day_of_the_whole_history(lake, odd, day):
+    import_landings(lake, odd.raw_bars)
+    transform_date(lake.spark, day, lake.raw.path, lake.processed.path, across_gaps=True)
+    stored = lake.processed.read().drop("processed_at")
+    expected = processed_bars(odd.raw_bars, across_gaps=True).where(f"trade_date = '{day}'")
+    assert expected.where("prev_date < trade_date - 1").count() > 0
+    assert_same_rows(stored, expected.select(stored.columns))
