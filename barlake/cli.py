@@ -62,6 +62,7 @@ _ARGUMENTS = {
     "--marts": {"action": "store_true", "help": "run the advisory tests of the marts too"},
     "--every": {"help": "trigger interval such as '1 minute'; without it, stop once caught up"},
     "--files-per-batch": {"type": int, "default": 1000},
+    "--compact": {"action": "store_true", "help": "merge the small files of the job's log before starting"},
     "--save": {"help": "write the whole result to this new Parquet folder instead of showing its start"},
     "--rows": {"type": int, "default": 20, "help": "rows to show"},
     "job": {"choices": list(_STREAMS)},
@@ -69,6 +70,7 @@ _ARGUMENTS = {
     "statement": {"help": "SQL over daily_bars, staged_bars, rolling_metrics, sector_performance or symbol_metadata"},
 }
 _RUN_SWITCHES = ("--closed-days", "--strict", "--incremental")
+_STREAM_OPTIONS = ("--every", "--files-per-batch", "--compact")
 _COMMANDS: dict[str, tuple[Handler, tuple[str, ...]]] = {}
 
 
@@ -221,12 +223,15 @@ def _predict(spark: SparkSession, args: Namespace) -> None:
     _deliver(regime_classifier.predict_day(_lake(spark, args).rolling_mart.read(), args.date, args.model), args)
 
 
-@_command("stream", "job", "--input", "--output", "--data", "--symbols", "--sheet", "--every", "--files-per-batch")
+@_command("stream", "job", "--input", "--output", "--data", "--symbols", "--sheet", *_STREAM_OPTIONS)
 def _stream(spark: SparkSession, args: Namespace) -> None:
     """Run a streaming job on the Parquet files that arrive in a folder."""
     schema = TABLE_SCHEMAS["vendor_files" if args.job == "vendor-files" else "raw_bars"]
     arrivals = watch_folder(spark, args.input, schema, args.files_per_batch)
-    _STREAMS[args.job](spark, args).start(arrivals, args.every).awaitTermination()
+    job = _STREAMS[args.job](spark, args)
+    if args.compact:
+        job.compact()
+    job.start(arrivals, args.every).awaitTermination()
 
 
 @_command("sql", "statement", "--lake", "--rows", "--save")

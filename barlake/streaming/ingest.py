@@ -36,7 +36,14 @@ class VendorLanding(StreamJob):
         # Deliveries are only ever appended, so a stop while raw folders are being swapped loses none of them.
         dates = self._deliveries.append(delivered_bars(batch, self.watched)).dates
         known = self._deliveries.read(dates).unionByName(self.raw.read(dates))
-        self.raw.replace_dates(latest_per_key(known, BAR_KEY, ["ingested_at", "file_id"]))
+        self.raw.replace_dates(_latest_fetches(known))
+
+    def compact(self) -> None:
+        self._deliveries.replace_all(_latest_fetches(self._deliveries.read()))
 
     def result(self) -> DataFrame:
         return self.raw.read()
+
+
+def _latest_fetches(bars: DataFrame) -> DataFrame:
+    return latest_per_key(bars, BAR_KEY, ["ingested_at", "file_id"])

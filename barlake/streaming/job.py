@@ -30,6 +30,10 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """The stored result as of the last finished batch."""
 
+    @abstractmethod
+    def compact(self) -> None:
+        """Rewrite the job's log, which gains files with every batch, as few files. The job must be stopped."""
+
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """Resume from the saved progress. Without an interval such as ``"1 minute"``, stop once caught up."""
         trigger = {"processingTime": every} if every else {"availableNow": True}

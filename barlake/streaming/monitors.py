@@ -38,17 +38,16 @@ class _Monitor(StreamJob):
         dates, first, last = batch.selectExpr("collect_set(run_date)", "min(ingested_at)", "max(ingested_at)").first()
         # A copy has the date and landing time of its original, which rules out most stored rows unread.
         in_span = F.col("landed_at").between(*(F.lit(moment).cast(schemas.TIME) for moment in (first, last)))
-        new = (
-            arrived.unionByName(self._seen.read(dates).where(in_span))
-            .groupBy(*(name for name in arrived.columns if name != "batch_id"))
-            .agg(F.min("batch_id").alias("first_batch"))
-            .where(F.col("first_batch") == batch_id)
-        )
+        known = _first_sightings(arrived.unionByName(self._seen.read(dates).where(in_span)))
+        new = known.where(F.col("batch_id") == batch_id)
         merged = self._merge(self.table.read(before=batch_id), new)
         run_together(
             self.spark, lambda: self.table.write(merged, batch_id), lambda: self._seen.append(arrived, regroup=False)
         )
 
+    def compact(self) -> None:
+        self._seen.replace_all(_first_sightings(self._seen.read()))
+
     @abstractmethod
     def _merge(self, stored: DataFrame, new: DataFrame) -> DataFrame:
         """The table after the ``new`` landings."""
@@ -57,6 +56,11 @@ class _Monitor(StreamJob):
         return self.table.read()
 
 
+def _first_sightings(seen: DataFrame) -> DataFrame:
+    """Each distinct landing once, with the first batch that had it."""
+    return seen.groupBy(*seen.drop("batch_id").columns).agg(F.min("batch_id").alias("batch_id"))
+
+
 class QualityWindows(_Monitor):
     """Counts each feed's bad and late landings per quarter of an hour."""
 

@@ -28,6 +28,8 @@ from barlake.streaming.snapshots import Snapshot
 
 
 class _LandingJob(StreamJob):
+    """Logs each batch, and leaves it to a subclass to update its result from the log."""
+
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
         self.log = Layer(spark, f"{root}/landings", schemas.RAW_BARS, "run_date", monthly=True)
@@ -36,6 +38,9 @@ class _LandingJob(StreamJob):
         dates = self.log.append(current_rows(batch), regroup=False).dates
         self._update(batch, batch_id, dates)
 
+    def compact(self) -> None:
+        self.log.replace_all(current_rows(self.log.read()))
+
     @abstractmethod
     def _update(self, batch: DataFrame, batch_id: int, dates: frozenset[date]) -> None:
         """Bring the result up to date with a batch that is in the log and has bars of ``dates``."""

@@ -97,7 +97,7 @@ def test_a_stream_catches_up_and_stops(spark, data, tmp_path):
     inbox, output = tmp_path / "inbox", str(tmp_path / "live")
     inbox.mkdir()
     pq.write_table(arrow_table("raw_bars", [landing("A", MON)]), inbox / "first.parquet")
-    assert main(["stream", "warehouse", "--input", str(inbox), "--output", output, "--data", data]) == 0
+    assert main(["stream", "warehouse", "--input", str(inbox), "--output", output, "--data", data, "--compact"]) == 0
     assert rows_of(WarehouseUpsert(spark, output).result(), "symbol") == [("A",)]
 
 

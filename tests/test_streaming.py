@@ -18,7 +18,7 @@ from barlake.streaming.ingest import VendorLanding
 from barlake.streaming.job import replay, watch_folder
 from barlake.streaming.monitors import LandingSessions, QualityWindows
 from barlake.streaming.tables import RollingSnapshot, SectorTurnover, WarehouseUpsert
-from tests.support import MON, TUE, assert_same_rows, frame, landing, landings, rows_of, run_sql, vendor_file
+from tests.support import MON, TUE, assert_same_rows, files_in, frame, landing, landings, rows_of, run_sql, vendor_file
 
 JOBS = [
     (VendorLanding, lambda tables: [watched(tables.watchlists)], streams.STREAM_LAND_VENDOR_FILES_SQL),
@@ -57,6 +57,26 @@ def test_resuming_after_a_stop_loses_and_doubles_nothing(spark, odd, tmp_path, k
     assert_same_rows(result.select(*expected.column_names).toArrow().cast(expected.schema), expected)
 
 
+@pytest.mark.parametrize("job, log", [(JOBS[0], "deliveries"), (JOBS[3], "landings"), (JOBS[4], "seen")])
+def test_compacting_the_log_leaves_fewer_files_and_the_same_result(spark, odd, tmp_path, job, log):
+    kind, static_inputs, statement = job
+    name = "vendor_files" if kind is VendorLanding else "raw_bars"
+    rows = pq.read_table(odd.path(name))
+    batches = [spark.createDataFrame(rows[part::3], TABLE_SCHEMAS[name]) for part in range(3)]
+    running = kind(spark, str(tmp_path), *static_inputs(odd))
+    for batch_id in (0, 1):
+        running.apply(batches[batch_id], batch_id)
+
+    before = files_in(f"{tmp_path}/{log}")
+    running.compact()
+    assert 0 < len(files_in(f"{tmp_path}/{log}")) < len(before)
+
+    for batch_id in (1, 2):
+        running.apply(batches[batch_id], batch_id)
+    expected = run_sql(odd.folder, statement)
+    assert_same_rows(running.result().select(*expected.column_names).toArrow().cast(expected.schema), expected)
+
+
 def test_replay_delivers_every_row_in_several_batches(spark, odd, tmp_path):
     sizes = []
 
