@@ -1,12 +1,10 @@
 """The whole market, day by day and month by month."""
 
-import math
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barlake.functions.dates import month_of
-from barlake.functions.frames import Frame, varies, with_pieces
+from barlake.functions.windows import trailing, with_earlier_extremes
 from barlake.operators.features import bar_returns, with_previous_bar
 from barlake.operators.ranking import with_position
 from barlake.operators.sectors import with_sector
@@ -27,17 +25,16 @@ def top_movers(bars: DataFrame, metadata: DataFrame, count: int = 10) -> DataFra
 
 def breadth(bars: DataFrame, lookback_bars: int = 251) -> DataFrame:
     """Daily advancers, decliners, new highs and lows over the lookback, and the advance-decline line."""
-    year = Frame(lookback_bars, span=math.isqrt(lookback_bars), skip=1)
     days = (
-        with_pieces(with_previous_bar(bars), [year], {}, {"highest": "max(close)", "lowest": "min(close)"})
+        with_earlier_extremes(with_previous_bar(bars), "close", lookback_bars)
         .groupBy("trade_date")
         .agg(
             F.expr("count(*) AS n_symbols"),
             F.expr("count_if(close > prev_close) AS advancers"),
             F.expr("count_if(close < prev_close) AS decliners"),
             F.expr("count_if(close = prev_close) AS unchanged"),
-            F.expr(f"count_if(close > {year.greatest('highest')}) AS new_highs"),
-            F.expr(f"count_if(close < {year.least('lowest')}) AS new_lows"),
+            F.expr("count_if(close > highest) AS new_highs"),
+            F.expr("count_if(close < lowest) AS new_lows"),
         )
     )
     # One row per date is left, which a single window can hold.
@@ -48,33 +45,15 @@ def market_beta(bars: DataFrame, window: int = 60, min_returns: int = 20) -> Dat
     """The slope of each symbol's last ``window`` returns against the equal-weight market's."""
     returns = bar_returns(bars)
     one_per_date = returns.groupBy("trade_date").agg(F.expr("avg(bar_return) AS market_return"))
-    frame = Frame(window, span=max(span for span in range(1, 11) if window % span == 0))
-    moments = {
-        "n": "count(*)",
-        "own": "avg(bar_return)",
-        "market": "avg(market_return)",
-        "products": "regr_sxy(bar_return, market_return)",
-        "squares": "regr_sxy(market_return, market_return)",
-    }
-    own, market = ("own", "own_mean"), ("market", "market_mean")
-    means = (f"{frame.mean(name, 'n')} AS {pooled}" for name, pooled in (own, market))
-    is_defined = f"n >= {min_returns} AND {varies('squares', 'n', 'market_mean')}"
-    return (
-        with_pieces(returns.join(F.broadcast(one_per_date), "trade_date"), [frame], moments)
-        .selectExpr("*", f"{frame.total('n')} AS n", *means)
-        .selectExpr(
-            "*",
-            f"{frame.scatter('products', 'n', own, market)} AS products",
-            f"{frame.scatter('squares', 'n', market, market)} AS squares",
-        )
-        .selectExpr(
-            "symbol",
-            "trade_date",
-            "market_return",
-            "CAST(n AS BIGINT) AS n_returns",
-            f"IF({is_defined}, products / squares, NULL) AS beta",
-        )
+    frame = trailing(window)
+    fitted = returns.join(F.broadcast(one_per_date), "trade_date").select(
+        "symbol",
+        "trade_date",
+        "market_return",
+        F.count("*").over(frame).alias("n_returns"),
+        F.regr_slope("bar_return", "market_return").over(frame).alias("beta"),
     )
+    return fitted.withColumn("beta", F.when(F.col("n_returns") >= min_returns, F.col("beta")))
 
 
 def monthly_returns(bars: DataFrame) -> DataFrame:

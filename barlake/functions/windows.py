@@ -4,7 +4,9 @@ They are only applied to tables with one row per symbol and date. A partition is
 number of days, however many times a symbol was landed.
 """
 
-from pyspark.sql import Column, Window, WindowSpec
+import math
+
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 
@@ -18,6 +20,11 @@ def trailing(rows: int, key: str = "symbol") -> WindowSpec:
     return history(key).rowsBetween(1 - rows, Window.currentRow)
 
 
+def preceding(rows: int) -> WindowSpec:
+    """The symbol's ``rows`` rows before the current one."""
+    return history().rowsBetween(-rows, -1)
+
+
 def to_date(key: str = "symbol") -> WindowSpec:
     """All rows up to and including the current one."""
     return history(key).rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -41,3 +48,20 @@ def later(column: str, rows: int = 1) -> Column:
 def run_number(column: str) -> Column:
     """Numbers a symbol's runs of consecutive rows that agree in ``column``."""
     return F.count_if(~F.col(column).eqNullSafe(earlier(column))).over(to_date())
+
+
+def with_earlier_extremes(rows: DataFrame, column: str, count: int) -> DataFrame:
+    """Add the ``highest`` and ``lowest`` value of the symbol's ``count`` rows before the current one.
+
+    Spark aggregates a sliding frame anew for every row. A long frame is therefore covered with short,
+    possibly overlapping pieces, each aggregated once and then fetched with a lag.
+    """
+    span = math.isqrt(count)
+    oldest = count - span + 1
+    lags = [*range(1, oldest, span), oldest]
+    in_order = "PARTITION BY symbol ORDER BY trade_date"
+    piece = f"OVER ({in_order} ROWS {span - 1} PRECEDING)"
+    highs, lows = (", ".join(f"lag({name}, {lag}) OVER ({in_order})" for lag in lags) for name in ("_high", "_low"))
+    return rows.selectExpr("*", f"max({column}) {piece} AS _high", f"min({column}) {piece} AS _low").selectExpr(
+        *rows.columns, f"greatest(NULL, {highs}) AS highest", f"least(NULL, {lows}) AS lowest"
+    )

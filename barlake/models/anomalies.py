@@ -11,7 +11,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barlake.functions.windows import earlier, history
+from barlake.functions.windows import earlier, preceding
 from barlake.operators.rolling import LOOKBACK_ROWS
 from barlake.sources.scratch import materialize
 
@@ -55,7 +55,7 @@ def bar_features(rolling: DataFrame) -> DataFrame:
     recent_vol = F.coalesce(earlier("vol_20d"), F.lit(_TYPICAL_VOL))
     yardsticks = {
         "unit": F.least(F.greatest(recent_vol, F.lit(_LEAST_VOL)), F.lit(_GREATEST_VOL)),
-        "usual_log_volume": F.avg("log_volume").over(history().rowsBetween(-LOOKBACK_ROWS, -1)),
+        "usual_log_volume": F.avg("log_volume").over(preceding(LOOKBACK_ROWS)),
         **{f"move_{rows}": F.ln(F.col("close_price") / earlier("close_price", rows)) for rows in (1, 2)},
     }
     return (

@@ -4,8 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barlake.functions.bars import TRADING_DAYS_PER_YEAR, annualised, percent_change
-from barlake.functions.frames import Frame, varies, with_pieces
-from barlake.functions.windows import earlier
+from barlake.functions.windows import earlier, preceding, trailing
 from barlake.schemas import ROLLING_INPUT, ROLLING_MART
 
 # The annual risk-free rate, the annual volatilities above which a regime starts, and the 20-bar move
@@ -41,31 +40,20 @@ def trend_label(move: Column) -> Column:
 
 def _window_statistics(staged: DataFrame) -> DataFrame:
     """Add the means, deviations and past closes from which the remaining metrics follow row by row."""
-    frames = {rows: Frame(rows, span=5) for rows in (5, 10, 20)}
-    month, month_before = frames[20], Frame(20, span=5, skip=1)
-    moments = {
-        "returns": "count(daily_return)",
-        "return_mean": "avg(daily_return)",
-        "return_squares": "regr_sxy(daily_return, daily_return)",
-        "volumes": "count(volume)",
-        "volume_sum": "sum(CAST(volume AS DOUBLE))",
-    }
-    pieces = with_pieces(staged, [month, month_before], moments, extremes={"close_max": "max(close_price)"})
-    statistics = pieces.withColumns({f"close_{rows}_ago": earlier("close_price", rows) for rows in (5, 20)}).selectExpr(
-        "*",
-        *(f"{frame.mean('return_mean', 'returns')} AS return_{rows}d_avg" for rows, frame in frames.items()),
-        f"try_divide({month.total('volume_sum')}, {month.total('volumes')}) AS avg_volume_20d",
-        f"try_divide({month_before.total('volume_sum')}, {month_before.total('volumes')}) AS usual_volume",
-        f"{month.greatest('close_max')} AS peak",
+    month = trailing(20)
+    return staged.withColumns(
+        {
+            "return_5d_avg": F.avg("daily_return").over(trailing(5)),
+            "return_20d_avg": F.avg("daily_return").over(month),
+            "vol_10d": F.stddev_samp("daily_return").over(trailing(10)),
+            "vol_20d": F.stddev_samp("daily_return").over(month),
+            "avg_volume_20d": F.avg("volume").over(month),
+            "usual_volume": F.avg("volume").over(preceding(20)),
+            "peak": F.max("close_price").over(month),
+            "close_5_ago": earlier("close_price", 5),
+            "close_20_ago": earlier("close_price", 20),
+        }
     )
-    return statistics.selectExpr("*", *(f"{_volatility(frames[rows])} AS vol_{rows}d" for rows in (10, 20)))
-
-
-def _volatility(frame: Frame) -> str:
-    """The sample deviation of the frame's returns: exactly zero if they are equal, null below two."""
-    count, mean = frame.total("returns"), f"return_{frame.rows}d_avg"
-    squares = frame.scatter("return_squares", "returns", ("return_mean", mean), ("return_mean", mean))
-    return f"CASE WHEN {count} > 1 THEN sqrt(IF({varies(squares, count, mean)}, {squares}, 0) / ({count} - 1)) END"
 
 
 def rolling_metrics(staged: DataFrame) -> DataFrame:

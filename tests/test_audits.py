@@ -1,4 +1,4 @@
-"""Audits and backtests on histories whose answer is known by construction."""
+"""Audits and research on histories whose answer is known by construction."""
 
 from datetime import date, timedelta
 
@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 from barlake.analytics.backtests import trend_following, value_at_risk_breaches
+from barlake.analytics.market import market_beta
 from barlake.audits.drift import FEATURE_RANGES, monthly_drift
 from barlake.audits.landings import feed_conflicts
 from barlake.audits.prices import jump_causes
@@ -139,3 +140,9 @@ def test_newest_bars_reach_back_past_dates_without_a_usable_one(spark):
     rows = landings(spark, *history("A", [1, 2, 3]), *spoilt, landing("B", day(19)))
     assert rows_of(newest_bars(rows, 3), "symbol", "trade_date") == [("A", TUE), ("A", WED), ("B", day(19))]
     assert newest_bars(rows, 10).count() == 4
+
+
+def test_beta_is_null_while_the_market_return_is_constant(spark):
+    closes = [1.5**number for number in range(25)] + [7]
+    betas = rows_of(market_beta(traded_bars(landings(spark, *history("A", closes)))), "n_returns", "beta")
+    assert betas == [(count, None) for count in range(1, 25)] + [(25, pytest.approx(1))]

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from barlake.analytics import watchlists
 from barlake.audits.versions import as_of, bar_versions
-from barlake.functions.frames import Frame
+from barlake.functions.windows import preceding, with_earlier_extremes
 from barlake.operators import landings as landing_operators
 from barlake.operators.graphs import connected_components, follow_chains
 from barlake.operators.joins import join_salted
@@ -158,8 +158,9 @@ def test_chains_of_any_length_and_tails_into_circles(spark):
     assert rows_of(follow_chains(chain.union(circle_with_tail))) == expected
 
 
-def test_overlapping_pieces_cover_a_frame_but_cannot_be_summed():
-    frame = Frame(rows=11, span=4, skip=1)
-    assert {lag + step for lag in frame.lags for step in range(4)} == set(range(1, 12))
-    with pytest.raises(ValueError):
-        frame.total("volume")
+@pytest.mark.parametrize("count", [1, 2, 11, 16, 251])
+def test_overlapping_pieces_cover_exactly_their_frame(spark, count):
+    rows = spark.range(900).selectExpr("id % 2 AS symbol", "id AS trade_date", "hash(id) % 1000 + id * 9 AS close")
+    frame = preceding(count)
+    expected = rows.withColumns({"highest": F.max("close").over(frame), "lowest": F.min("close").over(frame)})
+    assert_same_rows(with_earlier_extremes(rows, "close", count), expected)
