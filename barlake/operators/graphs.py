@@ -1,4 +1,4 @@
-"""Iterative joins over links between symbols. Each pass is checkpointed, so no plan or retry grows."""
+"""Iterative joins over links between symbols or ids. Each pass is checkpointed, so no plan or retry grows."""
 
 from collections.abc import Iterator
 
@@ -44,28 +44,31 @@ def connected_components(links: DataFrame) -> DataFrame:
     small-star steps of Kiveris et al., "Connected Components in MapReduce and Beyond" (2014), then merge
     the pieces in a logarithmic number of passes, as aggregations that tolerate a node of any degree.
     """
-    pieces = map_batches(links.select("a", "b").hint("rebalance"), _join_up, "node string, root string")
+    kind = links.schema["a"].dataType.simpleString()
+    pieces = map_batches(links.select("a", "b").hint("rebalance"), _join_up, f"node {kind}, root {kind}")
     edges = materialize(pieces.distinct())
     while not _is_settled(edges):
         edges = materialize(_small_star(_large_star(edges)))
     return edges
 
 
+def spanning_stars(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Replace links held in memory by an edge from every node to the least node that it is connected to."""
+    names, numbers = np.unique(np.concatenate([a, b]), return_inverse=True)
+    a, b = numbers.reshape(2, -1)
+    root = np.arange(len(names))
+    while (root[a] != root[b]).any():
+        np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
+        while (root != root[root]).any():
+            root = root[root]
+    moved = root != np.arange(len(names))
+    return names[moved], names[root[moved]]
+
+
 def _join_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Replace each batch of links by an edge from every node to the least node of its piece."""
     for batch in batches:
-        ends = np.concatenate([column.to_numpy(zero_copy_only=False) for column in batch.columns])
-        names, numbers = np.unique(ends, return_inverse=True)
-        a, b = numbers.reshape(2, -1)
-        root = np.arange(len(names))
-        while (root[a] != root[b]).any():
-            np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
-            while (root != root[root]).any():
-                root = root[root]
-        moved = root != np.arange(len(names))
-        yield pa.record_batch(
-            {"node": pa.array(names[moved], pa.string()), "root": pa.array(names[root[moved]], pa.string())}
-        )
+        ends = spanning_stars(*(column.to_numpy(zero_copy_only=False) for column in batch.columns))
+        yield pa.record_batch([pa.array(end, batch["a"].type) for end in ends], ["node", "root"])
 
 
 def _least_neighbours(edges: DataFrame) -> DataFrame:

@@ -21,9 +21,14 @@ BatchFunction = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
 MIN_RETURNS = 60
 
 
-def map_batches(rows: DataFrame, function: BatchFunction, schema: str) -> DataFrame:
-    """``mapInArrow`` that sends this package's code with the task, so executors need not install it."""
+def send_code_with_tasks() -> None:
+    """Have tasks carry the code of this package that they use, so executors need not install it."""
     cloudpickle.register_pickle_by_value(barlake)
+
+
+def map_batches(rows: DataFrame, function: BatchFunction, schema: str) -> DataFrame:
+    """``mapInArrow`` for functions of this package."""
+    send_code_with_tasks()
     return rows.mapInArrow(function, schema)
 
 
