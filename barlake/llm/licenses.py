@@ -48,7 +48,7 @@ def scan_licenses(files: DataFrame, templates: DataFrame | None = None, min_cosi
         )
     )
     passages = listed.select("row_id", F.explode("passages").alias("text")).withColumn("id", F.xxhash64("text"))
-    nearest = _nearest_templates(passages.select("id", "text").distinct(), templates, min_cosine)
+    nearest = broadcast_if_small(_nearest_templates(passages.select("id", "text").distinct(), templates, min_cosine))
     stated = passages.select("row_id", "id").join(nearest, "id").groupBy("row_id").agg(F.min("match").alias("match"))
     unrecognised = f"struct(0D AS rank, '{UNRECOGNISED}' AS license, double(NULL) AS cosine)"
     scanned = materialize(
@@ -58,7 +58,7 @@ def scan_licenses(files: DataFrame, templates: DataFrame | None = None, min_cosi
     )
     own = "IF(match IS NULL, NULL, struct(match, row.path))"
     return (
-        scanned.join(_inherited(scanned), ["repo", "directory"], "left")
+        scanned.join(materialize(_inherited(scanned)), ["repo", "directory"], "left")
         .withColumn("governing", F.expr(f"coalesce({own}, above)"))
         .selectExpr(
             "row.*",
@@ -134,7 +134,7 @@ def _nearest_templates(passages: DataFrame, templates: DataFrame, min_cosine: fl
 def _inherited(files: DataFrame) -> DataFrame:
     """For each ``repo`` and ``directory``, the match and path of the nearest licence file in it or ``above``."""
     licensed = files.where("is_license_file").groupBy("repo", F.col("directory").alias("ancestor"))
-    terms = licensed.agg(F.expr("min(struct(match, row.path)) AS above"))
+    terms = materialize(licensed.agg(F.expr("min(struct(match, row.path)) AS above")))
     ancestors = "explode(transform(sequence(0, array_size(directory)), depth -> slice(directory, 1, depth)))"
     return (
         files.select("repo", "directory")

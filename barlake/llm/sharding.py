@@ -26,7 +26,7 @@ def balanced_shards(
     the shard that holds its middle, so no shard is further from the mean size than the largest row is long.
     Shards can be empty if rows are that few. A null or negative ``size`` counts as 0.
 
-    With a ``group``, rows are ordered by it first. No cut then parts a group, unless it is larger than the
+    With a ``group``, rows are ordered by its hash first. No cut then parts a group, unless it is larger than the
     largest row, when keeping it whole could break the balance.
     """
     if n_shards < 1:
@@ -34,13 +34,15 @@ def balanced_shards(
     packed = rows.select(
         F.struct(rows.drop("shard", "slot")["*"]).alias("row"),
         F.greatest(size.cast("bigint"), F.lit(0)).alias("size"),
-        F.struct(F.lit(0) if group is None else group).alias("group"),
+        (F.lit(0) if group is None else F.xxhash64(group)).alias("group"),
         F.struct(*order).alias("rank"),
     )
     placed, total, largest = _with_prefix_sums(packed)
     if group is not None:
-        groups = placed.groupBy("group").agg(F.min("start").alias("first"), F.sum("size").alias("whole"), F.count("*"))
-        small = groups.where(f"`count(1)` > 1 AND whole <= {largest}")
+        groups = placed.groupBy("group").agg(
+            F.min("start").alias("first"), F.sum("size").alias("whole"), F.count("*").alias("n_rows")
+        )
+        small = broadcast_if_small(groups.where(f"n_rows > 1 AND whole <= {largest}"))
         placed = placed.join(small, "group", "left").withColumns(
             {"start": F.coalesce("first", "start"), "size": F.coalesce("whole", "size")}
         )

@@ -76,7 +76,7 @@ def write_archive(
 
     written = materialize(map_batches(_with_originals(pages, min_revisit_bytes), write_files, _WRITTEN))
     responses, revisits = written.where("NOT is_revisit"), written.where("is_revisit")
-    originals = responses.groupBy("digest").agg(F.min("record").alias("original"))
+    originals = materialize(responses.groupBy("digest").agg(F.min("record").alias("original")))
     captures = revisits.join(originals, "digest").unionByName(responses, allowMissingColumns=True)
     write_index(captures.drop("is_revisit"), folder, f"{moment:%Y%m%d%H%M%S}", block_lines)
 
