@@ -40,11 +40,13 @@ _SECRET = (
     r"|AKIA[0-9A-Z]{16}|gh[pousr]_\w{30,}+)"
 )
 _STRUCTURED = rf"{_EMAIL}|(?=[\d+(])(?:{'|'.join(_NUMBERS.values())}){_END}|{_SECRET}"
+# Whatever matches _STRUCTURED has, or follows, one of these characters, which are much faster to look for.
+_STRUCTURED_HINT = "[0-9@_K\"']"
 
 _ALL_GIVEN_NAMES = [name for names in GIVEN_NAMES.values() for name in names]
 _NAME = r"(?:O'|Ma?c)?\p{Lu}\p{Ll}++"
 _PERSON = (
-    r"(?=\p{Lu}\p{Ll}++\.? \p{Lu})"
+    rf"(?=\p{{Lu}}\p{{Ll}}++\.? \p{{Lu}}){_START}"
     rf"(?:(?:{'|'.join(TITLES)})\.?|{'|'.join(_ALL_GIVEN_NAMES)})(?: \p{{Lu}}\.)? {_NAME}(?:[ -]{_NAME})?{_END}"
 )
 
@@ -72,7 +74,9 @@ def replace_personal_data(docs: DataFrame, secret: str) -> DataFrame:
     """
     others = [name for name in docs.columns if name != "surrogates"]
     packed = docs.select(F.struct(docs.drop("text", "surrogates")["*"]).alias("row"), "text")
-    has_mention = F.col("text").rlike(f"{_START}(?:{_STRUCTURED}|{_PERSON})").eqNullSafe(True)
+    text = F.col("text")
+    has_structured = text.rlike(_STRUCTURED_HINT) & text.rlike(f"{_START}(?:{_STRUCTURED})")
+    has_mention = (has_structured | text.rlike(_PERSON)).eqNullSafe(True)
     cut = materialize(_cut_at_mentions(packed.where(has_mention)))
     placed = "transform(mentions, (found, i) -> struct(i AS place, length(gaps[i]) AS gap, found AS mention))"
     mentions = _with_entities(cut.selectExpr("row_id", f"inline({placed})"))
@@ -118,7 +122,7 @@ def assign_surrogates(entities: DataFrame, secret: str) -> DataFrame:
 
 def _cut_at_mentions(docs: DataFrame) -> DataFrame:
     """Replace ``text`` by its ``mentions`` and the ``gaps`` around them."""
-    people = F.array_join(F.regexp_extract_all("text", F.lit(_START + _PERSON), 0), " ")
+    people = F.array_join(F.regexp_extract_all("text", F.lit(_PERSON), 0), " ")
     names = F.array_except(F.regexp_extract_all(people, F.lit(_NAME), 0), F.lit(TITLES))
     any_name = F.concat_ws("|", F.lit("(?!)"), names)
     pattern = F.concat(F.lit(f"{_START}(?:{_STRUCTURED}|(?:"), any_name, F.lit(f"){_END})"))
