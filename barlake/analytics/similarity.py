@@ -1,23 +1,22 @@
 """For every symbol, the few others in the whole market whose returns resemble its own most.
 
-Comparing all symbols with all others is quadratic, so the search uses an inverted file: each return
-vector lives in the cell of its nearest centroid and is compared with the members of its nearest few cells.
-How many cells that takes depends on the data. It is measured, by an exact search for a sample of symbols.
+Comparing all symbols with all others is quadratic. Instead a few trees each cut the market into cells of a
+fixed size, and symbols are compared within their cells, so the work per symbol is the same in any market.
+
+Each level of a tree parts the return vectors by a plane through their mean. The plane's direction is a random
+mixture of all vectors, which makes it follow what moves symbols together and not the noise of single ones.
 """
 
-import logging
 import math
-from collections.abc import Iterator
-from dataclasses import dataclass
+from collections.abc import Iterable, Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark import Broadcast
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from barlake.operators.groups import map_groups
+from barlake.operators.ranking import with_position
 from barlake.operators.series import (
     dates_of,
     map_batches,
@@ -26,182 +25,79 @@ from barlake.operators.series import (
     unit_vectors,
     varying,
 )
-from barlake.sources.scratch import materialize_counted
-
-log = logging.getLogger(__name__)
-
-# These bound what is collected and broadcast: the training sample, the centroids and the test symbols.
-MAX_CELLS = 1024
-SAMPLE_PER_CELL = 64
-TEST_SYMBOLS = 256
-
-# About this many members and as many seekers meet in one task. Fuller cells are split into such tiles.
-TILE_SIZE = 2048
+from barlake.sources.scratch import materialize, materialize_counted
 
-_TRAINING_PASSES = 15
+TREES = 6
+CELL_SIZE = 512
 
+# Enough levels to give each of a trillion symbols a leaf of its own.
+_LEVELS = 40
 
-@dataclass(frozen=True)
-class _Index:
-    calendar: np.ndarray
-    centroids: Broadcast
 
-    @property
-    def n_cells(self) -> int:
-        return len(self.centroids.value)
-
-    def nearest_cells(self, vectors: np.ndarray) -> np.ndarray:
-        """Per vector, all cells from the nearest to the farthest. The first is the one it lives in."""
-        return np.argsort(-(vectors @ self.centroids.value.T), axis=1, kind="stable")
-
-
-def similar_symbols(bars: DataFrame, count: int = 5, shortfall: float = 0.015, tile_size: int = TILE_SIZE) -> DataFrame:
+def similar_symbols(bars: DataFrame, count: int = 5, trees: int = TREES, cell_size: int = CELL_SIZE) -> DataFrame:
     """Each symbol's ``count`` nearest others by the cosine of their centred returns.
 
-    Similarities are exact. The choice of neighbours is approximate: on the test symbols, their mean
-    similarity is within ``shortfall`` of the best possible.
+    Similarities are exact. The neighbours are the best of the ``trees * cell_size`` others that share a cell
+    with the symbol. Symbols with identical returns are searched as one, and named in alphabetical order.
     """
-    series, n_symbols = materialize_counted(varying(return_series(bars)))
-    if n_symbols < 2:
-        return series.selectExpr("symbol", "1 AS position", "symbol AS neighbour", "1D AS similarity").limit(0)
-
-    calendar = dates_of(series)
-    n_cells = min(MAX_CELLS, math.ceil(math.sqrt(n_symbols) / 8))
-    sample = _sample_vectors(series, calendar, max(SAMPLE_PER_CELL * n_cells, TEST_SYMBOLS) / n_symbols)
-    centroids = _train_centroids(sample, n_cells, min_members=2 * (count + 1))
-    index = _Index(calendar, series.sparkSession.sparkContext.broadcast(centroids))
-    probes = _probes_needed(series, index, sample[:TEST_SYMBOLS], count, shortfall)
-    log.info("Searching %d of %d cells for each of %d symbols", probes, index.n_cells, n_symbols)
-
-    best_first = Window.partitionBy("symbol").orderBy(F.desc("similarity"), "neighbour")
-    return (
-        _search(series, index, probes, count, tile_size)
-        .select("symbol", F.row_number().over(best_first).alias("position"), "neighbour", "similarity")
-        .where(F.col("position") <= count)
+    if cell_size < 2 * (count + 1):
+        raise ValueError(f"Cells of {cell_size} symbols may hold too few to name {count} neighbours.")
+    series = materialize(varying(return_series(bars)).withColumn("shape", F.xxhash64("trade_date", "bar_return")))
+    twins, n_shapes = materialize_counted(_leading(series, "shape", count + 1, F.col("symbol")), "position = 1")
+    shapes, calendar = twins.where("position = 1").drop("symbol", "position"), dates_of(twins)
+
+    def best_in_cell(cell: pa.RecordBatch) -> Iterable:
+        vectors = unit_vectors(cell, calendar)
+        similarity, n_best = vectors @ vectors.T, min(count + 1, len(cell))
+        own = np.repeat(np.arange(len(cell)), n_best)
+        other = np.argpartition(similarity, -n_best, axis=1)[:, -n_best:].ravel()
+        return cell["shape"].take(own), cell["shape"].take(other), similarity[own, other]
+
+    seated = cells_of(shapes, calendar, trees, math.ceil(n_shapes / cell_size)).join(shapes, "shape")
+    matches = (
+        map_groups(seated, "cell", best_in_cell, "shape bigint, other bigint, similarity double")
+        .groupBy("shape", "other")
+        .agg(F.max("similarity").alias("similarity"))
+        .join(twins.selectExpr("shape AS other", "symbol AS neighbour"), "other")
     )
+    best_first = F.desc("similarity"), F.col("neighbour")
+    # One more than asked for is kept, as a symbol may be among the best of its own shape.
+    best = materialize(_leading(matches, "shape", count + 1, *best_first))
+    others = series.select("symbol", "shape").join(best, "shape").where("symbol <> neighbour")
+    return _leading(others, "symbol", count, *best_first).select("symbol", "position", "neighbour", "similarity")
 
 
-def _sample_vectors(series: DataFrame, calendar: np.ndarray, fraction: float) -> np.ndarray:
-    batches = series.sample(min(fraction, 1.0), seed=0).toArrow().sort_by("symbol").to_batches()
-    return np.random.default_rng(0).permutation(np.vstack([unit_vectors(batch, calendar) for batch in batches]))
-
+def cells_of(shapes: DataFrame, calendar: np.ndarray, trees: int, n_cells: int) -> DataFrame:
+    """Each ``shape``'s ``cell`` in each tree. The leaves of a tree, from left to right, are cut into equal cells."""
+    mean, directions = _planes(shapes, calendar, trees * _LEVELS)
 
-def _train_centroids(sample: np.ndarray, n_cells: int, min_members: int) -> np.ndarray:
-    """Spherical k-means. Thin cells are given up, so that a symbol's own cell holds enough neighbours."""
-    centroids = sample[:n_cells].copy()
-    for _ in range(_TRAINING_PASSES):
-        cells = (sample @ centroids.T).argmax(axis=1)
-        sums = np.array([sample[cells == cell].sum(axis=0) for cell in range(len(centroids))])
-        lengths = np.linalg.norm(sums, axis=1, keepdims=True)
-        np.divide(sums, lengths, out=centroids, where=lengths > 0)
-    sizes = np.bincount((sample @ centroids.T).argmax(axis=1), minlength=len(centroids))
-    return centroids[sizes >= min(min_members, sizes.max())]
-
-
-def _top_columns(scores: np.ndarray, count: int) -> np.ndarray:
-    """The columns of each row's ``count`` greatest scores, in no order."""
-    count = min(count, scores.shape[1])
-    return np.argpartition(scores, -count, axis=1)[:, -count:]
+    def descend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            turns = (unit_vectors(batch, calendar) - mean) @ directions > 0
+            leaves = turns.reshape(-1, trees, _LEVELS) @ (1 << np.arange(_LEVELS))
+            for tree, leaf in enumerate(leaves.T):
+                yield pa.record_batch({"tree": np.full(len(batch), tree), "leaf": leaf, "shape": batch["shape"]})
 
+    leaves = materialize(map_batches(shapes, descend, "tree bigint, leaf bigint, shape bigint"))
+    cell = f"tree * {n_cells} + (position - 1) * {n_cells} DIV group_size"
+    return with_position(leaves, ["tree"], ["leaf", "shape"]).selectExpr("shape", f"{cell} AS cell")
 
-def _probes_needed(series: DataFrame, index: _Index, tests: np.ndarray, count: int, shortfall: float) -> int:
-    """The fewest cells to search so that the ``tests`` lose at most ``shortfall`` against searching all."""
-    if index.n_cells == 1:
-        return 1
-    choices = sorted({*np.geomspace(1, index.n_cells, 16).astype(int).tolist(), index.n_cells})
-    visit_order = np.argsort(index.nearest_cells(tests), axis=1)
-    shared = series.sparkSession.sparkContext.broadcast((tests, visit_order))
 
-    def best_per_choice(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        test_vectors, order = shared.value
-        for batch in batches:
-            vectors = unit_vectors(batch, index.calendar)
-            similarity, visited_as = test_vectors @ vectors.T, order[:, index.nearest_cells(vectors)[:, 0]]
-            for probes in choices:
-                reachable = np.where(visited_as < probes, similarity, -1.0)
-                best = np.take_along_axis(reachable, _top_columns(reachable, count + 1), axis=1)
-                test = np.repeat(np.arange(len(best)), best.shape[1])
-                yield pa.record_batch({"probes": np.full(best.size, probes), "test": test, "similarity": best.ravel()})
-
-    # A test symbol finds itself first, so its neighbours start at the second place.
-    place = F.row_number().over(Window.partitionBy("probes", "test").orderBy(F.desc("similarity")))
-    found = map_batches(series, best_per_choice, "probes bigint, test bigint, similarity double")
-    neighbours = found.withColumn("place", place).where(f"place > 1 AND place <= {count + 1}")
-    quality = dict(neighbours.groupBy("probes").avg("similarity").collect())
-    return next(probes for probes in choices if quality[index.n_cells] - quality[probes] <= shortfall)
-
-
-def _search(series: DataFrame, index: _Index, probes: int, count: int, tile_size: int) -> DataFrame:
-    """Each symbol's best matches in every tile of the ``probes`` cells nearest to it."""
-
-    def visits(batch: pa.RecordBatch) -> np.ndarray:
-        vectors = unit_vectors(batch, index.calendar)
-        cells = index.nearest_cells(vectors)[:, :probes]
-        homes = cells[_first_copies(vectors, count + 1), 0]
-        return np.stack([np.bincount(side, minlength=index.n_cells) for side in (homes, cells.ravel())])
-
-    def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            vectors = unit_vectors(batch, index.calendar)
-            yield pa.record_batch(
-                {
-                    "symbol": batch["symbol"],
-                    "vector": [vector.tobytes() for vector in vectors],
-                    "is_member": _first_copies(vectors, count + 1),
-                    "cells": pa.array(list(index.nearest_cells(vectors)[:, :probes]), pa.list_(pa.int32())),
-                }
-            )
-
-    def compare(tile: pa.Table) -> pa.Table:
-        return _best_in_tile(tile.filter(tile["seeks"]), tile.filter(tile["lives"]), count)
-
-    members, seekers = sum_over_batches(series, visits, 2 * index.n_cells).reshape(2, -1)
-    routed = map_batches(series, route, "symbol string, vector binary, is_member boolean, cells array<int>")
-    return (
-        _deal_to_tiles(routed, heights=members / tile_size, widths=seekers / tile_size)
-        .groupBy("cell", "tile_row", "tile_column")
-        .applyInArrow(compare, "symbol string, neighbour string, similarity double")
-    )
+def _planes(shapes: DataFrame, calendar: np.ndarray, n_planes: int) -> tuple[np.ndarray, np.ndarray]:
+    """The mean of all vectors, and as columns so many sums of their deviations with random weights."""
 
+    def weighted_sums(batch: pa.RecordBatch) -> np.ndarray:
+        seeds = batch["shape"].to_numpy().view(np.uint64)
+        weights = np.array([np.random.default_rng(seed).standard_normal(n_planes) for seed in seeds])
+        ones = np.ones((len(batch), 1))
+        return np.hstack([unit_vectors(batch, calendar), ones]).T @ np.hstack([weights, ones])
 
-def _first_copies(vectors: np.ndarray, count: int) -> np.ndarray:
-    """Marks the first ``count`` of each group of equal vectors. As neighbours, the others are no better."""
-    packed = pd.Series([vector.tobytes() for vector in vectors])
-    return (packed.groupby(packed, sort=False).cumcount() < count).to_numpy()
-
-
-def _deal_to_tiles(routed: DataFrame, heights: np.ndarray, widths: np.ndarray) -> DataFrame:
-    """Make each cell a grid of tiles. A member ``lives`` in one row of it, and a visitor ``seeks`` in one column."""
-    height, width = (F.lit(np.maximum(np.ceil(side), 1).astype(np.int32))[F.col("cell")] for side in (heights, widths))
-    column = "transform(sequence(0, height - 1), i -> struct(i AS tile_row, own_column AS tile_column))"
-    row = "transform(sequence(0, width - 1), i -> struct(own_row AS tile_row, i AS tile_column))"
-    return (
-        routed.selectExpr("symbol", "vector", "is_member", "posexplode(cells) AS (visit, cell)")
-        .withColumns({"height": height, "width": width, "at_home": F.expr("is_member AND visit = 0")})
-        .selectExpr("*", "pmod(hash(symbol), height) AS own_row", "pmod(hash(symbol, 1), width) AS own_column")
-        .selectExpr("*", f"inline(IF(at_home, array_union({column}, {row}), {column}))")
-        .withColumns({"seeks": F.expr("tile_column = own_column"), "lives": F.expr("at_home AND tile_row = own_row")})
-        .select("cell", "tile_row", "tile_column", "symbol", "vector", "seeks", "lives")
-    )
+    sums = sum_over_batches(shapes, weighted_sums, (len(calendar) + 1) * (n_planes + 1)).reshape(-1, n_planes + 1)
+    mean = sums[:-1, -1] / max(sums[-1, -1], 1)
+    return mean, sums[:-1, :-1] - np.outer(mean, sums[-1, :-1])
 
 
-def _unpack(rows: pa.Table) -> np.ndarray:
-    return np.frombuffer(b"".join(rows["vector"].to_pylist())).reshape(len(rows), -1)
-
-
-def _best_in_tile(seekers: pa.Table, members: pa.Table, count: int) -> pa.Table:
-    """For each seeker, its best matches among the members other than itself."""
-    rows = columns = np.empty(0, dtype=int)
-    similarity = np.empty((0, 0))
-    if len(seekers) and len(members):
-        similarity = _unpack(seekers) @ _unpack(members).T
-        best = _top_columns(similarity, count + 1)
-        rows, columns = np.repeat(np.arange(len(best)), best.shape[1]), best.ravel()
-    matches = pa.table(
-        {
-            "symbol": seekers["symbol"].take(rows),
-            "neighbour": members["symbol"].take(columns),
-            "similarity": similarity[rows, columns],
-        }
-    )
-    return matches.filter(pc.not_equal(matches["symbol"], matches["neighbour"]))
+def _leading(rows: DataFrame, key: str, count: int, *order: Column) -> DataFrame:
+    """The first ``count`` rows of each key with their ``position``. Tasks drop the others before the shuffle."""
+    position = F.row_number().over(Window.partitionBy(key).orderBy(*order))
+    return rows.withColumn("position", position).where(f"position <= {count}")

@@ -6,6 +6,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from barlake.analytics import similarity
 from barlake.analytics.factors import factor_loadings
 from barlake.analytics.similarity import similar_symbols
 from barlake.analytics.sketches import RETURN_QUANTILES, active_symbols, liquidity_deciles, most_landed
@@ -128,16 +129,36 @@ def test_similar_symbols(spark, data_dir):
 
 
 @pytest.mark.parametrize("n_symbols, n_copies", [(3, 0), (1500, 0), (900, 300)])
-def test_similar_symbols_without_structure_and_in_split_cells(spark, n_symbols, n_copies):
+def test_similar_symbols_without_structure_and_in_small_cells(spark, n_symbols, n_copies):
     returns = np.random.default_rng(3).normal(0, 0.01, (n_symbols, 64))
     returns[:n_copies] = returns[0]
     centred = returns - returns.mean(axis=1, keepdims=True)
     names = [f"S{number:04}" for number in range(n_symbols)]
     vectors = pd.DataFrame(centred / np.linalg.norm(centred, axis=1, keepdims=True), names)
-    found = similar_symbols(bars_from_returns(spark, returns), tile_size=150)
+    found = similar_symbols(bars_from_returns(spark, returns), cell_size=150)
     assert_neighbours_are_nearly_best(to_pandas(found), vectors)
 
 
+def test_comparisons_per_symbol_stay_level_in_a_market_four_times_as_large(spark, monkeypatch):
+    cells_of, comparisons = similarity.cells_of, []
+
+    def counted(*arguments):
+        cells = cells_of(*arguments)
+        comparisons.append(sum(size**2 for _, size in cells.groupBy("cell").count().collect()))
+        return cells
+
+    monkeypatch.setattr(similarity, "cells_of", counted)
+    for n_symbols in (1500, 6000):
+        rng = np.random.default_rng(4)
+        sectors = rng.normal(0, 0.006, 64) + rng.normal(0, 0.006, (12, 64))
+        returns = sectors[rng.integers(12, size=n_symbols)] + rng.normal(0, 0.01, (n_symbols, 64))
+        centred = returns - returns.mean(axis=1, keepdims=True)
+        names = [f"S{number:04}" for number in range(n_symbols)]
+        vectors = pd.DataFrame(centred / np.linalg.norm(centred, axis=1, keepdims=True), names)
+        assert_neighbours_are_nearly_best(to_pandas(similar_symbols(bars_from_returns(spark, returns))), vectors)
+    assert comparisons[1] / 6000 <= 1.05 * comparisons[0] / 1500
+
+
 @pytest.mark.parametrize("max_directions", [512, 48])
 def test_factor_loadings_are_the_leading_eigenvector(spark, data_dir, max_directions):
     vectors = unit_return_vectors(data_dir)
