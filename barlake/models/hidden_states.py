@@ -14,6 +14,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
+from barlake.errors import NotConvergedError
 from barlake.functions.bars import TRADING_DAYS_PER_YEAR
 from barlake.operators.series import map_batches, padded, return_series, sum_over_batches
 from barlake.sources.scratch import materialize
@@ -88,8 +89,11 @@ def _shares(counts: np.ndarray) -> np.ndarray:
     return counts / counts.sum(axis=-1, keepdims=True)
 
 
-def fit(series: DataFrame, n_states: int = 3, tolerance: float = 2e-4, max_updates: int = 50) -> StateModel:
-    """Fit the model until the log-likelihood per return gains less than ``tolerance``; calmest state first."""
+def fit(series: DataFrame, n_states: int = 3, tolerance: float = 2e-4, max_updates: int = 500) -> StateModel:
+    """Fit the model until the log-likelihood per return gains less than ``tolerance``; calmest state first.
+
+    If that takes more than ``max_updates``, it raises ``NotConvergedError``.
+    """
     model, likelihood = StateModel.first_guess(n_states), -np.inf
     for _ in range(max_updates):
         totals = sum_over_batches(series.select("bar_return"), model.expected_counts, n_states * (n_states + 3) + 1)
@@ -102,12 +106,17 @@ def fit(series: DataFrame, n_states: int = 3, tolerance: float = 2e-4, max_updat
         previous, likelihood = likelihood, totals[-1] / max(observations.sum(), 1)
         if likelihood - previous < tolerance:
             break
+    else:
+        raise NotConvergedError(f"The state model still gained {likelihood - previous:.2g} in update {max_updates}")
     order = np.argsort(model.volatility)
     return StateModel(model.start[order], model.switch[np.ix_(order, order)], model.volatility[order])
 
 
 def decode(series: DataFrame, model: StateModel) -> DataFrame:
-    """Each return's likeliest state given its symbol's whole history, with that state's parameters."""
+    """Each return's likeliest state given its symbol's whole history, with that state's parameters.
+
+    ``is_masked`` marks the unchanged quotes and the jumps, whose state follows from the bars around them alone.
+    """
 
     def likeliest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -122,11 +131,12 @@ def decode(series: DataFrame, model: StateModel) -> DataFrame:
                     "probability": np.minimum(chances.max(axis=1), 1),
                     "state_annual_vol": model.volatility[state] * _ANNUAL,
                     "stay_probability": model.switch[state, state],
+                    "is_masked": ~found.telling.T[found.present.T],
                 }
             )
 
     parameters = "state_annual_vol double, stay_probability double"
-    schema = f"symbol string, trade_date date, state int, probability double, {parameters}"
+    schema = f"symbol string, trade_date date, state int, probability double, {parameters}, is_masked boolean"
     return map_batches(series, likeliest, schema)
 
 

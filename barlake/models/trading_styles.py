@@ -5,15 +5,18 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from barlake.errors import NotConvergedError
 from barlake.operators.features import with_bar_return
 from barlake.operators.series import MIN_RETURNS
 from barlake.sources.scratch import materialize_counted
 
 FEATURES = ["typical_move", "mean_range", "log_turnover"]
 
-# k-means is restarted from other seeds while it leaves more than this share of the variance unexplained.
-ACCEPTED_RESIDUAL = 0.36
-MAX_STARTS = 8
+# From so many symbols on, a clustering must use every style, leave at most this share of the variance
+# unexplained, and have at least this share of the symbols nearest to the mean of their own style.
+JUDGED_FROM = 50
+MAX_RESIDUAL = 0.4
+MIN_SETTLED = 0.97
 
 
 def style_features(bars: DataFrame) -> DataFrame:
@@ -32,18 +35,40 @@ def style_features(bars: DataFrame) -> DataFrame:
     )
 
 
-def cluster_styles(bars: DataFrame, n_styles: int = 5) -> DataFrame:
-    """``style_features`` with a ``cluster`` from k-means on the standardised features."""
+def cluster_styles(
+    bars: DataFrame, n_styles: int = 5, max_residual: float = MAX_RESIDUAL, max_starts: int = 20
+) -> DataFrame:
+    """``style_features`` with a ``cluster`` from k-means on the standardised features.
+
+    The fit is measured on all symbols and started afresh until it is good enough. If none of ``max_starts`` is,
+    the market has no such styles, and it raises ``NotConvergedError``.
+    """
     symbols, n_symbols = materialize_counted(style_features(bars))
     scales = symbols.select(*(F.struct(F.avg(name), F.stddev_pop(name)) for name in FEATURES)).first()
     scaled = [(F.col(name) - mean) / spread for name, (mean, spread) in zip(FEATURES, scales) if spread]
     if not scaled:
         return symbols.withColumn("cluster", F.lit(0))
 
-    points = symbols.withColumn("features", array_to_vector(F.array(*scaled)))
-    fits = []
-    for seed in range(MAX_STARTS):
-        fits.append(KMeans(k=n_styles, seed=seed, maxIter=100, tol=0.005, predictionCol="cluster").fit(points))
-        if fits[-1].summary.trainingCost <= ACCEPTED_RESIDUAL * n_symbols * len(scaled):
-            break
-    return min(fits, key=lambda fit: fit.summary.trainingCost).transform(points).drop("features")
+    points = symbols.withColumn("point", F.array(*scaled)).withColumn("features", array_to_vector("point"))
+    for seed in range(max_starts):
+        fit = KMeans(k=n_styles, seed=seed, maxIter=100, tol=0.005, predictionCol="cluster").fit(points)
+        clustered = fit.transform(points)
+        n_used, residual, settled = _quality(clustered, len(scaled))
+        if n_symbols < JUDGED_FROM or (n_used == n_styles and residual <= max_residual and settled >= MIN_SETTLED):
+            return clustered.drop("point", "features")
+    raise NotConvergedError(
+        f"No good clustering in {max_starts} starts: the last used {n_used} styles, left {residual:.0%} of the"
+        f" variance and had {settled:.0%} of the symbols nearest their own"
+    )
+
+
+def _quality(clustered: DataFrame, n_features: int) -> tuple[int, float, float]:
+    """The clusters used, the share of the variance left, and the share of points nearest their own mean."""
+    mean = F.array(*(F.avg(F.col("point")[axis]) for axis in range(n_features)))
+    distances = {
+        cluster: sum((F.col("point")[axis] - value) ** 2 for axis, value in enumerate(centre))
+        for cluster, centre in clustered.groupBy("cluster").agg(mean).collect()
+    }
+    own = F.coalesce(*(F.when(F.col("cluster") == cluster, distance) for cluster, distance in distances.items()))
+    is_settled = own <= F.array_min(F.array(*distances.values()))
+    return len(distances), *clustered.agg(F.avg(own) / n_features, F.avg(is_settled.cast("int"))).first()

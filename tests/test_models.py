@@ -8,6 +8,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from barlake.errors import NotConvergedError
 from barlake.models import hidden_states
 from barlake.models.anomalies import score_bars
 from barlake.models.regime_classifier import train_and_score
@@ -15,6 +16,7 @@ from barlake.models.sector_inference import held_out_accuracy, suggest_sectors
 from barlake.models.volatility_forecast import fit_by_sector
 from barlake.operators.landings import traded_bars
 from barlake.operators.rolling import VOL_REGIMES, rolling_metrics
+from barlake.operators.series import return_series
 from barlake.operators.staging import staged_bars
 from barlake.queries import models
 from barlake.sources.scratch import scratch_path
@@ -115,6 +117,14 @@ def test_styles_of_fewer_symbols_than_clusters(spark, odd):
         assert len(clusters) == len(symbols) and clusters["ABC"] == clusters.get("TWIN", 0) != clusters.get("FLAT")
 
 
+def test_fits_that_fall_short_fail_loudly(spark, sample_dir):
+    bars = traded_bars(Tables(spark, sample_dir).raw_bars)
+    with pytest.raises(NotConvergedError, match="No good clustering"):
+        models.cluster_styles(bars, max_residual=0.01, max_starts=1)
+    with pytest.raises(NotConvergedError, match="still gained"):
+        hidden_states.fit(return_series(bars), max_updates=2)
+
+
 def test_sectors_are_recovered_from_prices(spark, sample_dir):
     suggestions = models.infer_missing_sectors(spark, sample_dir)
     expected = from_layers(
@@ -163,6 +173,7 @@ def test_every_odd_bar_gets_a_score_and_every_return_a_state(spark, odd_dir):
     assert len(scores) == len(bars) and np.isfinite(scores["anomaly_score"]).all()
     states = to_pandas(models.hidden_volatility_states(spark, odd_dir))
     assert len(states) == bars["bar_return"].count() and states["probability"].between(1 / 3, 1).all()
+    assert states["is_masked"].sum() == ((bars["bar_return"] == 0) | (bars["bar_return"].abs() > 0.25)).sum() > 0
 
 
 def test_hidden_states_recover_a_known_chain(spark):
