@@ -52,16 +52,17 @@ def value_at_risk_breaches(rolling: DataFrame, metadata: DataFrame) -> DataFrame
     )
 
 
-def trend_following(adjusted: DataFrame) -> DataFrame:
+def trend_following(mended: DataFrame) -> DataFrame:
     """The daily result of holding every uptrend long and every downtrend short, in equal amounts.
 
-    Trends and returns come from ``adjusted_prices``, so that a split is no downtrend. A position is taken
-    at the close that gave the signal. ``n_trades`` counts the positions that changed; costs are left out.
+    Trends and returns come from ``mended_closes``, so that neither a split nor a slipped decimal point is traded;
+    ``n_repaired`` counts the slips. A position is taken at the close that gave the signal. ``n_trades`` counts the
+    positions that changed; costs are left out.
     """
     close = F.col("adj_close")
     trend = trend_label(percent_change(close, earlier("adj_close", LOOKBACK_ROWS)))
     signal = F.when(trend == "uptrend", 1).when(trend == "downtrend", -1).otherwise(0)
-    held = adjusted.withColumns({"signal": signal, "move": close / earlier("adj_close") - 1}).withColumns(
+    held = mended.withColumns({"signal": signal, "move": close / earlier("adj_close") - 1}).withColumns(
         {"side": earlier("signal"), "side_before": F.zeroifnull(earlier("signal", 2))}
     )
     days = (
@@ -71,6 +72,7 @@ def trend_following(adjusted: DataFrame) -> DataFrame:
             F.expr("count_if(side = 1) AS n_long"),
             F.expr("count_if(side = -1) AS n_short"),
             F.expr("count_if(side <> side_before) AS n_trades"),
+            F.expr("count_if(is_repaired) AS n_repaired"),
             F.expr("avg(move) AS market_return"),
             F.expr("coalesce(avg(nullif(side, 0) * move), 0) AS strategy_return"),
         )

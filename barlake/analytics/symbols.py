@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from barlake.functions.bars import annualised
 from barlake.functions.dates import each_day_between, month_of
-from barlake.functions.windows import later, to_date, trailing
+from barlake.functions.windows import earlier, later, to_date, trailing
 from barlake.operators.calendar import on_trading_days
 from barlake.operators.features import with_bar_return, with_previous_bar
 from barlake.operators.series import map_batches, padded, series_by_symbol
@@ -101,19 +101,20 @@ def range_volatilities(bars: DataFrame) -> DataFrame:
     return terms.select("symbol", "trade_date", F.avg("true_range").over(trailing(14)).alias("atr_14"), *estimates)
 
 
-def monthly_liquidity(clean: DataFrame) -> DataFrame:
+def monthly_liquidity(mended: DataFrame) -> DataFrame:
     """How easily each symbol traded each month: idle bars, median turnover and price impact.
 
-    ``price_impact`` is the measure of Amihud (2002): the mean absolute return per million of turnover.
+    ``price_impact`` is the measure of Amihud (2002): the mean absolute return per million of turnover. Bars come
+    from ``mended_closes``, so that a split or a slipped decimal point is no impact.
     """
     return (
-        with_bar_return(clean)
+        mended.withColumns({"bar_return": F.col("adj_close") / earlier("adj_close") - 1, "before": earlier("close")})
         .withColumn("turnover", F.expr("IF(volume > 0, close * volume, NULL)"))
         .groupBy("symbol", month_of("trade_date").alias("month"))
         .agg(
             F.expr("count(*) AS n_bars"),
             F.expr("count_if(turnover IS NULL) AS n_idle"),
-            F.expr("count_if(bar_return = 0) AS n_unchanged"),
+            F.expr("count_if(close = before) AS n_unchanged"),
             F.expr("median(turnover) AS median_turnover"),
             F.expr("avg(abs(bar_return) / turnover * 1e6) AS price_impact"),
         )

@@ -19,43 +19,51 @@ INNER_BINS = 8
 # By convention, a stability index above this is a shift that calls for retraining.
 SHIFTED_ABOVE = 0.25
 
-# Values below the range, the inner bins, values above it, and nulls.
-_BINS = range(INNER_BINS + 3)
+# The features of a single bar. The others need a full window, which a row has once it has ``roc_20d``.
+_DAILY_FEATURES = ("daily_return", "intraday_range_pct")
+
+# Values below the range, the inner bins, and values above it. Nulls and short windows are marked apart.
+_BINS = range(INNER_BINS + 2)
+_NULL, _SHORT_WINDOW = -1, -2
 
 
 def _bin_of(name: str, low: float, high: float) -> str:
     inner = f"floor(least(greatest(({name} - {low}D) / {high - low}D * {INNER_BINS}, -1), {INNER_BINS}))"
-    return f"IF({name} IS NULL, {_BINS[-1]}, {inner} + 1) AS {name}"
+    is_short = "false" if name in _DAILY_FEATURES else "roc_20d IS NULL"
+    return f"CASE WHEN {name} IS NULL THEN {_NULL} WHEN {is_short} THEN {_SHORT_WINDOW} ELSE {inner} + 1 END AS {name}"
 
 
 def monthly_drift(rolling: DataFrame) -> DataFrame:
-    """Per month and feature, the population stability index against all earlier months; null in the first.
+    """Per month and feature, the population stability index against all earlier months, and the share of nulls.
+
+    The index leaves out nulls and the short windows at the start of a history, which say that a symbol is new
+    and not that the market has moved. It is null while the month or its past has no other values.
 
     Rows are reduced to one histogram per month and feature before anything is compared. Every bin gets half
     a row extra, so that an empty one has a logarithm.
     """
     bins = (F.expr(_bin_of(name, *bounds)) for name, bounds in FEATURE_RANGES.items())
+    counts = {"n_values": "bin >= 0", **{f"bin_{i}": f"bin = {i}" for i in _BINS}}
     histograms = (
         rolling.select(month_of("trade_date").alias("month"), *bins)
         .unpivot("month", list(FEATURE_RANGES), "feature", "bin")
         .groupBy("month", "feature")
-        .agg(F.expr("count(*) AS n_rows"), *(F.expr(f"count_if(bin = {i}) AS bin_{i}") for i in _BINS))
+        .agg(
+            F.expr("count(*) AS n_rows"),
+            F.expr(f"count_if(bin = {_NULL}) / count(*) AS null_share"),
+            *(F.expr(f"count_if({condition}) AS {name}") for name, condition in counts.items()),
+        )
     )
     earlier_months = "PARTITION BY feature ORDER BY month ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-    baselines = (f"sum({name}) OVER ({earlier_months}) AS past_{name}" for name in histograms.columns[2:])
+    baselines = (f"sum({name}) OVER ({earlier_months}) AS past_{name}" for name in counts)
 
     def divergence(i: int) -> str:
-        now, past = (f"(({side}bin_{i} + 0.5D) / ({side}n_rows + {len(_BINS) / 2}D))" for side in ("", "past_"))
+        now, past = (f"(({side}bin_{i} + 0.5D) / ({side}n_values + {len(_BINS) / 2}D))" for side in ("", "past_"))
         return f"({now} - {past}) * ln({now} / {past})"
 
+    index = f"IF(n_values > 0 AND past_n_values > 0, {' + '.join(map(divergence, _BINS))}, NULL)"
     return (
         histograms.selectExpr("*", *baselines)
-        .selectExpr(
-            "month",
-            "feature",
-            "n_rows",
-            f"bin_{_BINS[-1]} / n_rows AS null_share",
-            f"{' + '.join(map(divergence, _BINS))} AS stability_index",
-        )
+        .selectExpr("month", "feature", "n_rows", "null_share", f"{index} AS stability_index")
         .withColumn("has_shifted", F.col("stability_index") > SHIFTED_ABOVE)
     )

@@ -54,7 +54,24 @@ def jump_causes(bars: DataFrame, actions: DataFrame, beyond: float = JUMP) -> Da
     that only its notice makes jump is ``notice_not_followed``. A lasting jump by a whole ratio is an
     ``unannounced_split``. The rest are a ``large_move``.
     """
+    jumps = _with_causes(bars, actions, beyond).where("cause IS NOT NULL")
+    return jumps.select("symbol", "trade_date", "close", "adjusted_return", "cause", "suggested_close")
 
+
+def mended_closes(bars: DataFrame, actions: DataFrame) -> DataFrame:
+    """All ``bars`` with closes whose moves are real: slipped decimal points put right, marked ``is_repaired``.
+
+    ``adj_close`` is that close restated for later splits and dividends.
+    """
+    return (
+        _with_causes(bars, actions, JUMP)
+        .withColumn("close", F.coalesce("suggested_close", "close"))
+        .withColumn("adj_close", F.col("close") * factor_between("price_factor", after="trade_date"))
+        .selectExpr(*bars.columns, "adj_close", "suggested_close IS NOT NULL AS is_repaired")
+    )
+
+
+def _with_causes(bars: DataFrame, actions: DataFrame, beyond: float) -> DataFrame:
     def is_calm(ratio: str) -> str:
         return f"abs({ratio} - 1) <= {beyond}D"
 
@@ -70,9 +87,7 @@ def jump_causes(bars: DataFrame, actions: DataFrame, beyond: float = JUMP) -> Da
     return (
         _with_adjusted_return(bars, actions)
         .withColumns({"last_ratio": earlier("ratio"), "next_ratio": later("ratio")})
-        .where(F.abs("adjusted_return") > beyond)
         .withColumn("power_of_ten", F.expr("pow(10, round(log10(ratio)))"))
-        .withColumn("cause", F.expr(f"CASE {cause} ELSE 'large_move' END"))
+        .withColumn("cause", F.when(F.abs("adjusted_return") > beyond, F.expr(f"CASE {cause} ELSE 'large_move' END")))
         .withColumn("suggested_close", F.expr("IF(cause = 'decimal_slip', close / power_of_ten, NULL)"))
-        .select("symbol", "trade_date", "close", "adjusted_return", "cause", "suggested_close")
     )

@@ -14,9 +14,11 @@ from barlake.operators.features import daily_features
 from barlake.operators.landings import BAR_KEY, keep_clean, latest_per_key
 from barlake.operators.rolling import LOOKBACK_ROWS, rolling_metrics
 from barlake.operators.staging import stage_processed
+from barlake.schemas import QUOTE
 
 _IN_ORDER = "PARTITION BY symbol ORDER BY run_date, known_on"
-_WHOLE_SYMBOL = f"{_IN_ORDER} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
+_OF_BAR = "PARTITION BY symbol, run_date ORDER BY known_on"
+_ALL_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
 _ALWAYS, _NEVER = "DATE '0001-01-01'", "DATE '9999-12-31'"
 
 
@@ -25,29 +27,43 @@ def metrics_as_known(landings: DataFrame) -> DataFrame:
 
     A bar that first landed on a later day has no row, but counts in the windows from that day on.
     """
-    editions = _editions(_evening_versions(landings)).withColumn("symbol", F.expr("concat(edition, symbol)"))
+    editions = editions_of(landings).withColumn("symbol", F.expr("concat(edition, symbol)"))
     metrics = rolling_metrics(stage_processed(daily_features(keep_clean(editions))))
     own_days = metrics.where("trade_date >= CAST(left(symbol, 10) AS DATE)")
     return own_days.withColumn("symbol", F.expr("substring(symbol, 11)"))
 
 
 def _evening_versions(landings: DataFrame) -> DataFrame:
-    """Each bar's last landing of each day, valid from ``known_on`` until ``replaced_on``."""
+    """Each bar's last landing of each day, if it changes the bar, valid from ``known_on`` until ``replaced_on``."""
     dated = landings.withColumn("known_on", F.expr("greatest(run_date, CAST(ingested_at AS DATE))"))
-    replaced_on = f"IF(lead(run_date) OVER ({_IN_ORDER}) = run_date, lead(known_on) OVER ({_IN_ORDER}), {_NEVER})"
-    return latest_per_key(dated, [*BAR_KEY, "known_on"], ["ingested_at"]).withColumn("replaced_on", F.expr(replaced_on))
+    values = f"struct(bar_ts, {', '.join(QUOTE.names)})"
+    return (
+        latest_per_key(dated, [*BAR_KEY, "known_on"], ["ingested_at"])
+        .repartition("symbol")
+        .withColumn("is_news", F.expr(f"{values} IS DISTINCT FROM lag({values}) OVER ({_OF_BAR})"))
+        .where("is_news")
+        .withColumn("replaced_on", F.expr(f"lead(known_on, 1, {_NEVER}) OVER ({_OF_BAR})"))
+    )
 
 
-def _editions(versions: DataFrame) -> DataFrame:
-    """Repeat each version for every ``edition`` that needs it, named by the day on which that starts.
+def editions_of(landings: DataFrame) -> DataFrame:
+    """Repeat each version of a bar for every ``edition`` that needs it, named by the day on which that starts.
 
-    A version is out of reach once a full window of settled bars, on time and never replaced, follows it.
+    A bar is settled from the day on which it becomes tradable for good, however often it is restated afterwards.
+    A version is out of reach once a full window of later bars has settled.
     """
-    is_settled = is_tradable() & F.expr(f"known_on = run_date AND replaced_on = {_NEVER}")
-    bounded = versions.withColumn("settled_date", F.when(is_settled, F.col("run_date"))).selectExpr(
-        "*",
-        f"lead(settled_date, {LOOKBACK_ROWS}) IGNORE NULLS OVER ({_IN_ORDER}) AS reach",
-        f"collect_set(IF(known_on > run_date, known_on, NULL)) OVER ({_WHOLE_SYMBOL}) AS starts",
+    versions = _evening_versions(landings)
+    last_bad = f"max(IF(is_tradable, {_ALWAYS}, known_on)) OVER ({_OF_BAR} {_ALL_ROWS})"
+    settled_on = f"IF(lag(known_on, 1, {_ALWAYS}) OVER ({_OF_BAR}) = {last_bad}, known_on, NULL)"
+    following = (f"lead(settled_on, {n + 1}) IGNORE NULLS OVER ({_IN_ORDER})" for n in range(LOOKBACK_ROWS))
+    bounded = (
+        versions.withColumn("is_tradable", is_tradable())
+        .withColumn("settled_on", F.expr(settled_on))
+        .selectExpr(
+            "*",
+            f"greatest({', '.join(f'coalesce({day}, {_NEVER})' for day in following)}) AS reach",
+            f"collect_set(IF(known_on > run_date, known_on, NULL)) OVER ({_IN_ORDER} {_ALL_ROWS}) AS starts",
+        )
     )
     own = f"coalesce(array_max(filter(starts, day -> day <= known_on)), {_ALWAYS})"
     later = "filter(starts, day -> day > known_on AND day <= least(replaced_on - 1, reach))"

@@ -270,20 +270,20 @@ FEATURE_DRIFT_SQL = f"""{WITH_LAYERS}, scaled AS (
     SELECT CAST(date_trunc('month', trade_date) AS DATE) AS month, (daily_return + 0.04) / 0.08 AS daily_return,
            intraday_range_pct / 8 AS intraday_range_pct, vol_20d / 0.04 AS vol_20d,
            volume_ratio_20d / 2 AS volume_ratio_20d, (roc_20d + 16) / 32 AS roc_20d,
-           (drawdown_from_20d_high + 16) / 16 AS drawdown_from_20d_high
+           (drawdown_from_20d_high + 16) / 16 AS drawdown_from_20d_high, roc_20d IS NOT NULL AS is_warm
     FROM rolling_mart
 ), binned AS (
-    SELECT month, feature, count(*) AS n_rows,
-           histogram(CAST(CASE WHEN x IS NULL THEN 9 WHEN x < 0 THEN -1 WHEN x >= 1 THEN 8 ELSE floor(8 * x) END
-                          AS BIGINT)) AS bins
-    FROM scaled UNPIVOT INCLUDE NULLS (x FOR feature IN (COLUMNS(* EXCLUDE (month)))) GROUP BY ALL
+    SELECT month, feature, count(*) AS n_rows, 1 - count(x) / count(*) AS null_share,
+           histogram(CAST(CASE WHEN x < 0 THEN -1 WHEN x >= 1 THEN 8 ELSE floor(8 * x) END AS BIGINT))
+               FILTER (is_warm OR feature IN ('daily_return', 'intraday_range_pct')) AS bins
+    FROM scaled UNPIVOT INCLUDE NULLS (x FOR feature IN (COLUMNS(* EXCLUDE (month, is_warm)))) GROUP BY ALL
 ), shares AS (
-    SELECT month, feature, n_rows, bin, coalesce(bins[bin], 0) AS n, (n + 0.5) / (n_rows + 5.5) AS p,
-           (sum(n) OVER w + 0.5) / (sum(n_rows) OVER w + 5.5) AS q
-    FROM (SELECT *, unnest(range(-1, 10)) AS bin FROM binned)
+    SELECT month, feature, n_rows, null_share, coalesce(bins[bin], 0) AS n, (n + 0.5) / (total + 5) AS p,
+           (sum(n) OVER w + 0.5) / (sum(total) OVER w + 5) AS q
+    FROM (SELECT *, list_sum(map_values(bins)) AS total, unnest(range(-1, 9)) AS bin FROM binned)
     WINDOW w AS (PARTITION BY feature, bin ORDER BY month ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
 )
-SELECT month, feature, n_rows, sum(n) FILTER (bin = 9) / n_rows AS null_share,
-       sum((p - q) * ln(p / q)) AS stability_index, stability_index > 0.25 AS has_shifted
-FROM shares GROUP BY month, feature, n_rows
+SELECT month, feature, n_rows, null_share, sum((p - q) * ln(p / q)) AS stability_index,
+       stability_index > 0.25 AS has_shifted
+FROM shares GROUP BY month, feature, n_rows, null_share
 """

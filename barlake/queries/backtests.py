@@ -1,27 +1,33 @@
 """Testing the mart's volatility and trend label against what came next."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from barlake.analytics.backtests import trend_following, value_at_risk_breaches
-from barlake.operators.corporate_actions import adjusted_prices
+from barlake.audits.prices import mended_closes
+from barlake.operators.features import daily_features
 from barlake.operators.landings import traded_bars
 from barlake.operators.rolling import rolling_metrics
-from barlake.operators.staging import staged_bars
-from barlake.queries.histories import ADJUSTED_PRICE_HISTORY_SQL
-from barlake.queries.shared_sql import with_layers_across_gaps
+from barlake.operators.staging import stage_processed
+from barlake.queries.shared_sql import with_mended_bars
 from barlake.sources.tables import Tables
 
 
 def value_at_risk_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per sector, whether losses beyond the value at risk of the 20-bar volatility are as rare as promised."""
     tables = Tables(spark, data_dir)
-    rolling = rolling_metrics(staged_bars(tables.raw_bars, across_gaps=True))
+    mended = mended_closes(traded_bars(tables.raw_bars), tables.corporate_actions)
+    bars = mended.withColumns({"close": F.col("adj_close"), "ingested_at": F.lit(None)})
+    rolling = rolling_metrics(stage_processed(daily_features(bars, across_gaps=True)))
     return value_at_risk_breaches(rolling, tables.symbol_metadata)
 
 
-VALUE_AT_RISK_BACKTEST_SQL = f"""{with_layers_across_gaps()}, forecasts AS (
-    SELECT symbol, vol_20d, lead(daily_return) OVER (PARTITION BY symbol ORDER BY trade_date) AS outcome
-    FROM rolling_mart QUALIFY roc_20d IS NOT NULL AND vol_20d > 1e-6 AND outcome IS NOT NULL
+VALUE_AT_RISK_BACKTEST_SQL = f"""{with_mended_bars("volume > 0")}, moves AS (
+    SELECT *, adj_close / lag(adj_close) OVER (PARTITION BY symbol ORDER BY trade_date) - 1 AS move FROM mended
+), forecasts AS (
+    SELECT symbol, list_stddev_samp(list(move) OVER (w ROWS 19 PRECEDING)) AS vol_20d, lead(move) OVER w AS outcome
+    FROM moves WINDOW w AS (PARTITION BY symbol ORDER BY trade_date)
+    QUALIFY row_number() OVER w > 20 AND vol_20d > 1e-6 AND outcome IS NOT NULL
 ), rates AS (
     SELECT sector, confidence, count(*) AS n, count(*) FILTER (outcome < -z * vol_20d) AS x
     FROM (SELECT *, unnest([95, 99]) AS confidence, unnest([1.645, 2.326]) AS z FROM forecasts)
@@ -38,21 +44,21 @@ FROM rates
 def trend_signal_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """What following the trend label would have earned each day, next to the market and before costs."""
     tables = Tables(spark, data_dir)
-    return trend_following(adjusted_prices(traded_bars(tables.raw_bars), tables.corporate_actions))
+    return trend_following(mended_closes(traded_bars(tables.raw_bars), tables.corporate_actions))
 
 
-TREND_SIGNAL_BACKTEST_SQL = f"""
-WITH momentum AS (
+TREND_SIGNAL_BACKTEST_SQL = f"""{with_mended_bars("volume > 0")}, momentum AS (
     SELECT *, (adj_close - lag(adj_close, 20) OVER w) / lag(adj_close, 20) OVER w * 100 AS roc,
            if(abs(roc) > 5, sign(roc), 0) AS side
-    FROM ({ADJUSTED_PRICE_HISTORY_SQL}) WINDOW w AS (PARTITION BY symbol ORDER BY trade_date)
+    FROM mended WINDOW w AS (PARTITION BY symbol ORDER BY trade_date)
 ), positions AS (
     SELECT side, side <> lag(side, 1, 0) OVER w AS traded, lead(trade_date) OVER w AS day,
-           lead(adj_close) OVER w / adj_close - 1 AS outcome
+           lead(adj_close) OVER w / adj_close - 1 AS outcome, lead(is_repaired) OVER w AS repaired
     FROM momentum WINDOW w AS (PARTITION BY symbol ORDER BY trade_date)
 ), days AS (
     SELECT day AS trade_date, count(*) FILTER (side > 0) AS n_long, count(*) FILTER (side < 0) AS n_short,
-           count(*) FILTER (traded) AS n_trades, avg(outcome) AS market_return,
+           count(*) FILTER (traded) AS n_trades, count(*) FILTER (repaired) AS n_repaired,
+           avg(outcome) AS market_return,
            sum(side * outcome) / greatest(n_long + n_short, 1) AS strategy_return
     FROM positions WHERE day IS NOT NULL GROUP BY day
 )

@@ -11,11 +11,12 @@ from barlake.analytics.symbols import (
     risk_profiles,
     smoothed,
 )
+from barlake.audits.prices import mended_closes
 from barlake.operators.corporate_actions import adjusted_prices, company_prices, resolve_renames
 from barlake.operators.landings import clean_bars, traded_bars
 from barlake.operators.rolling import rolling_metrics
 from barlake.operators.staging import staged_bars
-from barlake.queries.shared_sql import WITH_LAYERS, with_layers_across_gaps
+from barlake.queries.shared_sql import WITH_LAYERS, with_mended_bars
 from barlake.sources.tables import Tables
 
 
@@ -157,15 +158,19 @@ FROM logs WINDOW w AS (PARTITION BY symbol ORDER BY trade_date)
 
 def symbol_liquidity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each symbol's monthly idle bars, median turnover and price impact, to screen out what cannot be traded."""
-    return monthly_liquidity(clean_bars(Tables(spark, data_dir).raw_bars))
+    tables = Tables(spark, data_dir)
+    return monthly_liquidity(mended_closes(clean_bars(tables.raw_bars), tables.corporate_actions))
 
 
-SYMBOL_LIQUIDITY_SQL = f"""{with_layers_across_gaps()}
+SYMBOL_LIQUIDITY_SQL = f"""{with_mended_bars("true")}, moves AS (
+    SELECT *, price * volume AS turnover, price = lag(price) OVER w AS same, adj_close / lag(adj_close) OVER w AS ratio
+    FROM mended WINDOW w AS (PARTITION BY symbol ORDER BY trade_date)
+)
 SELECT symbol, CAST(date_trunc('month', trade_date) AS DATE) AS month, count(*) AS n_bars,
-       count(*) FILTER (volume <= 0) AS n_idle, count(*) FILTER (close = prev_close) AS n_unchanged,
-       median(dollar_volume) FILTER (volume > 0) AS median_turnover,
-       1e6 * avg(abs(daily_return) / dollar_volume) FILTER (volume > 0) AS price_impact
-FROM processed GROUP BY ALL
+       count(*) FILTER (volume <= 0) AS n_idle, count(*) FILTER (same) AS n_unchanged,
+       median(turnover) FILTER (volume > 0) AS median_turnover,
+       1e6 * avg(abs(ratio - 1) / turnover) FILTER (volume > 0) AS price_impact
+FROM moves GROUP BY ALL
 """
 
 

@@ -130,3 +130,35 @@ def with_layers_across_gaps() -> str:
         "LEFT JOIN current_rows y ON y.clean AND y.symbol = t.symbol AND y.run_date = t.run_date - 1",
         "ASOF LEFT JOIN (FROM current_rows WHERE clean) y ON y.symbol = t.symbol AND y.run_date < t.run_date",
     )
+
+
+def with_marts_over(warehouse: str) -> str:
+    """``WITH_LAYERS`` with staging and the marts built from the rows of another statement."""
+    return WITH_LAYERS.replace("FROM processed WHERE volume > 0", f"FROM ({warehouse}) WHERE volume > 0")
+
+
+def raw_rows_after_landing(condition: str) -> str:
+    """The raw layer once the delivered bars that meet a condition have replaced what it held for them."""
+    return f"""{WITH_LAYERS}, chosen AS (SELECT * FROM landed WHERE {condition})
+SELECT * FROM raw_bars ANTI JOIN chosen USING (symbol, run_date)
+UNION ALL
+SELECT symbol, run_date, run_date, open, high, low, close, volume, CAST(ingested_at AS VARCHAR), source FROM chosen
+"""
+
+
+def with_mended_bars(condition: str) -> str:
+    """``WITH_LAYERS`` and ``mended``: the clean bars that meet a condition, with slips repaired and ``adj_close``."""
+    return f"""{WITH_LAYERS}, factored AS (
+    SELECT b.symbol, run_date AS trade_date, close, volume, coalesce(product(price_factor), 1) AS factor
+    FROM current_rows b LEFT JOIN price_actions a ON a.symbol = b.symbol AND ex_date > run_date
+    WHERE clean AND {condition} GROUP BY ALL
+), steps AS (
+    SELECT *, close * factor / lag(close * factor) OVER w AS step, pow(10, round(log10(step))) AS tens,
+           lead(close * factor) OVER w / lag(close * factor) OVER w AS across
+    FROM factored WINDOW w AS (PARTITION BY symbol ORDER BY trade_date)
+), mended AS (
+    SELECT symbol, trade_date, volume,
+           (tens <> 1 AND step / tens BETWEEN 0.75 AND 1.25 AND across BETWEEN 0.75 AND 1.25) IS TRUE AS is_repaired,
+           close / if(is_repaired, tens, 1) AS price, price * factor AS adj_close
+    FROM steps
+)"""

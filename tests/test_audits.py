@@ -9,15 +9,17 @@ from barlake.analytics.backtests import trend_following, value_at_risk_breaches
 from barlake.analytics.market import market_beta
 from barlake.audits.drift import FEATURE_RANGES, monthly_drift
 from barlake.audits.landings import feed_conflicts
-from barlake.audits.prices import jump_causes
-from barlake.operators.corporate_actions import adjusted_prices, company_prices
+from barlake.audits.prices import jump_causes, mended_closes
+from barlake.operators.corporate_actions import company_prices
 from barlake.operators.expectations import evaluate_marts
 from barlake.operators.landings import newest_bars, traded_bars
-from barlake.operators.point_in_time import metrics_as_known
+from barlake.operators.point_in_time import editions_of, metrics_as_known
 from barlake.operators.rolling import rolling_metrics
 from barlake.operators.sectors import sector_performance
 from barlake.operators.staging import staged_bars
-from tests.support import MON, TUE, WED, assert_same_rows, frame, landing, landings, rows_of
+from barlake.queries.backtests import trend_signal_backtest, value_at_risk_backtest
+from barlake.queries.histories import symbol_liquidity
+from tests.support import MON, TUE, WED, assert_same_rows, frame, landing, landings, rows_of, write_tables
 
 
 def day(number):
@@ -87,6 +89,48 @@ def test_a_correction_shows_only_from_the_day_that_it_lands(spark):
     assert rows_of(metrics_as_known(rows), "trade_date", "drawdown_from_20d_high") == [(MON, 0), (TUE, 0), (WED, -50)]
 
 
+def test_restating_every_bar_the_next_day_costs_a_window_per_day(spark):
+    restated = [landing("A", day(n), 101.0 + n % 3, f"{day(n + 1)}T08:00:00") for n in range(320)]
+    unchanged = [landing("B", day(n), 100.0, f"{day(n + 1)}T08:00:00") for n in range(320)]
+    rows = landings(spark, *history("A", [100] * 320), *history("B", [100] * 320), *restated, *unchanged)
+    sizes = dict(rows_of(editions_of(rows).groupBy("symbol").count()))
+    assert sizes["A"] <= 22 * 320
+    assert sizes["B"] == 320
+    built = rolling_metrics(staged_bars(rows.where(f"ingested_at < '{day(100)}'")))
+    assert_same_rows(*(mart.where(f"trade_date = '{day(99)}'") for mart in (metrics_as_known(rows), built)))
+
+
+def random_walks(n_symbols, n_days):
+    return 100 * np.cumprod(1 + np.random.default_rng(1).normal(0, 0.015, (n_symbols, n_days)), axis=1)
+
+
+def market(closes):
+    return [
+        landing(f"S{number}", day(n), close, high=close * 1.011, low=close * 0.986)
+        for number, walk in enumerate(closes.tolist())
+        for n, close in enumerate(walk)
+    ]
+
+
+def test_a_stationary_market_shows_no_drift(spark):
+    drift = monthly_drift(rolling_metrics(staged_bars(landings(spark, *market(random_walks(200, 118))))))
+    assert rows_of(drift.groupBy("has_shifted").count()) == [(False, 3 * 6), (None, 6)]
+
+
+@pytest.mark.parametrize("query", [trend_signal_backtest, value_at_risk_backtest, symbol_liquidity])
+def test_a_slipped_decimal_point_and_a_split_change_no_research_result(spark, tmp_path_factory, query):
+    closes = random_walks(4, 70)
+    plain = write_tables(tmp_path_factory.mktemp("plain"), raw_bars=market(closes))
+    closes[0, 40] *= 10
+    closes[1, :50] *= 2
+    rows = [bar | {"volume": 500} if 70 <= number < 120 else bar for number, bar in enumerate(market(closes))]
+    notices = [(1, "S1", day(50), "split", 0.5)]
+    found = query(spark, write_tables(tmp_path_factory.mktemp("spoilt"), raw_bars=rows, corporate_actions=notices))
+    assert_same_rows(found.drop("n_repaired"), query(spark, plain).drop("n_repaired"))
+    if query is trend_signal_backtest:
+        assert rows_of(found.where("n_repaired > 0"), "trade_date", "n_repaired") == [(day(40), 1)]
+
+
 def test_drift_flags_only_the_feature_that_moved(spark):
     values = {name: f"{low} + id % 100 / 100 * {high - low}" for name, (low, high) in FEATURE_RANGES.items()}
     values["vol_20d"] += " * IF(id < 2000, 1, 3)"
@@ -128,7 +172,7 @@ def test_a_trend_is_traded_from_the_bar_after_its_signal(spark):
     rises, splits = history("UP", [100] * 20 + [128, 160]), history("SPLITS", [80] * 20 + [40, 40])
     bars = traded_bars(landings(spark, *rises, *splits))
     notices = frame(spark, "corporate_actions", [(1, "SPLITS", day(20), "split", 0.5)])
-    days = trend_following(adjusted_prices(bars, notices)).where(f"trade_date >= '{day(20)}'")
+    days = trend_following(mended_closes(bars, notices)).where(f"trade_date >= '{day(20)}'")
     assert rows_of(days, "trade_date", "n_long", "n_short", "n_trades", "strategy_return") == [
         (day(20), 0, 0, 0, 0.0),
         (day(21), 1, 0, 1, 0.25),
