@@ -11,18 +11,18 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from barlake.errors import GateError, NothingLandedError
+from barlake.errors import EmptyOutputError, GateError, NothingLandedError
 from barlake.functions.dates import ONE_DAY
 from barlake.models import regime_classifier
 from barlake.operators.watchlists import watched
-from barlake.plans import backfill, compaction, daily, ingest, load, marts, transform
+from barlake.plans import backfill, compaction, daily, exchange, ingest, load, marts, reports, transform
 from barlake.queries import all_queries
 from barlake.session import build_session
 from barlake.sources import defaults
 from barlake.sources.lake import Lake
 from barlake.sources.symbol_sheet import read_sheet
 from barlake.sources.tables import TABLE_SCHEMAS, Tables
-from barlake.sources.vendor_parquet import write_date_folder
+from barlake.streaming.buckets import BUCKETS
 from barlake.streaming.ingest import VendorLanding
 from barlake.streaming.job import watch_folder
 from barlake.streaming.monitors import LandingSessions, QualityWindows
@@ -34,9 +34,9 @@ Handler = Callable[[SparkSession, Namespace], None]
 
 _STREAMS = {
     "vendor-files": lambda spark, args: VendorLanding(spark, args.output, _watched(spark, args)),
-    "warehouse": lambda spark, args: WarehouseUpsert(spark, args.output),
-    "rolling-snapshot": lambda spark, args: RollingSnapshot(spark, args.output),
-    "sector-turnover": lambda spark, args: SectorTurnover(spark, args.output, _sheet(spark, args)),
+    "warehouse": lambda spark, args: WarehouseUpsert(Lake(spark, args.output, args.database)),
+    "rolling-snapshot": lambda spark, args: RollingSnapshot(spark, args.output, args.buckets),
+    "sector-turnover": lambda spark, args: SectorTurnover(spark, args.output, _sheet(spark, args), args.buckets),
     "quality-windows": lambda spark, args: QualityWindows(spark, args.output),
     "landing-sessions": lambda spark, args: LandingSessions(spark, args.output),
 }
@@ -46,7 +46,7 @@ _ARGUMENTS = {
     "--lake": {"required": True, "help": "root folder of the lake"},
     "--data": {"required": True, "help": "folder of the input tables"},
     "--input": {"required": True, "help": "folder to read"},
-    "--output": {"required": True, "help": "folder to write"},
+    "--output": {"required": True, "help": "folder to write; for the warehouse stream, the root of the lake"},
     "--date": _DAY,
     "--start": _DAY,
     "--end": _DAY,
@@ -62,15 +62,17 @@ _ARGUMENTS = {
     "--marts": {"action": "store_true", "help": "run the advisory tests of the marts too"},
     "--every": {"help": "trigger interval such as '1 minute'; without it, stop once caught up"},
     "--files-per-batch": {"type": int, "default": 1000},
+    "--buckets": {"type": int, "default": BUCKETS, "help": "folders of a log by symbol; fixed at the first start"},
+    "--only": {"type": date.fromisoformat, "metavar": "YYYY-MM-DD", "help": "this date instead of all"},
     "--compact": {"action": "store_true", "help": "merge the small files of the job's log before starting"},
     "--save": {"help": "write the whole result to this new Parquet folder instead of showing its start"},
     "--rows": {"type": int, "default": 20, "help": "rows to show"},
     "job": {"choices": list(_STREAMS)},
     "name": {"choices": sorted(all_queries()), "metavar": "NAME", "help": "one of: %(choices)s"},
-    "statement": {"help": "SQL over daily_bars, staged_bars, rolling_metrics, sector_performance or symbol_metadata"},
+    "statement": {"help": "SQL over the tables and reports of the lake"},
 }
 _RUN_SWITCHES = ("--closed-days", "--strict", "--incremental")
-_STREAM_OPTIONS = ("--every", "--files-per-batch", "--compact")
+_STREAM_OPTIONS = ("--every", "--files-per-batch", "--buckets", "--compact")
 _COMMANDS: dict[str, tuple[Handler, tuple[str, ...]]] = {}
 
 
@@ -148,10 +150,11 @@ def _load(spark: SparkSession, args: Namespace) -> None:
     load.load_dates(_lake(spark, args), [args.date], args.run_id).require_all_dates()
 
 
-@_command("marts", "--lake", "--data", "--sheet")
+@_command("marts", "--lake", "--data", "--sheet", "--incremental")
 def _marts(spark: SparkSession, args: Namespace) -> None:
-    """Reload the symbol table and rebuild staging and both marts."""
-    marts.rebuild_models(_lake(spark, args), _sheet(spark, args))
+    """Reload the symbol table and rebuild staging and both marts, or refresh them for the loads since."""
+    update = marts.refresh_models if args.incremental else marts.rebuild_models
+    update(_lake(spark, args), _sheet(spark, args))
 
 
 @_command("test", "--lake", "--marts")
@@ -178,6 +181,24 @@ def _reload(spark: SparkSession, args: Namespace) -> None:
     backfill.reload_late_dates(lake, lake.raw.read(), args.run_id)
 
 
+@_command("catch-up", "--lake", "--data", "--run-id", "--symbols", "--sheet")
+def _catch_up(spark: SparkSession, args: Namespace) -> None:
+    """Land and load all the vendor's files, corrections and missed days alike, and refresh the marts."""
+    lake = _lake(spark, args)
+    backfill.load_deliveries(lake, Tables(spark, args.data).vendor_files, _watched(spark, args), args.run_id)
+    marts.refresh_models(lake, _sheet(spark, args))
+    marts.run_data_tests(lake)
+
+
+@_command("report", "--lake", "--date", "--rows", "--save")
+def _report(spark: SparkSession, args: Namespace) -> None:
+    """Show a date's summary, and the symbols that failed, have issues or were quarantined."""
+    lake, on_date = _lake(spark, args), f"run_date = '{args.date}'"
+    reports.publish_reports(lake)
+    spark.table(lake.database.qualified("run_summaries")).where(on_date).show(truncate=False)
+    _deliver(reports.findings(lake).where(on_date).orderBy("is_failed", "symbol", ascending=[False, True]), args)
+
+
 @_command("resume", "--lake", "--data", "--run-id")
 def _resume(spark: SparkSession, args: Namespace) -> None:
     """Load the trading days that the scheduler's log shows as unfinished."""
@@ -191,16 +212,18 @@ def _import_table(spark: SparkSession, args: Namespace) -> None:
     ingest.import_landings(_lake(spark, args), Tables(spark, args.data).raw_bars)
 
 
-@_command("import-folders", "--lake", "--input")
+@_command("import-folders", "--lake", "--input", "--only")
 def _import_folders(spark: SparkSession, args: Namespace) -> None:
-    """Add Parquet files from date=YYYY-MM-DD folders, with the vendor's column names, to the raw layer."""
-    ingest.import_date_folders(_lake(spark, args), args.input)
+    """Land the Parquet files of date=YYYY-MM-DD/symbol=NAME folders, reporting empty and unreadable ones."""
+    if not exchange.import_date_folders(_lake(spark, args), args.input, args.only).rows:
+        raise NothingLandedError(f"{args.input} holds no bar")
 
 
 @_command("export-folders", "--lake", "--date", "--output")
 def _export_folders(spark: SparkSession, args: Namespace) -> None:
     """Write one date's processed bars as date=YYYY-MM-DD/symbol=NAME folders, for tools that expect those."""
-    write_date_folder(_lake(spark, args).processed.read([args.date]), args.output, args.date)
+    if not exchange.export_date(_lake(spark, args), args.date, args.output):
+        raise EmptyOutputError(f"{args.date} has no processed bars; its export was left as it was")
 
 
 @_command("compact", "--lake")

@@ -16,10 +16,14 @@ from pyspark.sql import functions as F
 
 from barlake.functions.windows import later, to_date, trailing
 from barlake.operators.rolling import vol_regime
+from barlake.sources.files import folder_entries, touch
 from barlake.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 
+# Marks a version of the model that was saved to its end.
+_COMPLETE = "_COMPLETE"
+
 HORIZON = 20
 
 # Daily volatilities and ranges are held within these bounds; beyond lie frozen quotes and bad prices.
@@ -73,7 +77,7 @@ def _with_features(rows: DataFrame) -> DataFrame:
 
 
 def train(rows: DataFrame, cutoff: date, model_path: str) -> str | None:
-    """Fit the regression on the ``examples`` whose outcome was known before ``cutoff`` and save it.
+    """Fit the regression on the ``examples`` whose outcome was known before ``cutoff``; save a new version.
 
     Returns the commonest training regime, or ``None`` if there was nothing to train on and to save.
     """
@@ -81,13 +85,28 @@ def train(rows: DataFrame, cutoff: date, model_path: str) -> str | None:
     counts = dict(sorted(training.groupBy("actual_regime").count().collect()))
     if not counts:
         return None
-    LinearRegression(solver="normal", regParam=0.0001).fit(_with_features(training)).write().save(model_path)
+    model = LinearRegression(solver="normal", regParam=0.0001).fit(_with_features(training))
+    version = f"{model_path}/version-{max(_versions(rows.sparkSession, model_path), default=0) + 1}"
+    model.write().save(version)
+    touch(rows.sparkSession, f"{version}/{_COMPLETE}")
     return max(counts, key=counts.get)
 
 
+def _versions(spark: SparkSession, model_path: str) -> list[int]:
+    names = folder_entries(spark, model_path)
+    return sorted(int(name.removeprefix("version-")) for name in names if name.startswith("version-"))
+
+
+def _load_newest(spark: SparkSession, model_path: str) -> LinearRegressionModel:
+    for number in reversed(_versions(spark, model_path)):
+        if _COMPLETE in folder_entries(spark, f"{model_path}/version-{number}"):
+            return LinearRegressionModel.load(f"{model_path}/version-{number}")
+    raise FileNotFoundError(f"{model_path} holds no trained model")
+
+
 def score(rows: DataFrame, model_path: str) -> DataFrame:
-    """Add the saved model's ``predicted_regime`` to ``examples``."""
-    predictions = LinearRegressionModel.load(model_path).transform(_with_features(rows))
+    """Add the newest saved model's ``predicted_regime`` to ``examples``."""
+    predictions = _load_newest(rows.sparkSession, model_path).transform(_with_features(rows))
     return predictions.select(*rows.columns, vol_regime(F.exp("prediction")).alias("predicted_regime"))
 
 
@@ -99,13 +118,13 @@ def accuracy(scored: DataFrame, commonest: str | None) -> Accuracy:
 
 def _store_report(spark: SparkSession, result: Accuracy, cutoff: date, path: str) -> None:
     figures = (F.lit(value).alias(name) for name, value in {"cutoff": cutoff, **asdict(result)}.items())
-    spark.range(1, numPartitions=1).select(*figures).write.json(path)
+    spark.range(1, numPartitions=1).select(*figures).write.json(path, mode="append")
 
 
 def train_and_score(rolling: DataFrame, cutoff: date, model_path: str) -> tuple[DataFrame, Accuracy]:
     """Train on what was known before ``cutoff``, and score every row from then on with the saved model.
 
-    The accuracy is stored with the model, under ``accuracy``. Without any training row, each regime is
+    The accuracy is added to the model's log, ``accuracy``. Without any training row, each regime is
     predicted to stay as it is.
     """
     rows = materialize(examples(rolling))

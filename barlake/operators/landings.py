@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from barlake.functions.bars import is_clean, is_tradable, landing_time
 from barlake.functions.dates import iso_text
 from barlake.schemas import QUOTE
-from barlake.sources.scratch import can_broadcast, sized_for_join
+from barlake.sources.scratch import can_broadcast, materialize_counted, sized_for_join
 
 BAR_KEY = ["symbol", "run_date"]
 
@@ -76,13 +76,13 @@ def _last_polls(polled: DataFrame) -> DataFrame:
     return polled.groupBy(*key).agg(*latest, iso_text("max(landed_at)").alias("ingested_at"))
 
 
-def landings_of(landings: DataFrame, symbols: DataFrame, n_symbols: int) -> DataFrame:
-    """Enough of the landings of ``n_symbols`` distinct ``symbols`` to tell their current rows.
+def landings_of(landings: DataFrame, keys: DataFrame, n_keys: int) -> DataFrame:
+    """Enough of the landings of ``n_keys`` distinct symbols, or symbols and dates, to tell their current rows.
 
-    A few symbols filter the scan. Many need a shuffle by symbol, which replaced landings must not enter.
+    A few keys filter the scan. Many need a shuffle, which replaced landings must not enter.
     """
-    rows = landings if can_broadcast(n_symbols) else current_rows(landings)
-    return rows.join(sized_for_join(symbols, n_symbols), "symbol")
+    rows = landings if can_broadcast(n_keys) else current_rows(landings)
+    return rows.join(sized_for_join(keys, n_keys), keys.columns)
 
 
 def _as_bars(current: DataFrame) -> DataFrame:
@@ -125,8 +125,9 @@ def newest_bars(landings: DataFrame, count: int) -> DataFrame:
     while True:
         recent = landings.where(F.col("run_date") >= min(dates[-depth:], default=date.max))
         newest = keep_traded(current_rows(recent)).orderBy(F.desc("trade_date"), "symbol").limit(count)
-        if depth >= len(dates) or len(newest.collect()) == count:
-            return newest
+        stored, n_found = materialize_counted(newest)
+        if depth >= len(dates) or n_found == count:
+            return stored
         depth *= 8
 
 

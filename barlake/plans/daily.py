@@ -92,7 +92,7 @@ def run_day(
 
         step = "marts"
         if incremental:
-            refresh_models(lake, inputs.symbol_sheet, lake.raw.read([run_date]))
+            refresh_models(lake, inputs.symbol_sheet)
         else:
             rebuild_models(lake, inputs.symbol_sheet)
 

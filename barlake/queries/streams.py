@@ -7,6 +7,7 @@ from barlake.operators.landings import BAR_KEY
 from barlake.operators.watchlists import watched
 from barlake.queries.shared_sql import WITH_LAYERS
 from barlake.schemas import QUOTE
+from barlake.sources.lake import Lake
 from barlake.sources.scratch import scratch_path
 from barlake.sources.tables import Tables
 from barlake.streaming.ingest import VendorLanding
@@ -28,7 +29,7 @@ STREAM_LAND_VENDOR_FILES_SQL = f"{WITH_LAYERS} SELECT * EXCLUDE (source) FROM la
 
 def stream_warehouse_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply landings, corrections and retractions batch by batch and return the warehouse table."""
-    job = WarehouseUpsert(spark, scratch_path(spark, "stream"))
+    job = WarehouseUpsert(Lake.scratch(spark))
     return job.catch_up(replay(Tables(spark, data_dir), "raw_bars")).select(
         "symbol", "trade_date", "close", "volume", "prev_close", "daily_return", "dollar_volume", "ingested_at"
     )

@@ -9,6 +9,7 @@ TIME = T.TimestampNTZType()
 REAL = T.DoubleType()
 LONG = T.LongType()
 FLAG = T.BooleanType()
+EXACT_SUM = T.DecimalType(38, 12)
 
 
 def _schema(*bases: T.StructType, **columns: T.DataType) -> T.StructType:
@@ -42,6 +43,7 @@ JOB_RUNS = _schema(run_id=TEXT, run_date=DATE, run_type=TEXT, started_at=TIME, e
 
 # Layers.
 RAW_LAYER = _schema(RAW_BARS, file_id=LONG)
+IMPORTED_BARS = _schema(RAW_BARS, line_no=LONG)
 QUARANTINE = _schema(RAW_BARS, reasons=TEXT)
 PROCESSED = _schema(
     _BAR_KEY, QUOTE, _schema(prev_close=REAL), _DAILY_FEATURES, ingested_at=TEXT, processed_at=TIME
@@ -109,7 +111,9 @@ SEEN_LANDINGS = _schema(
     non_positive=FLAG,
     batch_id=LONG,
 )
-SECTOR_TURNOVER = _schema(trade_date=DATE, sector=TEXT, n_symbols=LONG, n_green=LONG, turnover=REAL)
+LOGGED_LANDINGS = _schema(RAW_BARS, batch_id=LONG)
+ROLLING_VERSIONS = _schema(ROLLING_MART, batch_id=LONG)
+SECTOR_TURNOVER = _schema(trade_date=DATE, sector=TEXT, n_symbols=LONG, n_green=LONG, turnover=EXACT_SUM)
 QUALITY_WINDOWS = _schema(
     source=TEXT,
     window_start=TIME,

@@ -21,9 +21,15 @@ def build_session(app_name: str = "barlake", settings: dict[str, str] | None = N
     return SparkSession.builder.appName(app_name).config(map=SETTINGS | (settings or {})).getOrCreate()
 
 
+def set_default(spark: SparkSession, key: str, value: str | int) -> None:
+    """Give the session a setting for good, unless it has a value of its own. Threads may call this freely."""
+    if spark.conf.get(key, None) is None:
+        spark.conf.set(key, value)
+
+
 @contextmanager
 def default_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
-    """Use a setting for the length of a block, unless the session has a value of its own."""
+    """Use a setting for the length of a block, unless the session has a value of its own. Not for threads."""
     if spark.conf.get(key, None) is not None:
         yield
         return

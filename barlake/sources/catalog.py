@@ -44,8 +44,10 @@ class Database:
         self.create_table(table, schema)
         return self.spark.table(self.qualified(table))
 
-    def create_table(self, table: str, schema: StructType, partition_column: str | None = None) -> bool:
-        """Declare an external table over its folder unless it exists; tell whether it is new."""
+    def create_table(
+        self, table: str, schema: StructType, partition_column: str | None = None, folder: str | None = None
+    ) -> bool:
+        """Declare an external table over its own folder, or another, unless it exists; tell whether it is new."""
         if self.spark.catalog.tableExists(self.qualified(table)):
             return False
         self.create()
@@ -53,7 +55,7 @@ class Database:
         partitioning = f"PARTITIONED BY ({partition_column})" if partition_column else ""
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.qualified(table)} ({columns}) USING parquet "
-            f"{partitioning} LOCATION {_quoted(self.location(table))}"
+            f"{partitioning} LOCATION {_quoted(folder or self.location(table))}"
         )
         return True
 
@@ -74,6 +76,10 @@ class CatalogLayer(Layer):
         if self._create_if_missing():
             self._add_partitions(self.folders())
 
+    def refresh(self) -> None:
+        """Tell the catalog of all folders, also of those that were written without its knowledge."""
+        self._publish(self.folders())
+
     def read(self, dates: Collection[date] | None = None) -> DataFrame:
         if dates is not None:
             return super().read(dates)
@@ -86,10 +92,16 @@ class CatalogLayer(Layer):
 
     def _create_if_missing(self) -> bool:
         list_folders_in_one_wave(self.spark)
-        return self.database.create_table(self.table, self._stored_schema, self.folder_column)
+        return self.database.create_table(self.table, self._stored_schema, self.folder_column, self.path)
 
     def _add_partitions(self, folders: set[date]) -> None:
         """Name the folders to the catalog. A repair would list every file of the table after each write."""
         if folders:
             partitions = " ".join(f"PARTITION ({self.folder_column} = '{folder}')" for folder in sorted(folders))
             self.spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS {partitions}")
+
+
+def publish_layer(database: Database, table: str, layer: Layer) -> None:
+    """Make what a plain layer now holds readable as a table. No row is copied."""
+    storage = layer.spark, layer.path, layer.schema, layer.date_column, layer.monthly
+    CatalogLayer(*storage, database=database, table=table).refresh()

@@ -1,11 +1,13 @@
 """Looking at folders through the session's own file systems, so that any Spark URL works."""
 
 import time
+from contextlib import closing
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from barlake.schemas import LONG, REAL
+from barlake.session import set_default
 
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 _MIN_LISTING_TASKS = 8
@@ -32,8 +34,20 @@ def folder_entries(spark: SparkSession, folder: str) -> list[str]:
 
 def touch(spark: SparkSession, location: str) -> None:
     """Create an empty marker file."""
+    write_text(spark, location, "")
+
+
+def write_text(spark: SparkSession, location: str, text: str) -> None:
+    """Write a small file without a Spark job."""
     file_system, path = _resolve(spark, location)
-    file_system.create(path).close()
+    with closing(file_system.create(path)) as stream:
+        stream.write(bytearray(text.encode()))
+
+
+def read_text(spark: SparkSession, location: str) -> str:
+    file_system, path = _resolve(spark, location)
+    with closing(file_system.open(path)) as stream:
+        return stream.readAllBytes().decode()
 
 
 def date_in_order(spark: SparkSession, locations: list[str]) -> None:
@@ -58,5 +72,9 @@ def encodings(schema: StructType) -> dict[str, bool]:
 
 def list_folders_in_one_wave(spark: SparkSession) -> None:
     """Have Spark list date folders with a task per core, not a task per folder, unless told otherwise."""
-    if spark.conf.get(_LISTING_TASKS, None) is None:
-        spark.conf.set(_LISTING_TASKS, max(spark.sparkContext.defaultParallelism, _MIN_LISTING_TASKS))
+    set_default(spark, _LISTING_TASKS, max(spark.sparkContext.defaultParallelism, _MIN_LISTING_TASKS))
+
+
+def write_folders_on_all_cores(spark: SparkSession) -> None:
+    """Opening hundreds of files takes longer than filling them with few rows, so do not merge small tasks."""
+    set_default(spark, "spark.sql.adaptive.coalescePartitions.minPartitionSize", "32KB")

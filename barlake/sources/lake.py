@@ -7,6 +7,7 @@ from pyspark.sql.types import StructType
 
 from barlake import schemas
 from barlake.sources.catalog import CatalogLayer, Database
+from barlake.sources.changes import ChangeJournal
 from barlake.sources.files import absolute
 from barlake.sources.layers import Layer
 from barlake.sources.scratch import scratch_path
@@ -38,6 +39,7 @@ class Lake:
         self.database = Database(spark, database, f"{self.root}/warehouse")
 
         self.raw = raw_layer(spark, f"{self.root}/raw")
+        self.imported = Layer(spark, f"{self.root}/imported", schemas.IMPORTED_BARS, "run_date")
         self.compacted = Layer(spark, f"{self.root}/compacted", schemas.RAW_BARS, "run_date", monthly=True)
         self.processed = processed_layer(spark, f"{self.root}/processed")
         self.quarantine = quarantine_of(self.processed)
@@ -45,9 +47,11 @@ class Lake:
         self.warehouse = self._table("daily_bars", schemas.WAREHOUSE, monthly=False)
         self.rolling_mart = self._table("rolling_metrics", schemas.ROLLING_MART, monthly=True)
         self.sector_mart = self._table("sector_performance", schemas.SECTOR_MART, monthly=True)
+        self.changes = ChangeJournal(spark, f"{self.root}/changes")
 
         self.failed_symbols = self._report("failed_symbols", schemas.FAILED_SYMBOLS)
         self.issues = self._report("issues", schemas.ISSUES)
+        self.file_issues = self._report("file_issues", schemas.ISSUES)
         self.summaries = self._report("summaries", schemas.RUN_SUMMARIES)
         self.finished_runs = self._report("finished_runs", schemas.JOB_RUNS)
 

@@ -10,8 +10,13 @@ from pyspark.sql.types import StructField, StructType
 
 from barlake.functions.dates import month_of, on_dates
 from barlake.schemas import DATE, conform
-from barlake.session import default_setting
-from barlake.sources.files import encodings, folder_entries, list_folders_in_one_wave, no_rows
+from barlake.sources.files import (
+    encodings,
+    folder_entries,
+    list_folders_in_one_wave,
+    no_rows,
+    write_folders_on_all_cores,
+)
 
 
 @dataclass(frozen=True)
@@ -82,6 +87,15 @@ class Layer:
         written = self._replace_folders(months, stored, regroup, counted=replaced)
         return Written(written.rows, written.dates.intersection(dates))
 
+    def replace_keys(self, rows: DataFrame, keys: DataFrame, dates: Collection[date]) -> Written:
+        """Make ``rows`` all that is stored for ``keys``, which lie on ``dates``.
+
+        The other rows of those dates are copied file by file. They enter no shuffle if ``keys`` is broadcast.
+        """
+        kept = self.read(dates).join(keys, keys.columns, "left_anti")
+        fresh = conform(rows, self.schema).hint("rebalance", self.date_column)
+        return self.replace_dates(fresh.unionByName(kept), dates, regroup=False)
+
     def clear_dates(self, dates: Collection[date]) -> None:
         """Leave no row on ``dates``."""
         if self._folders_of(dates) & self.folders():
@@ -137,11 +151,10 @@ class Layer:
         seen = Observation()
         count = F.count("*") if counted is None else F.count_if(counted)
         writer = rows.observe(seen, count.alias("n"), F.collect_set(self.date_column).alias("dates")).write
-        # Opening hundreds of files takes longer than filling them with few rows, so keep all cores at it.
-        with default_setting(self.spark, "spark.sql.adaptive.coalescePartitions.minPartitionSize", "1KB"):
-            writer.options(partitionOverwriteMode="dynamic", **encodings(self.schema)).parquet(
-                self.path, mode=mode, partitionBy=self.folder_column
-            )
+        write_folders_on_all_cores(rows.sparkSession)
+        writer.options(partitionOverwriteMode="dynamic", **encodings(self.schema)).parquet(
+            self.path, mode=mode, partitionBy=self.folder_column
+        )
         observed = seen.get
         return Written(observed["n"], frozenset(observed["dates"]))
 

@@ -3,8 +3,6 @@
 import re
 import tempfile
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -59,12 +57,3 @@ def sized_for_join(rows: DataFrame, count: int) -> DataFrame:
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
     """Materialize a narrow table and choose its join strategy by its counted size."""
     return sized_for_join(*materialize_counted(rows))
-
-
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``rows`` on the executors for a few actions. Lost blocks are recomputed from lineage."""
-    try:
-        yield rows.persist()
-    finally:
-        rows.unpersist()

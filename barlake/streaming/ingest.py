@@ -8,13 +8,15 @@ from barlake.schemas import RAW_LAYER
 from barlake.session import run_together
 from barlake.sources.lake import raw_layer
 from barlake.sources.layers import Layer
+from barlake.sources.scratch import broadcast_if_small, materialize
 from barlake.streaming.job import StreamJob
 
 
 class VendorLanding(StreamJob):
     """Upserts the watched symbols' bars into the raw layer. The latest fetch wins, whenever it arrives.
 
-    Files that failed or cannot be read are kept under ``set_aside``, in a folder per batch.
+    Only a batch's own bars are compared with the stored ones. Files that failed or cannot be read are kept
+    under ``set_aside``, in a folder per batch.
     """
 
     def __init__(self, spark: SparkSession, root: str, watched: DataFrame):
@@ -33,10 +35,13 @@ class VendorLanding(StreamJob):
         )
 
     def _upsert(self, batch: DataFrame) -> None:
-        # Deliveries are only ever appended, so a stop while raw folders are being swapped loses none of them.
-        dates = self._deliveries.append(delivered_bars(batch, self.watched)).dates
-        known = self._deliveries.read(dates).unionByName(self.raw.read(dates))
-        self.raw.replace_dates(_latest_fetches(known))
+        delivered = materialize(delivered_bars(batch, self.watched))
+        dates = self._deliveries.append(delivered).dates
+        # A date without a folder is new, or was being swapped when the job stopped. All its deliveries are due.
+        due = delivered.unionByName(self._deliveries.read(dates - self.raw.folders()))
+        keys = broadcast_if_small(due.select(*BAR_KEY).distinct())
+        rivals = self.raw.read(dates).join(keys, BAR_KEY)
+        self.raw.replace_keys(_latest_fetches(due.unionByName(rivals)), keys, dates)
 
     def compact(self) -> None:
         self._deliveries.replace_all(_latest_fetches(self._deliveries.read()))

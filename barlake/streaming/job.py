@@ -52,16 +52,13 @@ def watch_folder(spark: SparkSession, path: str, schema: StructType, files_per_b
 
 
 def replay(tables: Tables, name: str, batches: int = 3) -> DataFrame:
-    """A stored table as a stream of about ``batches`` micro-batches.
+    """A stored table as a stream of about ``batches`` micro-batches, to try a job on past data.
 
-    A table of enough files is streamed from where it lies. A smaller one is first cut into pieces, which
-    arrive in the order of its rows.
+    A file stream cannot split a file, so the table is copied in pieces, which arrive in the order of its rows.
     """
-    spark, rows, path = tables.spark, tables.read(name), tables.path(name)
-    files, wanted = rows.inputFiles(), batches * _FILES_PER_BATCH
-    if len(files) < wanted:
-        path = scratch_path(spark, "replay")
-        rows.write.options(maxRecordsPerFile=math.ceil(rows.count() / wanted), **encodings(rows.schema)).parquet(path)
-        files = sorted(f"{path}/{entry}" for entry in folder_entries(spark, path) if entry.endswith(".parquet"))
-        date_in_order(spark, files)
+    spark, rows, path = tables.spark, tables.read(name), scratch_path(tables.spark, "replay")
+    piece_rows = math.ceil(rows.count() / (batches * _FILES_PER_BATCH))
+    rows.write.options(maxRecordsPerFile=piece_rows, **encodings(rows.schema)).parquet(path)
+    files = sorted(f"{path}/{entry}" for entry in folder_entries(spark, path) if entry.endswith(".parquet"))
+    date_in_order(spark, files)
     return watch_folder(spark, path, rows.schema, math.ceil(len(files) / batches))

@@ -25,12 +25,16 @@ class Snapshot:
     def _folder(self, batch_id: int) -> str:
         return f"{self.path}/{'odd' if batch_id % 2 else 'even'}"
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The newest complete table, or the newest that a batch earlier than ``before`` wrote."""
+    def last_batch(self, before: int | None = None) -> int:
+        """The last batch, or the last earlier than ``before``, whose table is complete; -1 without any."""
         names = [name for turn in (0, 1) for name in folder_entries(self.spark, self._folder(turn))]
         batches = [int(name.removeprefix(_MARKER)) for name in names if name.startswith(_MARKER)]
-        newest = max((batch for batch in batches if before is None or batch < before), default=None)
-        if newest is None:
+        return max((batch for batch in batches if before is None or batch < before), default=-1)
+
+    def read(self, before: int | None = None) -> DataFrame:
+        """The table of the ``last_batch``."""
+        newest = self.last_batch(before)
+        if newest < 0:
             return no_rows(self.spark, self.schema)
         return self.spark.read.schema(self.schema).parquet(self._folder(newest))
 

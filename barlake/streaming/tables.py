@@ -1,124 +1,164 @@
 """Tables kept current from a stream of landings, in which a later landing replaces or retracts a bar.
 
-Each job appends its batch's last landing of every bar to a log, and recomputes what the batch touches from
-that log with the batch operators. A landing logged twice counts once, so order and redelivery make no
-difference.
+Each job appends its batch's last landing of every bar to a log, and recomputes only the bars or symbols that
+the batch touches, with the batch operators. A landing logged twice counts once, so order and redelivery make
+no difference.
 """
 
-from abc import abstractmethod
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barlake import schemas
-from barlake.functions.dates import ONE_DAY, on_dates, with_next_days, with_prior_days
-from barlake.operators.features import daily_features, processed_bars
-from barlake.operators.landings import LANDING_KEY, current_rows, keep_clean, keep_traded, landings_of
+from barlake.functions.dates import iso_text, on_dates, with_next_days, with_prior_days
+from barlake.operators.features import daily_features
+from barlake.operators.landings import (
+    BAR_KEY,
+    LANDING_KEY,
+    current_rows,
+    keep_clean,
+    keep_traded,
+    landings_of,
+    latest_per_key,
+)
 from barlake.operators.quality import rejected
 from barlake.operators.rolling import LOOKBACK_DAYS, LOOKBACK_ROWS, newest_metrics
 from barlake.operators.sectors import with_sector
 from barlake.operators.staging import stage_processed
 from barlake.plans.load import stamp
 from barlake.session import run_together
+from barlake.sources.lake import Lake
 from barlake.sources.layers import Layer
-from barlake.sources.scratch import materialize_counted
+from barlake.sources.scratch import broadcast_if_small, materialize, materialize_counted
+from barlake.streaming.buckets import BUCKETS, SymbolBuckets
 from barlake.streaming.job import StreamJob
 from barlake.streaming.snapshots import Snapshot
 
 
-class _LandingJob(StreamJob):
-    """Logs each batch, and leaves it to a subclass to update its result from the log."""
+class WarehouseUpsert(StreamJob):
+    """Keeps a lake's warehouse table current, and every unclean landing in ``quarantine``.
 
-    def __init__(self, spark: SparkSession, root: str):
-        super().__init__(spark, root)
-        self.log = Layer(spark, f"{root}/landings", schemas.RAW_BARS, "run_date", monthly=True)
+    The lake may be filled already. Its raw layer is the log, so a later reload sees the streamed bars too. A
+    batch recomputes its own bars and those of the days after; the other symbols of those dates are carried over.
+    """
+
+    def __init__(self, lake: Lake):
+        super().__init__(lake.spark, f"{lake.root}/streams/warehouse")
+        self.lake = lake
+        self.quarantine = Layer(self.spark, f"{self.root}/quarantine", schemas.QUARANTINE, "run_date", monthly=True)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        dates = self.log.append(current_rows(batch), regroup=False).dates
-        self._update(batch, batch_id, dates)
+        dates = self.lake.raw.append(current_rows(batch).withColumn("file_id", F.lit(None))).dates
+        unclean = rejected(batch).distinct().join(self.quarantine.read(dates), LANDING_KEY, "left_anti")
+        run_together(self.spark, lambda: self._merge(batch, batch_id, dates), lambda: self.quarantine.append(unclean))
+
+    def _merge(self, batch: DataFrame, batch_id: int, dates: frozenset[date]) -> None:
+        raw, warehouse, affected = self.lake.raw, self.lake.warehouse, with_next_days(dates)
+        # A date without a folder is new, or was being swapped when the job stopped. All its bars are due.
+        due = batch.select(*BAR_KEY).union(raw.read(affected - warehouse.folders()).select(*BAR_KEY))
+        changed = materialize(_with_day(due, +1).where(on_dates("run_date", affected)))
+
+        around = with_prior_days(affected)
+        known = raw.read(around).drop("source", "file_id").unionByName(_as_landings(warehouse.read(around)))
+        current = current_rows(landings_of(known, *materialize_counted(_with_day(changed, -1))))
+        keys = broadcast_if_small(changed.withColumnRenamed("run_date", "trade_date"))
+        fresh = daily_features(keep_clean(current)).join(keys, keys.columns)
+        self.lake.changes.record(affected)
+        warehouse.replace_keys(stamp(fresh, f"stream-{batch_id}"), keys, affected)
 
     def compact(self) -> None:
-        self.log.replace_all(current_rows(self.log.read()))
+        self.lake.raw.replace_all(self.lake.raw.read().distinct())
 
-    @abstractmethod
-    def _update(self, batch: DataFrame, batch_id: int, dates: frozenset[date]) -> None:
-        """Bring the result up to date with a batch that is in the log and has bars of ``dates``."""
+    def result(self) -> DataFrame:
+        return self.lake.warehouse.read()
 
 
-class WarehouseUpsert(_LandingJob):
-    """Keeps a warehouse table current, and every unclean landing in ``quarantine``.
+def _with_day(keys: DataFrame, offset: int) -> DataFrame:
+    return keys.selectExpr("symbol", f"explode(array(run_date, run_date + {offset})) AS run_date").distinct()
 
-    A batch rewrites its own dates and the days after them, whose previous close it may change.
-    """
 
-    def __init__(self, spark: SparkSession, root: str):
-        super().__init__(spark, root)
-        self.warehouse = Layer(spark, f"{root}/daily_bars", schemas.WAREHOUSE, "trade_date")
-        self.quarantine = Layer(spark, f"{root}/quarantine", schemas.QUARANTINE, "run_date", monthly=True)
+def _as_landings(warehouse: DataFrame) -> DataFrame:
+    """Stored bars as the landings that they came from, which the raw layer need not hold any more."""
+    stamps = F.expr("CAST(trade_date AS TIMESTAMP_NTZ) AS bar_ts"), iso_text("ingested_at").alias("ingested_at")
+    return warehouse.select("symbol", F.col("trade_date").alias("run_date"), *stamps, *schemas.QUOTE.names)
 
-    def _update(self, batch: DataFrame, batch_id: int, dates: frozenset[date]) -> None:
-        affected = with_next_days(dates)
-        bars = processed_bars(self.log.read(with_prior_days(affected))).where(on_dates("trade_date", affected))
-        unclean = rejected(batch).distinct().join(self.quarantine.read(dates), LANDING_KEY, "left_anti")
-        run_together(
-            self.spark,
-            lambda: self.warehouse.replace_dates(stamp(bars, f"stream-{batch_id}"), affected),
-            lambda: self.quarantine.append(unclean),
-        )
 
-    def result(self) -> DataFrame:
-        return self.warehouse.read()
+class SectorTurnover(StreamJob):
+    """Keeps each date's and sector's turnover and green bars.
 
+    A batch adds its bars to the totals and takes out those that they replace. Turnover is kept in decimals, so
+    that taking a bar out leaves no rounding error behind. ``metadata`` must not change during the job's life.
+    """
 
-class SectorTurnover(_LandingJob):
-    """Keeps each date's and sector's turnover and green bars. A batch recomputes only its own dates."""
-
-    def __init__(self, spark: SparkSession, root: str, metadata: DataFrame):
+    def __init__(self, spark: SparkSession, root: str, metadata: DataFrame, n_buckets: int = BUCKETS):
         super().__init__(spark, root)
         self.metadata = metadata
+        self.log = SymbolBuckets(spark, f"{root}/landings", schemas.LOGGED_LANDINGS, "run_date", n_buckets)
         self.totals = Snapshot(spark, f"{root}/sector_turnover", schemas.SECTOR_TURNOVER)
 
-    def _update(self, batch: DataFrame, batch_id: int, dates: frozenset[date]) -> None:
-        fresh = (
-            with_sector(keep_traded(current_rows(self.log.read(dates))), self.metadata)
-            .groupBy("trade_date", "sector")
-            .agg(
-                F.expr("count(*) AS n_symbols"),
-                F.expr("count_if(close >= open) AS n_green"),
-                F.expr("sum(close * volume) AS turnover"),
-            )
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        if batch_id <= self.totals.last_batch():
+            return
+        buckets, dates = self.log.append(current_rows(batch).withColumn("batch_id", F.lit(batch_id)))
+        keys = broadcast_if_small(batch.select(*BAR_KEY).distinct())
+        logged = self.log.read(buckets).where(on_dates("run_date", dates)).join(keys, BAR_KEY)
+        changes = self._shares(logged, 1).union(self._shares(logged.where(f"batch_id < {batch_id}"), -1))
+        sums = (F.sum(name).alias(name) for name in ("n_symbols", "n_green", "turnover"))
+        totals = self.totals.read(before=batch_id).unionByName(changes).groupBy("trade_date", "sector").agg(*sums)
+        self.totals.write(totals.where("n_symbols > 0"), batch_id)
+
+    def _shares(self, landings: DataFrame, sign: int) -> DataFrame:
+        return with_sector(keep_traded(current_rows(landings)), self.metadata).select(
+            "trade_date",
+            "sector",
+            F.lit(sign).alias("n_symbols"),
+            F.expr(f"IF(close >= open, {sign}, 0) AS n_green"),
+            F.expr(f"{sign} * close * volume").cast(schemas.EXACT_SUM).alias("turnover"),
         )
-        kept = self.totals.read(before=batch_id).where(~on_dates("trade_date", dates))
-        self.totals.write(kept.unionByName(fresh), batch_id)
+
+    def compact(self) -> None:
+        # A batch that was cut off still needs the landings that its own replace.
+        logged, is_counted = self.log.read(), F.col("batch_id") <= self.totals.last_batch()
+        self.log.rewrite(current_rows(logged.where(is_counted)).union(logged.where(~is_counted)))
 
     def result(self) -> DataFrame:
-        return self.totals.read()
+        return self.totals.read().withColumn("turnover", F.col("turnover").cast("double"))
 
 
-class RollingSnapshot(_LandingJob):
+class RollingSnapshot(StreamJob):
     """Keeps each symbol's newest row of rolling metrics.
 
-    A batch's symbols are recomputed from the last weeks of the log. Only those that do not fill their
-    windows there, being new, paused or thinned by retractions, are read in full.
+    A batch's symbols are recomputed from the last weeks of their buckets of the log. Only those that do not fill
+    their windows there, being new, paused or thinned by retractions, are read further back. Their rows are
+    appended as new versions, without a date for a symbol that has no bar left, so nothing is rewritten.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, n_buckets: int = BUCKETS):
         super().__init__(spark, root)
-        self.snapshot = Snapshot(spark, f"{root}/rolling_snapshot", schemas.ROLLING_MART)
+        self.log = SymbolBuckets(spark, f"{root}/landings", schemas.RAW_BARS, "run_date", n_buckets)
+        self.versions = SymbolBuckets(spark, f"{root}/versions", schemas.ROLLING_VERSIONS, "trade_date", n_buckets)
 
-    def _update(self, batch: DataFrame, batch_id: int, dates: frozenset[date]) -> None:
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        buckets, dates = self.log.append(current_rows(batch))
         touched, n_touched = materialize_counted(batch.select("symbol").distinct())
-        horizon = max(dates, default=date.max) - timedelta(days=LOOKBACK_DAYS)
-        recent = landings_of(self.log.read_between(horizon), touched, n_touched)
+        logged = self.log.read(buckets)
+        is_recent = F.col("run_date") >= max(dates, default=date.max) - timedelta(days=LOOKBACK_DAYS)
+        recent = landings_of(logged.where(is_recent), touched, n_touched)
         covered = keep_traded(current_rows(recent)).groupBy("symbol").count().where(f"count > {LOOKBACK_ROWS}")
         short, n_short = materialize_counted(touched.join(covered, "symbol", "left_anti"))
-        older = landings_of(self.log.read_between(last=horizon - ONE_DAY), short, n_short)
+        older = landings_of(logged.where(~is_recent), short, n_short)
 
         clean = keep_clean(current_rows(recent.unionByName(older)))
         fresh = newest_metrics(stage_processed(daily_features(clean)))
-        kept = self.snapshot.read(before=batch_id).join(touched, "symbol", "left_anti")
-        self.snapshot.write(kept.unionByName(fresh), batch_id)
+        self.versions.append(touched.join(fresh, "symbol", "left").withColumn("batch_id", F.lit(batch_id)))
+
+    def compact(self) -> None:
+        self.log.rewrite(current_rows(self.log.read()))
+        self.versions.rewrite(self._last_versions())
 
     def result(self) -> DataFrame:
-        return self.snapshot.read()
+        return self._last_versions().where("trade_date IS NOT NULL").drop("batch_id")
+
+    def _last_versions(self) -> DataFrame:
+        return latest_per_key(self.versions.read(), ["symbol"], ["batch_id"])

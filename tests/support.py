@@ -1,6 +1,5 @@
 """Builders of small tables, and comparisons of results."""
 
-from contextlib import contextmanager
 from datetime import date, datetime, time
 from pathlib import Path
 from urllib.parse import urlparse
@@ -143,12 +142,3 @@ def files_in(location):
 
 def rewritten_folders(before, after):
     return {path.split("/")[0] for path in before ^ after}
-
-
-@contextmanager
-def session_setting(spark, key, value):
-    spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        spark.conf.unset(key)

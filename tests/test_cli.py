@@ -4,18 +4,23 @@ import pyarrow.parquet as pq
 import pytest
 
 from barlake.cli import main
+from barlake.operators.rolling import rolling_metrics
+from barlake.operators.sectors import sector_performance
 from barlake.operators.staging import staged_bars
-from barlake.plans.marts import build_rolling_mart
-from barlake.streaming.tables import WarehouseUpsert
+from barlake.plans.ingest import import_landings
+from barlake.plans.marts import build_rolling_mart, publish_staging
+from barlake.sources.tables import Tables
 from tests.support import (
     MON,
     THU,
     TUE,
     WED,
     arrow_table,
+    assert_same_rows,
     files_in,
     job_run,
     landing,
+    landings,
     rows_of,
     vendor_file,
     write_tables,
@@ -93,12 +98,53 @@ def test_vendor_files_alone_are_enough_for_a_run(call, lake, tmp_path):
     assert rows_of(lake.summaries.read(), "ingested", "failed") == [(1, 9)]
 
 
-def test_a_stream_catches_up_and_stops(spark, data, tmp_path):
-    inbox, output = tmp_path / "inbox", str(tmp_path / "live")
+def test_a_stream_catches_up_and_stops(lake, data, tmp_path):
+    inbox = tmp_path / "inbox"
     inbox.mkdir()
     pq.write_table(arrow_table("raw_bars", [landing("A", MON)]), inbox / "first.parquet")
-    assert main(["stream", "warehouse", "--input", str(inbox), "--output", output, "--data", data, "--compact"]) == 0
-    assert rows_of(WarehouseUpsert(spark, output).result(), "symbol") == [("A",)]
+    arguments = ["stream", "warehouse", "--input", str(inbox), "--output", lake.root, "--data", data, "--compact"]
+    assert main(["--database", lake.database.name, *arguments]) == 0
+    assert rows_of(lake.warehouse.read(), "symbol") == [("A",)]
+
+
+@pytest.mark.parametrize("command", ["reload", "resume", "load"])
+def test_an_incremental_run_takes_in_every_load_since_the_last(spark, call, lake, data, command):
+    import_landings(lake, landings(spark, landing("0700", MON, 80.0), landing("0700", TUE)))
+    call("backfill", "--data", data, "--start", MON, "--end", TUE)
+    call("import-table", "--data", data)
+    if command == "load":
+        main(["transform", "--date", str(TUE), "--input", lake.raw.path, "--output", lake.processed.path])
+    assert call(command, *{"reload": [], "resume": ["--data", data], "load": ["--date", TUE]}[command]) == 0
+    assert call("run", "--data", data, "--date", WED, "--incremental") == 0
+
+    staged = publish_staging(lake)
+    assert rows_of(lake.rolling_mart.read([TUE]), "close_price") == [(90.0,)]
+    assert_same_rows(lake.rolling_mart.read(), rolling_metrics(staged))
+    assert_same_rows(lake.sector_mart.read(), sector_performance(staged, Tables(spark, data).symbol_metadata))
+    assert lake.changes.pending() == set()
+
+
+def test_reports_are_read_by_name_also_while_empty(spark, call, data, tmp_path, capsys):
+    reports = ["failed_symbols", "issues", "quarantine", "run_summaries", "run_history", "file_issues"]
+    counts = "SELECT concat_ws('-', " + ", ".join(f"(SELECT count(*) FROM {name})" for name in reports) + ") AS n"
+    assert call("sql", counts) == 0
+    assert "0-0-0-0-0-0" in capsys.readouterr().out
+
+    files = [vendor_file(1, "GOOD", WED), vendor_file(2, "BAD", WED, "-1")]
+    pq.write_table(arrow_table("vendor_files", files), tmp_path / "vendor_files.parquet")
+    assert call("run", "--data", data, "--date", WED, "--symbols", "ABSENT") == 1
+    assert call("run", "--data", data, "--date", WED, "--symbols", "GOOD,BAD,ABSENT") == 0
+    assert call("sql", counts) == 0
+    assert "1-1-1-1-2-0" in capsys.readouterr().out
+    assert call("report", "--date", WED) == 0
+    assert "|ABSENT|ok    |true " in capsys.readouterr().out
+
+
+def test_catching_up_twice_changes_nothing(call, lake, data):
+    call("import-table", "--data", data)
+    for _ in range(2):
+        assert call("catch-up", "--data", data) == 0
+        assert rows_of(lake.rolling_mart.read(), "symbol", "daily_return") == [("0700", 0.1), ("M&M", None)]
 
 
 def test_a_query_result_can_be_saved(spark, data, tmp_path):
@@ -109,7 +155,8 @@ def test_a_query_result_can_be_saved(spark, data, tmp_path):
 def test_a_trained_model_predicts_a_later_day(spark, call, lake, odd, tmp_path):
     build_rolling_mart(lake, staged_bars(odd.raw_bars))
     model, saved = tmp_path / "model", str(tmp_path / "predictions")
-    assert call("train", "--cutoff", "2025-02-01", "--model", model) == 0
+    for _ in range(2):
+        assert call("train", "--cutoff", "2025-02-01", "--model", model) == 0
     assert 0 < spark.read.json(str(model / "accuracy")).first().model <= 1
     assert call("predict", "--date", WED, "--model", model, "--save", saved) == 0
     assert rows_of(spark.read.parquet(saved).dropna(), "symbol") == rows_of(lake.rolling_mart.read([WED]), "symbol")

@@ -82,6 +82,15 @@ def test_rolling_refresh_equals_a_rebuild_and_writes_only_changed_months(spark,
     assert refresh_rolling_mart(lake.rolling_mart, staged, landings(spark, *arrivals)) == []
 
 
+def test_refreshing_a_new_day_leaves_all_earlier_files_untouched(spark, lake):
+    arrival = landing("steady", date(2025, 6, 3))
+    build_rolling_mart(lake, staged_bars(landings(spark, *HISTORY)))
+    staged, before = staged_bars(landings(spark, *HISTORY, arrival)), files_in(lake.rolling_mart.path)
+    refresh_rolling_mart(lake.rolling_mart, staged, landings(spark, arrival))
+    assert_same_rows(lake.rolling_mart.read(), rolling_metrics(staged))
+    assert before < files_in(lake.rolling_mart.path)
+
+
 def test_rolling_refresh_of_more_symbols_than_can_be_broadcast(spark, lake, monkeypatch):
     monkeypatch.setattr(scratch, "MAX_BROADCAST_ROWS", 0)
     arrivals = [row for rows, _ in ARRIVALS.values() for row in rows]

@@ -7,18 +7,39 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from barlake.functions.dates import days_between
+from barlake.operators.features import processed_bars
 from barlake.operators.rolling import newest_metrics
 from barlake.operators.staging import staged_bars
 from barlake.operators.watchlists import watched
+from barlake.plans.backfill import process_dates
+from barlake.plans.ingest import import_landings
+from barlake.plans.load import load_rows
+from barlake.plans.marts import publish_staging
 from barlake.queries import streams
 from barlake.sources import scratch
 from barlake.sources.defaults import single_watchlist
 from barlake.sources.tables import TABLE_SCHEMAS
+from barlake.streaming import ingest as vendor_stream
+from barlake.streaming import tables as landing_streams
 from barlake.streaming.ingest import VendorLanding
 from barlake.streaming.job import replay, watch_folder
 from barlake.streaming.monitors import LandingSessions, QualityWindows
 from barlake.streaming.tables import RollingSnapshot, SectorTurnover, WarehouseUpsert
-from tests.support import MON, TUE, assert_same_rows, files_in, frame, landing, landings, rows_of, run_sql, vendor_file
+from tests.support import (
+    MON,
+    THU,
+    TUE,
+    WED,
+    assert_same_rows,
+    files_in,
+    frame,
+    landing,
+    landings,
+    rewritten_folders,
+    rows_of,
+    run_sql,
+    vendor_file,
+)
 
 JOBS = [
     (VendorLanding, lambda tables: [watched(tables.watchlists)], streams.STREAM_LAND_VENDOR_FILES_SQL),
@@ -31,7 +52,7 @@ JOBS = [
 
 
 @pytest.mark.parametrize("kind, static_inputs, statement", JOBS, ids=[job[0].__name__ for job in JOBS])
-def test_resuming_after_a_stop_loses_and_doubles_nothing(spark, odd, tmp_path, kind, static_inputs, statement):
+def test_resuming_after_a_stop_loses_and_doubles_nothing(spark, odd, lake, tmp_path, kind, static_inputs, statement):
     name = "vendor_files" if kind is VendorLanding else "raw_bars"
     rows, inbox = pq.read_table(odd.path(name)), tmp_path / "inbox"
     inbox.mkdir()
@@ -47,7 +68,8 @@ def test_resuming_after_a_stop_loses_and_doubles_nothing(spark, odd, tmp_path, k
                 raise RuntimeError("stopped after the writes, before the progress was saved")
 
     def catch_up():
-        job = StopsOnce(spark, str(tmp_path / "job"), *static_inputs(odd))
+        home = [lake] if kind is WarehouseUpsert else [spark, str(tmp_path / "job")]
+        job = StopsOnce(*home, *static_inputs(odd))
         return job.catch_up(watch_folder(spark, str(inbox), TABLE_SCHEMAS[name], files_per_batch=1))
 
     with pytest.raises(StreamingQueryException):
@@ -97,8 +119,8 @@ def test_an_older_file_replaces_nothing_and_bad_files_are_set_aside(spark, tmp_p
     assert rows_of(spark.read.parquet(job.set_aside_path), "file_id", "defect") == [(3, "failed"), (4, "unreadable")]
 
 
-def test_a_retraction_deletes_a_row_and_corrects_the_next_day(spark, tmp_path):
-    job, retraction = WarehouseUpsert(spark, str(tmp_path)), landing("A", MON, None, at="20:00:00")
+def test_a_retraction_deletes_a_row_and_corrects_the_next_day(spark, lake):
+    job, retraction = WarehouseUpsert(lake), landing("A", MON, None, at="20:00:00")
     job.apply(landings(spark, landing("A", MON, 50.0), landing("A", TUE)), 0)
     assert rows_of(job.result(), "trade_date", "prev_close") == [(MON, None), (TUE, 50.0)]
     job.apply(landings(spark, retraction), 1)
@@ -107,6 +129,65 @@ def test_a_retraction_deletes_a_row_and_corrects_the_next_day(spark, tmp_path):
     assert rows_of(job.quarantine.read(), "run_date", "reasons") == [(MON, "null_close")]
 
 
+@pytest.mark.parametrize("has_raw_layer", [True, False])
+def test_streaming_into_a_filled_lake_keeps_all_other_rows(spark, lake, has_raw_layer):
+    history = landings(spark, *(landing(symbol, day) for symbol in "ABC" for day in (MON, TUE, WED)))
+    if has_raw_layer:
+        import_landings(lake, history)
+        process_dates(lake, lake.raw.read(), [MON, TUE, WED], "first")
+    else:
+        load_rows(lake, processed_bars(history), "first")
+    lake.changes.settle()
+
+    correction, retraction = landing("A", TUE, 200.0, at="20:00:00"), landing("B", TUE, None, at="20:00:00")
+    WarehouseUpsert(lake).apply(landings(spark, correction, retraction, landing("C", TUE, 7.0, at="09:00:00")), 0)
+    assert rows_of(publish_staging(lake), "symbol", "trade_date", "close_price", "prev_close") == [
+        *[("A", MON, 100.0, None), ("A", TUE, 200.0, 100.0), ("A", WED, 100.0, 200.0)],
+        *[("B", MON, 100.0, None), ("B", WED, 100.0, None)],
+        *[("C", MON, 100.0, None), ("C", TUE, 100.0, 100.0), ("C", WED, 100.0, 100.0)],
+    ]
+    assert lake.changes.pending() == {TUE, WED}
+
+
+def rows_passed_to(monkeypatch, module, name):
+    """From now on, count the rows that a module's function is given."""
+    function, counts = getattr(module, name), []
+    monkeypatch.setattr(module, name, lambda rows, *more: counts.append(rows.count()) or function(rows, *more))
+    return counts
+
+
+@pytest.mark.parametrize("kind, most_rows", [(WarehouseUpsert, 7), (SectorTurnover, 2), (RollingSnapshot, 5)])
+def test_one_landing_costs_a_few_rows_and_folders_of_a_large_state(spark, lake, monkeypatch, kind, most_rows):
+    sheet = [frame(spark, "symbol_metadata", [])] if kind is SectorTurnover else []
+    job = kind(lake) if kind is WarehouseUpsert else kind(spark, lake.root, *sheet)
+    job.apply(landings(spark, *(landing(f"S{n}", day) for n in range(500) for day in (MON, TUE, WED, THU))), 0)
+
+    before, counts = files_in(lake.root), rows_passed_to(monkeypatch, landing_streams, "current_rows")
+    job.apply(landings(spark, landing("S1", TUE, 50.0, at="20:00:00")), 1)
+    rewritten = {path.split("/")[-2] for path in before - files_in(lake.root)}
+    assert max(counts) == most_rows
+    assert rewritten == ({f"trade_date={TUE}", f"trade_date={WED}"} if kind is WarehouseUpsert else set())
+
+
+def test_one_vendor_file_is_compared_with_one_stored_bar(spark, tmp_path, monkeypatch):
+    symbols = [f"S{number}" for number in range(500)]
+    job = VendorLanding(spark, str(tmp_path), watched(single_watchlist(spark, ",".join(symbols))))
+    job.apply(frame(spark, "vendor_files", [vendor_file(1, name, day) for name in symbols for day in (MON, TUE)]), 0)
+
+    before, counts = files_in(job.raw.path), rows_passed_to(monkeypatch, vendor_stream, "latest_per_key")
+    job.apply(frame(spark, "vendor_files", [vendor_file(2, "S1", TUE, "60")]), 1)
+    assert counts == [2]
+    assert rewritten_folders(before, files_in(job.raw.path)) == {f"run_date={TUE}"}
+    assert rows_of(job.result().groupBy("close").count()) == [(60.0, 1), (100.0, 999)]
+
+
+def test_a_replaced_giant_leaves_no_trace_in_the_turnover(spark, tmp_path):
+    job = SectorTurnover(spark, str(tmp_path), frame(spark, "symbol_metadata", []))
+    job.apply(landings(spark, landing("A", MON, 1.1, volume=1), landing("B", MON, volume=10**18)), 0)
+    job.apply(landings(spark, landing("B", MON, at="20:00:00", volume=0)), 1)
+    assert rows_of(job.result()) == [(MON, None, 1, 1, 1.1)]
+
+
 @pytest.mark.parametrize("broadcast_limit", [0, 100])
 def test_a_snapshot_reaches_back_past_a_retracted_bar(spark, tmp_path, monkeypatch, broadcast_limit):
     monkeypatch.setattr(scratch, "MAX_BROADCAST_ROWS", broadcast_limit)
