@@ -19,7 +19,6 @@ import pandas as pd
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from barlake.llm.cgk import walks_for
 from barlake.llm.corpus import by_row_key, without_row_keys

@@ -16,11 +16,11 @@ from pyspark.sql.types import StructType
 
 from barlake.operators.groups import run_bounds
 from barlake.operators.series import map_batches
+from barlake.session import set_default
 
 # The working arrays of a slice are some tens of times its size. A longer text is a slice of its own.
 SLICE_BYTES = 1 << 19
 
-_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _SPACE = ord(" ")
 _LOW_BYTES = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64).view(np.int64)
 
@@ -147,8 +147,7 @@ def shingle_sets(texts: pa.Array, width: int) -> Ragged:
 
 def use_small_batches(spark: SparkSession) -> None:
     """Have Spark send Python a few megabytes at a time, unless the session says otherwise."""
-    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
-        spark.conf.set(_BATCH_BYTES_SETTING, 4 << 20)
+    set_default(spark, "spark.sql.execution.arrow.maxBytesPerBatch", 4 << 20)
 
 
 def slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -6,8 +6,9 @@ import corpus_pipeline
 from barlake.llm.piece_model import read_piece_model
 from barlake.llm.pieces import decode
 from barlake.llm.surrogates import SECRET_SETTING
+from barlake.session import default_setting
 from tests.llm.support import edited, prose
-from tests.support import rows_of, session_setting
+from tests.support import rows_of
 
 # A made-up address.
 MAIL = "jo@mail.example.com"
@@ -15,7 +16,7 @@ MAIL = "jo@mail.example.com"
 
 @pytest.fixture(autouse=True)
 def secret(spark):
-    with session_setting(spark, SECRET_SETTING, "made up for the test"):
+    with default_setting(spark, SECRET_SETTING, "made up for the test"):
         yield
 
 

@@ -6,8 +6,9 @@ import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from barlake.llm.sharding import balanced_shards, text_size, write_shards
+from barlake.session import default_setting
 from tests.llm.support import documents
-from tests.support import rows_of, session_setting
+from tests.support import rows_of
 
 
 def test_shards_equal_cuts_of_a_running_sum(spark, tmp_path):
@@ -15,7 +16,7 @@ def test_shards_equal_cuts_of_a_running_sum(spark, tmp_path):
     sizes = [len((text or "").encode()) + 1 for text in texts]
     shards = [(2 * end - size) * 8 // (2 * sum(sizes)) for size, end in zip(sizes, accumulate(sizes))]
     docs = documents(spark, enumerate(texts), ["shard", "position", "size", "row"])
-    with session_setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
+    with default_setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
         sharded = balanced_shards(docs, 8, text_size(), ["doc_id"])
         write_shards(sharded, str(tmp_path / "shards"))
     assert rows_of(sharded, "doc_id", "shard", "slot") == [(i, s, i - shards.index(s)) for i, s in enumerate(shards)]

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from barlake.llm.capture_index import find_prefix, find_urls, url_key
 from barlake.llm.warc import payload_digest, read_records, write_archive
+from barlake.session import default_setting
 from tests.llm.support import prose, table
-from tests.support import rows_of, session_setting
+from tests.support import rows_of
 
 HOT = "http://hot.example.org/"
 PAGES = [
@@ -36,7 +37,7 @@ def ids(captures):
 @pytest.fixture(scope="module")
 def archive(spark, tmp_path_factory):
     folder = tmp_path_factory.mktemp("web archive")
-    with session_setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
+    with default_setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
         write_archive(pages(spark, PAGES), str(folder), file_bytes=10_000, block_lines=4)
     return folder
 
