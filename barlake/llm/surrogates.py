@@ -88,8 +88,10 @@ def replace_personal_data(docs: DataFrame, secret: str) -> DataFrame:
         .groupBy("row_id")
         .agg(F.sort_array(F.collect_list(F.struct("start", "kind", "text"))).alias("surrogates"))
     )
-    rewritten = cut.join(surrogates, "row_id").select(
-        "row", _weave(F.col("gaps"), F.col("surrogates.text")).alias("text"), "surrogates"
+    rewritten = (
+        cut.join(surrogates, "row_id", "left")
+        .withColumn("surrogates", F.coalesce("surrogates", F.array()))
+        .select("row", _weave(F.col("gaps"), F.col("surrogates.text")).alias("text"), "surrogates")
     )
     untouched = packed.where(~has_mention).withColumn("surrogates", F.array())
     result = rewritten.unionByName(untouched).select("row.*", "text", "surrogates")

@@ -10,7 +10,14 @@ from tests.llm.support import documents, prose, runs_python
 from tests.support import rows_of
 
 TOKEN = "0123456789abcdef0123456789abcdef01234567"
-CLEAN = [None, "", "Version 1.2.3.4.5 of 2024-01-02 costs 12.50. Mary had a lamb.", "a." * 100_000, prose(1, 100_000)]
+CLEAN = [
+    None,
+    "",
+    "Version 1.2.3.4.5 of 2024-01-02 costs 12.50. Mary had a lamb.",
+    "Titles without a name: Prof. Dr.",
+    "a." * 100_000,
+    prose(1, 100_000),
+]
 TEXTS = [
     "Mail jo.12@mail.example.com or JO.12@MAIL.EXAMPLE.COM!! Again: jo.12@mail.example.com.",
     "Call +1 (212) 555-0100, 212.555.0100 or +44 20 7946 0000",
