@@ -36,9 +36,10 @@ def pseudonymise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
     """Replace personal data by surrogates and recount ``n_chars`` where there was any. Every row stays."""
     packed = docs.select(F.struct("*").dropFields("text").alias("row"), "text")
     rewritten = replace_personal_data(packed, session_secret(spark))
-    n_chars = F.when(F.array_size("surrogates") > 0, F.length("text")).otherwise(F.col("row.n_chars"))
-    recounted = rewritten.withColumn("row", F.col("row").withField("n_chars", n_chars)).select("row.*", "text")
-    return recounted.select(*(f"`{name}`" for name in docs.columns))
+    if "n_chars" in docs.columns:
+        n_chars = F.when(F.array_size("surrogates") > 0, F.length("text")).otherwise(F.col("row.n_chars"))
+        rewritten = rewritten.withColumn("row", F.col("row").withField("n_chars", n_chars))
+    return rewritten.select("row.*", "text").select(*(f"`{name}`" for name in docs.columns))
 
 
 def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
