@@ -100,9 +100,9 @@ def _bucket_leaders(sets: DataFrame) -> DataFrame:
     A bucket's leader is the member with most company over all its bands, so the one nearest a crowd's middle.
     """
     bands = sets.selectExpr("id", "explode(bands) AS band")
-    shared = bands.join(bands.groupBy("band").count().where("count > 1"), "band")
+    shared = bands.join(broadcast_if_small(bands.groupBy("band").count().where("count > 1")), "band")
     members = materialize(shared.select("band", "id", F.sum("count").over(Window.partitionBy("id")).alias("company")))
-    leaders = members.groupBy("band").agg(F.expr("max(struct(company, ~id AS inverse)) AS best"))
+    leaders = broadcast_if_small(members.groupBy("band").agg(F.expr("max(struct(company, ~id AS inverse)) AS best")))
     return members.join(leaders, "band").selectExpr("id", "~best.inverse AS leader", "best.company").distinct()
 
 
