@@ -16,6 +16,7 @@ import math
 import re
 import struct
 from collections.abc import Callable, Iterator
+from contextlib import closing
 from itertools import pairwise
 from operator import itemgetter
 
@@ -41,7 +42,8 @@ def encode(docs: DataFrame, model: PieceModel, text: str = "text", ids: str = "t
 
     @F.arrow_udf("array<int>")
     def piece_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        yield from map(Transducer(model).encode, batches)
+        with closing(Transducer(model)) as transducer:
+            yield from map(transducer.encode, batches)
 
     send_code_with_tasks()
     use_small_batches(docs.sparkSession)
@@ -137,6 +139,10 @@ class Transducer:
             end -= best[end][1]
         return b"".join(reversed(ids))
 
+    def close(self) -> None:
+        """Free the remembered paths now. They refer back to this object, so they would outlive the task."""
+        del self.grammar, self.paths
+
     def _normalise(self, text: bytes) -> bytes:
         if self.model.squeezes_spaces:
             text = re.sub(b"  +", b" ", text.strip(b" "))
