@@ -47,7 +47,8 @@ def encode(docs: DataFrame, model: PieceModel, text: str = "text", ids: str = "t
 
     send_code_with_tasks()
     use_small_batches(docs.sparkSession)
-    return docs.withColumn(ids, piece_ids(F.make_valid_utf8(text)))
+    # Spark would otherwise encode once more for each Python function that reads the ids, such as ``decode``.
+    return docs.withColumn(ids, piece_ids.asNondeterministic()(F.make_valid_utf8(text)))
 
 
 def decode(rows: DataFrame, model: PieceModel, ids: str = "token_ids", text: str = "text") -> DataFrame:

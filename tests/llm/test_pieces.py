@@ -77,6 +77,11 @@ def test_decoding_odd_ids(spark, model, library):
     assert [text for _, text in rows_of(decode(rows, model), "id", "text")] == [*map(library.decode, known), " ⁇ " * 3]
 
 
+def test_ids_that_are_both_kept_and_decoded_are_computed_once(spark, model):
+    both = decode(encode(documents(spark, [(1, "a")]), model), model)
+    assert both._jdf.queryExecution().optimizedPlan().toString().count("piece_ids(") == 1
+
+
 def test_only_empty_texts_and_no_texts(spark, model):
     assert rows_of(decode(encode(documents(spark, [(1, "")]), model), model)) == [(1, "", [])]
     assert decode(encode(documents(spark, []), model), model).collect() == []
