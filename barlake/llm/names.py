@@ -5,6 +5,9 @@ from typing import NamedTuple
 # Forms of address that announce a name.
 TITLES = "Mr Mrs Ms Miss Dr Prof Herr Frau Mme Mlle Sr Sra".split()
 
+# Words that end the name of a street.
+STREET_TYPES = "Avenue Boulevard Lane Road Street Terrace".split()
+
 # Common given names. Each list is of one script and gender, and a name is replaced by another of its list.
 GIVEN_NAMES = {
     ("Latin", "female"): """

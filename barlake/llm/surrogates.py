@@ -15,7 +15,7 @@ from string import digits
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from barlake.llm.names import FAMILY_NAME_STYLES, GIVEN_NAMES, LETTERS, TITLES
+from barlake.llm.names import FAMILY_NAME_STYLES, GIVEN_NAMES, LETTERS, STREET_TYPES, TITLES
 from barlake.sources.scratch import materialize, materialize_counted
 
 SECRET_SETTING = "spark.barlake.surrogates.secret"
@@ -30,7 +30,25 @@ _NUMBERS = {
     "card": r"\d{4}(?:[ -]?\d{4}){3}|3\d{3}[ -]?\d{6}[ -]?\d{5}",
     "national_id": r"\d{3}-\d\d-\d{4}",
     "phone": r"(?:\+?1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}|\+[1-9](?:[ .()-]{0,2}\d){7,14}",
+    "street_address": rf"[1-9]\d{{0,4}}(?: \p{{Lu}}\p{{Ll}}++){{1,3}}? (?:{'|'.join(STREET_TYPES)})",
 }
+# The countries that use each length of international bank account number (ISO 13616).
+_IBAN_COUNTRIES = {
+    15: "NO",
+    16: "BE",
+    18: "DK|FI|NL",
+    19: "SI",
+    20: "AT|EE|LT|LU",
+    21: "CH|HR|LI|LV",
+    22: "BG|DE|GB|IE",
+    24: "CZ|ES|RO|SE|SK",
+    25: "PT",
+    26: "IS|TR",
+    27: "FR|GR|IT",
+    28: "CY|HU|PL",
+    31: "MT",
+}
+_IBAN = "|".join(rf"(?:{codes})\d\d(?: ?[A-Z\d]){{{length - 4}}}" for length, codes in _IBAN_COUNTRIES.items())
 _MAILBOX = r"[\p{L}\p{N}._%+-]"
 _EMAIL = rf"(?<![._%+-]){_MAILBOX}++@(?:[\p{{L}}\p{{N}}-]++\.){{1,8}}\p{{L}}{{2,24}}"
 _SECRET = (
@@ -39,7 +57,7 @@ _SECRET = (
     r"""|(?<=["'])\p{XDigit}{32,}+(?=["'])"""
     r"|AKIA[0-9A-Z]{16}|gh[pousr]_\w{30,}+)"
 )
-_STRUCTURED = rf"{_EMAIL}|(?=[\d+(])(?:{'|'.join(_NUMBERS.values())}){_END}|{_SECRET}"
+_STRUCTURED = rf"{_EMAIL}|(?:(?=[\d+(])(?:{'|'.join(_NUMBERS.values())})|(?=[A-Z][A-Z]\d)(?:{_IBAN})){_END}|{_SECRET}"
 # Whatever matches _STRUCTURED has, or follows, one of these characters, which are much faster to look for.
 _STRUCTURED_HINT = "[0-9@_K\"']"
 
@@ -62,12 +80,12 @@ def session_secret(spark: SparkSession) -> str:
 def replace_personal_data(docs: DataFrame, secret: str) -> DataFrame:
     """Rewrite ``text``, and add or replace ``surrogates``: the ``kind``, ``start`` (from 1) and ``text`` of each.
 
-    It finds e-mail and IPv4 addresses, phone, card and US social security numbers, access tokens, and names that
-    follow a title or begin with a known given name. The parts of such a name are replaced throughout their
-    document, also where they stand alone.
+    It finds e-mail, IPv4 and street addresses, phone, card and US social security numbers, IBANs, access tokens, and
+    names that follow a title or begin with a known given name. The parts of such a name are replaced throughout
+    their document, also where they stand alone.
 
-    Surrogates keep the script, gender, layout and case of what they replace, and a card's Luhn checksum. Different
-    entities get different ones, and none is an entity of the corpus, except that given names swap among
+    Surrogates keep the script, gender, layout and case of what they replace, and pass the checksums that it passes.
+    Different entities get different ones, and none is an entity of the corpus, except that given names swap among
     themselves. They follow from the ``secret``, which must be kept private, like the query plans that use it.
 
     All rows and other columns are kept, repeated or not. A null text stays null and has no surrogates.
@@ -137,14 +155,15 @@ def _cut_at_mentions(docs: DataFrame) -> DataFrame:
 
 
 def _with_entities(mentions: DataFrame) -> DataFrame:
-    mention = F.col("mention")
-    shapes = {"email": ".+@.+", **_NUMBERS, "given_name": "|".join(_ALL_GIVEN_NAMES), "family_name": _NAME}
+    mention, names = F.col("mention"), {"given_name": "|".join(_ALL_GIVEN_NAMES), "family_name": _NAME}
+    shapes = {"email": ".+@.+", **_NUMBERS, "iban": _IBAN, **names}
     kinds = (F.when(mention.rlike(f"^(?:{shape})$"), kind) for kind, shape in shapes.items())
     entity = _by_kind(
         mention,
         email=F.lower(mention),
         card=_digits_of(mention),
         national_id=_digits_of(mention),
+        iban=F.translate(mention, " ", ""),
         phone=F.regexp_replace(F.regexp_replace(mention, r"[^+\d]", ""), r"^\+?1(?=\d{10}$)", ""),
         secret=F.when(mention.rlike(r"^\p{XDigit}+$"), F.lower(mention)).otherwise(mention),
     )
@@ -161,6 +180,8 @@ def _draw(key: str, width: int) -> Column:
         email=_scramble_between(widened, "^", r"\.[^.]+$"),
         ip_address=_ip_address(entity, any_length=width > 1),
         card=_card(entity),
+        iban=_iban(entity),
+        street_address=_street_address(entity, 2 + width),
         national_id=_scramble(entity, _alphabet),
         phone=_scramble_between(entity, r"^\+\d\d", "$"),
         given_name=_given_name(entity, key),
@@ -177,6 +198,7 @@ def _written_like(mention: Column, surrogate: Column) -> Column:
     )
     return _by_kind(
         surrogate,
+        iban=_weave(F.split(mention, r"\S"), F.split(surrogate, "")),
         **dict.fromkeys(["card", "national_id", "phone"], in_layout),
         **dict.fromkeys(["email", "secret"], F.array_join(cased, "")),
     )
@@ -253,6 +275,22 @@ def _card(number: Column) -> Column:
     return F.concat(body, F.pmod(luhn_sum(number) - luhn_sum(F.concat(body, F.lit("0"))), 10).cast("string"))
 
 
+def _iban(number: Column) -> Column:
+    """Keep the country, and give the new account the check digits that leave a remainder of 1 modulo 97."""
+    country, account = F.left(number, F.lit(2)), _scramble(F.substr(number, F.lit(5)), _alphabet)
+    characters = F.split(F.concat(account, country, F.lit("00")), "")
+    values = F.transform(characters, lambda character: F.conv(character, 36, 10).cast("int"))
+    remainder = F.aggregate(values, F.lit(0), lambda rest, n: (rest * F.when(n > 9, 100).otherwise(10) + n) % 97)
+    return F.format_string("%s%02d%s", country, 98 - remainder, account)
+
+
+def _street_address(address: Column, syllables: int) -> Column:
+    """A house number of as many digits, in an invented street of the same type."""
+    least = F.pow(10, F.instr(address, " ") - 2).cast("int")
+    number = least + _random_below(9 * least, -2)
+    return F.concat_ws(" ", number, _family_name(address, syllables), F.substring_index(address, " ", -1))
+
+
 def _given_name(name: Column, key: str) -> Column:
     """The next name in a keyed order of its list: never itself, and never the same for two names."""
     pairs = []

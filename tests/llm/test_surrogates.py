@@ -15,6 +15,7 @@ CLEAN = [
     "",
     "Version 1.2.3.4.5 of 2024-01-02 costs 12.50. Mary had a lamb.",
     "Titles without a name: Prof. Dr.",
+    "Part DE12 3456 lies 20 miles down the Road, by 3 Main Streets.",
     "a." * 100_000,
     prose(1, 100_000),
 ]
@@ -85,6 +86,20 @@ def test_names_keep_gender_script_and_coreference(result):
     assert re.fullmatch(r"[а-я]{4}@[а-я]{6}\.рф", mail)
 
 
+def test_accounts_pass_their_checksum_and_streets_keep_their_type(spark):
+    accounts = "Pay DE89 3704 0044 0532 0130 00 NOW, as DE89370400440532013000, not GB82 WEST 1234 5698 7654 32."
+    streets = "From 7 Old Quorn Road to 4410 Vantry Avenue and back to 7 Old Quorn Road."
+    paid, moved = sorted(replace_personal_data(documents(spark, enumerate([accounts, streets])), "secret").collect())
+    spaced, plain, british = (number.replace(" ", "") for number in surrogates(paid))
+    assert shape(paid.text) == shape(accounts)
+    assert (spaced, plain[:2], british[:2]) == (plain, "DE", "GB")
+    for number in (plain, british):
+        assert number not in accounts.replace(" ", "")
+        assert int("".join(str(int(character, 36)) for character in number[4:] + number[:4])) % 97 == 1
+    assert re.fullmatch(r"From ([1-9] [A-Z][a-z]+ Road) to [1-9]\d{3} [A-Z][a-z]+ Avenue and back to \1\.", moved.text)
+    assert not re.search("Quorn|Vantry", moved.text)
+
+
 def test_clean_texts_are_left_alone(result):
     assert [(row.text, row.surrogates) for row in result[len(TEXTS) : -2]] == [(text, []) for text in CLEAN]
 
