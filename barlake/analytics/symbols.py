@@ -12,7 +12,7 @@ from barlake.functions.bars import annualised
 from barlake.functions.dates import each_day_between, month_of
 from barlake.functions.windows import earlier, later, to_date, trailing
 from barlake.operators.calendar import on_trading_days
-from barlake.operators.features import with_bar_return, with_previous_bar
+from barlake.operators.features import with_bar_return
 from barlake.operators.series import map_batches, padded, series_by_symbol
 
 # The weight of the newest value in each exponential smoothing.
@@ -82,23 +82,28 @@ def risk_profiles(bars: DataFrame, tail_percent: int = 5) -> DataFrame:
     )
 
 
-def range_volatilities(bars: DataFrame) -> DataFrame:
+def range_volatilities(mended: DataFrame) -> DataFrame:
     """Daily volatility from the last 20 bars' ranges, and the mean true range of the last 14.
 
     The estimators of Parkinson (1980) and of Garman and Klass (1980) look only within each bar, so neither a
     Monday nor a split disturbs them. A bar whose prices contradict each other takes a place but is skipped.
+
+    The true range reaches back to the close before, so bars come from ``mended_closes``. A split between two bars
+    is then no range, a repaired bar is skipped, and ``atr_14`` is in the prices of its own day.
     """
     log_range = "IF(low > 0, pow(ln(high / low), 2), NULL)"
     is_consistent = "low > 0 AND open BETWEEN low AND high AND close BETWEEN low AND high"
-    terms = with_previous_bar(bars).selectExpr(
+    terms = mended.withColumns({"factor": F.expr("adj_close / close"), "before": earlier("adj_close")}).selectExpr(
         "symbol",
         "trade_date",
-        "greatest(high, prev_close) - least(low, prev_close) AS true_range",
+        "factor",
+        "IF(is_repaired, NULL, greatest(high * factor, before) - least(low * factor, before)) AS true_range",
         f"{log_range} / (4 * ln(2)) AS parkinson",
         f"IF({is_consistent}, {log_range} / 2 - (2 * ln(2) - 1) * pow(ln(close / open), 2), NULL) AS garman_klass",
     )
     estimates = (F.sqrt(F.avg(name).over(trailing(20))).alias(f"{name}_20d") for name in ("parkinson", "garman_klass"))
-    return terms.select("symbol", "trade_date", F.avg("true_range").over(trailing(14)).alias("atr_14"), *estimates)
+    mean_range = F.avg("true_range").over(trailing(14)) / F.col("factor")
+    return terms.select("symbol", "trade_date", mean_range.alias("atr_14"), *estimates)
 
 
 def monthly_liquidity(mended: DataFrame) -> DataFrame:

@@ -140,16 +140,19 @@ FROM marked GROUP BY ALL
 
 def range_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
     """Volatility from each bar's high and low, which needs no previous close, and the average true range."""
-    return range_volatilities(traded_bars(Tables(spark, data_dir).raw_bars))
+    tables = Tables(spark, data_dir)
+    return range_volatilities(mended_closes(traded_bars(tables.raw_bars), tables.corporate_actions))
 
 
-RANGE_VOLATILITY_SQL = f"""{WITH_LAYERS}, logs AS (
+RANGE_VOLATILITY_SQL = f"""{with_mended_bars("volume > 0")}, logs AS (
     SELECT *, ln(if(low > 0, high / low, NULL)) AS span,
-           ln(if(low > 0 AND least(open, close) >= low AND greatest(open, close) <= high, close / open, NULL)) AS body
-    FROM bars
+           lag(adj_close) OVER (PARTITION BY symbol ORDER BY trade_date) / factor AS prev_close,
+           greatest(high - low, abs(high - prev_close), abs(low - prev_close)) AS true_range,
+           ln(if(low > 0 AND least(open, price) >= low AND greatest(open, price) <= high, price / open, NULL)) AS body
+    FROM mended
 )
 SELECT symbol, trade_date,
-       avg(greatest(high - low, abs(high - prev_close), abs(low - prev_close))) OVER (w ROWS 13 PRECEDING) AS atr_14,
+       avg(true_range * factor) FILTER (NOT is_repaired) OVER (w ROWS 13 PRECEDING) / factor AS atr_14,
        sqrt(avg(span * span) OVER (w ROWS 19 PRECEDING) / ln(16)) AS parkinson_20d,
        sqrt(avg(span * span / 2 - (ln(4) - 1) * body * body) OVER (w ROWS 19 PRECEDING)) AS garman_klass_20d
 FROM logs WINDOW w AS (PARTITION BY symbol ORDER BY trade_date)

@@ -149,7 +149,8 @@ SELECT symbol, run_date, run_date, open, high, low, close, volume, CAST(ingested
 def with_mended_bars(condition: str) -> str:
     """``WITH_LAYERS`` and ``mended``: the clean bars that meet a condition, with slips repaired and ``adj_close``."""
     return f"""{WITH_LAYERS}, factored AS (
-    SELECT b.symbol, run_date AS trade_date, close, volume, coalesce(product(price_factor), 1) AS factor
+    SELECT b.symbol, run_date AS trade_date, open, high, low, close, volume,
+           coalesce(product(price_factor), 1) AS factor
     FROM current_rows b LEFT JOIN price_actions a ON a.symbol = b.symbol AND ex_date > run_date
     WHERE clean AND {condition} GROUP BY ALL
 ), steps AS (
@@ -157,7 +158,7 @@ def with_mended_bars(condition: str) -> str:
            lead(close * factor) OVER w / lag(close * factor) OVER w AS across
     FROM factored WINDOW w AS (PARTITION BY symbol ORDER BY trade_date)
 ), mended AS (
-    SELECT symbol, trade_date, volume,
+    SELECT symbol, trade_date, open, high, low, volume, factor,
            (tens <> 1 AND step / tens BETWEEN 0.75 AND 1.25 AND across BETWEEN 0.75 AND 1.25) IS TRUE AS is_repaired,
            close / if(is_repaired, tens, 1) AS price, price * factor AS adj_close
     FROM steps

@@ -7,6 +7,7 @@ import pytest
 
 from barlake.analytics.backtests import trend_following, value_at_risk_breaches
 from barlake.analytics.market import market_beta
+from barlake.analytics.symbols import range_volatilities
 from barlake.audits.drift import FEATURE_RANGES, monthly_drift
 from barlake.audits.landings import feed_conflicts
 from barlake.audits.prices import jump_causes, mended_closes
@@ -179,6 +180,14 @@ def test_a_trend_is_traded_from_the_bar_after_its_signal(spark):
     ]
 
 
+def test_neither_a_split_nor_a_slipped_decimal_point_is_a_true_range(spark):
+    closes = [80.0] * 5 + [800.0] + [80.0] * 4 + [40.0] * 10
+    rows = (landing("A", day(n), close, high=close * 1.01, low=close * 0.99) for n, close in enumerate(closes))
+    notices = frame(spark, "corporate_actions", [(1, "A", day(10), "split", 0.5)])
+    ranges = range_volatilities(mended_closes(traded_bars(landings(spark, *rows)), notices))
+    assert [mean for _, mean in rows_of(ranges, "trade_date", "atr_14")] == pytest.approx([1.6] * 10 + [0.8] * 10)
+
+
 def test_newest_bars_reach_back_past_dates_without_a_usable_one(spark):
     spoilt = [landing("A", day(number), None) for number in range(3, 20)]
     rows = landings(spark, *history("A", [1, 2, 3]), *spoilt, landing("B", day(19)))
