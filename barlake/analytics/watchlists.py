@@ -100,13 +100,17 @@ def _pairwise(values: np.ndarray, present: np.ndarray, wanted: np.ndarray, min_d
 
 
 def comovement(pairs: DataFrame, min_correlation: float = 0.6) -> DataFrame:
-    """Group the symbols of ``pair_correlations`` that move together, directly or through others."""
-    is_linked = f"coalesce(correlation >= {min_correlation}, false)"
-    pairs = materialize(pairs.selectExpr("symbol_a AS a", "symbol_b AS b", f"{is_linked} AS linked"))
-    roots = connected_components(pairs.where("linked")).withColumnRenamed("node", "symbol")
+    """Group the symbols of ``pair_correlations`` that move together, directly or through others.
+
+    Only links are stored. Any other pair just says that its symbols exist, which one edge of each to itself does.
+    """
+    link = "array(struct(symbol_a AS a, symbol_b AS b))"
+    loops = "array(struct(symbol_a AS a, symbol_a AS b), struct(symbol_b AS a, symbol_b AS b))"
+    edges = materialize(pairs.selectExpr(f"inline(IF(correlation >= {min_correlation}, {link}, {loops}))").distinct())
+    roots = connected_components(edges.where("a <> b")).withColumnRenamed("node", "symbol")
     sizes = roots.groupBy(F.col("root").alias("group_symbol")).agg(F.expr("count(*) AS followers"))
     return (
-        pairs.selectExpr("explode(array(a, b)) AS symbol", "linked")
+        edges.selectExpr("explode(array(a, b)) AS symbol", "a <> b AS linked")
         .groupBy("symbol")
         .agg(F.expr("count_if(linked) AS n_links"))
         .join(roots, "symbol", "left")
