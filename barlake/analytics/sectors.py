@@ -77,15 +77,21 @@ def quarterly_correlations(sector_days: DataFrame, min_days: int = 10) -> DataFr
 
 
 def relative_strength(bars: DataFrame, metadata: DataFrame) -> DataFrame:
-    """Each bar's 20-bar momentum against its sector that day: the median, and the share of peers below."""
+    """Each bar's 20-bar momentum against its sector that day: the median, and the share of peers below.
+
+    Frozen quotes can tie a large part of a sector. The sort spreads ties by symbol, and an aggregation finds
+    the position that they share.
+    """
     momentum = bars.select(
         "symbol", "trade_date", percent_change(F.col("close"), earlier("close", LOOKBACK_ROWS)).alias("roc_20d")
     ).where("roc_20d IS NOT NULL")
     peers = ["trade_date", "sector"]
-    ranked = with_position(with_sector(momentum, metadata).drop("market_cap_bucket"), peers, ["roc_20d"])
+    ranked = with_position(with_sector(momentum, metadata).drop("market_cap_bucket"), peers, ["roc_20d", "symbol"])
     medians = ranked.where(is_middle()).groupBy(*peers).agg(F.expr("avg(roc_20d) AS sector_median"))
-    below = F.min("position").over(Window.partitionBy("roc_20d", *peers)) - 1
-    return join_null_safe(ranked, broadcast_if_small(medians), peers).select(
+    values = ranked.groupBy(*peers, "roc_20d").agg(F.expr("min(position) AS tied_at"), F.expr("count(*) AS n_tied"))
+    tied = join_null_safe(ranked, broadcast_if_small(values.where("n_tied > 1")), [*peers, "roc_20d"], "left")
+    below = F.coalesce("tied_at", "position") - 1
+    return join_null_safe(tied, broadcast_if_small(medians), peers).select(
         "symbol",
         *peers,
         "roc_20d",

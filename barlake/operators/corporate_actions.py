@@ -88,15 +88,17 @@ def resolve_renames(landings: DataFrame, actions: DataFrame) -> DataFrame:
     """
     renames, chains = _renames(actions), _rename_chains(actions)
 
-    def with_final_symbol(rows: DataFrame) -> DataFrame:
-        return rows.join(chains, "symbol", "left").withColumn("final_symbol", F.expr("IF(renamed, target, symbol)"))
+    # Symbols in circles keep their own names as keys, so that they do not all meet on a null.
+    def with_company(rows: DataFrame) -> DataFrame:
+        return rows.join(chains, "symbol", "left").withColumn("company", F.coalesce("target", "symbol"))
 
     days = landings.select(*BAR_KEY).distinct()
-    histories = with_final_symbol(days).groupBy("final_symbol").agg(F.expr("count(DISTINCT run_date) AS days"))
+    histories = with_company(days).groupBy("company").agg(F.expr("count(DISTINCT run_date) AS days"))
     symbols = landings.select("symbol").union(renames.selectExpr("explode(array(symbol, new_symbol))")).distinct()
     return (
-        with_final_symbol(symbols)
-        .join(histories, "final_symbol", "left")
+        with_company(symbols)
+        .join(histories, "company", "left")
+        .withColumn("final_symbol", F.expr("IF(renamed, target, symbol)"))
         .selectExpr(
             "symbol",
             "final_symbol",

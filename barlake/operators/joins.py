@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barlake.sources.scratch import materialize_counted, sized_for_join
+from barlake.sources.scratch import broadcast_if_small, can_broadcast, materialize_counted, sized_for_join
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, key: list[str], how: str = "inner") -> DataFrame:
@@ -19,6 +19,21 @@ def hot_keys(rows: DataFrame, key: list[str], max_rows: int) -> DataFrame | None
     return sized_for_join(hot, n_keys) if n_keys else None
 
 
+def without_keys(rows: DataFrame, keys: DataFrame, n_keys: int, max_rows: int) -> DataFrame:
+    """The ``rows`` that have none of ``n_keys`` distinct ``keys``.
+
+    A few keys filter the scan. Many need a shuffle, which the rows of a key with more than ``max_rows`` do not
+    enter: such a key is looked up once, and its rows stay or go where they are read.
+    """
+    key, sized = keys.columns, sized_for_join(keys, n_keys)
+    hot = None if can_broadcast(n_keys) else hot_keys(rows, key, max_rows)
+    if hot is None:
+        return rows.join(sized, key, "left_anti")
+    staying = broadcast_if_small(hot.join(keys, key, "left_anti"))
+    ordinary = rows.join(hot, key, "left_anti").join(sized, key, "left_anti")
+    return ordinary.unionByName(rows.join(staying, key, "left_semi"))
+
+
 def join_salted(rows: DataFrame, uses: DataFrame, key: str, max_uses: int) -> DataFrame:
     """The inner join on ``key``, for when one key can have very many ``uses`` but only a few ``rows``.
 

@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from barlake.functions.bars import is_clean, is_tradable, landing_time
 from barlake.functions.dates import iso_text
+from barlake.operators.joins import join_null_safe
 from barlake.schemas import QUOTE
-from barlake.sources.scratch import can_broadcast, materialize_counted, sized_for_join
+from barlake.sources.scratch import broadcast_if_small, can_broadcast, materialize_counted, sized_for_join
 
 BAR_KEY = ["symbol", "run_date"]
 
@@ -22,7 +23,7 @@ LANDING_KEY = [*BAR_KEY, "ingested_at"]
 # A symbol counts as polled beyond this many landings, which would be forty years of daily bars.
 POLLED_ABOVE = 10_000
 
-# The most polled symbols that are named in a filter. With more of them, all symbols are treated as polled.
+# The most polled symbols that are named in a filter. More of them are picked out by a join.
 MAX_NAMED_SYMBOLS = 1000
 
 
@@ -47,8 +48,12 @@ def split_polled(landings: DataFrame, above: int | None = None) -> tuple[DataFra
     This runs a job that counts the landings per symbol, reading no other column.
     """
     limit = POLLED_ABOVE if above is None else above
-    busy = landings.groupBy("symbol").count().where(f"count > {limit}").take(MAX_NAMED_SYMBOLS + 1)
-    is_polled = F.col("symbol").isin([row.symbol for row in busy]) if len(busy) <= MAX_NAMED_SYMBOLS else F.lit(True)
+    busy = landings.groupBy("symbol").count().where(f"count > {limit}").select("symbol")
+    names = [row.symbol for row in busy.take(MAX_NAMED_SYMBOLS + 1)]
+    if len(names) > MAX_NAMED_SYMBOLS:
+        busy = broadcast_if_small(busy)
+        return join_null_safe(landings, busy, ["symbol"], "anti"), join_null_safe(landings, busy, ["symbol"], "semi")
+    is_polled = F.col("symbol").isin(names)
     return landings.where(~is_polled.eqNullSafe(True)), landings.where(is_polled)
 
 

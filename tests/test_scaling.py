@@ -10,12 +10,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from barlake.analytics import watchlists
+from barlake.analytics.sectors import relative_strength
 from barlake.audits.versions import as_of, bar_versions
 from barlake.functions.windows import preceding, with_earlier_extremes
 from barlake.operators import landings as landing_operators
 from barlake.operators.graphs import connected_components, follow_chains
-from barlake.operators.joins import join_salted
-from barlake.operators.landings import current_histories, current_rows, traded_bars
+from barlake.operators.joins import join_salted, without_keys
+from barlake.operators.landings import current_histories, current_rows, split_polled, traded_bars
 from barlake.operators.ranking import with_position
 from barlake.operators.rolling import rolling_metrics
 from barlake.operators.sectors import sector_days
@@ -23,7 +24,7 @@ from barlake.operators.staging import staged_bars
 from barlake.queries import audits, market
 from barlake.session import default_setting
 from barlake.sources import scratch
-from tests.support import MON, assert_same_rows, landing, landings, rows_of, run_sql
+from tests.support import MON, assert_same_rows, bars_from_returns, frame, landing, landings, rows_of, run_sql
 
 
 def plan_of(rows, capsys):
@@ -67,6 +68,33 @@ def test_histories_hold_the_current_rows_of_polled_and_nameless_symbols(spark, o
     assert_same_rows(current_histories(rows), current_rows(rows))
 
 
+def test_ordinary_symbols_stay_ordinary_however_many_are_polled(spark, monkeypatch):
+    monkeypatch.setattr(landing_operators, "MAX_NAMED_SYMBOLS", 2)
+    ordinary, polled = split_polled(landings(spark, *(landing(symbol, MON) for symbol in "AABBCCDE")), above=1)
+    assert rows_of(ordinary, "symbol") == [("D",), ("E",)]
+    assert polled.count() == 6
+
+
+@pytest.mark.parametrize("first_key", [0, 1], ids=["hot key goes", "hot key stays"])
+def test_a_hot_key_is_filtered_where_it_is_read(spark, monkeypatch, first_key):
+    monkeypatch.setattr(scratch, "MAX_BROADCAST_ROWS", 10)
+    rows = spark.range(900, numPartitions=6).selectExpr("IF(id % 3 = 0, 0, id) AS key", "id")
+    keys = spark.range(first_key, 500).toDF("key")
+    kept = without_keys(rows, keys, keys.count(), max_rows=30)
+    assert_same_rows(kept, rows.where(f"key NOT BETWEEN {first_key} AND 499"))
+    tasks = {task for key, task in kept.select("key", F.spark_partition_id()).collect() if key == 0}
+    assert len(tasks) == 6 * first_key
+
+
+@pytest.mark.parametrize("broadcast_limit", [0, 1000])
+def test_frozen_quotes_share_one_strength(spark, monkeypatch, broadcast_limit):
+    monkeypatch.setattr(scratch, "MAX_BROADCAST_ROWS", broadcast_limit)
+    returns = np.zeros((401, 20))
+    returns[:3, 0] = -0.2, -0.1, 0.1
+    strengths = relative_strength(bars_from_returns(spark, returns), frame(spark, "symbol_metadata", []))
+    assert rows_of(strengths.groupBy("strength").count()) == [(0.0, 1), (1 / 400, 1), (2 / 400, 398), (1.0, 1)]
+
+
 @pytest.mark.parametrize("name", ["duplicate_bar_keys", "landing_delay_by_symbol", "missing_symbols"])
 def test_audits_of_polled_symbols(spark, odd_dir, polled, name):
     expected = run_sql(odd_dir, getattr(audits, f"{name.upper()}_SQL"))
