@@ -4,6 +4,10 @@ Each stage takes a session, the documents that the stage before it kept, and the
 last return the columns of the documents.
 """
 
+import argparse
+import logging
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,10 +16,14 @@ from barlake.llm.decontamination import drop_contaminated
 from barlake.llm.minhash_dedup import drop_near_duplicates
 from barlake.llm.piece_model import read_piece_model
 from barlake.llm.pieces import encode
-from barlake.llm.surrogates import replace_personal_data, session_secret
+from barlake.llm.surrogates import SECRET_SETTING, replace_personal_data, session_secret
 from barlake.llm.toxicity import fit_toxicity
+from barlake.session import build_session
+from barlake.sources.files import folder_entries
 from barlake.sources.scratch import scratch_path
 
+log = logging.getLogger(__name__)
+
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what a model learned from the folder's ``labels`` rejects. Without both kinds of label, nothing goes."""
@@ -58,8 +66,42 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's ``documents``, storing each result as Parquet in the shared folder."""
-    docs, folder = read_table(spark, sf_dir, "documents"), scratch_path(spark, "corpus")
+    return run_into(spark, sf_dir, scratch_path(spark, "corpus"))
+
+
+def run_into(spark: SparkSession, corpus_dir: str, folder: str) -> DataFrame:
+    """Like ``run``, but into a ``folder`` that lets a stopped job go on after its last finished stage.
+
+    Each attempt at a stage writes a new subfolder of ``<folder>/<stage>``, so nothing is ever deleted. Finished
+    stages are taken as they are: a changed corpus or secret needs a new folder.
+    """
+    docs = read_table(spark, corpus_dir, "documents")
     for name, stage in STAGES:
-        stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
-        docs = spark.read.parquet(f"{folder}/{name}")
+        path = _finished_attempt(spark, f"{folder}/{name}")
+        if path is None:
+            path = f"{folder}/{name}/{uuid.uuid4().hex}"
+            stage(spark, docs, corpus_dir).write.parquet(path)
+        docs = spark.read.parquet(path)
+        log.info("The result of %s is in %s", name, path)
     return docs
+
+
+def _finished_attempt(spark: SparkSession, stage_folder: str) -> str | None:
+    attempts = (f"{stage_folder}/{name}" for name in sorted(folder_entries(spark, stage_folder)))
+    return next((path for path in attempts if "_SUCCESS" in folder_entries(spark, path)), None)
+
+
+def main(arguments: list[str] | None = None) -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--corpus", required=True, help="the folder of the tables documents, labels and benchmark")
+    parser.add_argument("--output", required=True, help="the folder for each stage's result; name it again to resume")
+    options = parser.parse_args(arguments)
+    logging.basicConfig(level=logging.INFO)
+    spark = build_session("corpus-pipeline")
+    if not spark.conf.get(SECRET_SETTING, None):
+        parser.error(f"set {SECRET_SETTING} to a private value, from which the surrogates follow")
+    log.info("Encoded %d documents", run_into(spark, options.corpus, options.output).count())
+
+
+if __name__ == "__main__":
+    main()
