@@ -48,5 +48,33 @@ def test_every_stage_takes_effect(spark, tmp_path):
     assert private.startswith("Write to ") and "@" in private and MAIL not in private
 
 
+def test_a_stopped_job_goes_on_after_its_last_finished_stage(spark, tmp_path, monkeypatch):
+    started = []
+
+    def stage(name, condition):
+        def keep(spark, docs, corpus_dir):
+            started.append(name)
+            return docs.where(condition)
+
+        return name, keep
+
+    corpus, output = write_corpus(tmp_path, [(i, prose(i)) for i in range(4)]), str(tmp_path / "output")
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [stage("first", "doc_id > 0"), stage("second", "int(text) > 0")])
+    with pytest.raises(Exception, match="CAST_INVALID_INPUT"):
+        corpus_pipeline.run_into(spark, corpus, output)
+    corpus_pipeline.STAGES[1] = stage("second", "doc_id < 3")
+    for _ in range(2):
+        assert rows_of(corpus_pipeline.run_into(spark, corpus, output), "doc_id") == [(1,), (2,)]
+    assert started == ["first", "second", "second"]
+
+
+def test_the_command_refuses_the_published_secret(spark, monkeypatch, capsys):
+    monkeypatch.setattr(corpus_pipeline, "build_session", lambda name: spark)
+    spark.conf.unset(SECRET_SETTING)
+    with pytest.raises(SystemExit):
+        corpus_pipeline.main(["--corpus", "unread", "--output", "unwritten"])
+    assert SECRET_SETTING in capsys.readouterr().err
+
+
 def test_an_empty_corpus(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(tmp_path)).count() == 0
