@@ -7,8 +7,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from barlake.operators.joins import look_up
 from barlake.operators.series import map_batches
-from barlake.sources.scratch import broadcast_if_small, materialize, materialize_counted
+from barlake.sources.scratch import materialize, materialize_counted
 
 
 def follow_chains(links: DataFrame) -> DataFrame:
@@ -78,8 +79,8 @@ def _least_neighbours(edges: DataFrame) -> DataFrame:
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Move the lower end of each edge down to that end's least neighbour."""
-    lower = broadcast_if_small(_least_neighbours(edges).withColumnRenamed("node", "root"))
-    return edges.join(lower, "root", "left").selectExpr("node", "coalesce(least, root) AS root").distinct()
+    lower = _least_neighbours(edges).withColumnRenamed("node", "root")
+    return look_up(edges, lower, ["root"], "left").selectExpr("node", "coalesce(least, root) AS root").distinct()
 
 
 def _small_star(edges: DataFrame) -> DataFrame:

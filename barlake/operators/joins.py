@@ -3,13 +3,17 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barlake.sources.scratch import broadcast_if_small, can_broadcast, materialize_counted, sized_for_join
+from barlake.sources.scratch import can_broadcast, materialize_counted, sized_for_join
+
+# A key with more rows is hot. So many of the hottest are set apart, so no other holds more than one in so many rows.
+MAX_ROWS_PER_KEY = 100_000
+MAX_HOT_KEYS = 10_000
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, key: list[str], how: str = "inner") -> DataFrame:
     """Join on ``key`` with null equal to null, keeping the left side's key columns."""
     renamed = {name: f"_right_{name}" for name in key}
-    condition = F.expr(" AND ".join(f"{name} <=> {other}" for name, other in renamed.items()))
+    condition = F.expr(" AND ".join(f"`{name}` <=> `{other}`" for name, other in renamed.items()))
     return left.join(right.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 
@@ -19,19 +23,51 @@ def hot_keys(rows: DataFrame, key: list[str], max_rows: int) -> DataFrame | None
     return sized_for_join(hot, n_keys) if n_keys else None
 
 
+def look_up(
+    rows: DataFrame, table: DataFrame, key: list[str], how: str = "inner", counted_in: str | None = None
+) -> DataFrame:
+    """Join a narrow ``table`` by broadcast if a count shows it to be small, and else as ``join_skewed`` does.
+
+    ``counted_in`` names a column of the table with each key's number of ``rows``, which saves counting them.
+    """
+    table, n_entries = materialize_counted(table)
+    sized = sized_for_join(table, n_entries)
+    if can_broadcast(n_entries):
+        return rows.join(sized, key, how)
+    if counted_in is None:
+        return join_skewed(rows, sized, key, how)
+    return _join_apart(rows, sized, table.select(*key, F.col(counted_in).alias("count")), MAX_ROWS_PER_KEY, how)
+
+
+def join_skewed(rows: DataFrame, table: DataFrame, key: list[str], how: str = "inner") -> DataFrame:
+    """An inner or any left join of ``rows``, of which any share may have one key, with a few entries per key.
+
+    The rows of a hot key, which may be null, enter no shuffle: its entries are broadcast to where they lie.
+    """
+    return _join_apart(rows, table, rows.groupBy(*key).count(), MAX_ROWS_PER_KEY, how)
+
+
 def without_keys(rows: DataFrame, keys: DataFrame, n_keys: int, max_rows: int) -> DataFrame:
     """The ``rows`` that have none of ``n_keys`` distinct ``keys``.
 
     A few keys filter the scan. Many need a shuffle, which the rows of a key with more than ``max_rows`` do not
     enter: such a key is looked up once, and its rows stay or go where they are read.
     """
-    key, sized = keys.columns, sized_for_join(keys, n_keys)
-    hot = None if can_broadcast(n_keys) else hot_keys(rows, key, max_rows)
-    if hot is None:
-        return rows.join(sized, key, "left_anti")
-    staying = broadcast_if_small(hot.join(keys, key, "left_anti"))
-    ordinary = rows.join(hot, key, "left_anti").join(sized, key, "left_anti")
-    return ordinary.unionByName(rows.join(staying, key, "left_semi"))
+    sized = sized_for_join(keys, n_keys)
+    if can_broadcast(n_keys):
+        return rows.join(sized, keys.columns, "left_anti")
+    return _join_apart(rows, sized, rows.groupBy(*keys.columns).count(), max_rows, "left_anti")
+
+
+def _join_apart(rows: DataFrame, table: DataFrame, counts: DataFrame, max_rows: int, how: str) -> DataFrame:
+    key = counts.drop("count").columns
+    hottest = counts.where(F.col("count") > max_rows).orderBy(F.desc("count")).limit(MAX_HOT_KEYS)
+    hot, n_hot = materialize_counted(hottest.drop("count"))
+    if not n_hot:
+        return rows.join(table, key, how)
+    ordinary = join_null_safe(rows, F.broadcast(hot), key, "left_anti").join(table, key, how)
+    hot_rows, hot_entries = (join_null_safe(side, F.broadcast(hot), key, "left_semi") for side in (rows, table))
+    return ordinary.unionByName(hot_rows.join(F.broadcast(hot_entries), key, how))
 
 
 def join_salted(rows: DataFrame, uses: DataFrame, key: str, max_uses: int) -> DataFrame:

@@ -13,9 +13,10 @@ from barlake.analytics import watchlists
 from barlake.analytics.sectors import relative_strength
 from barlake.audits.versions import as_of, bar_versions
 from barlake.functions.windows import preceding, with_earlier_extremes
+from barlake.operators import joins
 from barlake.operators import landings as landing_operators
 from barlake.operators.graphs import connected_components, follow_chains
-from barlake.operators.joins import join_salted, without_keys
+from barlake.operators.joins import join_salted, look_up, without_keys
 from barlake.operators.landings import current_histories, current_rows, split_polled, traded_bars
 from barlake.operators.ranking import with_position
 from barlake.operators.rolling import rolling_metrics
@@ -86,6 +87,19 @@ def test_a_hot_key_is_filtered_where_it_is_read(spark, monkeypatch, first_key):
     assert len(tasks) == 6 * first_key
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_the_hottest_keys_stay_where_they_are_read_and_no_row_is_lost(spark, monkeypatch, how):
+    monkeypatch.setattr(scratch, "MAX_BROADCAST_ROWS", 10)
+    monkeypatch.setattr(joins, "MAX_ROWS_PER_KEY", 3)
+    monkeypatch.setattr(joins, "MAX_HOT_KEYS", 2)
+    rows = spark.range(900, numPartitions=6).selectExpr("array(0, NULL, id DIV 15)[int(id % 3)] AS key", "id")
+    table = spark.range(80).selectExpr("id % 40 AS key", "id AS entry")
+    joined = look_up(rows, table, ["key"], how)
+    assert rows_of(joined) == rows_of(rows.join(table, "key", how))
+    placed = set(joined.select("key", F.spark_partition_id()).collect())
+    assert all(sum(key == hot for key, _ in placed) in (0, 6) for hot in (0, None))
+
+
 @pytest.mark.parametrize("broadcast_limit", [0, 1000])
 def test_frozen_quotes_share_one_strength(spark, monkeypatch, broadcast_limit):
     monkeypatch.setattr(scratch, "MAX_BROADCAST_ROWS", broadcast_limit)
