@@ -14,7 +14,7 @@ NORMAL, UNKNOWN, CONTROL, USER_DEFINED, UNUSED, BYTE = range(1, 7)
 _UNIGRAM, _BPE = 1, 2
 
 # The format's field numbers: of the model, of a piece, of the trainer's settings and of the normaliser's.
-_PIECE, _TRAINER, _NORMALISER = 1, 2, 3
+_PIECE, _TRAINER, _NORMALISER, _DENORMALISER = 1, 2, 3, 5
 _TEXT, _SCORE, _KIND = 1, 2, 3
 _MODEL_TYPE, _SPACE_AS_SUFFIX, _BYTE_FALLBACK, _UNKNOWN_SURFACE = 3, 24, 35, 44
 _CHARACTER_MAP, _DUMMY_PREFIX, _REMOVE_EXTRA_SPACES, _ESCAPE_SPACES = 2, 3, 4, 5
@@ -28,17 +28,19 @@ class PieceModel:
     scores: list[float]
     kinds: list[int]
     is_bpe: bool
+    has_byte_fallback: bool
+    character_map: bytes
     adds_space: bool
     squeezes_spaces: bool
     unknown_surface: bytes
 
 
 def read_piece_model(path: str | None = None) -> PieceModel:
-    """Read a unigram or BPE model with byte fallback; by default ``DEFAULT_MODEL`` in ``$TOKENIZER_DIR``.
+    """Read a unigram or BPE model; by default ``DEFAULT_MODEL`` in ``$TOKENIZER_DIR``.
 
     Only this process needs the file. A model with a feature that would be encoded wrongly is refused.
     """
-    pieces, settings = [], {_TRAINER: {}, _NORMALISER: {}}
+    pieces, settings = [], {_TRAINER: {}, _NORMALISER: {}, _DENORMALISER: {}}
     for number, message in _fields(Path(path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL)).read_bytes()):
         if number == _PIECE:
             pieces.append(dict(_fields(message)))
@@ -48,9 +50,8 @@ def read_piece_model(path: str | None = None) -> PieceModel:
     kinds = [piece.get(_KIND, NORMAL) for piece in pieces]
     unsupported = {
         "a type other than unigram or BPE": trainer.get(_MODEL_TYPE, _UNIGRAM) not in (_UNIGRAM, _BPE),
-        "no byte fallback": not trainer.get(_BYTE_FALLBACK),
-        "a character map": normaliser.get(_CHARACTER_MAP),
-        "user-defined or unused pieces": USER_DEFINED in kinds or UNUSED in kinds,
+        "unused pieces": UNUSED in kinds,
+        "rules for rewriting decoded text": settings[_DENORMALISER].get(_CHARACTER_MAP),
         "spaces as suffixes or unescaped": trainer.get(_SPACE_AS_SUFFIX) or not normaliser.get(_ESCAPE_SPACES, 1),
     }
     if found := [feature for feature, present in unsupported.items() if present]:
@@ -60,6 +61,8 @@ def read_piece_model(path: str | None = None) -> PieceModel:
         scores=[struct.unpack("<f", piece.get(_SCORE, bytes(4)))[0] for piece in pieces],
         kinds=kinds,
         is_bpe=trainer.get(_MODEL_TYPE) == _BPE,
+        has_byte_fallback=bool(trainer.get(_BYTE_FALLBACK)),
+        character_map=normaliser.get(_CHARACTER_MAP, b""),
         adds_space=bool(normaliser.get(_DUMMY_PREFIX, 1)),
         squeezes_spaces=bool(normaliser.get(_REMOVE_EXTRA_SPACES, 1)),
         unknown_surface=trainer.get(_UNKNOWN_SURFACE, " ⁇ ".encode()),

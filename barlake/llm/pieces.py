@@ -2,8 +2,9 @@
 
 Three machines are composed with the text, each only as far as the text leads:
 
-* The normaliser rewrites spaces and adds the leading one.
-* The lexicon has an arc for each piece, and for any other character an arc that puts out its bytes.
+* The normaliser applies the model's character map, rewrites spaces and adds the leading one.
+* The lexicon has an arc for each piece, and for any other character an arc that puts out its bytes, or the
+  unknown id if the model has no byte fallback.
 * The grammar's state is the last piece. In a unigram model anything may follow, and arcs weigh minus their
   score. A BPE model's scores are merge priorities, which do not add up. There the step to a piece weighs
   infinity unless merging would leave the two side by side, and the only finite path is the BPE encoding
@@ -27,11 +28,14 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barlake.llm.piece_model import BYTE, CONTROL, NORMAL, SPACE_MARK, PieceModel
+from barlake.llm.character_map import CharacterMap, longest_of
+from barlake.llm.piece_model import BYTE, CONTROL, NORMAL, SPACE_MARK, UNKNOWN, USER_DEFINED, PieceModel
 from barlake.llm.texts import Ragged, offsets_of, text_bytes, use_small_batches
 from barlake.operators.series import send_code_with_tasks
 
 _MAX_REMEMBERED = 400_000
+# In a unigram model, a user-defined piece scores this for each byte after its first, and so beats learned pieces.
+_USER_DEFINED_BONUS = 0.1
 
 
 def encode(docs: DataFrame, model: PieceModel, text: str = "text", ids: str = "token_ids") -> DataFrame:
@@ -52,7 +56,7 @@ def encode(docs: DataFrame, model: PieceModel, text: str = "text", ids: str = "t
 
 
 def decode(rows: DataFrame, model: PieceModel, ids: str = "token_ids", text: str = "text") -> DataFrame:
-    """Add or replace the column ``text``: the inverse of ``encode``, except that U+2581 comes back as a space.
+    """Add or replace the column ``text``: what was encoded, as normalised. U+2581 comes back as a space.
 
     Null gives null. Control ids give nothing, null and unknown ids the model's mark for unknown text, and bytes
     that make no character U+FFFD.
@@ -86,20 +90,26 @@ class Transducer:
     def __init__(self, model: PieceModel):
         self.model = model
         self.lexicon = ahocorasick.Automaton()
-        self.scores, self.byte_ids = {}, {}
+        self.scores, self.byte_ids, self.frozen_ids = {}, {}, {}
         for number, (text, score, kind) in enumerate(zip(model.texts, model.scores, model.kinds)):
-            if kind == NORMAL:
-                piece = text.replace(SPACE_MARK, " ")
-                self.scores[piece] = score
+            piece = text.replace(SPACE_MARK, " ")
+            if kind == USER_DEFINED and model.is_bpe:
+                self.frozen_ids[piece] = _packed(number)
+            elif kind in (NORMAL, USER_DEFINED):
+                self.scores[piece] = score = score if kind == NORMAL else _USER_DEFINED_BONUS * (len(text.encode()) - 1)
                 self.lexicon.add_word(piece, (piece, len(piece), 1.0 if model.is_bpe else -score, _packed(number)))
             elif kind == BYTE:
                 self.byte_ids[_byte_of(text)] = _packed(number)
         self.lexicon.make_automaton()
         self.alphabet = {piece for piece in self.scores if len(piece) == 1}
         self.fallback_weight = 1.0 if model.is_bpe else 10 - min(self.scores.values())
-        self.is_cut = _cuts_between_bytes(self.scores)
+        self.unknown_id = model.kinds.index(UNKNOWN)
+        user_defined = (text for text, kind in zip(model.texts, model.kinds) if kind == USER_DEFINED)
+        self.character_map = CharacterMap(model.character_map, user_defined) if model.character_map else None
+        self.frozen = re.compile(f"({longest_of(self.frozen_ids)})")
+        self.is_cut = _cuts_between_bytes([*self.scores, *self.frozen_ids])
         self.grammar = _Memo(self._step_weight)
-        self.paths = _Memo(self.shortest_path)
+        self.paths = _Memo(self._path_through_frozen if self.frozen_ids else self.shortest_path)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """All paths meet where no arc passes, so the stretches between are searched singly, and each only once."""
@@ -112,9 +122,11 @@ class Transducer:
         stretches = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
         coded = stretches.dictionary_encode()
         paths = list(map(self.paths.__getitem__, coded.dictionary.to_numpy(zero_copy_only=False)))
-        ids = _concatenated(pa.array(paths, pa.large_binary()).take(coded.indices))
-        offsets = (ids.offsets[np.searchsorted(cuts, starts)] // 4).astype(np.int32)
-        return pa.ListArray.from_arrays(offsets, ids.values.view("<i4"), mask=texts.is_null())
+        packed = _concatenated(pa.array(paths, pa.large_binary()).take(coded.indices))
+        ids = Ragged(packed.values.view("<i4"), packed.offsets[np.searchsorted(cuts, starts)] // 4)
+        if not self.model.has_byte_fallback:
+            ids = _once_per_run(ids, self.unknown_id)
+        return pa.ListArray.from_arrays(ids.offsets.astype(np.int32), ids.values, mask=texts.is_null())
 
     def shortest_path(self, text: str) -> bytes:
         """Relax the arcs in order of their ends, keeping one state for each place.
@@ -144,10 +156,18 @@ class Transducer:
         """Free the remembered paths now. They refer back to this object, so they would outlive the task."""
         del self.grammar, self.paths
 
+    def _path_through_frozen(self, text: str) -> bytes:
+        """A BPE model takes its user-defined pieces first, from the left, and merges them with nothing."""
+        return b"".join(self.frozen_ids.get(part) or self.shortest_path(part) for part in self.frozen.split(text))
+
     def _normalise(self, text: bytes) -> bytes:
+        if not text:
+            return text
+        if self.character_map:
+            text = self.character_map.rewrite(text)
         if self.model.squeezes_spaces:
             text = re.sub(b"  +", b" ", text.strip(b" "))
-        if text and self.model.adds_space:
+        if self.model.adds_space:
             text = b" " + text
         text = text.replace(SPACE_MARK.encode(), b" ")
         return text.rstrip(b" ") if self.model.squeezes_spaces else text
@@ -155,7 +175,12 @@ class Transducer:
     def _fallback_arcs(self, text: str) -> Iterator[tuple[int, tuple]]:
         for end, character in enumerate(text):
             if character not in self.alphabet:
-                yield end, (character, 1, self.fallback_weight, b"".join(map(self.byte_ids.get, character.encode())))
+                yield end, (character, 1, self.fallback_weight, self._fallback_ids(character))
+
+    def _fallback_ids(self, character: str) -> bytes:
+        if self.model.has_byte_fallback:
+            return b"".join(map(self.byte_ids.get, character.encode()))
+        return _packed(self.unknown_id)
 
     def _step_weight(self, pair: tuple[str, str]) -> float:
         if not self.model.is_bpe:
@@ -170,7 +195,14 @@ class Transducer:
         return 0.0 if symbols == [piece for piece in pair if piece] else math.inf
 
 
-def _cuts_between_bytes(pieces: dict[str, float]) -> np.ndarray:
+def _once_per_run(ids: Ragged, repeatable: int) -> Ragged:
+    repeats = np.zeros(len(ids.values) + 1, bool)
+    repeats[1:-1] = (ids.values[1:] == repeatable) & (ids.values[:-1] == repeatable)
+    repeats[ids.offsets] = False
+    return ids.where(~repeats[:-1])
+
+
+def _cuts_between_bytes(pieces: list[str]) -> np.ndarray:
     """For each two bytes, whether a character starts at the second and no piece holds both."""
     spelled = np.frombuffer(b"\xff".join(piece.encode() for piece in pieces), np.uint8)
     is_cut = np.ones((256, 256), bool)
@@ -184,7 +216,7 @@ class _Speller:
 
     def __init__(self, model: PieceModel):
         def surface(text: str, kind: int) -> bytes:
-            if kind == NORMAL:
+            if kind in (NORMAL, USER_DEFINED):
                 return text.replace(SPACE_MARK, " ").encode()
             return bytes([_byte_of(text)]) if kind == BYTE else b"" if kind == CONTROL else model.unknown_surface
 

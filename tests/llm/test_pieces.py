@@ -6,14 +6,25 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from sentencepiece import SentencePieceProcessor
-
-from barlake.llm.piece_model import BYTE, CONTROL, DEFAULT_MODEL, NORMAL, UNKNOWN, read_piece_model
+from sentencepiece import SentencePieceNormalizer, SentencePieceProcessor
+
+from barlake.llm.character_map import CharacterMap
+from barlake.llm.piece_model import (
+    BYTE,
+    CONTROL,
+    DEFAULT_MODEL,
+    NORMAL,
+    UNKNOWN,
+    UNUSED,
+    USER_DEFINED,
+    read_piece_model,
+)
 from barlake.llm.pieces import Transducer, decode, encode
 from tests.llm.support import documents, prose, table
 from tests.support import rows_of
 
 ODD_TEXTS = ["", " ", "  two  spaces  ", " " * 75, "\n\t\r\0", "<s> <0x41>", "日本語 𝔘 🙂 ﬁ é", "-" * 99, "a" * 50_000]
+UNIGRAMS = {"▁": -3.1, "a": -2.2, "b": -2.45, "c": -4.7, "ab": -3.3, "bc": -3.05, "▁a": -2.9, "abc": -9, "cab": -4.1}
 
 
 @pytest.fixture(scope="module")
@@ -31,17 +42,41 @@ def random_texts(alphabet):
     return ["".join(chance.choices(chance.sample(alphabet, 4), k=chance.randrange(60))) for _ in range(3000)]
 
 
-def write_model(path, pieces, byte_fallback=True):
-    """A made-up unigram model that squeezes spaces."""
+def field(number, body):
+    return bytes([number << 3 | 2, len(body)]) + body
+
+
+def pieces_of(kind, texts):
+    scored = ((text.encode(), struct.pack("<BfBB", 0x15, UNIGRAMS.get(text, 0), 0x18, kind)) for text in texts)
+    return b"".join(field(1, field(1, text) + rest) for text, rest in scored)
+
+
+def unigram_model(byte_fallback=True):
+    """A made-up model that squeezes spaces."""
+    spelled = pieces_of(BYTE, (f"<0x{byte:02X}>" for byte in range(256) if byte_fallback))
+    pieces = pieces_of(UNKNOWN, ["<unk>"]) + pieces_of(CONTROL, ["<s>"]) + spelled + pieces_of(NORMAL, UNIGRAMS)
+    return pieces + field(2, bytes([0x98, 2, byte_fallback]))
+
+
+def bpe_model():
+    return Path(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL).read_bytes()
+
+
+def normaliser(rules, squeezes=True):
+    settings = {"add_dummy_prefix": True, "escape_whitespaces": True, "remove_extra_whitespaces": squeezes}
+    return SentencePieceNormalizer(rule_name=rules, **settings).serialized_model_proto()
+
 
-    def field(number, body):
-        return bytes([number << 3 | 2, len(body)]) + body
+def write_model(folder, *parts):
+    """Protocol buffers merge when they are written one after the other."""
+    (folder / "test.model").write_bytes(b"".join(parts))
+    return str(folder / "test.model")
 
-    fixed = [("<unk>", 0, UNKNOWN), ("<s>", 0, CONTROL), *((f"<0x{byte:02X}>", 0, BYTE) for byte in range(256))]
-    entries = [*fixed, *((text, score, NORMAL) for text, score in pieces.items())]
-    listed = (field(1, text.encode()) + struct.pack("<BfBB", 0x15, score, 0x18, kind) for text, score, kind in entries)
-    path.write_bytes(b"".join(field(1, entry) for entry in listed) + field(2, bytes([0x98, 2, byte_fallback])))
-    return str(path)
+
+def assert_encoded_like_the_library(path, texts):
+    found = Transducer(read_piece_model(path)).encode(pa.array(texts)).to_pylist()
+    expected = SentencePieceProcessor(model_file=path).encode(texts)
+    assert next((case for case in zip(texts, found, expected, strict=True) if case[1] != case[2]), None) is None
 
 
 def test_ids_equal_the_library_and_decode_to_the_text(spark, model, library):
@@ -57,17 +92,44 @@ def test_shortest_paths_are_the_merges_of_a_bpe_model(model, library, sample_dir
     assert Transducer(model).encode(pa.array(texts)).to_pylist() == library.encode(texts)
 
 
-def test_shortest_paths_are_the_likeliest_of_a_unigram_model(tmp_path):
-    pieces = {"▁": -3.1, "a": -2.2, "b": -2.45, "c": -4.7, "ab": -3.3, "bc": -3.05, "▁a": -2.9, "abc": -9, "cab": -4.1}
-    path = write_model(tmp_path / "unigram.model", pieces)
-    texts = random_texts("abc  é")
-    found = Transducer(read_piece_model(path)).encode(pa.array(texts))
-    assert found.to_pylist() == SentencePieceProcessor(model_file=path).encode(texts)
+@pytest.mark.parametrize("byte_fallback", [True, False])
+def test_shortest_paths_are_the_likeliest_of_a_unigram_model(tmp_path, byte_fallback):
+    assert_encoded_like_the_library(write_model(tmp_path, unigram_model(byte_fallback)), random_texts("abc  é語"))
+
+
+@pytest.mark.parametrize("rules", ["nmt_nfkc", "nfkc_cf"])
+def test_a_character_map_rewrites_every_character_like_the_library(tmp_path, rules):
+    text = "".join(chr(point) for point in range(0x30000) if not 0xD800 <= point < 0xE000)
+    stored = read_piece_model(write_model(tmp_path, unigram_model(), normaliser(rules))).character_map
+    spaces_stay = {"add_dummy_prefix": False, "escape_whitespaces": False, "remove_extra_whitespaces": False}
+    expected = SentencePieceNormalizer(rule_name=rules, **spaces_stay).normalize(text)
+    assert CharacterMap(stored).rewrite(text.encode()) == expected.encode()
+
+
+@pytest.mark.parametrize(("rules", "squeezes"), [("nmt_nfkc", True), ("nmt_nfkc", False), ("nfkc_cf", True)])
+def test_texts_are_normalised_by_the_rules_of_the_model(tmp_path, rules, squeezes):
+    texts = ODD_TEXTS + random_texts(" ▁\t\x01\xa0\u3000¨aeE\u0301\u0302\u0323ﬁ①ｶﾞ\u1100\u1161\u11a8Ж\ufdfa")
+    assert_encoded_like_the_library(write_model(tmp_path, bpe_model(), normaliser(rules, squeezes)), ["\x01", *texts])
+
+
+@pytest.mark.parametrize("base", [bpe_model, unigram_model])
+def test_user_defined_pieces_are_neither_normalised_nor_parted(tmp_path, base):
+    added = ["<Mask>", "<Mask>b", "ＡＢ", "▁<eod>", "\n\n\t"]
+    path = write_model(tmp_path, base(), pieces_of(USER_DEFINED, added), normaliser("nmt_nfkc_cf"))
+    assert_encoded_like_the_library(path, random_texts([*added, *"abc <>Ａ\n", "<eod>", "Mask"]))
+
+
+def test_a_normalising_model_without_byte_fallback_decodes_like_the_library(spark, tmp_path):
+    path = write_model(tmp_path, unigram_model(False), pieces_of(USER_DEFINED, ["<Mask>"]), normaliser("nmt_nfkc_cf"))
+    model, library = read_piece_model(path), SentencePieceProcessor(model_file=path)
+    texts = [*ODD_TEXTS, "ＡＢ\tC <Mask> 語語 a"]
+    found = rows_of(decode(encode(documents(spark, enumerate(texts)), model), model), "doc_id", "token_ids", "text")
+    assert found == [(number, ids, library.decode(ids)) for number, ids in enumerate(library.encode(texts))]
 
 
 def test_a_model_that_would_be_encoded_wrongly_is_refused(tmp_path):
-    with pytest.raises(ValueError, match="no byte fallback"):
-        read_piece_model(write_model(tmp_path / "plain.model", {"a": -1.0}, byte_fallback=False))
+    with pytest.raises(ValueError, match="unused pieces"):
+        read_piece_model(write_model(tmp_path, unigram_model(), pieces_of(UNUSED, ["ca"])))
 
 
 def test_decoding_odd_ids(spark, model, library):
