@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 
 from barlake.llm.cgk import walks_for
 from barlake.llm.corpus import by_row_key, without_row_keys
-from barlake.llm.texts import Ragged, bare_words, map_texts, offsets_of
+from barlake.llm.texts import Ragged, bare_words, map_texts, of_each_text, offsets_of
 from barlake.sources.scratch import materialize
 
 # The items that one pass over the documents looks for. Their index is some tens of megabytes.
@@ -63,21 +63,37 @@ def benchmark_matches(
     or repeated, and other columns are ignored. Documents are never shuffled: they are read once for each
     ``block_bytes`` of the benchmark.
     """
-    texts = docs.selectExpr("CAST(doc_id AS BIGINT) AS doc_id", "text")
+    return _matches(docs, _blocks(benchmark, block_bytes), tolerance)
+
+
+def drop_contaminated(
+    docs: DataFrame, benchmark: DataFrame, tolerance: Tolerance = Tolerance(), block_bytes: int = BLOCK_BYTES
+) -> DataFrame:
+    """The rows that contain no item of the benchmark, with all their columns.
+
+    The first block of the benchmark filters them where they are read. Only the matches of any others are joined.
+    """
+    first, *others = _blocks(benchmark, block_bytes)
+    if others:
+        docs = without_row_keys(docs, _matches(by_row_key(docs), others, tolerance))
+    verdict = of_each_text(docs.sparkSession, _ItemIndex(first.toArrow(), tolerance).screen, "is_clean boolean")
+    return docs.where(verdict["is_clean"])
+
+
+def _blocks(benchmark: DataFrame, block_bytes: int) -> list[DataFrame]:
     items = materialize(benchmark.selectExpr("CAST(item_id AS BIGINT) AS item_id", "text").distinct())
     n_blocks = items.selectExpr("coalesce(sum(octet_length(text)), 0)").first()[0] // block_bytes + 1
+    return [items.where(f"pmod(xxhash64(item_id, text), {n_blocks}) = {number}") for number in range(n_blocks)]
 
-    def search(number: int) -> DataFrame:
-        block = items.where(f"pmod(xxhash64(item_id, text), {n_blocks}) = {number}").toArrow()
-        matches = map_texts(texts, _ItemIndex(block, tolerance).search, _MATCH_COLUMNS)
-        return materialize(matches) if n_blocks > 1 else matches
 
-    return reduce(DataFrame.union, map(search, range(n_blocks)))
+def _matches(docs: DataFrame, blocks: list[DataFrame], tolerance: Tolerance) -> DataFrame:
+    texts = docs.selectExpr("CAST(doc_id AS BIGINT) AS doc_id", "text")
 
+    def search(block: DataFrame) -> DataFrame:
+        matches = map_texts(texts, _ItemIndex(block.toArrow(), tolerance).search, _MATCH_COLUMNS)
+        return materialize(matches) if len(blocks) > 1 else matches
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, tolerance: Tolerance = Tolerance()) -> DataFrame:
-    """The rows that contain no item of the benchmark, with all their columns."""
-    return without_row_keys(docs, benchmark_matches(by_row_key(docs), benchmark, tolerance))
+    return reduce(DataFrame.union, map(search, blocks))
 
 
 class _Segment(NamedTuple):
@@ -137,6 +153,14 @@ class _ItemIndex:
         rows, items, *figures = np.array(matches, np.int32).reshape(-1, 6).T
         return docs["doc_id"].take(rows), self.ids.take(items), *figures
 
+    def screen(self, texts: pa.Array) -> list[np.ndarray]:
+        """One column: whether each text is free of all items. A text's first match settles that."""
+        words, is_clean = bare_words(texts).hashes(), np.ones(len(texts), bool)
+        for (row, item), beginnings in self._proposals(words).items():
+            if is_clean[row] and self._verify(words.row(row), self.words.row(item).tolist(), beginnings):
+                is_clean[row] = False
+        return [is_clean]
+
     def _proposals(self, words: Ragged) -> dict[tuple[int, int], set[int]]:
         """For a row and an item, the words of the row at which the item may begin."""
         # Filler after each text lets windows run past its end, as those of a shortened passage do.

@@ -14,7 +14,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barlake.llm.texts import Ragged, map_texts, slices, use_small_batches
+from barlake.llm.texts import Ragged, map_texts, of_each_text, slices, use_small_batches
 from barlake.operators.series import map_batches
 from barlake.sources.scratch import materialize
 
@@ -80,11 +80,10 @@ def sum_weights(rows: DataFrame, *weights: Weights, max_keys: int = MAX_KEYS_IN_
     def sum_heads(piece: pa.RecordBatch) -> Iterator:
         yield from piece.select(carried_names).columns
         for keys_of, head, has_tail in lookups:
-            known, columns = head.value
             keys = keys_of(piece["text"])
-            places = known.get_indexer(keys.values)
-            yield from (keys.reduce(np.add, column[places]) for column in columns)
-            yield keys.where((places < 0) & has_tail).to_arrow()
+            sums, unknown = _sum_head(head, keys)
+            yield from sums
+            yield keys.where(unknown & has_tail).to_arrow()
 
     fields = [carried.toDDL()]
     for number, weight in enumerate(weights):
@@ -96,6 +95,22 @@ def sum_weights(rows: DataFrame, *weights: Weights, max_keys: int = MAX_KEYS_IN_
     return sums.select(*carried_names, *names)
 
 
+def sums_in_place(weights: Weights, max_keys: int = MAX_KEYS_IN_MEMORY) -> Column | None:
+    """The sums of ``sum_weights`` as a struct that needs no join; ``None`` if the table has over ``max_keys``."""
+    if weights.table.count() > max_keys:
+        return None
+    keys_of, (head, _) = weights.keys_of, _split(weights, max_keys)
+    schema = ", ".join(f"{name} double" for name in weights.names)
+    return of_each_text(weights.table.sparkSession, lambda texts: _sum_head(head, keys_of(texts))[0], schema)
+
+
+def _sum_head(head: Broadcast, keys: Ragged) -> tuple[list[np.ndarray], np.ndarray]:
+    """Each weight's sum for each row, and which of the keys the head lacks."""
+    known, columns = head.value
+    places = known.get_indexer(keys.values)
+    return [keys.reduce(np.add, column[places]) for column in columns], places < 0
+
+
 def _split(weights: Weights, max_keys: int) -> tuple[Broadcast, DataFrame | None]:
     """The broadcast head of a table, whose last weights are zeros for unknown keys, and the rest if any."""
     level = F.expr("floor(4 * log2(1 + uses))")

@@ -10,12 +10,13 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from barlake.operators.groups import run_bounds
-from barlake.operators.series import map_batches
+from barlake.operators.series import map_batches, send_code_with_tasks
 from barlake.session import set_default
 
 # The working arrays of a slice are some tens of times its size. A longer text is a slice of its own.
@@ -168,3 +169,21 @@ def map_texts(rows: DataFrame, function: Callable[[pa.RecordBatch], Iterable], s
             yield pa.record_batch(list(function(piece)), schema=output)
 
     return map_batches(rows, apply, schema)
+
+
+def of_each_text(spark: SparkSession, function: Callable[[pa.Array], Iterable], schema: str) -> Column:
+    """A struct of ``schema`` for each ``text``, whose fields ``function`` returns for a slice of texts.
+
+    Rows can be filtered by it where they are read, and none of their other columns passes through Python.
+    """
+    fields = StructType.fromDDL(schema)
+    output = to_arrow_schema(fields)
+
+    @F.arrow_udf(fields)
+    def text_figures(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for piece in slices(pa.record_batch({"text": texts}) for texts in batches):
+            yield pa.record_batch(list(function(piece["text"])), schema=output).to_struct_array()
+
+    send_code_with_tasks()
+    use_small_batches(spark)
+    return text_figures("text")

@@ -20,8 +20,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barlake.llm.corpus import by_row_key, without_row_keys
-from barlake.llm.tallies import Weights, count_keys, sum_weights
+from barlake.llm.tallies import MAX_KEYS_IN_MEMORY, Weights, count_keys, sum_weights, sums_in_place
 from barlake.llm.texts import Ragged, bare_words, map_texts, shingle_sets
+from barlake.operators.joins import look_up
 from barlake.sources.scratch import broadcast_if_small, materialize
 
 REJECT_FROM = 0.7
@@ -42,24 +43,40 @@ class ToxicityModel:
     log_ratios: DataFrame
     slope: float = 0.0
     intercept: float = 0.0
+    max_broadcast_keys: int = MAX_KEYS_IN_MEMORY
 
     def margins(self, rows: DataFrame) -> DataFrame:
         """Replace ``text`` by its ``margin``."""
-        sums = sum_weights(rows, Weights(partial(_backoff_keys, self.markers), self.log_ratios))
-        margin = F.expr(f"log_ratio / (n_words + {_NEUTRAL_WORDS})")
-        return sums.withColumn("margin", margin).drop("log_ratio", "n_words")
+        sums = sum_weights(rows, self._weights, max_keys=self.max_broadcast_keys)
+        return sums.withColumn("margin", _margin(sums)).drop("log_ratio", "n_words")
 
     def score(self, docs: DataFrame) -> DataFrame:
         """For each row ``doc_id``, ``margin`` and ``score``, the probability that its whole text is toxic.
 
         A null or blank text has the margin 0. Ids may be null or repeated, and other columns are ignored.
         """
-        log_odds = F.col("margin") * self.slope + self.intercept
-        return self.margins(docs.select("doc_id", "text")).withColumn("score", 1 / (1 + F.exp(-log_odds)))
+        return self.margins(docs.select("doc_id", "text")).withColumn("score", self._probability(F.col("margin")))
 
     def drop_toxic(self, docs: DataFrame, reject_from: float = REJECT_FROM) -> DataFrame:
-        """The rows that score below ``reject_from``, with all their columns."""
-        return without_row_keys(docs, self.score(by_row_key(docs)).where(F.col("score") >= reject_from))
+        """The rows that score below ``reject_from``, with all their columns.
+
+        They are read once and never shuffled, however many go. Only a model too large to broadcast needs joins.
+        """
+        sums = sums_in_place(self._weights, self.max_broadcast_keys)
+        if sums is None:
+            return without_row_keys(docs, self.score(by_row_key(docs)).where(F.col("score") >= reject_from))
+        return docs.where(self._probability(_margin(sums)) < reject_from)
+
+    @property
+    def _weights(self) -> Weights:
+        return Weights(partial(_backoff_keys, self.markers), self.log_ratios)
+
+    def _probability(self, margin: Column) -> Column:
+        return 1 / (1 + F.exp(-(margin * self.slope + self.intercept)))
+
+
+def _margin(sums: DataFrame | Column) -> Column:
+    return sums["log_ratio"] / (sums["n_words"] + _NEUTRAL_WORDS)
 
 
 def fit_toxicity(
@@ -103,8 +120,8 @@ def _examples(docs: DataFrame, labels: DataFrame) -> DataFrame:
     verdicts = labels.where("toxic IN (0, 1)").groupBy("doc_id").agg(F.expr("max(toxic) = 1 AS label"))
     labelled = docs.select("doc_id", "text").join(broadcast_if_small(verdicts), "doc_id").drop("doc_id")
     texts = materialize(map_texts(labelled, with_family, "text string, label boolean, family bigint"))
-    families = broadcast_if_small(texts.groupBy("family", "label").count().where("count > 1"))
-    return texts.join(families, ["family", "label"], "left").selectExpr(
+    families = texts.groupBy("family", "label").count().where("count > 1")
+    return look_up(texts, families, ["family", "label"], "left", counted_in="count").selectExpr(
         "text", "double(label) / coalesce(count, 1) AS toxic", "double(NOT label) / coalesce(count, 1) AS ordinary"
     )
 

@@ -43,5 +43,13 @@ def least_reachable(ids, links):
     return least
 
 
+def plan_of(rows):
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
 def runs_python(rows):
-    return bool(re.search("Python|Pandas|Arrow", rows._jdf.queryExecution().executedPlan().toString()))
+    return bool(re.search("Python|Pandas|Arrow", plan_of(rows)))
+
+
+def filters_in_place(rows):
+    return "Join" not in plan_of(rows) and plan_of(rows).count("text_figures(") == 1

@@ -4,7 +4,7 @@ import pyarrow as pa
 import pytest
 
 from barlake.llm.decontamination import benchmark_matches, closest_passage, drop_contaminated
-from tests.llm.support import documents, edited, prose, table
+from tests.llm.support import documents, edited, filters_in_place, prose, table
 from tests.support import rows_of
 
 
@@ -74,6 +74,15 @@ def test_places_of_matches_among_odd_rows(spark, block_bytes):
     ]
 
 
+@pytest.mark.parametrize(("block_bytes", "in_place"), [(10**6, True), (400, False)])
+def test_dropping_heeds_every_block_of_the_benchmark(spark, block_bytes, in_place):
+    items = benchmark(spark, [(seed, prose(seed, 20)) for seed in range(8)])
+    docs = documents(spark, [(seed, prose(seed, 150_000 if seed % 5 == 0 else 50)) for seed in range(12)], ["is_clean"])
+    kept = drop_contaminated(docs, items, block_bytes=block_bytes)
+    assert filters_in_place(kept) == in_place
+    assert rows_of(kept, "doc_id", "is_clean") == [(seed, "extra") for seed in range(8, 12)]
+
+
 def test_dropping_and_empty_tables(spark):
     items = benchmark(spark, [(1, prose(1, 20))])
     docs = documents(spark, [(1, prose(1)), (1, prose(2)), (None, prose(1)), (None, None)])

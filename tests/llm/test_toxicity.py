@@ -1,6 +1,7 @@
 import math
 import random
 from collections import Counter
+from dataclasses import replace
 from itertools import pairwise
 
 import pyarrow as pa
@@ -8,7 +9,7 @@ import pytest
 
 from barlake.llm.queries import toxicity_scores
 from barlake.llm.toxicity import fit_toxicity
-from tests.llm.support import documents, edited, prose, table
+from tests.llm.support import documents, edited, filters_in_place, prose, table
 from tests.support import rows_of
 
 # Made-up insults.
@@ -41,9 +42,11 @@ def test_new_texts_are_told_apart_despite_a_copied_campaign(spark, model):
     assert [0.7 <= score <= 1 for _, score in scores] == [True] * len(toxic) + [False] * len(ordinary)
 
 
-def test_dropping_tells_rows_with_one_id_apart(spark, model):
+@pytest.mark.parametrize(("max_keys", "in_place"), [(10**6, True), (3, False)])
+def test_dropping_tells_rows_with_one_id_apart(spark, model, max_keys, in_place):
     rows = [(1, abusive(1)), (1, prose(1)), (None, abusive(2)), (None, None), (2, prose(2)), (2, prose(2))]
-    kept = model.drop_toxic(documents(spark, rows, ["rejected"]))
+    kept = replace(model, max_broadcast_keys=max_keys).drop_toxic(documents(spark, rows, ["rejected"]))
+    assert filters_in_place(kept) == in_place
     assert rows_of(kept) == [(1, prose(1), "extra"), *[(2, prose(2), "extra")] * 2, (None, None, "extra")]
 
 
