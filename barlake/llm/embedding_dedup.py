@@ -20,10 +20,11 @@ from barlake.llm.texts import use_small_batches
 from barlake.llm.tiles import deal_tiles, sides
 from barlake.operators.graphs import connected_components, spanning_stars
 from barlake.operators.groups import map_groups
+from barlake.operators.joins import join_skewed, look_up
 from barlake.operators.ranking import with_position
 from barlake.operators.series import flat_values, map_batches
 from barlake.session import run_together
-from barlake.sources.scratch import broadcast_if_small, materialize
+from barlake.sources.scratch import materialize
 
 _SIGNATURE_BITS = 62
 # Real vectors fill the sphere unevenly, so a pair is asked to share a few more bits than even ones would need.
@@ -166,13 +167,13 @@ def _count_in_crowds(members: DataFrame, min_cosine: float, block_rows: int) ->
     dot = "aggregate(zip_with(vector, centre, (x, y) -> x / norm * y), 0D, (total, term) -> total + term)"
     near_centre = f"{dot} > reach * {math.cos(math.acos(min_cosine) / 2) + 1e-9}D"
     placed = materialize(
-        members.join(materialize(centres), "group").selectExpr(
+        join_skewed(members, materialize(centres), ["group"]).selectExpr(
             "`group`", "id", "vector", "norm", f"NOT {near_centre} AS probe", f"1D / {block_rows} AS load"
         )
     )
     core = placed.where("NOT probe").select("group", "id")
-    core_sizes = broadcast_if_small(core.groupBy("group").count())
-    within_core = core.join(core_sizes, "group").selectExpr("id", "count - 1 AS n_links")
+    core_sizes = core.groupBy("group").count()
+    within_core = look_up(core, core_sizes, ["group"], counted_in="count").selectExpr("id", "count - 1 AS n_links")
 
     def count_tile(tile: pa.RecordBatch) -> Iterable:
         left, right = sides(tile)

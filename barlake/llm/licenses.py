@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barlake.llm.license_templates import default_templates
+from barlake.operators.joins import join_skewed, look_up
 from barlake.sources.scratch import broadcast_if_small, materialize, materialize_counted
 
 UNRECOGNISED = "NOASSERTION"
@@ -48,8 +49,9 @@ def scan_licenses(files: DataFrame, templates: DataFrame | None = None, min_cosi
         )
     )
     passages = listed.select("row_id", F.explode("passages").alias("text")).withColumn("id", F.xxhash64("text"))
-    nearest = broadcast_if_small(_nearest_templates(passages.select("id", "text").distinct(), templates, min_cosine))
-    stated = passages.select("row_id", "id").join(nearest, "id").groupBy("row_id").agg(F.min("match").alias("match"))
+    nearest = _nearest_templates(passages.select("id", "text").distinct(), templates, min_cosine)
+    matched = look_up(passages.select("row_id", "id"), nearest, ["id"])
+    stated = matched.groupBy("row_id").agg(F.min("match").alias("match"))
     unrecognised = f"struct(0D AS rank, '{UNRECOGNISED}' AS license, double(NULL) AS cosine)"
     scanned = materialize(
         listed.drop("passages")
@@ -58,7 +60,7 @@ def scan_licenses(files: DataFrame, templates: DataFrame | None = None, min_cosi
     )
     own = "IF(match IS NULL, NULL, struct(match, row.path))"
     return (
-        scanned.join(materialize(_inherited(scanned)), ["repo", "directory"], "left")
+        join_skewed(scanned, materialize(_inherited(scanned)), ["repo", "directory"], "left")
         .withColumn("governing", F.expr(f"coalesce({own}, above)"))
         .selectExpr(
             "row.*",
@@ -136,11 +138,9 @@ def _inherited(files: DataFrame) -> DataFrame:
     licensed = files.where("is_license_file").groupBy("repo", F.col("directory").alias("ancestor"))
     terms = materialize(licensed.agg(F.expr("min(struct(match, row.path)) AS above")))
     ancestors = "explode(transform(sequence(0, array_size(directory)), depth -> slice(directory, 1, depth)))"
+    lineages = files.select("repo", "directory").distinct().withColumn("ancestor", F.expr(ancestors))
     return (
-        files.select("repo", "directory")
-        .distinct()
-        .withColumn("ancestor", F.expr(ancestors))
-        .join(terms, ["repo", "ancestor"])
+        join_skewed(lineages, terms, ["repo", "ancestor"])
         .groupBy("repo", "directory")
         .agg(F.expr("max_by(above, size(ancestor)) AS above"))
     )

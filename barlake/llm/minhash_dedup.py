@@ -20,6 +20,7 @@ from barlake.llm.texts import Ragged, map_texts, mix, shingle_sets
 from barlake.llm.tiles import deal_tiles, sides
 from barlake.operators.graphs import connected_components
 from barlake.operators.groups import map_groups
+from barlake.operators.joins import look_up
 from barlake.sources.scratch import broadcast_if_small, materialize
 
 
@@ -56,8 +57,8 @@ def near_duplicates(
     linkable = sketched.where("id IS NOT NULL AND n_shingles > 0")
     alike = (F.first(name).alias(name) for name in ("n_shingles", "bands", "sketch"))
     sets = materialize(linkable.groupBy("digest").agg(F.min("id").alias("id"), *alike, F.count("*").alias("copies")))
-    copied = sets.where("copies > 1").selectExpr("digest", "id AS b")
-    copies = linkable.selectExpr("digest", "id AS a").join(copied, "digest").select("a", "b")
+    copied = sets.where("copies > 1").selectExpr("digest", "id AS b", "copies")
+    copies = look_up(linkable.selectExpr("digest", "id AS a"), copied, ["digest"], counted_in="copies").select("a", "b")
 
     led = materialize(_bucket_leaders(sets))
     candidates = materialize(texts.join(broadcast_if_small(led.select("id").distinct()), "id", "left_semi"))
@@ -100,10 +101,11 @@ def _bucket_leaders(sets: DataFrame) -> DataFrame:
     A bucket's leader is the member with most company over all its bands, so the one nearest a crowd's middle.
     """
     bands = sets.selectExpr("id", "explode(bands) AS band")
-    shared = bands.join(broadcast_if_small(bands.groupBy("band").count().where("count > 1")), "band")
+    shared = look_up(bands, bands.groupBy("band").count().where("count > 1"), ["band"], counted_in="count")
     members = materialize(shared.select("band", "id", F.sum("count").over(Window.partitionBy("id")).alias("company")))
-    leaders = broadcast_if_small(members.groupBy("band").agg(F.expr("max(struct(company, ~id AS inverse)) AS best")))
-    return members.join(leaders, "band").selectExpr("id", "~best.inverse AS leader", "best.company").distinct()
+    best = F.expr("max(struct(company, ~id AS inverse)) AS best")
+    led = look_up(members, members.groupBy("band").agg(best, F.count("*").alias("size")), ["band"], counted_in="size")
+    return led.selectExpr("id", "~best.inverse AS leader", "best.company").distinct()
 
 
 def _around_best_leaders(led: DataFrame) -> DataFrame:
@@ -114,7 +116,8 @@ def _around_best_leaders(led: DataFrame) -> DataFrame:
 
 def _unsettled(led: DataFrame, follows: DataFrame) -> DataFrame:
     """Groups that cover all buckets, whose probes are the members not yet known to be linked with the leader."""
-    labelled = led.join(follows.toDF("id", "label"), "id", "left").join(follows.toDF("leader", "top"), "leader", "left")
+    topped = look_up(led, follows.toDF("leader", "top"), ["leader"], "left")
+    labelled = topped.join(follows.toDF("id", "label"), "id", "left")
     return labelled.selectExpr(
         "coalesce(top, leader) AS `group`", "id", "coalesce(label, id) <> coalesce(top, leader) AS probe"
     ).distinct()

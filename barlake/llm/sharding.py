@@ -9,6 +9,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from barlake.operators.joins import look_up
 from barlake.sources.scratch import broadcast_if_small, materialize
 
 
@@ -42,8 +43,8 @@ def balanced_shards(
         groups = placed.groupBy("group").agg(
             F.min("start").alias("first"), F.sum("size").alias("whole"), F.count("*").alias("n_rows")
         )
-        small = broadcast_if_small(groups.where(f"n_rows > 1 AND whole <= {largest}"))
-        placed = placed.join(small, "group", "left").withColumns(
+        small = groups.where(f"n_rows > 1 AND whole <= {largest}")
+        placed = look_up(placed, small, ["group"], "left").withColumns(
             {"start": F.coalesce("first", "start"), "size": F.coalesce("whole", "size")}
         )
     share = f"CAST(2 * start + size AS DECIMAL(25)) * {n_shards} DIV {2 * max(total, 1)}"

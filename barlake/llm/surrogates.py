@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from barlake.llm.names import FAMILY_NAME_STYLES, GIVEN_NAMES, LETTERS, STREET_TYPES, TITLES
+from barlake.operators.joins import join_skewed
 from barlake.sources.scratch import materialize, materialize_counted
 
 SECRET_SETTING = "spark.barlake.surrogates.secret"
@@ -97,8 +98,9 @@ def replace_personal_data(docs: DataFrame, secret: str) -> DataFrame:
     has_mention = (has_structured | text.rlike(_PERSON)).eqNullSafe(True)
     cut = materialize(_cut_at_mentions(packed.where(has_mention)))
     placed = "transform(mentions, (found, i) -> struct(i AS place, length(gaps[i]) AS gap, found AS mention))"
-    mentions = _with_entities(cut.selectExpr("row_id", f"inline({placed})"))
-    chosen = mentions.join(assign_surrogates(mentions.select("kind", "entity").distinct(), secret), ["kind", "entity"])
+    mentions = materialize(_with_entities(cut.selectExpr("row_id", f"inline({placed})")))
+    assigned = assign_surrogates(mentions.select("kind", "entity").distinct(), secret)
+    chosen = join_skewed(mentions, assigned, ["kind", "entity"])
     end = F.sum(F.col("gap") + F.length("text")).over(Window.partitionBy("row_id").orderBy("place"))
     surrogates = (
         chosen.withColumn("text", _written_like(F.col("mention"), F.col("surrogate")))

@@ -5,7 +5,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barlake.sources.scratch import broadcast_if_small
+from barlake.operators.joins import look_up
 
 
 def deal_tiles(members: DataFrame) -> DataFrame:
@@ -20,7 +20,7 @@ def deal_tiles(members: DataFrame) -> DataFrame:
         F.expr("ceil(sum(IF(probe, 0, load))) AS other_blocks"),
         F.expr("count(*) > 1 AND bool_or(probe) AS has_work"),
     )
-    seats = members.join(broadcast_if_small(blocks.where("has_work")), "group").selectExpr(
+    seats = look_up(members, blocks.where("has_work"), ["group"]).selectExpr(
         "*",
         "IF(probe, pmod(xxhash64(id), probe_blocks), probe_blocks + pmod(xxhash64(id), other_blocks)) AS block",
         "explode(sequence(0, probe_blocks + IF(probe, other_blocks, 0) - 1)) AS opposite",

@@ -25,9 +25,10 @@ from pyspark.sql.types import StructType
 from barlake.llm.capture_index import BLOCK_LINES, PLACE, write_index
 from barlake.llm.task_files import RangeReader, create, new_name
 from barlake.llm.texts import use_small_batches
+from barlake.operators.joins import join_skewed, look_up
 from barlake.operators.series import map_batches
 from barlake.sources.files import absolute
-from barlake.sources.scratch import broadcast_if_small, materialize
+from barlake.sources.scratch import materialize
 
 # The size at which the standard recommends starting another file.
 FILE_BYTES = 10**9
@@ -77,7 +78,7 @@ def write_archive(
     written = materialize(map_batches(_with_originals(pages, min_revisit_bytes), write_files, _WRITTEN))
     responses, revisits = written.where("NOT is_revisit"), written.where("is_revisit")
     originals = materialize(responses.groupBy("digest").agg(F.min("record").alias("original")))
-    captures = revisits.join(originals, "digest").unionByName(responses, allowMissingColumns=True)
+    captures = join_skewed(revisits, originals, ["digest"]).unionByName(responses, allowMissingColumns=True)
     write_index(captures.drop("is_revisit"), folder, f"{moment:%Y%m%d%H%M%S}", block_lines)
 
 
@@ -102,13 +103,9 @@ def _with_originals(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
     payloads = pages.selectExpr(
         "CAST(page_id AS BIGINT) AS page_id", "make_valid_utf8(url) AS url", "binary(coalesce(html, '')) AS payload"
     ).selectExpr("*", "unhex(sha1(payload)) AS sha1", "struct(page_id IS NULL AS unnamed, page_id, url) AS page")
-    repeated = (
-        payloads.where(F.length("payload") >= min_revisit_bytes)
-        .groupBy("sha1")
-        .agg(F.min("page").alias("original"), F.count("*").alias("copies"))
-        .where("copies > 1")
-    )
-    return payloads.join(broadcast_if_small(repeated), "sha1", "left").selectExpr(
+    original = F.min(F.when(F.length("payload") >= min_revisit_bytes, F.col("page"))).alias("original")
+    repeated = payloads.groupBy("sha1").agg(original, F.count("*").alias("copies")).where("copies > 1")
+    return look_up(payloads, repeated, ["sha1"], "left", counted_in="copies").selectExpr(
         "page_id", "url", "payload", "IF(original <=> page, NULL, original) AS original"
     )
 
