@@ -3,8 +3,11 @@
 A pass sorts all vectors by the signs of random projections, read as one number, and compares each with the
 window of vectors that follow it. The links are the union of what the passes verify.
 
-A crowd of near copies can overflow any window. Its members are therefore only connected by the passes, and
-their links with each other are counted exactly afterwards, without listing them.
+The number of passes assumes that vectors with the same leading signs are compared. In a dense region such a run
+overflows the window, so it is finished exactly, in tiles. The recall thus holds however the vectors lie.
+
+A crowd of near copies has too many links to list. Its members are therefore only connected by the passes, and
+their links with each other are counted exactly afterwards.
 """
 
 import math
@@ -24,16 +27,18 @@ from barlake.operators.joins import join_skewed, look_up
 from barlake.operators.ranking import with_position
 from barlake.operators.series import flat_values, map_batches
 from barlake.session import run_together
-from barlake.sources.scratch import materialize
+from barlake.sources.scratch import materialize, materialize_counted
 
 _SIGNATURE_BITS = 62
 # Real vectors fill the sphere unevenly, so a pair is asked to share a few more bits than even ones would need.
 _SPARE_BITS = 2
 _WINDOWS_PER_BLOCK = 8
+_WINDOWS_PER_TILE_SIDE = 4
 # A vector is crowded once it has links with this share of a window.
 _CROWDED_SHARE = 1 / 16
 # Passes share a job while their copies of the vectors stay under this size. Beyond it they run singly.
 _JOB_BYTES = 8 << 30
+_EDGES = "a bigint, b bigint, in_crowd boolean"
 
 
 def near_duplicate_vectors(
@@ -55,13 +60,14 @@ def near_duplicate_vectors(
     n_vectors, n_numbers = vectors.selectExpr("count(*)", "coalesce(sum(size(vector)), 1)").first()
     passes = range(passes_needed(n_vectors, min_cosine, window, recall))
     per_job = max(1, _JOB_BYTES // (8 * n_numbers))
+    run_bits = math.floor(_shared_bits(n_vectors, window))
     found = (
-        materialize(_window_links(vectors, passes[start : start + per_job], min_cosine, window, seed))
+        materialize(_pass_links(vectors, passes[start : start + per_job], min_cosine, window, run_bits, seed))
         for start in passes[::per_job]
     )
     edges = reduce(lambda earlier, more: materialize(earlier.union(more).distinct()), found)
     components, n_links = run_together(
-        spark, lambda: connected_components(edges), lambda: _count_links(edges, vectors, min_cosine, 4 * window)
+        spark, lambda: connected_components(edges), lambda: _count_links(edges, vectors, min_cosine, window)
     )
     return (
         rows.join(n_links, "id", "left")
@@ -79,10 +85,14 @@ def passes_needed(n_vectors: int, min_cosine: float, window: int, recall: float)
     """A pass finds a pair if they share so many leading bits that about a window of vectors has the same."""
     if n_vectors <= window + 1 or min_cosine >= 1:
         return 1
-    found_in_one = (1 - math.acos(min_cosine) / math.pi) ** (math.log2(n_vectors / window) + _SPARE_BITS)
+    found_in_one = (1 - math.acos(min_cosine) / math.pi) ** _shared_bits(n_vectors, window)
     return math.ceil(math.log(1 - recall) / math.log(1 - found_in_one))
 
 
+def _shared_bits(n_vectors: int, window: int) -> float:
+    return math.log2(max(n_vectors / window, 1)) + _SPARE_BITS
+
+
 def _usable(rows: DataFrame) -> DataFrame:
     measured = rows.withColumn("norm", F.expr("aggregate(vector, 0D, (norm, x) -> hypot(norm, x))"))
     usable = measured.where("id IS NOT NULL AND norm > 0 AND norm < double('inf')")
@@ -93,7 +103,9 @@ def _unit_rows(batch: pa.RecordBatch) -> np.ndarray:
     return flat_values(batch["vector"]).astype(float).reshape(len(batch), -1) / batch["norm"].to_numpy()[:, None]
 
 
-def _window_links(vectors: DataFrame, passes: range, min_cosine: float, window: int, seed: int) -> DataFrame:
+def _pass_links(
+    vectors: DataFrame, passes: range, min_cosine: float, window: int, run_bits: int, seed: int
+) -> DataFrame:
     """The distinct edges ``a``-``b`` of some passes. Those ``in_crowd`` connect, but need not be links."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -115,8 +127,39 @@ def _window_links(vectors: DataFrame, passes: range, min_cosine: float, window:
         "*", f"explode(sequence(greatest(position - {window}, 0) DIV {block_rows}, position DIV {block_rows})) AS block"
     )
     blocks = seats.selectExpr("id", "position", "xxhash64(ordering, block) AS block").join(vectors, "id")
-    schema = "a bigint, b bigint, in_crowd boolean"
-    return map_groups(blocks, "block", lambda block: _compare_windows(block, min_cosine, window), schema).distinct()
+    edges = map_groups(blocks, "block", lambda block: _compare_windows(block, min_cosine, window), _EDGES)
+
+    runs = signed.selectExpr("id", f"xxhash64(ordering, signature >> {_SIGNATURE_BITS - run_bits}) AS `group`")
+    long_runs = runs.groupBy("group").count().where(f"count > {window + 1}")
+    overflowing = look_up(runs, long_runs, ["group"], counted_in="count").drop("count")
+    members, n_members = materialize_counted(overflowing)
+    if n_members:
+        edges = edges.union(_run_links(materialize(members.join(vectors, "id")), min_cosine, window))
+    return edges.distinct()
+
+
+def _run_links(members: DataFrame, min_cosine: float, window: int) -> DataFrame:
+    """Edges for all links within each ``group``. Its core is a crowd, and every other member meets all of it."""
+    placed = _place(members, min_cosine, window)
+    core = placed.where("NOT probe").select("group", "id")
+    roots = core.groupBy("group").agg(F.expr("min(id) AS root"), F.expr("count(*) AS count"))
+    stars = look_up(core, roots, ["group"], counted_in="count").where("id <> root")
+
+    def compare_tile(tile: pa.RecordBatch) -> Iterable:
+        left, right, linked = _tile_links(tile, min_cosine)
+        first, second = np.nonzero(linked)
+        return _as_edges(tile["id"].to_numpy(), left[first], right[second], window)
+
+    compared = map_groups(deal_tiles(placed), "tile", compare_tile, _EDGES)
+    return compared.union(stars.selectExpr("id AS a", "root AS b", "true AS in_crowd"))
+
+
+def _tile_links(tile: pa.RecordBatch, min_cosine: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The rows on the left and on the right of a tile, and a matrix that marks each link between them once."""
+    left, right = sides(tile)
+    units = _unit_rows(tile)
+    linked = units[left] @ units[right].T >= min_cosine
+    return left, right, np.triu(linked, 1) if np.array_equal(left, right) else linked
 
 
 def _compare_windows(block: pa.RecordBatch, min_cosine: float, window: int) -> Iterable:
@@ -128,8 +171,11 @@ def _compare_windows(block: pa.RecordBatch, min_cosine: float, window: int) -> I
     ]
     first, second = np.concatenate(pairs).T
     in_window = (first < second) & (second <= first + window)
-    first, second = first[in_window], second[in_window]
+    return _as_edges(ids, first[in_window], second[in_window], window)
 
+
+def _as_edges(ids: np.ndarray, first: np.ndarray, second: np.ndarray, window: int) -> Iterable:
+    """List the links between the rows ``first`` and ``second``, but for those of crowds, which become stars."""
     crowded = np.bincount(np.concatenate([first, second]), minlength=len(ids)) > _CROWDED_SHARE * window
     at_crowd = crowded[first] | crowded[second]
     crowded[first[at_crowd]] = crowded[second[at_crowd]] = True
@@ -140,7 +186,7 @@ def _compare_windows(block: pa.RecordBatch, min_cosine: float, window: int) -> I
     return a, b, np.arange(len(a)) < len(members)
 
 
-def _count_links(edges: DataFrame, vectors: DataFrame, min_cosine: float, block_rows: int) -> DataFrame:
+def _count_links(edges: DataFrame, vectors: DataFrame, min_cosine: float, window: int) -> DataFrame:
     """The ``n_links`` of each ``id``: all those within its crowd, and the others that the passes found."""
     stars = connected_components(edges.where("in_crowd"))
     crowds = materialize(stars.selectExpr("explode(array(node, root)) AS id", "root AS `group`").distinct())
@@ -151,12 +197,13 @@ def _count_links(edges: DataFrame, vectors: DataFrame, min_cosine: float, block_
         .where("(crowd_a = crowd_b) IS NOT TRUE")
         .selectExpr("explode(array(a, b)) AS id", "1L AS n_links")
     )
-    counted = _count_in_crowds(crowds.join(vectors, "id"), min_cosine, block_rows)
+    counted = _count_in_crowds(crowds.join(vectors, "id"), min_cosine, window)
     return materialize(listed.union(counted).groupBy("id").agg(F.sum("n_links").alias("n_links")))
 
 
-def _count_in_crowds(members: DataFrame, min_cosine: float, block_rows: int) -> DataFrame:
-    """Two vectors within half the linking angle of their crowd's centre are linked; only the others probe."""
+def _place(members: DataFrame, min_cosine: float, window: int) -> DataFrame:
+    """Two vectors within half the linking angle of their group's centre are linked; only the others ``probe``."""
+    block_rows = _WINDOWS_PER_TILE_SIDE * window
     centres = (
         members.selectExpr("`group`", "norm", "posexplode(vector) AS (axis, x)")
         .groupBy("group", "axis")
@@ -166,21 +213,21 @@ def _count_in_crowds(members: DataFrame, min_cosine: float, block_rows: int) ->
     )
     dot = "aggregate(zip_with(vector, centre, (x, y) -> x / norm * y), 0D, (total, term) -> total + term)"
     near_centre = f"{dot} > reach * {math.cos(math.acos(min_cosine) / 2) + 1e-9}D"
-    placed = materialize(
+    return materialize(
         join_skewed(members, materialize(centres), ["group"]).selectExpr(
             "`group`", "id", "vector", "norm", f"NOT {near_centre} AS probe", f"1D / {block_rows} AS load"
         )
     )
+
+
+def _count_in_crowds(members: DataFrame, min_cosine: float, window: int) -> DataFrame:
+    placed = _place(members, min_cosine, window)
     core = placed.where("NOT probe").select("group", "id")
     core_sizes = core.groupBy("group").count()
     within_core = look_up(core, core_sizes, ["group"], counted_in="count").selectExpr("id", "count - 1 AS n_links")
 
     def count_tile(tile: pa.RecordBatch) -> Iterable:
-        left, right = sides(tile)
-        units = _unit_rows(tile)
-        linked = units[left] @ units[right].T >= min_cosine
-        if np.array_equal(left, right):
-            linked = np.triu(linked, 1)
+        left, right, linked = _tile_links(tile, min_cosine)
         counts = np.zeros(len(tile), np.int64)
         counts[left] += linked.sum(axis=1)
         counts[right] += linked.sum(axis=0)

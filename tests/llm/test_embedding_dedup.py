@@ -40,6 +40,21 @@ def test_pairs_just_above_the_limit_are_found_and_none_below(spark, monkeypatch)
     assert not n_links[1::2].any()
 
 
+def test_pairs_are_found_in_a_dense_topic_that_holds_a_third_of_the_rows(spark):
+    random = np.random.default_rng(2)
+    frames = np.linalg.qr(random.standard_normal((1000, 63, 2))).Q
+    # Members of the topic have cosines of about 0.88, except with their one partner.
+    turns = (random.uniform(0.9501, 0.96, (1000, 1)) - 0.88) / 0.12
+    own = np.vstack([frames[:, :, 0], turns * frames[:, :, 0] + np.sqrt(1 - turns**2) * frames[:, :, 1]])
+    topic = np.hstack([np.full((2000, 1), np.sqrt(0.88)), np.sqrt(0.12) * own])
+    vectors = np.vstack([topic, random.standard_normal((4000, 64))])
+    found = np.array(rows_of(near_duplicate_vectors(embeddings(spark, enumerate(vectors.tolist())), window=32)))
+    expected = np.array(brute_force(vectors))
+    assert (found[:, 1] <= expected[:, 1]).all()
+    assert found[:, 1].sum() >= 0.997 * expected[:, 1].sum()
+    assert (found == expected).all(axis=1).mean() >= 0.999
+
+
 def test_odd_rows(spark):
     unusable = [None, [], [0, 0], [0, 0], [1, None], [1, float("nan")], [float("inf"), 1], [float("inf"), 1]]
     rows = [*enumerate(unusable), (10, [1, 1]), (10, [1, 1]), (11, [3e38, 3e38]), (12, [1, 1, 0]), (None, [1, 1])]
