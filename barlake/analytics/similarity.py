@@ -1,7 +1,9 @@
 """For every symbol, the few others in the whole market whose returns resemble its own most.
 
 Comparing all symbols with all others is quadratic. Instead a few trees each cut the market into cells of a
-fixed size, and symbols are compared within their cells, so the work per symbol is the same in any market.
+fixed size, and symbols are compared within their cells, so such a forest costs the same per symbol in any market.
+It finds less in a larger one. Its result is therefore audited against an exact search for some of the symbols,
+and forests are added until it is close enough.
 
 Each level of a tree parts the return vectors by a plane through their mean. The plane's direction is a random
 mixture of all vectors, which makes it follow what moves symbols together and not the noise of single ones.
@@ -29,47 +31,115 @@ from barlake.sources.scratch import materialize, materialize_counted
 
 TREES = 6
 CELL_SIZE = 512
+MAX_SHORTFALL = 0.03
 
 # Enough levels to give each of a trillion symbols a leaf of its own.
 _LEVELS = 40
-
-
-def similar_symbols(bars: DataFrame, count: int = 5, trees: int = TREES, cell_size: int = CELL_SIZE) -> DataFrame:
+# The audit takes so many symbols by the hash of their name, and allows so many standard errors for the others.
+_AUDITED_SYMBOLS = 1024
+_STANDARD_ERRORS = 4
+# The exact search sets blocks of about so many series against each other.
+_BLOCK_SIZE = 1024
+_MATCHES = "shape bigint, other bigint, similarity double"
+
+
+def similar_symbols(
+    bars: DataFrame,
+    count: int = 5,
+    trees: int = TREES,
+    cell_size: int = CELL_SIZE,
+    max_shortfall: float = MAX_SHORTFALL,
+) -> DataFrame:
     """Each symbol's ``count`` nearest others by the cosine of their centred returns.
 
-    Similarities are exact. The neighbours are the best of the ``trees * cell_size`` others that share a cell
-    with the symbol. Symbols with identical returns are searched as one, and named in alphabetical order.
+    Similarities are exact. Forests of so many ``trees`` are searched until the audit shows the mean similarity to
+    be within ``max_shortfall`` of the best possible. If that would take more comparisons than there are pairs, all
+    pairs are compared instead. Symbols with identical returns are searched as one, and named in alphabetical order.
     """
     if cell_size < 2 * (count + 1):
         raise ValueError(f"Cells of {cell_size} symbols may hold too few to name {count} neighbours.")
-    series = materialize(varying(return_series(bars)).withColumn("shape", F.xxhash64("trade_date", "bar_return")))
-    twins, n_shapes = materialize_counted(_leading(series, "shape", count + 1, F.col("symbol")), "position = 1")
+    series, n_symbols = materialize_counted(
+        varying(return_series(bars)).withColumn("shape", F.xxhash64("trade_date", "bar_return"))
+    )
+    # One more than asked for is kept, as a symbol may be among the best of its own shape.
+    n_best = count + 1
+    twins, n_shapes = materialize_counted(_leading(series, "shape", n_best, F.col("symbol")), "position = 1")
     shapes, calendar = twins.where("position = 1").drop("symbol", "position"), dates_of(twins)
+    best_first = F.desc("similarity"), F.col("neighbour")
 
     def best_in_cell(cell: pa.RecordBatch) -> Iterable:
-        vectors = unit_vectors(cell, calendar)
-        similarity, n_best = vectors @ vectors.T, min(count + 1, len(cell))
-        own = np.repeat(np.arange(len(cell)), n_best)
-        other = np.argpartition(similarity, -n_best, axis=1)[:, -n_best:].ravel()
-        return cell["shape"].take(own), cell["shape"].take(other), similarity[own, other]
-
-    seated = cells_of(shapes, calendar, trees, math.ceil(n_shapes / cell_size)).join(shapes, "shape")
-    matches = (
-        map_groups(seated, "cell", best_in_cell, "shape bigint, other bigint, similarity double")
-        .groupBy("shape", "other")
-        .agg(F.max("similarity").alias("similarity"))
-        .join(twins.selectExpr("shape AS other", "symbol AS neighbour"), "other")
-    )
-    best_first = F.desc("similarity"), F.col("neighbour")
-    # One more than asked for is kept, as a symbol may be among the best of its own shape.
-    best = materialize(_leading(matches, "shape", count + 1, *best_first))
+        return _best_matches(cell, slice(None), slice(None), calendar, n_best)
+
+    def best_of(matches: DataFrame) -> DataFrame:
+        named = (
+            matches.groupBy("shape", "other")
+            .agg(F.max("similarity").alias("similarity"))
+            .join(twins.selectExpr("shape AS other", "symbol AS neighbour"), "other")
+        )
+        return materialize(_leading(named, "shape", n_best, *best_first))
+
+    by_hash = series.select("symbol", "shape").orderBy(F.xxhash64("symbol"), "symbol")
+    audited = materialize(by_hash.limit(_AUDITED_SYMBOLS))
+    audited_shapes = shapes.join(F.broadcast(audited), "shape", "left_semi")
+    ideal = best_of(_exact_matches(audited_shapes, _AUDITED_SYMBOLS, shapes, n_shapes, calendar, n_best))
+
+    n_cells, best = math.ceil(n_shapes / cell_size), None
+    for forest in range(max(1, n_cells // trees)):
+        seated = cells_of(shapes, calendar, trees, n_cells, forest).join(shapes, "shape")
+        matches = map_groups(seated, "cell", best_in_cell, _MATCHES)
+        best = best_of(matches if best is None else matches.union(best.select(*matches.columns)))
+        if _shortfall(best, ideal, audited, n_symbols) <= max_shortfall:
+            break
+    else:
+        best = best_of(_exact_matches(shapes, n_shapes, shapes, n_shapes, calendar, n_best))
     others = series.select("symbol", "shape").join(best, "shape").where("symbol <> neighbour")
     return _leading(others, "symbol", count, *best_first).select("symbol", "position", "neighbour", "similarity")
 
 
-def cells_of(shapes: DataFrame, calendar: np.ndarray, trees: int, n_cells: int) -> DataFrame:
+def _best_matches(rows: pa.RecordBatch, seekers: slice, offers: slice, calendar: np.ndarray, count: int) -> Iterable:
+    """For each of the rows ``seekers``, the ``count`` most similar of the rows ``offers``."""
+    vectors, shapes = unit_vectors(rows, calendar), rows["shape"].to_numpy()
+    similarity = vectors[seekers] @ vectors[offers].T
+    count = min(count, similarity.shape[1])
+    own = np.repeat(np.arange(len(similarity)), count)
+    other = np.argpartition(similarity, -count, axis=1)[:, -count:].ravel()
+    return shapes[seekers][own], shapes[offers][other], similarity[own, other]
+
+
+def _exact_matches(
+    seekers: DataFrame, n_seekers: int, shapes: DataFrame, n_shapes: int, calendar: np.ndarray, count: int
+) -> DataFrame:
+    """Each seeker's ``count`` best matches in every block of ``shapes``. A tile holds one block of each."""
+    height, width = (max(1, math.ceil(n / _BLOCK_SIZE)) for n in (n_seekers, n_shapes))
+    across = seekers.selectExpr("*", f"pmod(shape, {height}) AS y", f"explode(sequence(0, {width - 1})) AS x")
+    down = shapes.selectExpr("*", f"explode(sequence(0, {height - 1})) AS y", f"pmod(shape, {width}) AS x")
+    seats = across.withColumn("offered", F.lit(False)).unionByName(down.withColumn("offered", F.lit(True)))
+
+    def best_in_tile(tile: pa.RecordBatch) -> Iterable:
+        border = tile["offered"].false_count
+        return _best_matches(tile.sort_by("offered"), slice(border), slice(border, None), calendar, count)
+
+    return map_groups(seats.withColumn("tile", F.expr(f"y * {width} + x")), "tile", best_in_tile, _MATCHES)
+
+
+def _shortfall(found: DataFrame, ideal: DataFrame, audited: DataFrame, n_symbols: int) -> float:
+    """An upper confidence bound on how far the mean similarity of all symbols' neighbours is below the ideal."""
+    # Both totals hold a symbol's match with itself or a twin, which cancels.
+    wanted = ideal.groupBy("shape").agg(F.expr("sum(similarity) AS wanted"), F.expr("count(*) - 1 AS n_others"))
+    gaps = (
+        found.join(F.broadcast(audited.join(F.broadcast(wanted), "shape")), "shape")
+        .groupBy("symbol")
+        .agg(F.expr("try_divide(max(wanted) - sum(similarity), max(n_others)) AS gap"))
+    )
+    n_audited, mean, variance = gaps.selectExpr("count(gap)", "avg(gap)", "var_samp(gap)").first()
+    if not n_audited:
+        return 0.0
+    return mean + _STANDARD_ERRORS * math.sqrt(variance * (1 / n_audited - 1 / n_symbols))
+
+
+def cells_of(shapes: DataFrame, calendar: np.ndarray, trees: int, n_cells: int, forest: int = 0) -> DataFrame:
     """Each ``shape``'s ``cell`` in each tree. The leaves of a tree, from left to right, are cut into equal cells."""
-    mean, directions = _planes(shapes, calendar, trees * _LEVELS)
+    mean, directions = _planes(shapes, calendar, trees * _LEVELS, forest)
 
     def descend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -83,12 +153,12 @@ def cells_of(shapes: DataFrame, calendar: np.ndarray, trees: int, n_cells: int)
     return with_position(leaves, ["tree"], ["leaf", "shape"]).selectExpr("shape", f"{cell} AS cell")
 
 
-def _planes(shapes: DataFrame, calendar: np.ndarray, n_planes: int) -> tuple[np.ndarray, np.ndarray]:
+def _planes(shapes: DataFrame, calendar: np.ndarray, n_planes: int, forest: int) -> tuple[np.ndarray, np.ndarray]:
     """The mean of all vectors, and as columns so many sums of their deviations with random weights."""
 
     def weighted_sums(batch: pa.RecordBatch) -> np.ndarray:
         seeds = batch["shape"].to_numpy().view(np.uint64)
-        weights = np.array([np.random.default_rng(seed).standard_normal(n_planes) for seed in seeds])
+        weights = np.array([np.random.default_rng([seed, forest]).standard_normal(n_planes) for seed in seeds])
         ones = np.ones((len(batch), 1))
         return np.hstack([unit_vectors(batch, calendar), ones]).T @ np.hstack([weights, ones])
 

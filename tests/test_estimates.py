@@ -139,6 +139,27 @@ def test_similar_symbols_without_structure_and_in_small_cells(spark, n_symbols,
     assert_neighbours_are_nearly_best(to_pandas(found), vectors)
 
 
+def unrelated_market(spark, n_symbols):
+    returns = np.random.default_rng(5).normal(0, 0.01, (n_symbols, 64))
+    centred = returns - returns.mean(axis=1, keepdims=True)
+    names = [f"S{number:04}" for number in range(n_symbols)]
+    vectors = pd.DataFrame(centred / np.linalg.norm(centred, axis=1, keepdims=True), names)
+    return bars_from_returns(spark, returns), vectors
+
+
+def test_the_search_goes_on_in_a_market_too_large_for_its_first_trees(spark):
+    bars, vectors = unrelated_market(spark, 2000)
+    assert_neighbours_are_nearly_best(to_pandas(similar_symbols(bars, cell_size=32)), vectors)
+
+
+def test_all_pairs_are_compared_when_trees_cannot_reach_the_bound(spark, monkeypatch):
+    monkeypatch.setattr(similarity, "_BLOCK_SIZE", 100)
+    bars, vectors = unrelated_market(spark, 300)
+    found = to_pandas(similar_symbols(bars, trees=2, cell_size=100, max_shortfall=0))
+    best = np.sort(vectors @ vectors.T, axis=1)[:, -2:-7:-1]
+    np.testing.assert_allclose(found.sort_values(["symbol", "position"])["similarity"], best.ravel(), atol=1e-10)
+
+
 def test_comparisons_per_symbol_stay_level_in_a_market_four_times_as_large(spark, monkeypatch):
     cells_of, comparisons = similarity.cells_of, []
 
