@@ -7,6 +7,8 @@ Abuse is a few words in a long text, and the sampling noise of all its other wor
 models keep their own counts only for markers: words and stems whose spread over documents differs between the
 classes. Every other word is one token that both spell by the same shared counts, which cancel. Unseen and
 rare bigrams back off to a class's continuation counts, and those to the continuation counts of both classes.
+
+There may be any number of markers. When they are too many to hold in memory, texts get their tokens by a join.
 """
 
 from collections.abc import Iterable
@@ -18,12 +20,14 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, StructField, StructType
 
 from barlake.llm.corpus import by_row_key, without_row_keys
-from barlake.llm.tallies import MAX_KEYS_IN_MEMORY, Weights, count_keys, sum_weights, sums_in_place
-from barlake.llm.texts import Ragged, bare_words, map_texts, shingle_sets
-from barlake.operators.joins import look_up
-from barlake.sources.scratch import broadcast_if_small, materialize
+from barlake.llm.tallies import MAX_KEYS_IN_MEMORY, KeysOf, Weights, count_keys, sum_weights, sums_in_place
+from barlake.llm.texts import Ragged, bare_words, map_texts, offsets_of, shingle_sets, text_bytes
+from barlake.operators.joins import join_skewed, look_up
+from barlake.operators.ranking import with_position
+from barlake.sources.scratch import broadcast_if_small, materialize, materialize_counted
 
 REJECT_FROM = 0.7
 
@@ -37,9 +41,12 @@ _ANY = (1 << 31) - 1
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The hashes of the ``markers``, the log-likelihood ratios of their bigrams, and the calibration."""
+    """The hashes of the ``markers``, the log-likelihood ratios of their bigrams, and the calibration.
+
+    Markers that are too many for an index in memory are a table of each ``key`` and its ``token``.
+    """
 
-    markers: pd.Index
+    markers: pd.Index | DataFrame
     log_ratios: DataFrame
     slope: float = 0.0
     intercept: float = 0.0
@@ -47,7 +54,7 @@ class ToxicityModel:
 
     def margins(self, rows: DataFrame) -> DataFrame:
         """Replace ``text`` by its ``margin``."""
-        sums = sum_weights(rows, self._weights, max_keys=self.max_broadcast_keys)
+        sums = sum_weights(_prepared(self.markers, rows), self._weights, max_keys=self.max_broadcast_keys)
         return sums.withColumn("margin", _margin(sums)).drop("log_ratio", "n_words")
 
     def score(self, docs: DataFrame) -> DataFrame:
@@ -62,14 +69,14 @@ class ToxicityModel:
 
         They are read once and never shuffled, however many go. Only a model too large to broadcast needs joins.
         """
-        sums = sums_in_place(self._weights, self.max_broadcast_keys)
+        sums = sums_in_place(self._weights, self.max_broadcast_keys) if isinstance(self.markers, pd.Index) else None
         if sums is None:
             return without_row_keys(docs, self.score(by_row_key(docs)).where(F.col("score") >= reject_from))
         return docs.where(self._probability(_margin(sums)) < reject_from)
 
     @property
     def _weights(self) -> Weights:
-        return Weights(partial(_backoff_keys, self.markers), self.log_ratios)
+        return Weights(partial(_backoff_keys, _token_reader(self.markers)), self.log_ratios)
 
     def _probability(self, margin: Column) -> Column:
         return 1 / (1 + F.exp(-(margin * self.slope + self.intercept)))
@@ -85,18 +92,22 @@ def fit_toxicity(
     """Learn from all documents that ``labels`` marks as ``toxic`` 1 or 0.
 
     A marker has a likelihood-ratio statistic of at least ``min_evidence``, which chance gives one word in 10,000.
-    The model's vocabulary is the ``max_markers`` strongest. Null labels are ignored, and a document labelled both
-    ways is toxic. Unless both classes occur, every text scores 0.5.
+    All of them are kept: in memory if there are ``max_markers`` at most, and else in a table, for the same scores.
+    Null labels are ignored, and a document labelled both ways is toxic. Unless both classes occur, every text
+    scores 0.5.
     """
     examples = _examples(docs, labels)
     amounts = {name: F.col(name) for name in _CLASSES}
     n_toxic, n_ordinary = examples.selectExpr(*(f"coalesce(sum({name}), 0)" for name in _CLASSES)).first()
     spread = count_keys(examples, _distinct_words_and_stems, **amounts)
-    telling = spread.select("key", _evidence(n_toxic, n_ordinary).alias("evidence"))
-    strongest = telling.where(F.col("evidence") >= min_evidence).orderBy(F.desc("evidence"), "key").limit(max_markers)
-    markers = pd.Index(strongest.toArrow()["key"].to_numpy())
-
-    bigrams = materialize(count_keys(examples, partial(_bigrams, markers), **amounts))
+    telling, n_markers = materialize_counted(spread.where(_evidence(n_toxic, n_ordinary) >= min_evidence).select("key"))
+    if n_markers <= max_markers:
+        markers = pd.Index(np.sort(telling.toArrow()["key"].to_numpy()))
+    else:
+        markers = materialize(with_position(telling, [], ["key"]).selectExpr("key", "CAST(position AS INT) AS token"))
+
+    bigrams_of = partial(_bigrams, _token_reader(markers))
+    bigrams = materialize(count_keys(_prepared(markers, examples), bigrams_of, **amounts))
     model = ToxicityModel(markers, materialize(kneser_ney_log_ratios(bigrams, discount)))
     if not (n_toxic and n_ordinary):
         return model
@@ -150,18 +161,58 @@ def _distinct_words_and_stems(texts: pa.Array) -> Ragged:
     return Ragged(np.stack([words.values, stems], axis=1).ravel(), 2 * words.offsets).distinct()
 
 
-def _bigrams(markers: pd.Index, texts: pa.Array) -> Ragged:
-    """A word's token is its number as a marker from 1, else its stem's, else 0. A text starts after token 0."""
+def _tokens(markers: pd.Index, texts: pa.Array) -> Ragged:
+    """A word's token is its number as a marker from 1, else its stem's, else 0."""
     words, stems = _words_and_stems(texts)
     as_word = markers.get_indexer(words.values)
-    tokens = np.where(as_word >= 0, as_word, markers.get_indexer(stems)) + 1
+    return Ragged(np.where(as_word >= 0, as_word, markers.get_indexer(stems)) + 1, words.offsets)
+
+
+def _prepared(markers: pd.Index | DataFrame, rows: DataFrame) -> DataFrame:
+    """The rows for ``_token_reader``. With a table of markers, each ``text`` becomes its packed tokens."""
+    if isinstance(markers, pd.Index):
+        return rows
+    carried = rows.drop("text").schema
+    carried_names = carried.names
+
+    def list_keys(piece: pa.RecordBatch) -> Iterable:
+        return piece["_row"], _distinct_words_and_stems(piece["text"]).to_arrow()
+
+    def pack_tokens(piece: pa.RecordBatch) -> Iterable:
+        entries = piece["_markers"].flatten()
+        keys, firsts = np.unique(entries.field("key").to_numpy(), return_index=True)
+        numbers = np.append(0, entries.field("token").to_numpy()[firsts]).astype("<i4")
+        places = _tokens(pd.Index(keys), piece["text"])
+        packed = [numbers[places.row(number)].tobytes() for number in range(len(piece))]
+        return *piece.select(carried_names).columns, pa.array(packed, pa.binary())
+
+    numbered = materialize(rows.withColumn("_row", F.monotonically_increasing_id()))
+    listed = map_texts(numbered.select("_row", "text"), list_keys, "_row bigint, keys array<bigint>")
+    found = join_skewed(listed.selectExpr("_row", "explode(keys) AS key"), markers.hint("merge"), ["key"])
+    own = found.groupBy("_row").agg(F.expr("collect_list(struct(key, token)) AS _markers"))
+    schema = StructType([*carried, StructField("text", BinaryType())]).toDDL()
+    return map_texts(numbered.join(own, "_row", "left"), pack_tokens, schema)
+
+
+def _unpacked(texts: pa.Array) -> Ragged:
+    parts = text_bytes(texts)
+    return Ragged(np.frombuffer(b"".join(parts), "<i4").astype(np.int64), offsets_of(list(map(len, parts))) // 4)
+
+
+def _token_reader(markers: pd.Index | DataFrame) -> KeysOf:
+    return partial(_tokens, markers) if isinstance(markers, pd.Index) else _unpacked
+
+
+def _bigrams(tokens_of: KeysOf, texts: pa.Array) -> Ragged:
+    """Each token with the one before it. A text starts after token 0."""
+    tokens, offsets = tokens_of(texts)
     before = np.concatenate([[0], tokens])
-    before[words.offsets] = 0
-    return Ragged(before[:-1] << 32 | tokens, words.offsets)
+    before[offsets] = 0
+    return Ragged(before[:-1] << 32 | tokens, offsets)
 
 
-def _backoff_keys(markers: pd.Index, texts: pa.Array) -> Ragged:
-    pairs, offsets = _bigrams(markers, texts)
+def _backoff_keys(tokens_of: KeysOf, texts: pa.Array) -> Ragged:
+    pairs, offsets = _bigrams(tokens_of, texts)
     return Ragged(np.stack([pairs, pairs | _ANY, pairs | _ANY << 32], axis=1).ravel(), 3 * offsets)
 
 

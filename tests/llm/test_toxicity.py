@@ -73,6 +73,19 @@ def test_margins_equal_plain_kneser_ney_when_every_word_is_a_marker(spark):
     assert found == pytest.approx([margin(text.split()) for text in texts])
 
 
+def test_markers_that_do_not_fit_in_memory_still_count(spark):
+    training = documents(spark, enumerate([*map(abusive, range(60)), *map(prose, range(60, 200))]))
+    known = labels(spark, [(i, int(i < 60)) for i in range(200)])
+    held, joined = fit_toxicity(training, known), fit_toxicity(training, known, max_markers=1)
+    insulting = [f"{prose(1, 20)} {word} {prose(2, 20)} {word}" for word in [*INSULTS, "grumbleworts"]]
+    docs = documents(spark, [*enumerate([*insulting, prose(3), "", None]), (None, abusive(300))], ["token"])
+    expected, found = ([m for _, m in rows_of(model.score(docs), "doc_id", "margin")] for model in (held, joined))
+    assert found == pytest.approx(expected)
+    kept = rows_of(joined.drop_toxic(docs))
+    assert kept == rows_of(held.drop_toxic(docs))
+    assert [row[0] for row in kept] == [3, 4, 5, 6]
+
+
 @pytest.mark.parametrize("known", [[], [(1, 1)]])
 def test_without_both_classes_nothing_is_decided(spark, known):
     docs = documents(spark, [(1, prose(1)), (2, None)])
