@@ -1,8 +1,7 @@
 """Tables kept current from a stream of landings, in which a later landing replaces or retracts a bar.
 
-Each job appends its batch's last landing of every bar to a log, and recomputes only the bars or symbols that
-the batch touches, with the batch operators. A landing logged twice counts once, so order and redelivery make
-no difference.
+Each job appends its batch to a log, and recomputes only the bars or symbols that the batch touches, with the
+batch operators. A landing logged twice counts once, so order and redelivery make no difference.
 """
 
 from datetime import date, timedelta
@@ -11,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barlake import schemas
+from barlake.functions.bars import is_clean
 from barlake.functions.dates import iso_text, on_dates, with_next_days, with_prior_days
 from barlake.operators.features import daily_features
 from barlake.operators.landings import (
@@ -21,26 +21,34 @@ from barlake.operators.landings import (
     keep_traded,
     landings_of,
     latest_per_key,
+    rows_per_date,
+    split_polled,
 )
 from barlake.operators.quality import rejected
 from barlake.operators.rolling import LOOKBACK_DAYS, LOOKBACK_ROWS, newest_metrics
 from barlake.operators.sectors import with_sector
+from barlake.operators.sieve import BarSieve
 from barlake.operators.staging import stage_processed
+from barlake.operators.weeks import WEEK_KEY, by_week, own_days
+from barlake.plans.ingest import import_landings
 from barlake.plans.load import stamp
 from barlake.session import run_together
 from barlake.sources.lake import Lake
 from barlake.sources.layers import Layer
-from barlake.sources.scratch import broadcast_if_small, materialize, materialize_counted
+from barlake.sources.scratch import broadcast_if_small, materialize_counted
 from barlake.streaming.buckets import BUCKETS, SymbolBuckets
 from barlake.streaming.job import StreamJob
 from barlake.streaming.snapshots import Snapshot
 
+_BAR_VALUES = {f.name: f.dataType.simpleString() for f in schemas.WAREHOUSE if f.name not in ("symbol", "trade_date")}
+
 
 class WarehouseUpsert(StreamJob):
     """Keeps a lake's warehouse table current, and every unclean landing in ``quarantine``.
 
     The lake may be filled already. Its raw layer is the log, so a later reload sees the streamed bars too. A
     batch recomputes its own bars and those of the days after; the other symbols of those dates are carried over.
+    That takes one shuffle, which of the stored rows only those near the batch's bars enter.
     """
 
     def __init__(self, lake: Lake):
@@ -49,23 +57,29 @@ class WarehouseUpsert(StreamJob):
         self.quarantine = Layer(self.spark, f"{self.root}/quarantine", schemas.QUARANTINE, "run_date", monthly=True)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        dates = self.lake.raw.append(current_rows(batch).withColumn("file_id", F.lit(None))).dates
+        dates = rows_per_date(batch, "run_date")
+        affected = with_next_days(dates)
+        logged = self.lake.raw.read(with_prior_days(affected))
+        import_landings(self.lake, batch)
         unclean = rejected(batch).distinct().join(self.quarantine.read(dates), LANDING_KEY, "left_anti")
-        run_together(self.spark, lambda: self._merge(batch, batch_id, dates), lambda: self.quarantine.append(unclean))
+        run_together(
+            self.spark, lambda: self._merge(batch, logged, batch_id, affected), lambda: self.quarantine.append(unclean)
+        )
 
-    def _merge(self, batch: DataFrame, batch_id: int, dates: frozenset[date]) -> None:
-        raw, warehouse, affected = self.lake.raw, self.lake.warehouse, with_next_days(dates)
+    def _merge(self, batch: DataFrame, logged: DataFrame, batch_id: int, affected: set[date]) -> None:
+        warehouse, columns = self.lake.warehouse, [*LANDING_KEY, "bar_ts", *schemas.QUOTE.names]
         # A date without a folder is new, or was being swapped when the job stopped. All its bars are due.
-        due = batch.select(*BAR_KEY).union(raw.read(affected - warehouse.folders()).select(*BAR_KEY))
-        changed = materialize(_with_day(due, +1).where(on_dates("run_date", affected)))
-
-        around = with_prior_days(affected)
-        known = raw.read(around).drop("source", "file_id").unionByName(_as_landings(warehouse.read(around)))
-        current = current_rows(landings_of(known, *materialize_counted(_with_day(changed, -1))))
-        keys = broadcast_if_small(changed.withColumnRenamed("run_date", "trade_date"))
-        fresh = daily_features(keep_clean(current)).join(keys, keys.columns)
+        earlier = logged.select(*columns, on_dates("run_date", affected - warehouse.folders()).alias("is_due"))
+        arrived = batch.select(*columns, F.lit(True).alias("is_due"))
+        sieve = BarSieve(arrived.union(earlier.where("is_due")), reach=1)
+
+        landed = arrived.union(sieve.near(earlier, "run_date"))
+        stored = _as_landings(sieve.near(warehouse.read(with_prior_days(affected)), "trade_date"))
+        merged = _recompute_due(_current_bars(landed, stored), f"stream-{batch_id}")
+        untouched = sieve.far(warehouse.read(affected), "trade_date")
+        rows = merged.where(on_dates("trade_date", affected)).unionByName(untouched)
         self.lake.changes.record(affected)
-        warehouse.replace_keys(stamp(fresh, f"stream-{batch_id}"), keys, affected)
+        warehouse.replace_dates(rows, affected, regroup=False)
 
     def compact(self) -> None:
         self.lake.raw.replace_all(self.lake.raw.read().distinct())
@@ -74,14 +88,35 @@ class WarehouseUpsert(StreamJob):
         return self.lake.warehouse.read()
 
 
-def _with_day(keys: DataFrame, offset: int) -> DataFrame:
-    return keys.selectExpr("symbol", f"explode(array(run_date, run_date + {offset})) AS run_date").distinct()
-
-
 def _as_landings(warehouse: DataFrame) -> DataFrame:
     """Stored bars as the landings that they came from, which the raw layer need not hold any more."""
     stamps = F.expr("CAST(trade_date AS TIMESTAMP_NTZ) AS bar_ts"), iso_text("ingested_at").alias("ingested_at")
-    return warehouse.select("symbol", F.col("trade_date").alias("run_date"), *stamps, *schemas.QUOTE.names)
+    marks = F.lit(False).alias("is_due"), F.struct(*_BAR_VALUES).alias("stored")
+    return warehouse.select("symbol", F.col("trade_date").alias("run_date"), *stamps, *schemas.QUOTE.names, *marks)
+
+
+def _current_bars(landed: DataFrame, stored: DataFrame) -> DataFrame:
+    """Each bar's last landing beside its ``stored`` values, by week. The day after one that ``is_due`` is due too."""
+    ordinary, polled = split_polled(landed)
+    thinned = ordinary.union(latest_per_key(polled, [*BAR_KEY, "is_due"], ["ingested_at"]))
+    counts = rows_per_date(landed.select("run_date").union(stored.select("run_date")), "run_date")
+    known = by_week(thinned.unionByName(stored, allowMissingColumns=True), counts)
+    in_order = f"PARTITION BY {', '.join(WEEK_KEY)}, symbol ORDER BY run_date"
+    marks = {
+        "is_due": F.expr(f"max(is_due) OVER ({in_order} RANGE 1 PRECEDING)"),
+        "stored": F.expr(f"first(stored, true) OVER ({in_order} RANGE CURRENT ROW)"),
+    }
+    # One sort serves these windows and all that follow.
+    return current_rows(known.sortWithinPartitions(*WEEK_KEY, *BAR_KEY, F.desc("ingested_at")).withColumns(marks))
+
+
+def _recompute_due(current: DataFrame, run_id: str) -> DataFrame:
+    """The warehouse rows of ``_current_bars``: new ones for the clean bars that are due, else the stored ones."""
+    # An unclean bar only loses its close, as it may still carry a stored row that is not due.
+    bars = current.withColumn("close", F.when(is_clean(), F.col("close"))).withColumnRenamed("run_date", "trade_date")
+    fresh = stamp(own_days(daily_features(bars)), run_id).where("IF(is_due, close IS NOT NULL, stored IS NOT NULL)")
+    values = (f"IF(is_due, CAST({name} AS {kind}), stored.{name}) AS {name}" for name, kind in _BAR_VALUES.items())
+    return fresh.selectExpr("symbol", "trade_date", *values)
 
 
 class SectorTurnover(StreamJob):

@@ -1,6 +1,7 @@
 """Builders of small tables, and comparisons of results."""
 
 from datetime import date, datetime, time
+from itertools import takewhile
 from pathlib import Path
 from urllib.parse import urlparse
 
@@ -142,3 +143,34 @@ def files_in(location):
 
 def rewritten_folders(before, after):
     return {path.split("/")[0] for path in before ^ after}
+
+
+def shuffled_rows(spark, action):
+    """How many rows all the jobs of ``action`` write to shuffles."""
+    context = spark.sparkContext._jsc.sc()
+
+    def per_stage():
+        context.listenerBus().waitUntilEmpty()
+        no_quantiles = spark.sparkContext._gateway.new_array(spark._jvm.double, 0)
+        newest_first = context.statusStore().stageList(None, False, False, no_quantiles, None).iterator()
+        while newest_first.hasNext():
+            stage = newest_first.next()
+            yield stage.stageId(), stage.shuffleWriteRecords()
+
+    last, _ = next(per_stage(), (-1, 0))
+    action()
+    return sum(rows for _, rows in takewhile(lambda stage: stage[0] > last, per_stage()))
+
+
+def market_landings(spark, first_symbol, n_symbols, n_days=40):
+    """A clean landing of so many numbered symbols on every calendar day from ``MON`` on, in one task."""
+    keys = spark.range(n_symbols * n_days, numPartitions=1).selectExpr(
+        f"concat('S', {first_symbol} + id % {n_symbols}) AS symbol",
+        f"DATE '{MON}' + int(id DIV {n_symbols}) AS run_date",
+        "100D + hash(id) % 20 AS close",
+    )
+    return keys.selectExpr(
+        *("symbol", "run_date", "CAST(run_date AS TIMESTAMP_NTZ) AS bar_ts"),
+        *("100D AS open", "130D AS high", "70D AS low", "close", "1000L AS volume"),
+        *("concat(run_date, 'T13:35:00') AS ingested_at", "'feed' AS source"),
+    )

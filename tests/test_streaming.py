@@ -7,6 +7,8 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from barlake.functions.dates import days_between
+from barlake.operators import landings as landing_operators
+from barlake.operators import sieve, weeks
 from barlake.operators.features import processed_bars
 from barlake.operators.rolling import newest_metrics
 from barlake.operators.staging import staged_bars
@@ -35,9 +37,11 @@ from tests.support import (
     frame,
     landing,
     landings,
+    market_landings,
     rewritten_folders,
     rows_of,
     run_sql,
+    shuffled_rows,
     vendor_file,
 )
 
@@ -205,3 +209,30 @@ def test_a_late_landing_joins_two_sessions(spark, tmp_path):
     job.apply(landings(spark, landing("B", MON, at="10:10:00"), landing("A", MON, at="10:20:00")), 1)
     job.apply(landings(spark), 2)
     assert rows_of(job.result()) == [("feed", datetime(2025, 3, 3, 10), datetime(2025, 3, 3, 10, 20), 3, MON, MON)]
+
+
+def test_a_batch_too_large_to_broadcast_leaves_stored_bars_out_of_the_shuffle(spark, lake, monkeypatch):
+    monkeypatch.setattr(scratch, "MAX_BROADCAST_ROWS", 10)
+    job, stored, batch = WarehouseUpsert(lake), market_landings(spark, 0, 400, 20), market_landings(spark, 400, 100, 20)
+    job.apply(stored, 0)
+    assert 2000 <= shuffled_rows(spark, lambda: job.apply(batch, 1)) < 3 * 2000
+    columns = "symbol", "trade_date", "close", "prev_close"
+    assert_same_rows(job.result().select(*columns), processed_bars(stored.union(batch)).select(*columns))
+
+
+def test_bars_that_pass_the_sieve_by_chance_stay_as_they_were_stored(spark, lake, monkeypatch):
+    monkeypatch.setattr(sieve, "SLOTS", 1)
+    monkeypatch.setattr(weeks, "ROWS_PER_SLICE", 5)
+    monkeypatch.setattr(landing_operators, "POLLED_ABOVE", 1)
+    sunday = date(2025, 3, 9)
+    load_rows(lake, processed_bars(market_landings(spark, 0, 9, 10)), "first")
+    unloaded = landing("S1", sunday, 7.0, "21:00:00"), landing("S2", sunday, None, "21:00:00")
+    import_landings(lake, landings(spark, *unloaded))
+    is_due = f"symbol = 'S1' AND datediff(trade_date, DATE '{sunday}') IN (0, 1)"
+    job = WarehouseUpsert(lake)
+    before = job.result().where(f"NOT ({is_due})").toArrow()
+
+    job.apply(landings(spark, landing("S1", sunday, 5.0, "20:00:00")), 0)
+    assert_same_rows(job.result().where(f"NOT ({is_due})"), before)
+    corrected, monday = job.result().where(is_due).orderBy("trade_date").collect()
+    assert (corrected.close, monday.prev_close, monday.run_id) == (7.0, 7.0, "stream-0")
