@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barlake.operators.series import dates_of, map_batches, return_series, sum_over_batches, unit_vectors, varying
+from barlake.operators.series import dates_of, map_series, return_series, sum_over_batches, unit_vectors, varying
 from barlake.sources.scratch import materialize_counted
 
 # The most directions in date space that one pass over the symbols multiplies.
@@ -37,7 +37,7 @@ def factor_loadings(bars: DataFrame, max_directions: int = MAX_DIRECTIONS) -> Da
                 }
             )
 
-    loadings = map_batches(series, project, "symbol string, n_returns bigint, loading double")
+    loadings = map_series(series, project, "symbol string, n_returns bigint, loading double")
     return loadings.withColumn("explained_share", F.lit(eigenvalue / max(n_symbols, 1)))
 
 

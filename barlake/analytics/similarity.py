@@ -21,7 +21,7 @@ from barlake.operators.groups import map_groups
 from barlake.operators.ranking import with_position
 from barlake.operators.series import (
     dates_of,
-    map_batches,
+    map_series,
     return_series,
     sum_over_batches,
     unit_vectors,
@@ -148,7 +148,7 @@ def cells_of(shapes: DataFrame, calendar: np.ndarray, trees: int, n_cells: int,
             for tree, leaf in enumerate(leaves.T):
                 yield pa.record_batch({"tree": np.full(len(batch), tree), "leaf": leaf, "shape": batch["shape"]})
 
-    leaves = materialize(map_batches(shapes, descend, "tree bigint, leaf bigint, shape bigint"))
+    leaves = materialize(map_series(shapes, descend, "tree bigint, leaf bigint, shape bigint"))
     cell = f"tree * {n_cells} + (position - 1) * {n_cells} DIV group_size"
     return with_position(leaves, ["tree"], ["leaf", "shape"]).selectExpr("shape", f"{cell} AS cell")
 

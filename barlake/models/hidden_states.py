@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 
 from barlake.errors import NotConvergedError
 from barlake.functions.bars import TRADING_DAYS_PER_YEAR
-from barlake.operators.series import map_batches, padded, return_series, sum_over_batches
+from barlake.operators.series import map_series, padded, return_series, sum_over_batches
 from barlake.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
@@ -137,7 +137,7 @@ def decode(series: DataFrame, model: StateModel) -> DataFrame:
 
     parameters = "state_annual_vol double, stay_probability double"
     schema = f"symbol string, trade_date date, state int, probability double, {parameters}, is_masked boolean"
-    return map_batches(series, likeliest, schema)
+    return map_series(series, likeliest, schema)
 
 
 def volatility_states(bars: DataFrame, n_states: int = 3) -> DataFrame:

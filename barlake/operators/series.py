@@ -1,13 +1,14 @@
 """Symbols' histories as arrays, for the recurrences and linear algebra that SQL cannot express.
 
 A series has at most one entry per date, so its size is bounded by the calendar. Spark partitions the
-symbols; numpy works on a whole Arrow batch of them at a time.
+symbols; numpy works on some hundreds of them at a time.
 """
 
 from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,6 +21,9 @@ BatchFunction = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
 # The fewest returns from which a symbol's co-movement with others is estimated.
 MIN_RETURNS = 60
 
+# numpy is given series of about this many entries at a time, padding included.
+PIECE_ENTRIES = 1 << 17
+
 
 def send_code_with_tasks() -> None:
     """Have tasks carry the code of this package that they use, so executors need not install it."""
@@ -32,6 +36,19 @@ def map_batches(rows: DataFrame, function: BatchFunction, schema: str) -> DataFr
     return rows.mapInArrow(function, schema)
 
 
+def map_series(series: DataFrame, function: BatchFunction, schema: str) -> DataFrame:
+    """``map_batches`` for rows of arrays. Spark's batches hold thousands of histories, so they are cut smaller."""
+    return map_batches(series, lambda batches: function(_pieces(batches, PIECE_ENTRIES)), schema)
+
+
+def _pieces(batches: Iterator[pa.RecordBatch], entries: int) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        lengths = (pc.max(column.value_lengths()).as_py() for column in batch.columns if pa.types.is_list(column.type))
+        step = max(entries // max(filter(None, lengths), default=1), 1)
+        for start in range(0, len(batch), step):
+            yield batch.slice(start, step)
+
+
 def series_by_symbol(rows: DataFrame, *columns: str) -> DataFrame:
     """One row per symbol, with ``trade_date`` and each of ``columns`` as arrays in date order."""
     fields = ["trade_date", *columns]
@@ -97,7 +114,7 @@ def sum_over_batches(rows: DataFrame, statistic: Callable[[pa.RecordBatch], np.n
         cells = np.flatnonzero(total)
         yield pa.record_batch({"cell": cells, "value": total[cells]})
 
-    sums = map_batches(rows, task_total, "cell bigint, value double").groupBy("cell").sum("value").toArrow()
+    sums = map_series(rows, task_total, "cell bigint, value double").groupBy("cell").sum("value").toArrow()
     total = np.zeros(size)
     total[sums[0].to_numpy()] = sums[1].to_numpy()
     return total

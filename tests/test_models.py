@@ -16,7 +16,7 @@ from barlake.models.sector_inference import held_out_accuracy, suggest_sectors
 from barlake.models.volatility_forecast import fit_by_sector
 from barlake.operators.landings import traded_bars
 from barlake.operators.rolling import VOL_REGIMES, rolling_metrics
-from barlake.operators.series import return_series
+from barlake.operators.series import return_series, sum_over_batches
 from barlake.operators.staging import staged_bars
 from barlake.queries import models
 from barlake.sources.scratch import scratch_path
@@ -197,3 +197,19 @@ def test_forward_backward_equals_summing_over_all_paths():
 
     beside_a_longer_series = pa.record_batch({"bar_return": [returns.tolist(), [0.01] * 9]})
     np.testing.assert_allclose(model.smooth(beside_a_longer_series).states[:4, 0], expected)
+
+
+def test_hidden_states_are_fitted_and_decoded_in_bounded_pieces(spark):
+    class Bounded(hidden_states.StateModel):
+        def smooth(self, series):
+            if len(series["bar_return"].flatten()) > 150_000:
+                raise MemoryError("too many returns at once")
+            return super().smooth(series)
+
+    bars = bars_from_returns(spark, np.random.default_rng(6).normal(0, 0.02, (900, 300)))
+    series, model = return_series(bars).coalesce(1), Bounded.first_guess(3)
+    whole = series.toArrow().sort_by("symbol").combine_chunks().to_batches()[0]
+    at_once = hidden_states.StateModel.first_guess(3)
+    np.testing.assert_allclose(sum_over_batches(series, model.expected_counts, 19), at_once.expected_counts(whole))
+    found = to_pandas(hidden_states.decode(series, model)).sort_values(["symbol", "trade_date"])
+    np.testing.assert_allclose(found["probability"], at_once.smooth(whole).states.max(axis=2).T.ravel())
