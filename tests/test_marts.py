@@ -7,12 +7,23 @@ import pytest
 
 from barlake.functions.dates import days_between
 from barlake.operators.rolling import rolling_metrics
-from barlake.operators.sectors import sector_performance
+from barlake.operators.sectors import sector_performance, with_sector_rank
 from barlake.operators.staging import staged_bars
 from barlake.plans.marts import build_rolling_mart, build_sector_mart
 from barlake.plans.refresh import refresh_rolling_mart, refresh_sector_mart
 from barlake.sources import scratch
-from tests.support import MON, TUE, assert_same_rows, files_in, frame, landing, landings, rewritten_folders, rows_of
+from tests.support import (
+    MON,
+    TUE,
+    assert_same_rows,
+    files_in,
+    frame,
+    landing,
+    landings,
+    rewritten_folders,
+    rows_of,
+    shuffled_rows,
+)
 
 DAYS = days_between(date(2025, 1, 1), date(2025, 6, 30))
 
@@ -111,3 +122,19 @@ def test_sector_refresh_equals_a_rebuild_and_writes_only_changed_months(spark, l
     assert_same_rows(lake.sector_mart.read(), sector_performance(staged, sheet))
     assert rewritten_months(before, lake.sector_mart) == {2, 6}
     assert refresh_sector_mart(lake.sector_mart, staged, sheet, landings(spark, *arrivals)) == []
+
+
+def test_sector_ranks_are_looked_up_without_shuffling_the_bars(spark):
+    numbers = spark.range(4000, numPartitions=4)
+    bars = numbers.selectExpr("concat('S', id % 100) AS symbol", f"DATE '{MON}' + int(id DIV 100) AS trade_date")
+    sheet = [("S0", "one"), ("S0", "two"), ("S0", "two"), ("S1", ""), ("S2", "one"), ("S2", None), ("S3", "unranked")]
+    ranks = [(MON, "", 1), (MON, "two", 2), (MON, None, 3), (MON, "one", 4)]
+    mart = spark.createDataFrame(ranks, "trade_date date, sector string, daily_rank bigint")
+    found = []
+
+    def rank():
+        found.extend(rows_of(with_sector_rank(bars, mart, frame(spark, "symbol_metadata", sheet))))
+
+    assert shuffled_rows(spark, rank) < 100
+    monday = {symbol: best for symbol, day, best in found if day == MON}
+    assert (len(found), [monday[f"S{number}"] for number in range(5)]) == (4000, [2, 1, 3, None, 3])
