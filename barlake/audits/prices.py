@@ -1,9 +1,9 @@
 """Prices that pass the row checks and are suspect all the same."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barlake.functions.windows import earlier, later, run_number
+from barlake.functions.windows import earlier, history, later, to_date
 from barlake.operators.corporate_actions import factor_between, with_adjustments
 from barlake.operators.features import with_previous_bar
 
@@ -15,20 +15,36 @@ SPLIT_TOLERANCE = 0.05
 
 
 def stale_spans(clean: DataFrame, min_bars: int = 5) -> DataFrame:
-    """Frozen quotes: the runs of at least ``min_bars`` consecutive clean bars with the same close."""
-    return (
-        clean.withColumn("run", run_number("close"))
-        .groupBy("symbol", "run")
-        .agg(
-            F.expr("min(trade_date) AS first_date"),
-            F.expr("max(trade_date) AS last_date"),
-            F.expr("max(close) AS close"),
-            F.expr("count(*) AS n_bars"),
-            F.expr("count_if(volume > 0) AS n_traded"),
-        )
-        .where(F.col("n_bars") >= min_bars)
-        .drop("run")
+    """Frozen quotes: the runs of at least ``min_bars`` consecutive clean bars with the same close.
+
+    Nearly every bar is a run of its own, so grouping by run would hold them all in memory. A run's figures are
+    instead the differences of running counts between its first and its last bar.
+    """
+    close, traded = F.col("close"), F.expr("IF(volume > 0, 1, 0)")
+    ends = clean.select(
+        "symbol",
+        "trade_date",
+        "close",
+        traded.alias("traded"),
+        F.row_number().over(history()).cast("bigint").alias("bars_so_far"),
+        F.sum(traded).over(to_date()).alias("traded_so_far"),
+        (~close.eqNullSafe(earlier("close"))).alias("is_first"),
+        (~close.eqNullSafe(later("close"))).alias("is_last"),
+    ).where("is_first OR is_last")
+
+    def at_first(name: str) -> Column:
+        return F.when(F.col("is_first"), F.col(name)).otherwise(earlier(name))
+
+    spans = ends.select(
+        "symbol",
+        at_first("trade_date").alias("first_date"),
+        F.col("trade_date").alias("last_date"),
+        "close",
+        (F.col("bars_so_far") - at_first("bars_so_far") + 1).alias("n_bars"),
+        (F.col("traded_so_far") - at_first("traded_so_far") + at_first("traded")).alias("n_traded"),
+        "is_last",
     )
+    return spans.where(F.col("is_last") & (F.col("n_bars") >= min_bars)).drop("is_last")
 
 
 def _with_adjusted_return(bars: DataFrame, actions: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from barlake.analytics import watchlists
 from barlake.analytics.sectors import relative_strength
+from barlake.audits.prices import stale_spans
 from barlake.audits.versions import as_of, bar_versions
 from barlake.functions.windows import preceding, with_earlier_extremes
 from barlake.operators import joins
@@ -206,3 +207,12 @@ def test_overlapping_pieces_cover_exactly_their_frame(spark, count):
     frame = preceding(count)
     expected = rows.withColumns({"highest": F.max("close").over(frame), "lowest": F.min("close").over(frame)})
     assert_same_rows(with_earlier_extremes(rows, "close", count), expected)
+
+
+def test_stale_spans_take_one_sort_and_no_table_of_runs(spark, capsys):
+    rows = [("A", day, float(close), day % 2) for day, close in enumerate("122333314444")]
+    spans = stale_spans(spark.createDataFrame(rows, "symbol string, trade_date int, close double, volume long"), 1)
+    plan = plan_of(spans, capsys)
+    assert "Aggregate" not in plan and plan.count("Sort [") == 1
+    expected = [(0, 0, 1.0, 1, 0), (1, 2, 2.0, 2, 1), (3, 6, 3.0, 4, 2), (7, 7, 1.0, 1, 1), (8, 11, 4.0, 4, 2)]
+    assert rows_of(spans.drop("symbol")) == expected
