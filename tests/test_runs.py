@@ -12,10 +12,11 @@ from barlake.operators.rolling import rolling_metrics
 from barlake.operators.sectors import sector_performance
 from barlake.operators.watchlists import watched
 from barlake.plans import backfill as backfills
+from barlake.plans import ingest
 from barlake.plans.backfill import backfill, process_dates, resume
 from barlake.plans.compaction import compact
 from barlake.plans.daily import DailyInputs, RunSummary, run_day
-from barlake.plans.load import load_rows
+from barlake.plans.load import load_landings, load_rows
 from barlake.plans.marts import publish_staging
 from barlake.sources.defaults import exchange_holidays, single_watchlist
 from barlake.sources.lake import Lake
@@ -33,8 +34,10 @@ from tests.support import (
     job_run,
     landing,
     landings,
+    market_landings,
     rewritten_folders,
     rows_of,
+    shuffled_rows,
     vendor_file,
 )
 
@@ -148,3 +151,14 @@ def test_compaction_is_repeatable_and_notices_a_lost_row(spark, lake, monkeypatc
 def test_built_in_holidays(spark):
     days = trading_days(exchange_holidays(spark), date(2025, 4, 17), date(2025, 4, 21))
     assert days == [date(2025, 4, 17), date(2025, 4, 21)]
+
+
+def test_filling_a_lake_shuffles_its_history_once(spark, lake, monkeypatch):
+    monkeypatch.setattr(ingest, "FILE_ROWS", 100)
+    history = market_landings(spark, 0, 100, 30)
+    assert shuffled_rows(spark, lambda: ingest.import_landings(lake, history)) < 100
+    assert shuffled_rows(spark, lambda: load_landings(lake, history, "history")) < 1.3 * 3000
+    assert len(files_in(lake.raw.path)) == len(files_in(lake.warehouse.path)) == 30
+    assert_same_rows(lake.raw.read().drop("file_id"), history)
+    stored = lake.warehouse.read().drop("ingested_at", "processed_at", "run_id")
+    assert_same_rows(stored, processed_bars(history).select(*stored.columns))
