@@ -26,14 +26,20 @@ _CANCELLATION = 1e-6
 
 
 def daily_performance(bars: DataFrame, watchlists: DataFrame) -> DataFrame:
-    """Each list's equal-weight return, turnover and best member on every day."""
+    """Each list's equal-weight return, turnover and best member on every day.
+
+    Picking the best member takes a sort. Rows are dealt out before it, because the join multiplies a symbol's
+    bars by its lists, and the task that holds a popular symbol would have to sort them all.
+    """
     return (
         join_salted(bar_returns(bars), members(watchlists), "symbol", SEATS_PER_TASK)
+        .selectExpr("list_id", "trade_date", "symbol", "bar_return", "close * volume AS turnover")
+        .repartition("list_id", "trade_date")
         .groupBy("list_id", "trade_date")
         .agg(
             F.expr("count(*) AS n_members"),
             F.expr("avg(bar_return) AS mean_return"),
-            F.expr("sum(close * volume) AS turnover"),
+            F.expr("sum(turnover) AS turnover"),
             F.expr("min(struct(-bar_return, symbol)).symbol AS best_symbol"),
         )
     )

@@ -216,3 +216,10 @@ def test_stale_spans_take_one_sort_and_no_table_of_runs(spark, capsys):
     assert "Aggregate" not in plan and plan.count("Sort [") == 1
     expected = [(0, 0, 1.0, 1, 0), (1, 2, 2.0, 2, 1), (3, 6, 3.0, 4, 2), (7, 7, 1.0, 1, 1), (8, 11, 4.0, 4, 2)]
     assert rows_of(spans.drop("symbol")) == expected
+
+
+def test_bars_multiplied_by_their_lists_are_dealt_out_before_they_are_sorted(odd, capsys):
+    plan = plan_of(watchlists.daily_performance(traded_bars(odd.raw_bars), odd.watchlists), capsys)
+    after_the_join = plan[plan.index("Exchange hashpartitioning(list_id") :].partition("Join")[0]
+    assert "Sort [" not in after_the_join and "Aggregate" not in after_the_join
+    assert shuffle_keys(plan).count("list_id, trade_date") == 1
