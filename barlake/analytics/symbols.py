@@ -13,7 +13,7 @@ from barlake.functions.dates import each_day_between, month_of
 from barlake.functions.windows import earlier, later, to_date, trailing
 from barlake.operators.calendar import on_trading_days
 from barlake.operators.features import with_bar_return
-from barlake.operators.series import map_batches, padded, series_by_symbol
+from barlake.operators.series import map_series, padded, series_by_symbol
 
 # The weight of the newest value in each exponential smoothing.
 EMA_WEIGHTS = {"ema_12": 2 / 13, "ema_26": 2 / 27}
@@ -129,7 +129,7 @@ def monthly_liquidity(mended: DataFrame) -> DataFrame:
 def smoothed(bars: DataFrame) -> DataFrame:
     """Exponential moving averages, volatility and relative strength, carried over each whole history."""
     schema = "symbol string, trade_date date, ema_12 double, ema_26 double, ewma_vol double, rsi_14 double"
-    return map_batches(series_by_symbol(bars, "close"), _smooth_batches, schema)
+    return map_series(series_by_symbol(bars, "close"), _smooth_batches, schema)
 
 
 def _smooth(values: np.ndarray, weight: float) -> np.ndarray:

@@ -9,7 +9,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from barlake.analytics import watchlists
+from barlake.analytics import symbols, watchlists
 from barlake.analytics.sectors import relative_strength
 from barlake.audits.prices import stale_spans
 from barlake.audits.versions import as_of, bar_versions
@@ -223,3 +223,19 @@ def test_bars_multiplied_by_their_lists_are_dealt_out_before_they_are_sorted(odd
     after_the_join = plan[plan.index("Exchange hashpartitioning(list_id") :].partition("Join")[0]
     assert "Sort [" not in after_the_join and "Aggregate" not in after_the_join
     assert shuffle_keys(plan).count("list_id, trade_date") == 1
+
+
+def test_histories_are_smoothed_in_bounded_pieces(spark, monkeypatch):
+    smooth_batches = symbols._smooth_batches
+
+    def bounded(batches):
+        for smoothed in smooth_batches(batches):
+            if len(smoothed) > 150_000:
+                raise MemoryError("too many bars at once")
+            yield smoothed
+
+    monkeypatch.setattr(symbols, "_smooth_batches", bounded)
+    bars = bars_from_returns(spark, np.random.default_rng(3).normal(0, 0.02, (900, 300))).repartition(1, "symbol")
+    order = [("symbol", "ascending"), ("trade_date", "ascending")]
+    found, given = (rows.toArrow().sort_by(order).to_pandas() for rows in (symbols.smoothed(bars), bars))
+    np.testing.assert_allclose(found["ema_12"], given.groupby("symbol")["close"].ewm(span=12, adjust=False).mean())
