@@ -35,7 +35,7 @@ from barlake.plans.load import stamp
 from barlake.session import run_together
 from barlake.sources.lake import Lake
 from barlake.sources.layers import Layer
-from barlake.sources.scratch import broadcast_if_small, materialize_counted
+from barlake.sources.scratch import materialize_counted
 from barlake.streaming.buckets import BUCKETS, SymbolBuckets
 from barlake.streaming.job import StreamJob
 from barlake.streaming.snapshots import Snapshot
@@ -136,8 +136,10 @@ class SectorTurnover(StreamJob):
         if batch_id <= self.totals.last_batch():
             return
         buckets, dates = self.log.append(current_rows(batch).withColumn("batch_id", F.lit(batch_id)))
-        keys = broadcast_if_small(batch.select(*BAR_KEY).distinct())
-        logged = self.log.read(buckets).where(on_dates("run_date", dates)).join(keys, BAR_KEY)
+        # A bar that passes the sieve by chance is added and taken out alike. The log has one landing per bar and
+        # batch, so a shuffle by symbol is safe, and it also serves the join with a sheet too large to broadcast.
+        on_its_dates = self.log.read(buckets).where(on_dates("run_date", dates))
+        logged = BarSieve(batch).near(on_its_dates, "run_date").repartition("symbol")
         changes = self._shares(logged, 1).union(self._shares(logged.where(f"batch_id < {batch_id}"), -1))
         sums = (F.sum(name).alias(name) for name in ("n_symbols", "n_green", "turnover"))
         totals = self.totals.read(before=batch_id).unionByName(changes).groupBy("trade_date", "sector").agg(*sums)

@@ -18,6 +18,7 @@ from barlake.plans.ingest import import_landings
 from barlake.plans.load import load_rows
 from barlake.plans.marts import publish_staging
 from barlake.queries import streams
+from barlake.session import default_setting
 from barlake.sources import scratch
 from barlake.sources.defaults import single_watchlist
 from barlake.sources.tables import TABLE_SCHEMAS
@@ -236,3 +237,16 @@ def test_bars_that_pass_the_sieve_by_chance_stay_as_they_were_stored(spark, lake
     assert_same_rows(job.result().where(f"NOT ({is_due})"), before)
     corrected, monday = job.result().where(is_due).orderBy("trade_date").collect()
     assert (corrected.close, monday.prev_close, monday.run_id) == (7.0, 7.0, "stream-0")
+
+
+@pytest.mark.parametrize("slots, most_rows", [(sieve.SLOTS, 3.5 * 2000), (1, 12 * 2000)], ids=["fine", "all pass"])
+def test_turnover_of_a_large_batch_shuffles_only_what_passes_the_sieve(spark, tmp_path, monkeypatch, slots, most_rows):
+    monkeypatch.setattr(scratch, "MAX_BROADCAST_ROWS", 10)
+    monkeypatch.setattr(sieve, "SLOTS", slots)
+    job = SectorTurnover(spark, str(tmp_path), frame(spark, "symbol_metadata", [("other", "one")]))
+    stored, batch = market_landings(spark, 0, 400, 20), market_landings(spark, 400, 100, 20)
+    job.apply(stored, 0)
+    with default_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        assert shuffled_rows(spark, lambda: job.apply(batch, 1)) < most_rows
+    expected = stored.union(batch).selectExpr("run_date", "1 AS n", "close * volume").groupBy("run_date").sum()
+    assert rows_of(job.result(), "trade_date", "n_symbols", "turnover") == rows_of(expected.toDF("day", "n", "sum"))
